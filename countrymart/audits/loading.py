@@ -8,17 +8,17 @@ from pyspark.sql import functions as F
 from countrymart.operators.constraints import count_misfits, shared_keys
 from countrymart.operators.reshape import union_all
 from countrymart.plans import dimensions, facts
+from countrymart.plans.load import roster_and_figures
 from countrymart.plans.staging import StagedSources, cells_per_row
 from countrymart.schemas import DIM_COUNTRY, DIM_QUALITY, FACT, TableSpec
-from countrymart.sources.scratch import materialize
 
 
 def _candidates(sources: StagedSources) -> list[tuple[TableSpec, DataFrame]]:
-    roster = materialize(dimensions.country_roster(sources.gdp, sources.population), "roster")
+    roster, figures = roster_and_figures(sources)
     built = (
         (DIM_COUNTRY, dimensions.build_dim_country(roster)),
         (DIM_QUALITY, dimensions.build_dim_quality(sources.quality, roster)),
-        (FACT, facts.build_fact(sources.gdp, sources.population, roster)),
+        (FACT, facts.build_fact(figures, roster)),
     )
     return [(spec, rows.select(*spec.columns)) for spec, rows in built]
 
@@ -57,7 +57,7 @@ def _keyed_sources(sources: StagedSources) -> DataFrame:
 
 def unmatched_rows(sources: StagedSources) -> DataFrame:
     """The landed GDP and survey rows whose country gets no key, with the reason."""
-    roster = dimensions.attach_codes(dimensions.list_countries(sources.gdp), sources.population)
+    roster = dimensions.attach_codes(dimensions.list_countries(sources.gdp), sources.codes)
     return dimensions.unmatched_rows(_keyed_sources(sources), roster).select(
         "source_name", "row_id", "country", "country_norm", "reason", "lost_rows"
     )

@@ -18,7 +18,7 @@ from countrymart.operators.reshape import labelled_rows, union_all
 from countrymart.plans.staging import gdp_figures, population_figures
 from countrymart.schemas import METRICS
 from countrymart.sources.constants import constant_table
-from countrymart.sources.files import content_digest, decode_files
+from countrymart.sources.files import content_digest, parse_files
 from countrymart.sources.scratch import materialize
 
 _ROW_COUNT_COLUMNS = {
@@ -32,31 +32,20 @@ _ROW_COUNT_COLUMNS = {
 def audit_files(files: DataFrame) -> DataFrame:
     """Per delivered file: whether it is readable, how many rows it gives, and what it is a copy of."""
     content = ["file_kind", "digest"]
-    digests = materialize(
-        files.select(
+    judged = materialize(
+        parse_files(files).select(
             "file_id",
             "file_kind",
-            content_digest().alias("digest"),
+            F.isnull("problem").alias("readable"),
+            "row_count",
             F.length("file_bytes").cast("bigint").alias("byte_count"),
+            content_digest().alias("digest"),
         ),
-        "digests",
-    )
-    originals = digests.groupBy(*content).agg(F.min("file_id").alias("original"))
-    decoded = decode_files(files).groupBy("file_id").agg(
-        F.count_if(F.isnull("problem")).alias("rows"), F.count("problem").alias("problems")
-    )
-    return (
-        lookup(digests, originals, content)
-        .join(decoded, "file_id", "left")
-        .select(
-            "file_id",
-            "file_kind",
-            (F.zeroifnull("problems") == 0).alias("readable"),
-            F.zeroifnull("rows").alias("row_count"),
-            "byte_count",
-            F.nullif("original", "file_id").alias("copy_of"),
-        )
+        "judged_files",
     )
+    originals = judged.groupBy(*content).agg(F.min("file_id").alias("original"))
+    copy_of = F.nullif("original", "file_id").alias("copy_of")
+    return lookup(judged, originals, content).select(*judged.columns, copy_of).drop("digest")
 
 
 def source_summary(landed: Mapping[str, DataFrame], aliases: DataFrame) -> DataFrame:

@@ -94,3 +94,15 @@ def resolve_spellings(spellings: DataFrame, aliases: DataFrame) -> DataFrame:
         .withColumn("via_alias", F.col("target_name").isNotNull())
         .drop("alias_name", "target_name")
     )
+
+
+def country_codes(population: DataFrame, aliases: DataFrame | None = None) -> DataFrame:
+    """The distinct pairs of canonical name and code in population records; the code can be null.
+
+    Records that have no canonical name yet are merged by spelling before ``aliases`` are applied.
+    """
+    if "country_norm" not in population.columns:
+        spelt = population.select(F.col("country_or_area").alias("raw_name"), "country_code")
+        population = resolve_spellings(spelt.distinct(), aliases)
+    named = population.where(F.col("country_norm").isNotNull())
+    return named.select("country_norm", "country_code").distinct()

@@ -4,12 +4,18 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _HOT_KEY_SAMPLE = 0.02
 _MOST_HOT_KEYS = 1000
 
+# A stream cannot be sampled, so each of its keys is spread over this many tasks.
+_STREAM_SALTS = 8
+
+# By default Spark does not split files into pieces smaller than this.
+_SMALLEST_SPLIT_BYTES = 4 << 20
+
 
 def input_bytes(rows: DataFrame) -> int:
     """The stored size of everything that ``rows`` reads. Inputs of unknown size count as huge."""
@@ -39,25 +45,31 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "lef
 
 
 def salted_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str) -> DataFrame:
-    """A shuffle join that spreads each hot key of ``rows`` over all shuffle partitions.
+    """A shuffle join that spreads each hot key of ``rows`` over many tasks.
 
-    One pass over a sample of the key columns finds the keys that would fill half a partition or
-    more. Only their entries in ``table`` are repeated. The sample decides the balance, never the
-    result. The salt is the number of the input partition, which parts identical rows too and,
-    unlike a random salt, is the same when a lost task runs again.
+    Only the entries of hot keys in ``table`` are repeated. The salt is the number of the input
+    partition, which parts identical rows too and, unlike a random salt, is the same when a lost
+    task runs again.
+    """
+    spread = F.lit(_STREAM_SALTS) if rows.isStreaming else _salts_per_key(rows, on)
+    salted_rows = rows.withColumn("_salt", F.spark_partition_id() % spread)
+    salted_table = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), spread - 1)))
+    return salted_rows.join(salted_table, [*on, "_salt"], how).drop("_salt")
+
+
+def _salts_per_key(rows: DataFrame, on: Sequence[str]) -> Column:
+    """The number of shuffle partitions for a key that would fill half of one or more, else 1.
+
+    Such keys are found in a sample of the key columns, which decides the balance, never the result.
     """
     salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     key_hash = F.xxhash64(*(F.col(name).cast(rows.schema[name].dataType) for name in on))
     sample = rows.sample(_HOT_KEY_SAMPLE, seed=0).select(key_hash.alias("key_hash"))
     (hot_hashes,) = sample.freqItems(["key_hash"], 1 / min(2 * salts, _MOST_HOT_KEYS)).first()
-    spread = F.when(key_hash.isin(hot_hashes), salts).otherwise(1)
-
-    salted_rows = rows.withColumn("_salt", F.spark_partition_id() % spread)
-    salted_table = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), spread - 1)))
-    return salted_rows.join(salted_table, [*on, "_salt"], how).drop("_salt")
+    return F.when(key_hash.isin(hot_hashes), salts).otherwise(1)
 
 
 def use_all_cores(rows: DataFrame, key: str) -> DataFrame:
-    """Spread a stored table that has too few splits for the heavy work that follows."""
+    """Spread a table that is too small for Spark to split, before work that is heavy per row."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows if rows.rdd.getNumPartitions() >= cores else rows.repartition(cores, key)
+    return rows.repartition(cores, key) if input_bytes(rows) < cores * _SMALLEST_SPLIT_BYTES else rows

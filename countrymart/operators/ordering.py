@@ -27,23 +27,27 @@ def latest(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFra
     return rows.groupBy(*key).agg(newest).select(*key, "_newest.*")
 
 
+def with_segment(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """Cut the rows, in ``order``, into one ``segment`` per task, numbered in that order.
+
+    Segments are about equal in size whatever the values are, so a hot key spans several.
+    """
+    in_order = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    return in_order.withColumn("segment", F.spark_partition_id())
+
+
 def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
     """Add a bigint column that counts all rows from 1 in ``order``, which must have no ties.
 
-    The rows are sorted into ranges and written, which fixes the ranges. Each range then counts on
+    The rows are cut into segments and written, which fixes the cuts. Each segment then counts on
     from the sizes of those before it; only these sizes are collected.
     """
-    ranged = materialize(
-        rows.repartitionByRange(*order)
-        .sortWithinPartitions(*order)
-        .withColumn("_range", F.spark_partition_id())
-        .withColumn("_place", F.monotonically_increasing_id().bitwiseAND(_PLACE_IN_PARTITION)),
-        "ranges",
-    )
-    sizes = dict(ranged.groupBy("_range").count().collect())
+    place = F.monotonically_increasing_id().bitwiseAND(_PLACE_IN_PARTITION)
+    placed = materialize(with_segment(rows, order).withColumn("_place", place), "segments")
+    sizes = dict(placed.groupBy("segment").count().collect())
     starts = accumulate((sizes.get(i, 0) for i in range(max(sizes, default=0))), initial=1)
-    start = F.get(F.lit(list(starts)), "_range")
-    return ranged.withColumn(name, start + F.col("_place")).drop("_range", "_place")
+    start = F.get(F.lit(list(starts)), "segment")
+    return placed.withColumn(name, start + F.col("_place")).drop("segment", "_place")
 
 
 def with_weight_below(levels: DataFrame, group: str, value: str, weight: str) -> DataFrame:

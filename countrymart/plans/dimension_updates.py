@@ -17,7 +17,7 @@ from countrymart.operators.constraints import accepted, first_reason, misfit_rul
 from countrymart.operators.countries import stored_keys, with_stored_key
 from countrymart.operators.merging import upsert, with_outcome
 from countrymart.operators.ordering import latest, members, number_rows
-from countrymart.plans.dimensions import clean_survey, country_codes, list_countries
+from countrymart.plans.dimensions import clean_survey, list_countries
 from countrymart.schemas import DIM_COUNTRY, DIM_QUALITY
 from countrymart.session import concurrently
 from countrymart.sources.scratch import materialize
@@ -29,7 +29,7 @@ SURVEY_ORDER = ("published_at", "row_id")
 _KEY = ["country_key"]
 
 
-def extend_dim_country(store: TableStore, gdp: DataFrame, population: DataFrame) -> DataFrame:
+def extend_dim_country(store: TableStore, gdp: DataFrame, codes: DataFrame) -> DataFrame:
     """Append the staged GDP countries that the dimension lacks and that have exactly one code.
 
     They get the next keys, in order of first appearance. Returns the whole dimension, with
@@ -37,7 +37,7 @@ def extend_dim_country(store: TableStore, gdp: DataFrame, population: DataFrame)
     """
     draft = store.draft()
     stored = draft.read(DIM_COUNTRY.name)
-    codes = country_codes(population).groupBy("country_norm").agg(
+    codes = codes.groupBy("country_norm").agg(
         F.count("country_code").alias("code_count"), F.min("country_code").alias("country_code")
     )
     rules = {"no_code": F.isnull("country_code"), "several_codes": F.col("code_count") > 1}

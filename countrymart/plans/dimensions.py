@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,10 +13,12 @@ from countrymart.functions.numbers import index_text, or_zero, parse_number, par
 from countrymart.functions.text import title_case
 from countrymart.operators.constraints import first_reason, set_aside
 from countrymart.operators.joins import lookup
-from countrymart.operators.ordering import members, number_rows
+from countrymart.operators.ordering import number_rows
 from countrymart.operators.reshape import union_all, year_columns
 from countrymart.schemas import CATEGORY_COLUMNS, INDEX_TYPE, VALUE_COLUMNS
+from countrymart.session import concurrently
 from countrymart.sources.constants import constant_table
+from countrymart.sources.scratch import materialize
 
 
 def list_countries(gdp: DataFrame, seeds: Mapping[str, str] = SEED_COUNTRIES) -> DataFrame:
@@ -36,21 +39,15 @@ def list_countries(gdp: DataFrame, seeds: Mapping[str, str] = SEED_COUNTRIES) ->
     )
 
 
-def country_codes(population: DataFrame) -> DataFrame:
-    """The distinct pairs of canonical name and code; the code can be null."""
-    named = population.where(F.col("country_norm").isNotNull())
-    return named.select("country_norm", "country_code").distinct()
-
-
-def attach_codes(countries: DataFrame, population: DataFrame) -> DataFrame:
+def attach_codes(countries: DataFrame, codes: DataFrame) -> DataFrame:
     """Give each listed country one row per ``country_code``; a seed has only its own.
 
     ``in_population`` says whether the row comes from a population record.
     """
-    codes = country_codes(population).withColumnRenamed("country_norm", "_coded_name")
-    unseeded_name = F.when(F.isnull("seed_code"), F.col("country_norm"))
+    codes = codes.withColumnRenamed("country_norm", "_coded_name")
+    unseeded = (F.col("country_norm") == F.col("_coded_name")) & F.isnull("seed_code")
     return (
-        countries.join(codes, unseeded_name == F.col("_coded_name"), "left")
+        countries.join(codes, unseeded, "left")
         .withColumn("country_code", F.coalesce("seed_code", "country_code"))
         .withColumn("in_population", F.col("_coded_name").isNotNull())
         .drop("first_row", "seed_code", "_coded_name")
@@ -58,20 +55,25 @@ def attach_codes(countries: DataFrame, population: DataFrame) -> DataFrame:
 
 
 def country_roster(
-    gdp: DataFrame, population: DataFrame, seeds: Mapping[str, str] = SEED_COUNTRIES
+    gdp: DataFrame, codes: DataFrame, seeds: Mapping[str, str] = SEED_COUNTRIES
 ) -> DataFrame:
     """Number the countries by first appearance, seeds last, and attach their codes.
 
     A country without a code uses up a ``country_key`` but does not enter the warehouse.
     """
     order = [F.asc_nulls_last("first_row"), "country_norm"]
-    return attach_codes(number_rows(list_countries(gdp, seeds), order, "country_key"), population)
+    numbered, codes = concurrently(
+        gdp.sparkSession,
+        partial(number_rows, list_countries(gdp, seeds), order, "country_key"),
+        partial(materialize, codes, "codes"),
+    )
+    return attach_codes(numbered, codes)
 
 
 def country_keys(roster: DataFrame) -> DataFrame:
     """The ``country_key`` of each canonical name that has at least one code."""
     coded = roster.where(F.col("country_code").isNotNull())
-    return coded.select("country_norm", "country_key").distinct()
+    return coded.groupBy("country_norm").agg(F.min("country_key").alias("country_key"))
 
 
 def unmatched_rows(rows: DataFrame, roster: DataFrame) -> DataFrame:
@@ -107,10 +109,12 @@ def build_dim_time(
     texts = union_all(
         source.select("year_text") for source in (gdp, population) if "year_text" in source.columns
     )
-    years = texts.select(parse_year("year_text").alias("year_value")).unionByName(
+    # Exploding the years that parse, unlike filtering, reads each distinct text only once.
+    parsed = F.explode(F.array_compact(F.array(parse_year("year_text")))).alias("year_value")
+    years = texts.distinct().select(parsed).unionByName(
         constant_table(gdp.sparkSession, fixed, "year_value int")
     )
-    return members(years, "year_value").select(
+    return years.distinct().select(
         F.col("year_value").cast("bigint").alias("time_key"),
         "year_value",
         (F.col("year_value") < current_year).alias("is_historical"),

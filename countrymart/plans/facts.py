@@ -20,6 +20,7 @@ from countrymart.plans.staging import (
     population_figures,
 )
 from countrymart.schemas import GDP_TYPE
+from countrymart.sources.scratch import materialize
 
 
 def fact_measures() -> list[Column]:
@@ -50,34 +51,44 @@ def population_in_gdp_years(population: DataFrame, gdp: DataFrame) -> DataFrame:
     return figures.join(years, "year_value", "left_semi")
 
 
-def build_fact(gdp: DataFrame, population: DataFrame, roster: DataFrame) -> DataFrame:
-    """Every distinct fact row that the staged sources support.
+def yearly_figures(gdp: DataFrame, population: DataFrame) -> DataFrame:
+    """Store the figures that the fact is built from: rows with either ``gdp`` or ``population``.
+
+    A missing or unreadable figure is 0, so null always means that a row is of the other source.
+    """
+    cells = gdp_figures(gdp).select(*COUNTRY_YEAR, or_zero("gdp").alias("gdp"))
+    counts = population_in_gdp_years(population, gdp).select(
+        *COUNTRY_YEAR, or_zero("population").alias("population")
+    )
+    return materialize(union_all([cells, counts]), "figures")
+
+
+def build_fact(figures: DataFrame, roster: DataFrame) -> DataFrame:
+    """Every distinct fact row that the :func:`yearly_figures` support.
 
     A country-year with several different figures has several rows, so the result shows conflicts
-    and does not settle them. Repeated figures are merged before the two sources meet.
+    and does not settle them. Repeats are merged before the two sources meet. A country-year without
+    population gets a 0 first, since only an inner join can split a key that is hot on either side.
     """
-    keyed = lookup(gdp, country_keys(roster), ["country_norm"], "inner")
-    cells = gdp_figures(keyed).select(*COUNTRY_YEAR, "country_key", "gdp").distinct()
-    counts = population_in_gdp_years(population, gdp).select(*COUNTRY_YEAR, "population").distinct()
-    aligned = cells.join(counts, list(COUNTRY_YEAR), "left")
-    return aligned.select("country_key", time_key(), *fact_measures()).distinct()
+    cells, counts = (
+        figures.select(*COUNTRY_YEAR, measure).where(F.col(measure).isNotNull()).distinct()
+        for measure in ("gdp", "population")
+    )
+    counted = figures.groupBy(*COUNTRY_YEAR).agg(F.count("population").alias("records"))
+    zeros = counted.where(F.col("records") == 0).select(*COUNTRY_YEAR, F.lit(0).alias("population"))
+    aligned = lookup(counts.unionByName(zeros), cells, COUNTRY_YEAR, "inner")
+    keyed = lookup(aligned, country_keys(roster), ["country_norm"], "inner")
+    return keyed.select("country_key", time_key(), *fact_measures()).distinct()
 
 
-def fact_candidates(gdp: DataFrame, population: DataFrame, roster: DataFrame) -> DataFrame:
+def fact_candidates(figures: DataFrame, roster: DataFrame) -> DataFrame:
     """The rows of :func:`build_fact` that decide what a load accepts, from one aggregation.
 
     A load accepts a country-year only if all its rows are equal. Every measure moves one way with
     GDP and with positive population, so they are all equal exactly when the rows of the extreme
-    figures are. That makes six rows per country-year at most, however often it was revised.
+    figures are. No two lists of figures are thus ever paired. The result is partitioned by country,
+    which the calendar bounds in size, and that serves all later checks.
     """
-    figures = union_all(
-        [
-            gdp_figures(gdp).select(*COUNTRY_YEAR, or_zero("gdp").alias("gdp")),
-            population_in_gdp_years(population, gdp).select(
-                *COUNTRY_YEAR, or_zero("population").alias("population")
-            ),
-        ]
-    )
     least_positive = F.min(F.when(F.col("population") > 0, F.col("population")))
     extremes = figures.groupBy(*COUNTRY_YEAR).agg(
         F.array(F.min("gdp"), F.max("gdp")).alias("gdp"),
@@ -88,9 +99,17 @@ def fact_candidates(gdp: DataFrame, population: DataFrame, roster: DataFrame) ->
         .withColumn("gdp", F.explode(F.array_distinct(F.array_compact("gdp"))))
         .withColumn("population", F.explode_outer(F.array_distinct(F.array_compact("population"))))
         .select("country_key", time_key(), *fact_measures())
+        .repartition("country_key")
     )
 
 
+def figures_behind(fact_rows: DataFrame, figures: DataFrame, roster: DataFrame) -> DataFrame:
+    """All distinct :func:`yearly_figures` of the country-years that ``fact_rows`` have keys of."""
+    keys = fact_rows.select("country_key", F.col("time_key").cast("int").alias("year_value"))
+    wanted = keys.distinct().join(country_keys(roster), "country_key")
+    return lookup(figures, wanted, COUNTRY_YEAR, "inner").distinct()
+
+
 def build_fact_as_of(
     gdp_feed: DataFrame, population_feed: DataFrame, aliases: DataFrame, cut_off: datetime
 ) -> DataFrame:

@@ -1,8 +1,8 @@
 """How figures changed from one release to the next.
 
 One country can hold a large share of a feed, so no window here spans a country's whole history.
-Rows are compared within a day of publication, and the days are then stitched together from one
-summary row each.
+The ordered rows are cut into segments of equal size and compared within these. The segments are
+then stitched together from one summary row each.
 """
 
 from __future__ import annotations
@@ -10,8 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from countrymart.functions.aggregates import varies
 from countrymart.functions.numbers import round_whole
-from countrymart.operators.ordering import latest
+from countrymart.operators.joins import lookup
+from countrymart.operators.ordering import latest, with_segment
 from countrymart.plans.staging import COUNTRY_YEAR, RELEASE_ORDER, population_figures
 from countrymart.schemas import SURVEY_COLUMNS
 from countrymart.sources.scratch import materialize
@@ -23,28 +25,27 @@ def quality_history(survey: DataFrame) -> DataFrame:
     A version starts at a country's first row and whenever any raw text changes. It is valid until
     the next one starts, so versions neither overlap nor leave gaps.
     """
+    edition, part = ["country_norm", "published_at"], ["country_norm", "segment"]
     rows = survey.where(F.col("country_norm").isNotNull()).select(
-        "country_norm", "published_at", "row_id", F.struct(*SURVEY_COLUMNS).alias("answers")
+        *edition, "row_id", F.struct(*SURVEY_COLUMNS).alias("answers")
     )
-    day_key = ["country_norm", "day"]
-    within_day = Window.partitionBy(*day_key).orderBy("published_at")
-    # Null on a day's first row, whose predecessor lies in another day.
-    changed = F.col("answers") != F.lag("answers").over(within_day)
+    within_part = Window.partitionBy(*part).orderBy("published_at")
+    # Null on a part's first row, whose predecessor lies in another segment.
+    changed = F.col("answers") != F.lag("answers").over(within_part)
     starts = materialize(
-        latest(rows, ["country_norm", "published_at"], ["row_id"])
-        .withColumn("day", F.col("published_at").cast("date"))
+        with_segment(latest(rows, edition, ["row_id"]), edition)
         .withColumn("changed", changed)
         .where(F.coalesce("changed", F.lit(True))),
         "survey_changes",
     )
 
-    versions = starts.join(_stitch_days(starts), day_key).where(
+    versions = starts.join(_stitch_parts(starts), part).where(
         F.coalesce("changed", "opens_with_change")
     )
-    valid_to = F.coalesce(F.lead("published_at").over(within_day), "next_change")
+    valid_to = F.coalesce(F.lead("published_at").over(within_part), "next_change")
     return versions.select(
         "country_norm",
-        (F.col("earlier_versions") + F.row_number().over(within_day)).cast("int").alias("version_no"),
+        (F.col("earlier_versions") + F.row_number().over(within_part)).cast("int").alias("version_no"),
         "row_id",
         F.col("published_at").alias("valid_from"),
         valid_to.alias("valid_to"),
@@ -53,55 +54,59 @@ def quality_history(survey: DataFrame) -> DataFrame:
     )
 
 
-def _stitch_days(starts: DataFrame) -> DataFrame:
-    """Per country and day with a new version: what its rows need to know of the other days."""
-    days = starts.groupBy("country_norm", "day").agg(
+def _stitch_parts(starts: DataFrame) -> DataFrame:
+    """Per country and segment with a new version: what its rows need to know of the other segments."""
+    parts = starts.groupBy("country_norm", "segment").agg(
         F.min_by("answers", "published_at").alias("first_answers"),
         F.max_by("answers", "published_at").alias("last_answers"),
         F.min("published_at").alias("opens_at"),
         F.min(F.when(F.col("changed"), F.col("published_at"))).alias("changes_at"),
         F.count("changed").alias("changes"),
     )
-    across_days = Window.partitionBy("country_norm").orderBy("day")
+    across_parts = Window.partitionBy("country_norm").orderBy("segment")
     opens_with_change = F.col("opens_with_change")
     first_change = F.when(opens_with_change, F.col("opens_at")).otherwise(F.col("changes_at"))
     return (
-        days.withColumn(
+        parts.withColumn(
             "opens_with_change",
-            ~F.col("first_answers").eqNullSafe(F.lag("last_answers").over(across_days)),
+            ~F.col("first_answers").eqNullSafe(F.lag("last_answers").over(across_parts)),
         )
         .withColumn("versions", F.col("changes") + opens_with_change.cast("int"))
         .where(F.col("versions") > 0)
         .select(
             "country_norm",
-            "day",
+            "segment",
             "opens_with_change",
-            (F.sum("versions").over(across_days) - F.col("versions")).alias("earlier_versions"),
-            F.lead(first_change).over(across_days).alias("next_change"),
+            (F.sum("versions").over(across_parts) - F.col("versions")).alias("earlier_versions"),
+            F.lead(first_change).over(across_parts).alias("next_change"),
         )
     )
 
 
 def population_revisions(records: DataFrame) -> DataFrame:
-    """The country-years whose figure changed between releases of the staged feed, and by how much."""
+    """The country-years whose figure changed between releases of the staged feed, and by how much.
+
+    Most country-years have a single record. Only those of the others are put in order.
+    """
+    figures = population_figures(records)
+    reissued = figures.groupBy(*COUNTRY_YEAR).agg(varies("record_id").alias("reissued")).where("reissued")
     releases = (
-        population_figures(records)
+        lookup(figures, materialize(reissued, "reissued"), COUNTRY_YEAR, "left_semi")
         .select(*COUNTRY_YEAR, *RELEASE_ORDER, round_whole("population").alias("population"))
         .distinct()
-        .dropna()
     )
-    runs = releases.select(
-        *COUNTRY_YEAR,
-        *RELEASE_ORDER,
-        F.col("published_at").cast("date").alias("day"),
-        F.lit(1).alias("release_count"),
-        F.lit(0).alias("change_count"),
-        F.col("population").alias("first_population"),
-        F.col("population").alias("latest_population"),
-        F.lit(0).alias("largest_change"),
+    releases = materialize(releases, "releases").where(F.col("population").isNotNull())
+    runs = with_segment(releases, [*COUNTRY_YEAR, *RELEASE_ORDER]).withColumns(
+        {
+            "release_count": F.lit(1),
+            "change_count": F.lit(0),
+            "first_population": F.col("population"),
+            "latest_population": F.col("population"),
+            "largest_change": F.lit(0),
+        }
     )
-    days = _join_runs(runs, [*COUNTRY_YEAR, "day"], list(RELEASE_ORDER))
-    return _join_runs(days, list(COUNTRY_YEAR), ["day"]).where(F.col("change_count") > 0)
+    parts = _join_runs(runs, [*COUNTRY_YEAR, "segment"], list(RELEASE_ORDER))
+    return _join_runs(parts, list(COUNTRY_YEAR), ["segment"]).where(F.col("change_count") > 0)
 
 
 def _join_runs(runs: DataFrame, key: list[str], order: list[str]) -> DataFrame:

@@ -4,6 +4,7 @@ Besides the four warehouse tables, a load publishes what explains them:
 
 * ``country_roster``: every country's key and codes, which accounts for gaps in the keys;
 * ``rejected_<table>``: rows that break a key or a column size, with their ``reason``;
+* ``rejected_figures``: every source figure of the country-years that were rejected from the fact;
 * ``unmatched_gdp`` and ``unmatched_quality``: source rows whose country got no key, with theirs.
 """
 
@@ -41,11 +42,6 @@ logger = logging.getLogger(__name__)
 
 ROSTER_TABLE = "country_roster"
 _ROSTER_SCHEMA = "country_norm string, country_key bigint, country_code string, in_population boolean"
-_SET_ASIDE_TABLES = (
-    *(f"rejected_{spec.name}" for spec in WAREHOUSE_TABLES),
-    "unmatched_gdp",
-    "unmatched_quality",
-)
 
 # Called with "dimensions" and then "fact" once these are written, before anything is published.
 Progress = Callable[[str], None]
@@ -55,6 +51,11 @@ def _log_progress(step: str) -> None:
     logger.info("Wrote the %s", step)
 
 
+def rejects_of(spec: TableSpec) -> str:
+    """The name of the table that holds the rows rejected from a warehouse table."""
+    return f"rejected_{spec.name}"
+
+
 def refresh_warehouse(
     spark: SparkSession, source: str, target: str, on_progress: Progress = _log_progress
 ) -> Release:
@@ -76,7 +77,7 @@ def load_files(
     """Stage a delivery of files, or a folder of them, and rebuild the warehouse from it."""
     store = TableStore(spark, target)
     staging = stage_files(extract(spark, delivery), aliases, store)
-    return load_warehouse(StagedSources.from_files(staging), store)
+    return load_warehouse(StagedSources.from_staging(staging.read), store)
 
 
 def create_warehouse(store: TableStore) -> None:
@@ -91,8 +92,7 @@ def create_warehouse(store: TableStore) -> None:
 def copy_tables(tables: Mapping[str, DataFrame], store: TableStore) -> Release:
     """Bring existing warehouse tables into a store, in their declared types and layout."""
     draft = store.draft()
-    specs = [spec for spec in WAREHOUSE_TABLES if spec.name in tables]
-    concurrently(store.spark, *(partial(_write, draft, spec, tables[spec.name]) for spec in specs))
+    _write(draft, tables)
     return draft.publish()
 
 
@@ -113,81 +113,128 @@ def load_warehouse(
     create_warehouse(store)
     draft = store.draft(load_id)
 
-    def write_countries() -> None:
+    def load_countries() -> DataFrame:
         if not draft.recover(ROSTER_TABLE, StructType.fromDDL(_ROSTER_SCHEMA)):
-            roster = dimensions.country_roster(sources.gdp, sources.population, seeds)
-            draft.replace(ROSTER_TABLE, roster)
-        _load_table(draft, DIM_COUNTRY, dimensions.build_dim_country(draft.read(ROSTER_TABLE)))
-
-    years = dimensions.build_dim_time(sources.gdp, sources.population, current_year)
-    concurrently(store.spark, write_countries, partial(_load_table, draft, DIM_TIME, years))
-    roster = draft.read(ROSTER_TABLE)
-    concurrently(
+            draft.replace(ROSTER_TABLE, dimensions.country_roster(sources.gdp, sources.codes, seeds))
+        roster = draft.read(ROSTER_TABLE)
+        _write(draft, _screen_table(draft, DIM_COUNTRY, dimensions.build_dim_country(roster)))
+        return roster
+
+    def load_years() -> None:
+        years = dimensions.build_dim_time(sources.gdp, sources.population, current_year)
+        _write(draft, _screen_table(draft, DIM_TIME, years))
+
+    def load_quality() -> None:
+        quality = dimensions.build_dim_quality(sources.quality, roster)
+        _write(draft, _screen_table(draft, DIM_QUALITY, quality))
+
+    read_figures = partial(facts.yearly_figures, sources.gdp, sources.population)
+    roster, figures, _ = concurrently(store.spark, load_countries, read_figures, load_years)
+    fact_tables, *_ = concurrently(
         store.spark,
-        partial(_load_table, draft, DIM_QUALITY, dimensions.build_dim_quality(sources.quality, roster)),
+        lambda: _screen_table(draft, FACT, facts.fact_candidates(figures, roster)),
+        load_quality,
         partial(_write_unmatched, draft, "unmatched_quality", sources.quality, roster),
         partial(_write_unmatched, draft, "unmatched_gdp", sources.gdp, roster),
     )
     on_progress("dimensions")
 
-    _load_table(draft, FACT, _fact_candidates(sources, roster))
+    _write(draft, fact_tables)
     on_progress("fact")
 
-    draft.notes["row_counts"] = _count_rows(draft)
+    behind_rejects = facts.figures_behind(draft.read(rejects_of(FACT)), figures, roster)
+    draft.notes["row_counts"], _ = concurrently(
+        store.spark,
+        partial(_count_rows, draft),
+        partial(draft.replace, "rejected_figures", behind_rejects),
+    )
     logger.info("Rows by table and outcome: %s", draft.notes["row_counts"])
     return draft.publish()
 
 
-def preview_warehouse(sources: StagedSources) -> Warehouse:
-    """The four tables that a load of ``sources`` would publish, without writing a store."""
-    roster = materialize(dimensions.country_roster(sources.gdp, sources.population), "roster")
-    candidates = (
-        dimensions.build_dim_country(roster),
-        dimensions.build_dim_time(sources.gdp, sources.population),
-        dimensions.build_dim_quality(sources.quality, roster),
-        _fact_candidates(sources, roster),
+def roster_and_figures(sources: StagedSources) -> tuple[DataFrame, DataFrame]:
+    """The stored country roster and yearly figures, from which every table's rows are built."""
+    roster, figures = concurrently(
+        sources.gdp.sparkSession,
+        lambda: materialize(dimensions.country_roster(sources.gdp, sources.codes), "roster"),
+        partial(facts.yearly_figures, sources.gdp, sources.population),
     )
+    return roster, figures
+
+
+def preview_warehouse(sources: StagedSources) -> Warehouse:
+    """The four tables that a load of ``sources`` would publish, kept in scratch space only."""
     tables: dict[str, DataFrame] = {}
-    for spec, rows in zip(WAREHOUSE_TABLES, candidates, strict=True):
-        tables[spec.name] = accepted(screen(rows, spec, tables.__getitem__))
+
+    def keep(spec: TableSpec, build: Callable[..., DataFrame], *inputs: DataFrame) -> None:
+        screened = screen(build(*inputs), spec, tables.__getitem__)
+        tables[spec.name] = accepted(materialize(screened, spec.name))
+
+    def keep_countries() -> tuple[DataFrame, DataFrame]:
+        roster, figures = roster_and_figures(sources)
+        keep(DIM_COUNTRY, dimensions.build_dim_country, roster)
+        return roster, figures
+
+    spark = sources.gdp.sparkSession
+    keep_years = partial(keep, DIM_TIME, dimensions.build_dim_time, sources.gdp, sources.population)
+    (roster, figures), _ = concurrently(spark, keep_countries, keep_years)
+    concurrently(
+        spark,
+        partial(keep, DIM_QUALITY, dimensions.build_dim_quality, sources.quality, roster),
+        partial(keep, FACT, facts.fact_candidates, figures, roster),
+    )
     return Warehouse.read(tables.__getitem__)
 
 
+def load_outcomes(release: Release) -> DataFrame:
+    """How many rows the load of a release put in each table, by ``outcome``: ``loaded`` or a reason."""
+    outcomes = {spec.name: F.lit("loaded") for spec in WAREHOUSE_TABLES}
+    set_aside_tables = [*map(rejects_of, WAREHOUSE_TABLES), "unmatched_gdp", "unmatched_quality"]
+    outcomes |= dict.fromkeys(set_aside_tables, F.col("reason"))
+    labelled = union_all(
+        release.read(table).select(F.lit(table).alias("table_name"), outcome.alias("outcome"))
+        for table, outcome in outcomes.items()
+    )
+    return labelled.groupBy("table_name", "outcome").agg(F.count("*").alias("row_count"))
+
+
 def describe_facts(warehouse: Warehouse) -> DataFrame:
     """Each fact row with its country, year and overall quality index, to look over a load."""
     return (
-        warehouse.fact.join(warehouse.countries, "country_key")
+        warehouse.dated_fact()
+        .join(warehouse.countries, "country_key")
         .join(warehouse.quality, "country_key", "left")
-        .join(warehouse.years, "time_key")
         .select(
             *DIM_COUNTRY.columns, "time_key", "is_historical", *FACT.measures, "quality_of_life_value"
         )
     )
 
 
-def _fact_candidates(sources: StagedSources, roster: DataFrame) -> DataFrame:
-    # No key has more than six candidates, so one shuffle by key can serve every check.
-    candidates = facts.fact_candidates(sources.gdp, sources.population, roster)
-    return candidates.repartition(*FACT.primary_key)
+def _write(draft: Draft, tables: Mapping[str, DataFrame]) -> None:
+    """Write some tables side by side, those of the warehouse in their declared types and layout."""
+    specs = {spec.name: spec for spec in WAREHOUSE_TABLES}
+
+    def write(name: str, rows: DataFrame) -> None:
+        if spec := specs.get(name):
+            draft.replace(name, rows.to(spec.schema), spec.partition_by)
+        else:
+            draft.replace(name, rows)
 
+    concurrently(draft.spark, *(partial(write, *table) for table in tables.items()))
 
-def _write(draft: Draft, spec: TableSpec, rows: DataFrame) -> None:
-    draft.replace(spec.name, rows.to(spec.schema), spec.partition_by)
 
+def _screen_table(draft: Draft, spec: TableSpec, candidates: DataFrame) -> dict[str, DataFrame]:
+    """Check the candidates against the draft's parent tables, and return both outcomes to write.
 
-def _load_table(draft: Draft, spec: TableSpec, candidates: DataFrame) -> None:
-    """Check the candidates against the draft's parent tables, then write both outcomes."""
-    rejects = f"rejected_{spec.name}"
+    Nothing is left to write if a stopped load wrote both.
+    """
+    rejects = rejects_of(spec)
     if draft.recover(spec.name, spec.schema, spec.partition_by) and draft.recover(
         rejects, spec.schema.add("reason", "string")
     ):
-        return
+        return {}
     screened = materialize(screen(candidates, spec, draft.read), spec.name)
-    concurrently(
-        draft.spark,
-        partial(_write, draft, spec, accepted(screened)),
-        partial(draft.replace, rejects, set_aside(screened)),
-    )
+    return {spec.name: accepted(screened), rejects: set_aside(screened)}
 
 
 def _write_unmatched(draft: Draft, table: str, staged: DataFrame, roster: DataFrame) -> None:
@@ -197,14 +244,7 @@ def _write_unmatched(draft: Draft, table: str, staged: DataFrame, roster: DataFr
 
 
 def _count_rows(draft: Draft) -> dict[str, dict[str, int]]:
-    """Row counts by table and outcome, which is ``loaded`` or a reason."""
-    outcomes = {spec.name: F.lit("loaded") for spec in WAREHOUSE_TABLES}
-    outcomes |= dict.fromkeys(_SET_ASIDE_TABLES, F.col("reason"))
-    labelled = union_all(
-        draft.read(table).select(F.lit(table).alias("table"), outcome.alias("outcome"))
-        for table, outcome in outcomes.items()
-    )
     counts = {spec.name: {"loaded": 0} for spec in WAREHOUSE_TABLES}
-    for table, outcome, count in sorted(labelled.groupBy("table", "outcome").count().collect()):
+    for table, outcome, count in sorted(load_outcomes(draft).collect()):
         counts.setdefault(table, {})[outcome] = count
     return counts

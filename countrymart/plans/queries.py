@@ -88,8 +88,8 @@ def database_staging_round_trip(
 def build_dim_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """The GDP sheet's countries, numbered, with their codes and display names."""
     folder = DataFolder(spark, data_dir)
-    gdp, population = folder.read_named("gdp_wide"), folder.read_named("population_records")
-    return dimensions.build_dim_country(dimensions.country_roster(gdp, population))
+    roster = dimensions.country_roster(folder.read_named("gdp_wide"), folder.codes())
+    return dimensions.build_dim_country(roster)
 
 
 def build_dim_time(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,16 +101,15 @@ def build_dim_time(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_dim_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every survey row of a known country, with cleaned values and the country's key."""
     sources = StagedSources.from_folder(DataFolder(spark, data_dir))
-    roster = dimensions.country_roster(sources.gdp, sources.population)
+    roster = dimensions.country_roster(sources.gdp, sources.codes)
     cleaned = dimensions.build_dim_quality(sources.quality, roster)
     return cleaned.select("row_id", *DIM_QUALITY.columns)
 
 
 def build_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """GDP aligned with population per country and year, with GDP per capita."""
-    folder = DataFolder(spark, data_dir)
-    gdp, population = folder.read_named("gdp_wide"), folder.read_named("population_records")
-    return facts.build_fact(gdp, population, dimensions.country_roster(gdp, population))
+    roster, figures = load.roster_and_figures(StagedSources.from_folder(DataFolder(spark, data_dir)))
+    return facts.build_fact(figures, roster)
 
 
 def build_fact_as_of(
@@ -175,8 +174,8 @@ def diff_gdp_with_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
 def extend_dim_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the GDP sheet's new countries to a copy of the stored country dimension."""
     folder = DataFolder(spark, data_dir)
-    gdp, population = folder.read_named("gdp_wide"), folder.read_named("population_records")
-    return dimension_updates.extend_dim_country(_working_copy(folder, DIM_COUNTRY), gdp, population)
+    store, sheet = _working_copy(folder, DIM_COUNTRY), folder.read_named("gdp_wide")
+    return dimension_updates.extend_dim_country(store, sheet, folder.codes())
 
 
 def merge_quality_survey(spark: SparkSession, data_dir: str) -> DataFrame:

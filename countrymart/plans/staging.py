@@ -2,19 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from countrymart.functions.numbers import parse_number, parse_year
-from countrymart.operators.countries import with_canonical_name
+from countrymart.operators.countries import country_codes, with_canonical_name
 from countrymart.operators.ordering import latest
 from countrymart.operators.reshape import union_all, unpivot_years, year_columns
-from countrymart.sources.files import Extract
+from countrymart.sources.files import Extract, extract
 from countrymart.sources.folder import DataFolder
+from countrymart.sources.population_xml import scan_population_xml
 from countrymart.sources.store import Release, TableStore
+from countrymart.sources.survey_csv import scan_survey_csv
 
 QUARANTINE_TABLE = "unreadable_files"
 
@@ -60,21 +62,23 @@ class StagedSources:
     """The three sources of a load as raw text, each with ``country_norm``.
 
     ``gdp`` is wide or long. Its ``row_id`` orders the rows, and so the keys of their countries.
+    ``codes`` are the distinct pairs of name and code in ``population``.
     """
 
     gdp: DataFrame
     population: DataFrame
     quality: DataFrame
+    codes: DataFrame
 
     @classmethod
     def from_landed(cls, read_table: Callable[[str], DataFrame], aliases: DataFrame) -> StagedSources:
         """The landed GDP sheet, population records and survey."""
+        population = read_table("population_records")
         return cls(
             gdp=with_canonical_name(read_table("gdp_wide"), "country", aliases),
-            population=with_canonical_name(
-                read_table("population_records"), "country_or_area", aliases
-            ),
+            population=with_canonical_name(population, "country_or_area", aliases),
             quality=with_canonical_name(read_table("quality_survey"), "country", aliases),
+            codes=country_codes(population, aliases),
         )
 
     @classmethod
@@ -83,13 +87,12 @@ class StagedSources:
         return cls.from_landed(folder.read, folder.aliases())
 
     @classmethod
-    def from_files(cls, staging: Release) -> StagedSources:
-        """The tables that :func:`stage_files` wrote."""
-        return cls(
-            gdp=staging.read("gdp").withColumn("row_id", F.struct("file_id", "sheet_row")),
-            population=staging.read("population"),
-            quality=staging.read("quality_of_life"),
-        )
+    def from_staging(cls, read_table: Callable[[str], DataFrame]) -> StagedSources:
+        """The three staging tables of a release or a database."""
+        gdp, population = read_table("gdp"), read_table("population")
+        if "row_id" not in gdp.columns:
+            gdp = gdp.withColumn("row_id", F.struct("file_id", "sheet_row"))
+        return cls(gdp, population, read_table("quality_of_life"), country_codes(population))
 
     def tables(self) -> dict[str, DataFrame]:
         """The sources under the names of their staging tables."""
@@ -101,6 +104,13 @@ def cells_per_row(gdp: DataFrame) -> int:
     return len(year_columns(gdp)) or 1
 
 
+def _named(raw: Mapping[str, DataFrame], aliases: DataFrame) -> dict[str, DataFrame]:
+    return {
+        table: with_canonical_name(rows, STAGED_NAME_COLUMNS[table], aliases)
+        for table, rows in raw.items()
+    }
+
+
 def staging_tables(extracted: Extract, aliases: DataFrame) -> dict[str, DataFrame]:
     """The three staging tables of a delivery, and its unreadable files."""
     raw = {
@@ -108,11 +118,7 @@ def staging_tables(extracted: Extract, aliases: DataFrame) -> dict[str, DataFram
         "gdp": extracted.gdp(),
         "population": extracted.population(),
     }
-    named = {
-        table: with_canonical_name(rows, STAGED_NAME_COLUMNS[table], aliases)
-        for table, rows in raw.items()
-    }
-    return named | {QUARANTINE_TABLE: extracted.unreadable()}
+    return _named(raw, aliases) | {QUARANTINE_TABLE: extracted.unreadable()}
 
 
 def stage_files(extracted: Extract, aliases: DataFrame, store: TableStore) -> Release:
@@ -120,6 +126,23 @@ def stage_files(extracted: Extract, aliases: DataFrame, store: TableStore) -> Re
     return store.replace(staging_tables(extracted, aliases))
 
 
+def stage_exports(
+    survey_csv: str, gdp_workbooks: str, population_xml: str, aliases: DataFrame, store: TableStore
+) -> Release:
+    """Replace the staging tables with one export of each source, each a file or a folder.
+
+    Unlike delivered files, CSV and XML exports are streamed through Spark's own readers, so they
+    may be of any size. In return they are trusted, not checked file by file.
+    """
+    workbooks = extract(store.spark, gdp_workbooks, kinds=["xlsx"])
+    raw = {
+        "quality_of_life": scan_survey_csv(store.spark, survey_csv),
+        "gdp": workbooks.gdp(),
+        "population": scan_population_xml(store.spark, population_xml),
+    }
+    return store.replace(_named(raw, aliases) | {QUARANTINE_TABLE: workbooks.unreadable()})
+
+
 def summarize_staging(staging: Release) -> DataFrame:
     """Count the rows, files and raw spellings of each staging table and canonical name."""
     names = union_all(

@@ -1,125 +1,99 @@
-"""Turning the bytes of one delivered file into rows of raw text, inside a Spark task.
+"""Reading the markup of one workbook or XML file, inside a Spark task.
 
-A delivered file counts whole or not at all, which Spark's own CSV and XML readers cannot promise,
-and Spark has no workbook reader. Everything after this step is done with DataFrames.
+Spark has no workbook reader. Its XML reader drops text that is all white space and accepts some
+malformed files. These helpers only undo the syntax; Spark expressions give the values their meaning.
 
 This module is sent to the executors with the task, so it imports nothing else from the library.
 """
 
 from __future__ import annotations
 
-import csv
 import io
 import posixpath
+import sys
 import zipfile
 import zlib
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from itertools import chain
+from collections.abc import Callable, Sequence
 from xml.etree import ElementTree
 
 import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import StructType
 
-Decoder = Callable[[bytes], list[tuple]]
-
-_ROWS_PER_BATCH = 20_000
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # What damaged input makes the standard library raise. RuntimeError covers encrypted archives.
 _DAMAGE = (
     ValueError,
     LookupError,
+    OverflowError,
     EOFError,
     OSError,
     RuntimeError,
-    csv.Error,
     zlib.error,
     zipfile.BadZipFile,
     ElementTree.ParseError,
 )
 
-# A line added after the last one. It comes back as two cells unless an open quote swallows it.
-_CLOSING_LINE = "end,end"
-
-# Sheet positions are reported as 32-bit integers.
-_LAST_POSITION = 2**31 - 1
-
-
-def csv_records(data: bytes, headers: Sequence[str], required: Sequence[str]) -> list[tuple]:
-    """The cells under ``headers`` in each record; null where the file has none."""
-    text = data.decode("utf-8-sig")
-    csv.field_size_limit(max(csv.field_size_limit(), len(text) + 1))
-    lines = chain(io.StringIO(text, newline=""), [_CLOSING_LINE])
-    *records, last = (record for record in csv.reader(lines) if record)
-    if last != _CLOSING_LINE.split(","):
-        raise ValueError("a quote is left open")
-    found, *records = records or [[]]
-    if missing := [header for header in required if header not in found]:
-        raise ValueError(f"required headers are missing: {missing}")
-    if any(len(record) > len(found) for record in records):
-        raise ValueError("a record has more cells than there are headers")
-    places = [found.index(header) if header in found else len(found) for header in headers]
-    return [tuple(record[i] if i < len(record) else None for i in places) for record in records]
-
-
-def population_records(data: bytes) -> list[tuple]:
-    """Name, code, year and figure of each ``data/record``. Of repeated fields the last counts."""
-    absent = ElementTree.Element("field")
-    rows = []
-    for record in ElementTree.fromstring(data).iterfind("data/record"):
-        fields = {field.get("name"): field for field in record.findall("field")}
-        country = fields.get("Country or Area", absent)
-        year, value = fields.get("Year", absent), fields.get("Value", absent)
-        rows.append((country.text, country.get("key"), year.text, value.text))
-    return rows
-
-
-def gdp_cells(data: bytes) -> list[tuple]:
-    """Row, column, name, year and figure of each GDP cell on a workbook's first sheet."""
+
+def xml_records(file_bytes: Column) -> Column:
+    """The ``field`` elements of each ``data/record`` as ``rows``, or the file's ``problem``."""
+    return _decode(file_bytes, _records, "array<struct<name: string, key: string, text: string>>")
+
+
+def first_sheet(file_bytes: Column) -> Column:
+    """The non-empty ``rows`` of a workbook's first sheet, or the file's ``problem``."""
+    return _decode(file_bytes, _sheet_rows, "struct<number: int, cells: map<int, string>>")
+
+
+def _decode(file_bytes: Column, read: Callable[[bytes], list], row_type: str) -> Column:
+    result_type = StructType.fromDDL(f"rows array<{row_type}>, problem string")
+    arrow_type = to_arrow_type(result_type)
+
+    def attempt(data: bytes | None) -> pa.Array:
+        try:
+            return pa.array([None if data is None else (read(data), None)], arrow_type)
+        except _DAMAGE as error:
+            return pa.array([(None, f"{type(error).__name__}: {error}")], arrow_type)
+
+    def decode(files: pa.Array) -> pa.Array:
+        return pa.concat_arrays([attempt(file.as_py()) for file in files])
+
+    return F.arrow_udf(decode, result_type)(file_bytes)
+
+
+def _records(data: bytes) -> list[list[tuple]]:
+    return [
+        [(field.get("name"), field.get("key"), field.text) for field in record.findall("field")]
+        for record in ElementTree.fromstring(data).iterfind("data/record")
+    ]
+
+
+def _sheet_rows(data: bytes) -> list[tuple[int, dict[int, str]]]:
     with zipfile.ZipFile(io.BytesIO(data)) as archive:
-        rows = _first_sheet(archive)
-    headers = rows.pop(1, {})
-    column_of = {header: column for column, header in sorted(headers.items(), reverse=True)}
-    if "Country" in column_of:
-        name = column_of["Country"]
-        return [
-            (row, column, cells.get(name), header, cells.get(column))
-            for row, cells in rows.items()
-            for column, header in headers.items()
-            if column != name
-        ]
-    if column_of.keys() >= {"Country Name", "Year", "Value"}:
-        name, year, value = column_of["Country Name"], column_of["Year"], column_of["Value"]
-        return [
-            (row, value, cells.get(name), cells.get(year), cells.get(value))
-            for row, cells in rows.items()
-        ]
-    raise ValueError("the first sheet has neither the wide nor the long layout")
-
-
-def _first_sheet(archive: zipfile.ZipFile) -> dict[int, dict[int, str]]:
-    """The text of the non-empty cells, by row and column number."""
-    workbook = dict(_related_parts(archive, "").values())["officeDocument"]
-    parts = _related_parts(archive, workbook)
-    book = ElementTree.fromstring(archive.read(workbook))
-    ns = book.tag.removesuffix("workbook")
-    first = book.findall(f"{ns}sheets/{ns}sheet")[0]
-    (sheet_id,) = (value for name, value in first.items() if name.endswith("}id"))
-
-    shared = []
-    if strings := dict(parts.values()).get("sharedStrings"):
-        shared = [_rich_text(item, ns) for item in ElementTree.fromstring(archive.read(strings))]
-
-    _, sheet = parts[sheet_id]
+        workbook = dict(_related_parts(archive, "").values())["officeDocument"]
+        parts = _related_parts(archive, workbook)
+        book = ElementTree.fromstring(archive.read(workbook))
+        ns = book.tag.removesuffix("workbook")
+        first = book.findall(f"{ns}sheets/{ns}sheet")[0]
+        (sheet_id,) = (value for name, value in first.items() if name.endswith("}id"))
+        sheet = ElementTree.fromstring(archive.read(parts[sheet_id][1]))
+        shared = []
+        if strings := dict(parts.values()).get("sharedStrings"):
+            shared = [_rich_text(item, ns) for item in ElementTree.fromstring(archive.read(strings))]
+
     rows: dict[int, dict[int, str]] = {}
     row_no = 0
-    for row in ElementTree.fromstring(archive.read(sheet)).iterfind(f"{ns}sheetData/{ns}row"):
+    for row in sheet.iterfind(f"{ns}sheetData/{ns}row"):
         row_no, column_no = int(row.get("r", row_no + 1)), 0
         for cell in row.findall(f"{ns}c"):
             column_no = _column_number(cell.get("r", "")) or column_no + 1
-            if not (0 < row_no <= _LAST_POSITION and 0 < column_no <= _LAST_POSITION):
-                raise ValueError("a cell lies outside the sheet")
             if text := _cell_text(cell, ns, shared):
                 rows.setdefault(row_no, {})[column_no] = text
-    return rows
+    return list(rows.items())
 
 
 def _related_parts(archive: zipfile.ZipFile, part: str) -> dict[str, tuple[str, str]]:
@@ -157,42 +131,3 @@ def _cell_text(cell: ElementTree.Element, ns: str, shared: Sequence[str]) -> str
 def _rich_text(item: ElementTree.Element, ns: str) -> str:
     """A string's own text and that of its formatted runs, without phonetic guides."""
     return "".join(run.findtext(f"{ns}t", "") for run in (item, *item.findall(f"{ns}r")))
-
-
-def decode_batches(
-    files: Iterator[pa.RecordBatch],
-    formats: Mapping[str, tuple[Decoder, Sequence[str]]],
-    schema: pa.Schema,
-) -> Iterator[pa.RecordBatch]:
-    """Yield the rows of each readable file, and a row with the ``problem`` of each other one.
-
-    ``formats`` gives the decoder of each file kind and the columns of ``schema`` that it fills.
-    """
-    pending: dict[tuple[str, ...], list[tuple]] = {}
-    for batch in files:
-        for file in batch.to_pylist():
-            try:
-                if file["file_kind"] not in formats:
-                    raise ValueError("the kind of file is unknown")
-                decode, columns = formats[file["file_kind"]]
-                rows = decode(file["file_bytes"])
-            except _DAMAGE as error:
-                columns = ("file_name", "problem")
-                rows = [(file["file_name"], f"{type(error).__name__}: {error}")]
-            columns = ("file_id", "file_kind", *columns)
-            origin = (file["file_id"], file["file_kind"])
-            pending.setdefault(columns, []).extend(origin + row for row in rows)
-            if len(pending[columns]) >= _ROWS_PER_BATCH:
-                yield _record_batch(pending.pop(columns), columns, schema)
-    yield from (_record_batch(rows, columns, schema) for columns, rows in pending.items() if rows)
-
-
-def _record_batch(rows: list[tuple], columns: Sequence[str], schema: pa.Schema) -> pa.RecordBatch:
-    values = dict(zip(columns, zip(*rows), strict=True))
-    arrays = [
-        pa.array(values[field.name], field.type)
-        if field.name in values
-        else pa.nulls(len(rows), field.type)
-        for field in schema
-    ]
-    return pa.record_batch(arrays, schema=schema)

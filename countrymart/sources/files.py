@@ -1,7 +1,8 @@
 """A delivery of survey CSV files, GDP workbooks and population XML files.
 
 A delivery is a DataFrame of ``file_id``, ``file_kind``, ``file_name`` and ``file_bytes``, or the
-path of a folder of such files. Files are decoded on the executors, in parallel across files.
+path of a folder of such files. Files are parsed on the executors, in one pass for all kinds. Each
+counts whole or not at all, and a bad one never stops the job.
 """
 
 from __future__ import annotations
@@ -9,61 +10,19 @@ from __future__ import annotations
 import posixpath
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial
 from urllib.parse import unquote
 
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.pandas.types import to_arrow_schema
 
 from countrymart.operators.joins import use_all_cores
-from countrymart.schemas import METRIC_HEADERS
-from countrymart.sources import decoders
 from countrymart.sources.constants import constant_table
+from countrymart.sources.gdp_workbook import parse_gdp_file
+from countrymart.sources.population_xml import parse_population_file
 from countrymart.sources.scratch import materialize
+from countrymart.sources.survey_csv import parse_survey_file
 
-# Executors then need no installed copy of the library.
-cloudpickle.register_pickle_by_value(decoders)
-
-# Survey file headers and the columns they fill.
-SURVEY_HEADERS = {
-    "country": "country",
-    **{
-        f"{header} {part.title()}": f"{metric}_{part}"
-        for metric, header in METRIC_HEADERS.items()
-        for part in ("value", "category")
-    },
-}
-REQUIRED_SURVEY_HEADERS = ("country", "Quality of Life Value")
-
-# Survey cells that stand for a missing value.
-MISSING_TOKENS = ("", "NA", "N/A", "n/a", "NaN", "nan", "None", "NULL", "null")
-
-_GDP_COLUMNS = ("sheet_row", "column_no", "country_name", "year_text", "gdp_text")
-_POPULATION_COLUMNS = ("country_or_area", "country_code", "year_text", "population_text")
-
-_read_survey = partial(
-    decoders.csv_records, headers=tuple(SURVEY_HEADERS), required=REQUIRED_SURVEY_HEADERS
-)
-_FORMATS = {
-    "csv": (_read_survey, tuple(SURVEY_HEADERS.values())),
-    "xlsx": (decoders.gdp_cells, _GDP_COLUMNS),
-    "xml": (decoders.population_records, _POPULATION_COLUMNS),
-}
-
-_DECODED_TYPES = {
-    **dict.fromkeys(("file_id", "file_kind", "file_name", "problem"), T.StringType()),
-    **{column: T.StringType() for _, columns in _FORMATS.values() for column in columns},
-    **{"file_id": T.LongType(), "sheet_row": T.IntegerType(), "column_no": T.IntegerType()},
-}
-_DECODED_SCHEMA = T.StructType([T.StructField(*column) for column in _DECODED_TYPES.items()])
-
-
-def null_if_missing(cell: Column) -> Column:
-    """A survey cell, or null if it is one of the tokens for a missing value."""
-    return F.when(~cell.isin(*MISSING_TOKENS), cell)
+_PARSERS = {"csv": parse_survey_file, "xlsx": parse_gdp_file, "xml": parse_population_file}
 
 
 def kind_of_file(name: Column | str) -> Column:
@@ -71,6 +30,11 @@ def kind_of_file(name: Column | str) -> Column:
     return F.lower(F.regexp_extract(name, r"\.([^./]+)\z", 1))
 
 
+def content_digest() -> Column:
+    """Equal for files with the same bytes, so that copies are found without shuffling files."""
+    return F.sha2("file_bytes", 256)
+
+
 def read_file_folder(spark: SparkSession, folder: str) -> DataFrame:
     """All files under ``folder`` as a delivery, numbered in the order of their paths."""
     contents = spark.read.load(str(folder), format="binaryFile", recursiveFileLookup=True)
@@ -90,36 +54,52 @@ def read_file_folder(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def decode_files(files: DataFrame) -> DataFrame:
-    """The rows of all files in one frame, whose columns of other file kinds are null.
+def parse_files(files: DataFrame, kinds: Sequence[str] | None = None) -> DataFrame:
+    """All files, or those of some ``kinds``, with their ``problem`` if any and their ``row_count``.
 
-    An unreadable file gives a single row that has its ``file_name`` and ``problem``.
+    A readable file's rows are an array in the column that is named after its kind.
     """
-    decode = partial(
-        decoders.decode_batches, formats=_FORMATS, schema=to_arrow_schema(_DECODED_SCHEMA)
-    )
-    columns = files.select("file_id", "file_kind", "file_name", "file_bytes")
-    return use_all_cores(columns, "file_id").mapInArrow(decode, _DECODED_SCHEMA)
+    kind = F.col("file_kind")
+    if kinds is not None:
+        files = files.where(kind.isin(*kinds))
+    kinds = kinds or list(_PARSERS)
+    parsed = {name: _PARSERS[name](F.when(kind == name, F.col("file_bytes"))) for name in kinds}
+    rows = {name: F.col(name)["rows"] for name in kinds}
+    unknown_kind = F.when(~kind.isin(*kinds), "the kind of file is unknown")
+    outcome = {
+        "problem": F.coalesce(unknown_kind, *(F.col(name)["problem"] for name in kinds)),
+        "row_count": F.coalesce(*map(F.array_size, rows.values()), F.lit(0)).cast("bigint"),
+    }
+    return use_all_cores(files, "file_id").withColumns(parsed).withColumns(outcome | rows)
+
+
+def decode_files(files: DataFrame, kinds: Sequence[str] | None = None) -> DataFrame:
+    """:func:`parse_files` with a row for each row of a file; a file without any keeps one."""
+    parsed = parse_files(files, kinds)
+    kinds = kinds or list(_PARSERS)
+    decoded = parsed.select("file_id", "file_kind", "file_name", "problem", *kinds)
+    for kind in kinds:
+        decoded = decoded.withColumn(kind, F.explode_outer(kind))
+    return decoded
 
 
 @dataclass(frozen=True)
 class Extract:
-    """A delivery that was decoded once, to be read as tables of raw text."""
+    """The stored result of :func:`decode_files`, to be read as tables of raw text."""
 
     decoded: DataFrame
 
     def quality(self) -> DataFrame:
         """One row per survey record."""
-        cells = [null_if_missing(F.col(name)).alias(name) for name in SURVEY_HEADERS.values()]
-        return self._rows("csv").select("file_id", *cells)
+        return self._rows("csv")
 
     def gdp(self) -> DataFrame:
         """One row per GDP cell of a wide or long sheet."""
-        return self._rows("xlsx").select("file_id", *_GDP_COLUMNS)
+        return self._rows("xlsx")
 
     def population(self) -> DataFrame:
         """One row per population record."""
-        return self._rows("xml").select("file_id", *_POPULATION_COLUMNS)
+        return self._rows("xml")
 
     def unreadable(self) -> DataFrame:
         """One row per file that gave nothing because it is damaged, with the ``reason``."""
@@ -128,19 +108,12 @@ class Extract:
         )
 
     def _rows(self, kind: str) -> DataFrame:
-        return self.decoded.where((F.col("file_kind") == kind) & F.col("problem").isNull())
+        return self.decoded.where(F.col(kind).isNotNull()).select("file_id", f"{kind}.*")
 
 
 def extract(
     spark: SparkSession, delivery: DataFrame | str, kinds: Sequence[str] | None = None
 ) -> Extract:
-    """Decode a delivery, or only its files of some ``kinds``. A bad file never stops the job."""
+    """Decode a delivery once, or only its files of some ``kinds``."""
     files = delivery if isinstance(delivery, DataFrame) else read_file_folder(spark, delivery)
-    if kinds is not None:
-        files = files.where(F.col("file_kind").isin(*kinds))
-    return Extract(materialize(decode_files(files), "decoded"))
-
-
-def content_digest() -> Column:
-    """Equal for files with the same bytes, so that copies are found without shuffling files."""
-    return F.sha2("file_bytes", 256)
+    return Extract(materialize(decode_files(files, kinds), "decoded"))

@@ -10,7 +10,7 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
-from countrymart.operators.countries import spelling_keys, with_canonical_name
+from countrymart.operators.countries import country_codes, spelling_keys, with_canonical_name
 from countrymart.schemas import INPUT_SCHEMAS, RAW_NAME_COLUMNS, WAREHOUSE_TABLES
 from countrymart.sources.constants import built_in_aliases, built_in_regions
 from countrymart.sources.files import read_file_folder
@@ -65,6 +65,10 @@ class DataFolder:
         """The key in the stored warehouse of every spelling that has one."""
         return spelling_keys(self.aliases(), self.read("dim_country"))
 
+    def codes(self) -> DataFrame:
+        """The distinct pairs of canonical name and code in the population records."""
+        return country_codes(self.read("population_records"), self.aliases())
+
     def aliases(self) -> DataFrame:
         """The folder's alias table, or the built-in one if it has none."""
         if self.has("country_aliases"):

@@ -14,6 +14,7 @@ A store has one writer at a time; one that was overtaken by another fails when i
 from __future__ import annotations
 
 import json
+import re
 import uuid
 from collections.abc import Collection, Mapping
 from dataclasses import asdict, dataclass
@@ -30,6 +31,9 @@ from countrymart.sources.constants import constant_table
 from countrymart.sources.locations import Location
 from countrymart.sources.scratch import scratch_path
 
+# <table>/<release number>-<draft id>-<random suffix>
+_WRITTEN_FOLDER = re.compile(r"[^/]+/[0-9]+-.+-[0-9a-f]{12}")
+
 
 @dataclass(frozen=True)
 class TableFiles:
@@ -48,10 +52,11 @@ class Release:
     """One published state of all tables in a store, with the notes that its writers left."""
 
     def __init__(
-        self, root: Location, number: int, tables: Mapping[str, TableFiles], notes: Mapping
+        self, store: TableStore, number: int, tables: Mapping[str, TableFiles], notes: Mapping
     ):
-        self.root = root
-        self.spark = root.spark
+        self.store = store
+        self.root = store.root
+        self.spark = store.spark
         self.number = number
         self.tables = dict(tables)
         self.notes = dict(notes)
@@ -69,7 +74,7 @@ class Release:
         if files.partition_by is None:
             return self.spark.read.schema(schema).parquet(*paths)
         parts = [
-            self.spark.read.schema(schema).parquet(path).where(F.col(files.partition_by).isin(years))
+            self.store.open_partitioned(path, schema).where(F.col(files.partition_by).isin(years))
             for path, years in paths.items()
         ]
         return reduce(DataFrame.unionByName, parts).select(*schema.names)
@@ -82,7 +87,7 @@ class Draft(Release):
     """
 
     def __init__(self, base: Release, draft_id: str):
-        super().__init__(base.root, base.number + 1, base.tables, base.notes)
+        super().__init__(base.store, base.number + 1, base.tables, base.notes)
         self._prefix = f"{self.number}-{draft_id}-"
 
     def create(self, table: str, schema: StructType, partition_by: str | None = None) -> None:
@@ -134,7 +139,7 @@ class Draft(Release):
         tables = {name: asdict(files) for name, files in self.tables.items()}
         listing = json.dumps({"tables": tables, "notes": self.notes})
         _release_file(self.root, self.number).create_text(listing)
-        return Release(self.root, self.number, self.tables, self.notes)
+        return Release(self.store, self.number, self.tables, self.notes)
 
     def _write(self, table: str, rows: DataFrame, partition_by: str | None) -> TableFiles:
         folder = f"{table}/{self._prefix}{uuid.uuid4().hex[:12]}"
@@ -161,6 +166,7 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = Location(spark, str(root))
+        self._opened: dict[str, DataFrame] = {}
 
     @classmethod
     def temporary(cls, spark: SparkSession, label: str) -> TableStore:
@@ -171,13 +177,13 @@ class TableStore:
         """The newest release, which is empty if nothing was published yet."""
         names = (self.root / "_releases").names()
         numbers = [int(name.removesuffix(".json")) for name in names if name.endswith(".json")]
-        return self.release(max(numbers)) if numbers else Release(self.root, 0, {}, {})
+        return self.release(max(numbers)) if numbers else Release(self, 0, {}, {})
 
     def release(self, number: int) -> Release:
         """A release by its number, counted from 1."""
         listing = json.loads(_release_file(self.root, number).read_text())
         tables = {name: TableFiles(**files) for name, files in listing["tables"].items()}
-        return Release(self.root, number, tables, listing["notes"])
+        return Release(self, number, tables, listing["notes"])
 
     def read(self, table: str) -> DataFrame:
         """A table as of the newest release. Use :meth:`current` to read several consistently."""
@@ -194,6 +200,26 @@ class TableStore:
         concurrently(self.spark, *writes)
         return draft.publish()
 
+    def open_partitioned(self, path: str, schema: StructType) -> DataFrame:
+        """One written folder of years. It never changes, so its files are listed only once."""
+        if path not in self._opened:
+            self._opened[path] = self.spark.read.schema(schema).parquet(path)
+        return self._opened[path]
+
+    def unused_folders(self) -> list[str]:
+        """The folders of older releases and stopped jobs, which the newest release does not read.
+
+        They can be removed once no reader is left on an older release and no job is writing.
+        """
+        used = {folder for files in self.current().tables.values() for folder in files.folders}
+        tables = [name for name in self.root.names() if not name.startswith("_")]
+        written = (f"{table}/{name}" for table in tables for name in (self.root / table).names())
+        return [
+            f"{self.root.path}/{folder}"
+            for folder in written
+            if folder not in used and _WRITTEN_FOLDER.fullmatch(folder)
+        ]
+
 
 def _release_file(root: Location, number: int) -> Location:
     return root / f"_releases/{number:010d}.json"

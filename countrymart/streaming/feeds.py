@@ -40,10 +40,11 @@ def watch_delivery(spark: SparkSession, path: str, files_per_batch: int = 1000)
 def replay(table: str, rows: DataFrame, batches: int = 3) -> DataFrame:
     """A landed table as a stream of about ``batches`` batches, to backfill a job with its history.
 
-    The rows are copied unchanged into enough files, since a batch takes whole files.
+    A batch takes whole files, so the rows are copied unchanged into enough of them for every core.
     """
     spark = rows.sparkSession
     path = scratch_path(spark, table)
-    rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches)).parquet(path)
+    wanted = batches * spark.sparkContext.defaultParallelism
+    rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / wanted)).parquet(path)
     files = len(spark.read.schema(rows.schema).parquet(path).inputFiles())
     return watch_table(spark, table, path, max(math.ceil(files / batches), 1))

@@ -1,86 +1,101 @@
 """The streaming jobs. Repeated records, batch boundaries and arrival order never change a result.
 
-Each returns its started query. ``every`` is the trigger interval of
-:func:`~countrymart.streaming.sinks.start_stream`, and ``keys`` is the result of
-:func:`~countrymart.operators.countries.spelling_keys`. Give each job a store of its own.
+No record may be dropped for being late, so there are no watermarks. The feeds go through streaming
+aggregations that ignore repeats and order: a maximum, or a union of bits. Spark reduces these within
+each task before the shuffle, and a batch touches only the state of its own keys.
+
+``every`` is the trigger interval of :func:`~countrymart.streaming.sinks.publish_batches`, and ``keys``
+is the result of :func:`~countrymart.operators.countries.spelling_keys`. Give each job its own store.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from countrymart.functions.numbers import or_zero, parse_number, parse_year, round_whole
 from countrymart.operators.constraints import accepted, first_reason, set_aside
 from countrymart.operators.countries import with_canonical_name, with_region, with_stored_key
-from countrymart.operators.reshape import conform, union_all
+from countrymart.operators.ordering import latest
 from countrymart.plans.facts import fact_measures
 from countrymart.plans.staging import (
     COUNTRY_YEAR,
     RELEASE_ORDER,
     gdp_figures,
+    latest_figures,
     population_figures,
     staging_tables,
 )
 from countrymart.schemas import FACT
 from countrymart.session import concurrently
-from countrymart.sources.files import content_digest, extract
+from countrymart.sources.files import Extract, content_digest, decode_files
 from countrymart.sources.scratch import materialize
 from countrymart.sources.store import Draft, TableStore
-from countrymart.streaming.sinks import KeyedTable, not_yet_in, start_stream
+from countrymart.streaming.sinks import (
+    KeyedTable,
+    RunningTotals,
+    StreamingJob,
+    publish_batches,
+    quarantine,
+)
 
+STAGED_FILES = "staged_files"
 CURRENT_POPULATION = KeyedTable("current_population", COUNTRY_YEAR)
-CURRENT_GDP = KeyedTable("current_gdp", COUNTRY_YEAR)
-CURRENT_FIGURES = KeyedTable("current_figures", (*FACT.primary_key, "measure"))
 CURRENT_FACT = KeyedTable("current_fact", FACT.primary_key)
+REGIONAL_GDP = RunningTotals(
+    "regional_gdp", ("region", "year_value"), detail=KeyedTable("current_gdp", COUNTRY_YEAR)
+)
+DAILY_COUNTS = RunningTotals(
+    "daily_counts", ("release_day",), detail=KeyedTable("seen_records", ("release_day", "id_block"))
+)
 
-QUARANTINED_RECORDS = "quarantined_records"
-STAGED_FILES = "staged_files"
-COUNTED_RECORDS = "counted_records"
-DAILY_COUNTS = "daily_counts"
-REGIONAL_GDP = "regional_gdp"
+# A block of 2^6 consecutive record ids fills the bits of one bigint.
+_ID_BLOCK_BITS = 6
 
 
 def stage_arriving_files(
     files: DataFrame, aliases: DataFrame, store: TableStore, every: str | None = None
-) -> StreamingQuery:
-    """Append each distinct delivered file, once, to the staging tables or to the quarantine."""
+) -> StreamingJob:
+    """Append each distinct delivered file, once, to the staging tables or to the quarantine.
+
+    ``STAGED_FILES`` holds the digests seen so far. Only digests are shuffled, never the files.
+    """
     content = ["file_kind", "digest"]
 
-    def apply_batch(batch: DataFrame, draft: Draft) -> None:
+    def apply_batch(draft: Draft, batch: DataFrame) -> None:
         digests = batch.withColumn("digest", content_digest())
         distinct = digests.groupBy(*content).agg(F.min("file_id").alias("file_id"))
-        new = draft.append(STAGED_FILES, not_yet_in(distinct, draft, STAGED_FILES, content))
-        extracted = extract(store.spark, batch.join(new, "file_id", "left_semi"))
-        tables = staging_tables(extracted, aliases)
-        concurrently(store.spark, *(partial(draft.append, *table) for table in tables.items()))
+        if STAGED_FILES in draft.tables:
+            distinct = distinct.join(draft.read(STAGED_FILES), content, "left_anti")
+        new_files = batch.join(draft.append(STAGED_FILES, distinct), "file_id", "left_semi")
+        decoded = decode_files(new_files).persist()
+        try:
+            tables = staging_tables(Extract(decoded), aliases)
+            concurrently(store.spark, *(partial(draft.append, *table) for table in tables.items()))
+        finally:
+            decoded.unpersist()
 
-    return start_stream(files, store, "staging", apply_batch, every)
+    return StreamingJob([publish_batches(files, store, "staging", apply_batch, every)])
 
 
 def maintain_population(
     feed: DataFrame, aliases: DataFrame, store: TableStore, every: str | None = None
-) -> StreamingQuery:
+) -> StreamingJob:
     """Keep ``CURRENT_POPULATION`` at the latest release of each canonical name and year."""
     reason = first_reason({"no_name": F.isnull("country_norm"), "no_year": F.isnull("year_value")})
+    named = with_canonical_name(feed, "country_or_area", aliases)
+    screened = population_figures(named).withColumn("reason", reason)
     population = round_whole(or_zero("population")).alias("population")
-
-    def apply_batch(batch: DataFrame, draft: Draft) -> None:
-        named = with_canonical_name(batch, "country_or_area", aliases)
-        screened = population_figures(named).withColumn("reason", reason)
-        records = accepted(screened).select(*COUNTRY_YEAR, *RELEASE_ORDER, "country_code", population)
-        quarantined = set_aside(screened).select(*batch.columns, "reason")
-        concurrently(
-            store.spark,
-            partial(CURRENT_POPULATION.upsert_newer, draft, records, RELEASE_ORDER),
-            partial(draft.append, QUARANTINED_RECORDS, quarantined),
-        )
-
-    return start_stream(feed, store, "population", apply_batch, every)
+    records = accepted(screened).select(*COUNTRY_YEAR, *RELEASE_ORDER, "country_code", population)
+    current = latest(records, COUNTRY_YEAR, RELEASE_ORDER)
+    return StreamingJob(
+        [
+            publish_batches(current, store, "population", CURRENT_POPULATION.upsert, every),
+            quarantine(set_aside(screened).select(*feed.columns, "reason"), store, every),
+        ]
+    )
 
 
 def maintain_fact(
@@ -89,18 +104,12 @@ def maintain_fact(
     keys: DataFrame,
     store: TableStore,
     every: str | None = None,
-) -> StreamingQuery:
+) -> StreamingJob:
     """Keep ``CURRENT_FACT`` up to date from both feeds, whichever side of a row arrives first.
 
-    ``CURRENT_FIGURES`` holds the latest unrounded figure of each side, so a population can wait for
+    The state of a country-year is the latest record of each side. A population can thus wait for
     its GDP, and a change on either side recomputes just that fact row.
     """
-    fact_key = list(FACT.primary_key)
-    reason = first_reason(
-        {"unknown_country": F.isnull("country_key"), "no_year": F.isnull("time_key")}
-    )
-    parsed = {"time_key": parse_year("year_text").cast("bigint"), "figure": parse_number("figure_text")}
-    keys = materialize(keys, "keys")
 
     def side(feed: DataFrame, measure: str, raw_name: str) -> DataFrame:
         return feed.select(
@@ -111,37 +120,44 @@ def maintain_fact(
             F.col(f"{measure}_text").alias("figure_text"),
         )
 
-    def update_fact(records: DataFrame, draft: Draft) -> None:
-        changed = CURRENT_FIGURES.upsert_newer(draft, records, RELEASE_ORDER)
-        sides = [
-            F.max(F.when(F.col("measure") == measure, or_zero("figure"))).alias(measure)
-            for measure in ("gdp", "population")
-        ]
-        both = CURRENT_FIGURES.read(draft, changed.select(*fact_key)).groupBy(*fact_key).agg(*sides)
-        with_gdp = both.where(F.col("gdp").isNotNull())
-        CURRENT_FACT.upsert(draft, with_gdp.select(*fact_key, *fact_measures()))
-
-    def apply_batch(batch: DataFrame, draft: Draft) -> None:
-        keyed = with_stored_key(batch, "raw_name", keys)
-        screened = keyed.withColumns(parsed).withColumn("reason", reason)
-        records = accepted(screened).select(*CURRENT_FIGURES.key, *RELEASE_ORDER, "figure")
-        quarantined = set_aside(screened).select(*batch.columns, "reason")
-        concurrently(
-            store.spark,
-            partial(update_fact, records, draft),
-            partial(draft.append, QUARANTINED_RECORDS, quarantined),
-        )
+    def latest_record(measure: str) -> Column:
+        record = F.struct(*RELEASE_ORDER, "figure_text")
+        return F.max(F.when(F.col("measure") == measure, record)).alias(measure)
 
     feeds = side(gdp_feed, "gdp", "country_name").union(
         side(population_feed, "population", "country_or_area")
     )
-    return start_stream(feeds, store, "fact", apply_batch, every)
+    reason = first_reason({"unknown_country": F.isnull("country_key"), "no_year": F.isnull("time_key")})
+    screened = (
+        with_stored_key(feeds, "raw_name", materialize(keys, "keys"))
+        .withColumn("time_key", parse_year("year_text").cast("bigint"))
+        .withColumn("reason", reason)
+    )
+    measures = ("gdp", "population")
+    current = (
+        accepted(screened)
+        .groupBy(*FACT.primary_key)
+        .agg(*map(latest_record, measures))
+        .where(F.col("gdp").isNotNull())
+        .withColumns({measure: parse_number(f"{measure}.figure_text") for measure in measures})
+        .select(*FACT.primary_key, *fact_measures())
+    )
+    return StreamingJob(
+        [
+            publish_batches(current, store, "fact", CURRENT_FACT.upsert, every),
+            quarantine(set_aside(screened).select(*feeds.columns, "reason"), store, every),
+        ]
+    )
 
 
 def monitor_population_feed(
     feed: DataFrame, keys: DataFrame, store: TableStore, every: str | None = None
-) -> StreamingQuery:
-    """Keep ``DAILY_COUNTS``: per day of release, the distinct records and what is wrong with them."""
+) -> StreamingJob:
+    """Keep ``DAILY_COUNTS``: per day of release, the distinct records and what is wrong with them.
+
+    A record sets its own bit in each count that it falls under, so it counts once however often it
+    comes. That needs up to 64 times less state than remembering ids, and copies merge before the shuffle.
+    """
     counted_if = {
         "record_count": F.lit(True),
         "unmatched_records": F.isnull("country_key"),
@@ -149,59 +165,30 @@ def monitor_population_feed(
         "bad_figures": F.isnull("population"),
         "codeless_records": F.isnull("country_code"),
     }
-    keys = materialize(keys, "keys")
-
-    def apply_batch(batch: DataFrame, draft: Draft) -> None:
-        records = population_figures(with_stored_key(batch, "country_or_area", keys)).select(
-            "record_id",
-            F.col("published_at").cast("date").alias("release_day"),
-            *(condition.cast("bigint").alias(name) for name, condition in counted_if.items()),
-        )
-        new = not_yet_in(records, draft, COUNTED_RECORDS, ["record_id"]).distinct()
-        counted = draft.append(COUNTED_RECORDS, new)
-        _add_to_totals(draft, DAILY_COUNTS, counted.drop("record_id"), ["release_day"], "record_count")
-
-    return start_stream(feed, store, "monitor", apply_batch, every)
+    place = F.pmod("record_id", F.lit(1 << _ID_BLOCK_BITS)).cast("int")
+    own_bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), place)
+    records = population_figures(with_stored_key(feed, "country_or_area", materialize(keys, "keys")))
+    seen = records.groupBy(
+        F.col("published_at").cast("date").alias("release_day"),
+        F.shiftright("record_id", _ID_BLOCK_BITS).alias("id_block"),
+    ).agg(*(F.bit_or(F.when(rule, own_bit).otherwise(0)).alias(name) for name, rule in counted_if.items()))
+    terms = {name: F.bit_count(name).cast("bigint") for name in counted_if}
+    apply_batch = partial(DAILY_COUNTS.upsert, terms=terms)
+    return StreamingJob([publish_batches(seen, store, "monitor", apply_batch, every)])
 
 
 def maintain_regional_gdp(
     feed: DataFrame, aliases: DataFrame, regions: DataFrame, store: TableStore, every: str | None = None
-) -> StreamingQuery:
-    """Keep ``REGIONAL_GDP``: per region and year, the sum of its countries' latest figures.
-
-    A revision takes the figure that it replaces out of the total, so totals are never recounted.
-    """
+) -> StreamingJob:
+    """Keep ``REGIONAL_GDP``: per region and year, the sum of its countries' latest figures."""
+    figures = gdp_figures(with_canonical_name(feed, "country_name", aliases))
+    current = latest_figures(figures.where(F.col("gdp").isNotNull()), "gdp")
+    terms = {
+        "country_count": F.lit(1).cast("bigint"),
+        "total_gdp_usd": F.col("gdp").cast("decimal(32,2)"),
+    }
 
-    def contribution(figures: DataFrame, sign: int) -> DataFrame:
-        return figures.select(
-            "region",
-            "year_value",
-            F.lit(sign).cast("bigint").alias("country_count"),
-            (F.col("gdp") * sign).cast("decimal(32,2)").alias("total_gdp_usd"),
-        )
+    def apply_batch(draft: Draft, changed: DataFrame) -> None:
+        REGIONAL_GDP.upsert(draft, with_region(changed, regions, name="country_norm"), terms)
 
-    def apply_batch(batch: DataFrame, draft: Draft) -> None:
-        usable = (
-            gdp_figures(with_canonical_name(batch, "country_name", aliases))
-            .select(*COUNTRY_YEAR, *RELEASE_ORDER, F.round("gdp", 2).alias("gdp"))
-            .dropna()
-        )
-        before = store.current()
-        placed = with_region(usable, regions, name="country_norm")
-        changed = CURRENT_GDP.upsert_newer(draft, placed, RELEASE_ORDER)
-        changes = [contribution(changed, +1)]
-        if CURRENT_GDP.name in before.tables:
-            changes.append(contribution(CURRENT_GDP.read(before, changed.select(*COUNTRY_YEAR)), -1))
-        _add_to_totals(draft, REGIONAL_GDP, union_all(changes), ["region", "year_value"], "country_count")
-
-    return start_stream(feed, store, "regional_gdp", apply_batch, every)
-
-
-def _add_to_totals(
-    draft: Draft, table: str, changes: DataFrame, key: Sequence[str], count: str
-) -> None:
-    """Add ``changes`` to a small table of sums by ``key``; a group whose ``count`` falls to 0 goes."""
-    rows = changes.unionByName(draft.read(table)) if table in draft.tables else changes
-    sums = [F.sum(name).alias(name) for name in changes.columns if name not in key]
-    totals = rows.groupBy(*key).agg(*sums).where(F.col(count) > 0)
-    draft.replace(table, conform(totals, changes.schema))
+    return StreamingJob([publish_batches(current, store, "regional_gdp", apply_batch, every)])

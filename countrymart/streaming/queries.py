@@ -24,7 +24,7 @@ def stream_source_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage files as they arrive, each distinct one once, and count the staged rows by country."""
     folder, store = DataFolder(spark, data_dir), TableStore.temporary(spark, "staging")
     files = _replay(folder, "source_files")
-    jobs.stage_arriving_files(files, folder.aliases(), store).awaitTermination()
+    jobs.stage_arriving_files(files, folder.aliases(), store).wait()
     return summarize_staging(store.current()).drop("spelling_count")
 
 
@@ -32,7 +32,7 @@ def stream_latest_population(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current population figures, from a feed with repeats, revisions and late releases."""
     folder, store = DataFolder(spark, data_dir), TableStore.temporary(spark, "population")
     feed = _replay(folder, "population_records")
-    jobs.maintain_population(feed, folder.aliases(), store).awaitTermination()
+    jobs.maintain_population(feed, folder.aliases(), store).wait()
     return jobs.CURRENT_POPULATION.read(store.current()).drop("published_at")
 
 
@@ -42,7 +42,7 @@ def stream_fact_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     gdp, population = concurrently(
         spark, partial(_replay, folder, "gdp_long"), partial(_replay, folder, "population_records")
     )
-    jobs.maintain_fact(gdp, population, folder.keys(), store).awaitTermination()
+    jobs.maintain_fact(gdp, population, folder.keys(), store).wait()
     return jobs.CURRENT_FACT.read(store.current())
 
 
@@ -50,13 +50,13 @@ def stream_feed_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """The population feed by day of release: volume, unreadable figures and unknown countries."""
     folder, store = DataFolder(spark, data_dir), TableStore.temporary(spark, "monitor")
     feed = _replay(folder, "population_records")
-    jobs.monitor_population_feed(feed, folder.keys(), store).awaitTermination()
-    return store.read(jobs.DAILY_COUNTS)
+    jobs.monitor_population_feed(feed, folder.keys(), store).wait()
+    return store.read(jobs.DAILY_COUNTS.name)
 
 
 def stream_regional_gdp(spark: SparkSession, data_dir: str) -> DataFrame:
     """GDP totals by region and year, in which revisions replace earlier figures."""
     folder, store = DataFolder(spark, data_dir), TableStore.temporary(spark, "regional_gdp")
     feed = _replay(folder, "gdp_long")
-    jobs.maintain_regional_gdp(feed, folder.aliases(), folder.regions(), store).awaitTermination()
-    return store.read(jobs.REGIONAL_GDP)
+    jobs.maintain_regional_gdp(feed, folder.aliases(), folder.regions(), store).wait()
+    return store.read(jobs.REGIONAL_GDP.name)

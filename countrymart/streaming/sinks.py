@@ -1,33 +1,56 @@
 """Applying micro-batches to a table store exactly once.
 
-No record may be dropped for being late, so there is no watermark, and state held by the stream
-itself would grow without end on the executors. The jobs keep their state in the store's tables
-instead. A batch's changes to all tables are published in one step together with its number, so a
-batch that Spark runs again after a stop is recognized and skipped.
+A batch's changes to all tables are published in one step together with its number, so a batch that
+Spark runs again after a stop is recognized and not applied twice.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from countrymart.operators.ordering import latest
-from countrymart.sources.scratch import materialize
+from countrymart.operators.reshape import conform, union_all
 from countrymart.sources.store import Draft, Release, TableStore
 
 
-def start_stream(
-    feed: DataFrame,
+@dataclass(frozen=True)
+class StreamingJob:
+    """The running queries of one job, which end together."""
+
+    queries: Sequence[StreamingQuery]
+
+    def wait(self) -> None:
+        """Wait until all queries have ended. If one fails, stop the others and raise its error."""
+        try:
+            while not all([query.awaitTermination(timeout=1) for query in self.queries]):
+                pass
+        finally:
+            self.stop()
+
+    def stop(self) -> None:
+        for query in self.queries:
+            query.stop()
+
+
+def _start(writer: DataStreamWriter, store: TableStore, name: str, every: str | None) -> StreamingQuery:
+    trigger = {"processingTime": every} if every else {"availableNow": True}
+    progress = f"{store.root.path}/_streams/{name}"
+    return writer.trigger(**trigger).option("checkpointLocation", progress).start()
+
+
+def publish_batches(
+    updates: DataFrame,
     store: TableStore,
     name: str,
-    apply_batch: Callable[[DataFrame, Draft], None],
+    apply_batch: Callable[[Draft, DataFrame], object],
     every: str | None = None,
 ) -> StreamingQuery:
-    """Apply each batch of ``feed`` to a draft and publish it, going on from where ``name`` stopped.
+    """Apply each batch of ``updates`` to a draft and publish it, going on from where ``name`` stopped.
 
     The stream looks for new input ``every`` interval, such as "1 minute". Without one, it takes
     what has arrived and ends.
@@ -37,24 +60,30 @@ def start_stream(
     def publish_batch(batch: DataFrame, batch_id: int) -> None:
         draft = store.draft()
         if batch_id > draft.notes.get(last_batch, -1):
-            apply_batch(batch, draft)
+            apply_batch(draft, batch)
             draft.notes[last_batch] = batch_id
             draft.publish()
+        else:
+            # The tables hold this batch already, but the stream's state moves on only if it is read.
+            batch.write.format("noop").mode("append").save()
 
-    trigger = {"processingTime": every} if every else {"availableNow": True}
-    writer = feed.writeStream.foreachBatch(publish_batch).trigger(**trigger)
-    return writer.option("checkpointLocation", f"{store.root.path}/_streams/{name}").start()
+    writer = updates.writeStream.outputMode("update").foreachBatch(publish_batch)
+    return _start(writer, store, name, every)
 
 
-def not_yet_in(rows: DataFrame, release: Release, table: str, key: Sequence[str]) -> DataFrame:
-    """The ``rows`` of a batch whose key the growing ``table`` lacks.
+def _quarantine_path(store: TableStore) -> str:
+    return f"{store.root.path}/quarantined_records"
 
-    The table is first narrowed to the batch's keys, so a small batch only has to scan it.
-    """
-    if table not in release.tables:
-        return rows
-    seen = release.read(table).join(rows, list(key), "left_semi")
-    return rows.join(seen, list(key), "left_anti")
+
+def quarantine(records: DataFrame, store: TableStore, every: str | None = None) -> StreamingQuery:
+    """Append a stream of unusable records to the store's quarantine, with Spark's own file sink."""
+    writer = records.writeStream.format("parquet").option("path", _quarantine_path(store))
+    return _start(writer, store, "quarantine", every)
+
+
+def quarantined_records(store: TableStore) -> DataFrame:
+    """What :func:`quarantine` has written so far."""
+    return store.spark.read.parquet(_quarantine_path(store))
 
 
 @dataclass(frozen=True)
@@ -70,10 +99,10 @@ class KeyedTable:
     compact_after: int = 32
 
     def read(self, release: Release, keys: DataFrame | None = None) -> DataFrame:
-        """The current rows: all, or those that match ``keys``, which has some of the key columns."""
+        """The current rows: all, or those whose key is among ``keys``."""
         rows = release.read(self.name)
         if keys is not None:
-            rows = rows.join(keys, keys.columns, "left_semi")
+            rows = rows.join(keys, list(self.key), "left_semi")
         return latest(rows, self.key, ["release_no"]).drop("release_no")
 
     def upsert(self, draft: Draft, rows: DataFrame) -> DataFrame:
@@ -83,14 +112,30 @@ class KeyedTable:
             draft.replace(self.name, latest(draft.read(self.name), self.key, ["release_no"]))
         return written.drop("release_no")
 
-    def upsert_newer(self, draft: Draft, records: DataFrame, order: Sequence[str]) -> DataFrame:
-        """Upsert each key's last record in ``order``, unless the table holds it or a later one."""
-        arrived = latest(records, self.key, order)
-        if self.name not in draft.tables:
-            return self.upsert(draft, arrived)
-        arrived = materialize(arrived, "arrived")
-        held = self.read(draft, arrived.select(*self.key))
-        held = held.select(*self.key, F.struct(*order).alias("_held"))
-        compared = arrived.join(held, list(self.key), "left")
-        newer = compared.where(F.isnull("_held") | (F.struct(*order) > F.col("_held")))
-        return self.upsert(draft, newer.drop("_held"))
+
+@dataclass(frozen=True)
+class RunningTotals:
+    """A small table of sums by ``key`` over the current rows of a large ``detail`` table.
+
+    An upserted row takes the row that it replaces out of the sums, so they are never recounted.
+    """
+
+    name: str
+    key: tuple[str, ...]
+    detail: KeyedTable
+
+    def upsert(self, draft: Draft, rows: DataFrame, terms: Mapping[str, Column]) -> None:
+        """Upsert detail ``rows``. ``terms`` names each sum and says what a row adds to it.
+
+        The first sum is a count, and a group goes when that falls to 0.
+        """
+        before = draft.store.current()
+        written = self.detail.upsert(draft, rows)
+        added = written.select(*self.key, *(term.alias(name) for name, term in terms.items()))
+        parts = [added]
+        if self.name in before.tables:
+            replaced = self.detail.read(before, written)
+            removed = replaced.select(*self.key, *((-term).alias(name) for name, term in terms.items()))
+            parts += [removed, before.read(self.name)]
+        sums = union_all(parts).groupBy(*self.key).agg(*(F.sum(name).alias(name) for name in terms))
+        draft.replace(self.name, conform(sums, added.schema).where(F.col(next(iter(terms))) > 0))

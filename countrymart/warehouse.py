@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from countrymart.functions.numbers import all_positive
+from countrymart.operators.joins import lookup
 from countrymart.schemas import DIM_COUNTRY, DIM_QUALITY, DIM_TIME, FACT
 
 
@@ -40,17 +41,16 @@ class Warehouse:
             FACT.name: self.fact,
         }
 
+    def dated_fact(self) -> DataFrame:
+        """The fact rows that have a row in the time dimension, with its columns. Every year is hot."""
+        return lookup(self.fact, self.years, ["time_key"], "inner")
+
     def star(self) -> DataFrame:
         """The fact rows that have a row in all three dimensions, with every dimension column.
 
-        A country has one fact row per year at most, so no country key is hot. The time dimension
-        has one row per calendar year, which bounds its broadcast.
+        A country has one fact row per year at most, so no country key is hot.
         """
-        return (
-            self.fact.join(F.broadcast(self.years), "time_key")
-            .join(self.countries, "country_key")
-            .join(self.quality, "country_key")
-        )
+        return self.dated_fact().join(self.countries, "country_key").join(self.quality, "country_key")
 
 
 def latest_usable_year(fact: DataFrame) -> DataFrame:
