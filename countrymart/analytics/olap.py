@@ -139,7 +139,7 @@ def regional_quality_profile(warehouse: Warehouse, regions: DataFrame) -> DataFr
     histogram = (
         _index_values(countries, "region", "population")
         .groupBy("region", "metric", "index_value")
-        .agg(F.count("*").alias("countries"), F.sum("population").alias("people"))
+        .agg(F.count("*").alias("countries"), F.sum(F.col("population").cast("double")).alias("people"))
     )
 
     def mean_by(weight: str) -> Column:

@@ -7,7 +7,7 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from countrymart.functions.aggregates import pearson, varies
+from countrymart.functions.aggregates import pearson, total_people, varies
 from countrymart.functions.numbers import all_positive
 from countrymart.operators.joins import lookup
 from countrymart.operators.ordering import with_weight_below
@@ -89,7 +89,7 @@ def income_inequality(fact: DataFrame) -> DataFrame:
     levels = (
         fact.where(all_positive("gdp_per_capita", "population"))
         .groupBy("time_key", "gdp_per_capita")
-        .agg(F.count("*").alias("countries"), F.sum("population").alias("people"))
+        .agg(F.count("*").alias("countries"), total_people("population").alias("people"))
     )
     below, people = F.col("weight_below"), F.col("people")
     above = F.col("weight_total") - below - people

@@ -8,6 +8,7 @@ from countrymart.functions.plain_sql import (
     STORED_KEYS,
     index_number,
     named,
+    per_capita,
     stripped,
     title_cased,
     union_all,
@@ -95,6 +96,13 @@ FROM {POPULATION_RECORDS} WHERE country_norm IS NOT NULL AND people > 0
 QUALIFY gap_years > 0
 """
 
+AUDIT_COUNTRY_CODES = f"""
+SELECT country_norm, country_code, count(*) OVER (PARTITION BY country_norm) AS codes_of_name,
+       count(*) OVER (PARTITION BY country_code) AS names_of_code
+FROM {named("population_records")} WHERE country_norm IS NOT NULL AND country_code IS NOT NULL
+GROUP BY country_norm, country_code QUALIFY codes_of_name > 1 OR names_of_code > 1
+"""
+
 _CANDIDATES = {
     "dim_country": BUILD_DIM_COUNTRY,
     "dim_quality_of_life": f"SELECT * EXCLUDE (row_id) FROM ({BUILD_DIM_QUALITY})",
@@ -154,6 +162,13 @@ CHECK_FOREIGN_KEYS = union_all(
     )
 )
 
+CHECK_PER_CAPITA = f"""
+SELECT *, ({per_capita("gdp_usd", "population")})::DECIMAL(10, 2) AS expected_per_capita
+FROM fact_country_metrics
+WHERE (gdp_per_capita IS NULL) <> (expected_per_capita IS NULL)
+   OR abs(gdp_per_capita - expected_per_capita) > greatest(abs(expected_per_capita) * 0.01, 0.01)
+"""
+
 ZERO_FILL_IMPACT = union_all(
     f"""
     SELECT region, '{measure}' AS measure_name, count(*) AS value_count,

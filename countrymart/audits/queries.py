@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from countrymart.audits import loading, sources, stored
 from countrymart.plans.staging import StagedSources
+from countrymart.schemas import FACT
 from countrymart.sources.folder import DataFolder
 from countrymart.sources.scratch import materialize
 
@@ -59,8 +60,13 @@ def preview_quality_cleaning(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def population_series_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The runs of years missing inside each country's population series."""
-    population = DataFolder(spark, data_dir).read_named("population_records")
-    return sources.population_series_gaps(population)
+    folder = DataFolder(spark, data_dir)
+    return sources.population_series_gaps(folder.read("population_records"), folder.aliases())
+
+
+def audit_country_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The countries that have several codes in the population records, or share one."""
+    return sources.ambiguous_codes(DataFolder(spark, data_dir).codes())
 
 
 def check_primary_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,6 +93,11 @@ def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.check_foreign_keys(DataFolder(spark, data_dir).warehouse())
 
 
+def check_per_capita(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored GDP per capita figures that do not follow from their row's GDP and population."""
+    return stored.stale_per_capita(DataFolder(spark, data_dir).read(FACT.name))
+
+
 def zero_fill_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the zeros stored for missing figures pull down each region's means."""
     folder = DataFolder(spark, data_dir)

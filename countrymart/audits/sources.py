@@ -97,6 +97,19 @@ def country_coverage(
     )
 
 
+def ambiguous_codes(codes: DataFrame) -> DataFrame:
+    """The pairs of canonical name and code in which either has another partner too.
+
+    A load rejects a name with several codes. A code with several names may mean a missing alias.
+    """
+    pairs = materialize(codes.where(F.col("country_code").isNotNull()), "codes")
+    per_name = pairs.groupBy("country_norm").agg(F.count("*").alias("codes_of_name"))
+    per_code = pairs.groupBy("country_code").agg(F.count("*").alias("names_of_code"))
+    counted = lookup(pairs, per_code, ["country_code"]).join(per_name, "country_norm")
+    ambiguous = counted.where((F.col("codes_of_name") > 1) | (F.col("names_of_code") > 1))
+    return ambiguous.select(*pairs.columns, "codes_of_name", "names_of_code")
+
+
 def _figure_counts(**conditions: Column) -> list[Column]:
     """Aggregates over cells of raw ``text`` and the ``number`` read from it."""
     unread = F.isnull("number")
@@ -169,14 +182,19 @@ def preview_survey_cleaning(survey: DataFrame, count: int = 15) -> DataFrame:
     return cleaned.orderBy("row_id").limit(count).withColumn("positive_total", positive.scalar())
 
 
-def population_series_gaps(population: DataFrame) -> DataFrame:
-    """The runs of years without a positive figure inside each staged country's series."""
-    covered = population_figures(population).where(
-        F.col("country_norm").isNotNull() & (F.col("population") > 0)
+def population_series_gaps(population: DataFrame, aliases: DataFrame) -> DataFrame:
+    """The runs of years without a positive figure inside each country's landed series."""
+    covered = population_figures(population).where(F.col("population") > 0)
+    # A name has 9,999 distinct years at most, however many records it has.
+    spellings = covered.groupBy(F.col("country_or_area").alias("raw_name")).agg(
+        F.collect_set("year_value").alias("years")
     )
-    # A country has 9,999 distinct years at most, however many records it has.
-    series = covered.groupBy("country_norm").agg(
-        F.sort_array(F.collect_set("year_value")).alias("years")
+    series = (
+        resolve_spellings(spellings, aliases)
+        .where(F.col("country_norm").isNotNull())
+        .select("country_norm", F.explode("years").alias("year_value"))
+        .groupBy("country_norm")
+        .agg(F.sort_array(F.collect_set("year_value")).alias("years"))
     )
     between = F.transform(
         "years",

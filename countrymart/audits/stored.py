@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from decimal import Decimal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from countrymart.defaults import DEFAULT_REGION
+from countrymart.functions.numbers import per_capita
 from countrymart.operators.constraints import orphan_keys
 from countrymart.operators.countries import with_region
 from countrymart.operators.joins import lookup
@@ -32,6 +34,18 @@ def check_foreign_keys(warehouse: Warehouse) -> DataFrame:
     )
 
 
+def stale_per_capita(fact: DataFrame, tolerance: float = 0.01) -> DataFrame:
+    """The fact rows whose stored GDP per capita does not follow from their GDP and population.
+
+    It must be off by more than a cent and by more than the share ``tolerance``, which allows for GDP
+    having been rounded. A null on one side only is off too.
+    """
+    stored, expected = F.col("gdp_per_capita"), F.col("expected_per_capita")
+    allowed = F.greatest(F.abs(expected) * F.lit(Decimal(str(tolerance))), F.lit(Decimal("0.01")))
+    recomputed = fact.withColumn("expected_per_capita", per_capita(F.col("gdp_usd"), F.col("population")))
+    return recomputed.where((stored.isNull() != expected.isNull()) | (F.abs(stored - expected) > allowed))
+
+
 def zero_fill_impact(warehouse: Warehouse, regions: DataFrame) -> DataFrame:
     """Per region and measure: the mean with and without the zeros stored for missing figures."""
     placed = with_region(warehouse.countries, regions)

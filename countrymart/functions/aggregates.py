@@ -28,6 +28,11 @@ def mean_of(total: Column, count: Column, column_type: DecimalType) -> Column:
     return mean.cast(DecimalType(column_type.precision + 4, column_type.scale + 4))
 
 
+def total_people(population: str) -> Column:
+    """An exact sum of populations that, unlike a bigint, has room for any number of rows."""
+    return F.sum(F.col(population).cast(DecimalType(19, 0)))
+
+
 def varies(value: Column | str) -> Column:
     """True if the group has at least two distinct values."""
     return F.min(value) < F.max(value)

@@ -1,8 +1,13 @@
-"""Arithmetic on short ``array<double>`` columns."""
+"""Arithmetic on short ``array<double>`` columns.
+
+Sums are written out term by term, because Spark compiles these but interprets lambda functions.
+A vector is given as SQL, such as ``profile`` or ``centres[2]``.
+"""
 
 from __future__ import annotations
 
 import json
+from collections.abc import Sequence
 
 import numpy as np
 from pyspark.sql import Column
@@ -15,21 +20,17 @@ def array_literal(values: np.ndarray) -> Column:
     return F.from_json(F.lit(json.dumps(values.tolist())), nested_type)
 
 
-def _total(terms: Column) -> Column:
-    return F.aggregate(terms, F.lit(0.0), lambda total, term: total + term)
-
-
-def dot(left: Column | str, right: Column | str) -> Column:
+def dot(left: str, right: str, length: int) -> Column:
     """The inner product of two vectors."""
-    return _total(F.zip_with(left, right, lambda a, b: a * b))
+    return F.expr(" + ".join(f"{left}[{i}] * {right}[{i}]" for i in range(length)))
 
 
-def squared_distance(left: Column | str, right: Column | str) -> Column:
+def squared_distance(left: str, right: str, length: int) -> Column:
     """The squared Euclidean distance between two vectors."""
-    return _total(F.zip_with(left, right, lambda a, b: (a - b) * (a - b)))
+    return F.expr(" + ".join(f"pow({left}[{i}] - {right}[{i}], 2)" for i in range(length)))
 
 
-def argmin(values: Column) -> Column:
-    """The index, from 0, of the least element; the first of equals."""
-    indexed = F.transform(values, lambda value, index: F.struct(value, index.alias("index")))
-    return F.array_min(indexed)["index"]
+def argmin(values: Sequence[Column]) -> Column:
+    """The index, from 0, of the least of some values; the first of equals."""
+    indexed = (F.struct(value.alias("value"), F.lit(i).alias("index")) for i, value in enumerate(values))
+    return F.array_min(F.array(*indexed))["index"]

@@ -37,12 +37,15 @@ def cross_products(
     size = len(columns) + 1
     terms = [F.lit(1).cast("bigint"), *map(hundredths, columns)]
     cells = list(combinations_with_replacement(range(size), 2))
-    products = F.expr(f"array({', '.join(f'x{i} * x{j}' for i, j in cells)})")
+    # A product is below 10^10, so one partition's sum fits a bigint, which is far faster to add.
+    partial_sums = F.expr(f"array({', '.join(f'sum(x{i} * x{j})' for i, j in cells)})")
     sums = (
         rows.select(*by, *(term.alias(f"x{i}") for i, term in enumerate(terms)))
-        .select(*by, F.posexplode_outer(products).alias("cell", "product"))
+        .groupBy(*by, F.spark_partition_id())
+        .agg(partial_sums.alias("sums"))
+        .select(*by, F.posexplode_outer("sums").alias("cell", "partial_sum"))
         .groupBy(*by, "cell")
-        .agg(_exact_sum(F.col("product")))
+        .agg(_exact_sum(F.col("partial_sum")))
     )
     matrices: dict[tuple[Hashable, ...], np.ndarray] = {}
     for *group, cell, total in sums.collect():

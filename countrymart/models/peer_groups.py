@@ -10,7 +10,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from countrymart.functions.numbers import all_positive
@@ -26,6 +26,9 @@ _SAMPLE_PASSES = 50
 # The groups have settled once at most this share of the countries is nearer to another's mean.
 _RESTLESS_SHARE = 0.009
 
+_MEMBERS = "country_key bigint, cluster_id int, distance double"
+_SUMMARY = "cluster_id int, country_count bigint, " + ", ".join(f"mean_{name} double" for name in COMPONENTS)
+
 
 @dataclass(frozen=True)
 class PeerGroups:
@@ -54,33 +57,30 @@ def find_peer_groups(quality: DataFrame, groups: int = 5, seed: int = 42) -> Pee
     countries = quality.where(all_positive(*COMPONENTS))
     scaler = Scaler.fit(countries, COMPONENTS)
     countries = countries.withColumn("profile", scaler.profile())
-    nothing = np.empty((0, len(COMPONENTS)))
-    grouping = _Grouping(nothing, [], [], nothing)
-    if scaler.count:
-        grouping = _settle(countries, scaler, _starting_centres(countries, groups, seed), groups)
+    spark = quality.sparkSession
+    if not scaler.count:
+        return PeerGroups(constant_table(spark, [], _MEMBERS), constant_table(spark, [], _SUMMARY))
+    grouping = _settle(countries, scaler, _starting_centres(countries, groups, seed), groups)
 
     ids = [sorted(grouping.first_keys).index(key) + 1 for key in grouping.first_keys]
-    own_mean = F.get(array_literal(scaler.standardize(grouping.means)), "group")
-    members = countries.withColumn("group", _nearest(grouping.centres)).select(
-        "country_key",
-        F.get(F.lit(ids).cast("array<int>"), "group").alias("cluster_id"),
-        F.sqrt(squared_distance("profile", own_mean)).alias("distance"),
-    )
-    summary = constant_table(
-        quality.sparkSession,
-        zip(ids, grouping.sizes, *(grouping.means / HUNDREDTHS).T.tolist(), strict=True),
-        "cluster_id int, country_count bigint, "
-        + ", ".join(f"mean_{column} double" for column in COMPONENTS),
+    members = (
+        _with_nearest(countries, grouping.centres, "group")
+        .withColumn("own_mean", F.get(array_literal(scaler.standardize(grouping.means)), "group"))
+        .select(
+            "country_key",
+            F.get(F.lit(ids), "group").alias("cluster_id"),
+            F.sqrt(squared_distance("profile", "own_mean", len(COMPONENTS))).alias("distance"),
+        )
     )
-    return PeerGroups(members, summary)
-
-
-def _distances(centres: np.ndarray) -> Column:
-    return F.transform(array_literal(centres), lambda centre: squared_distance("profile", centre))
+    summary = zip(ids, grouping.sizes, *(grouping.means / HUNDREDTHS).T.tolist(), strict=True)
+    return PeerGroups(members, constant_table(spark, summary, _SUMMARY))
 
 
-def _nearest(centres: np.ndarray) -> Column:
-    return argmin(_distances(centres))
+def _with_nearest(countries: DataFrame, centres: np.ndarray, name: str) -> DataFrame:
+    """Add the index of the nearest centre as ``name``, and the squared distance to it as ``gap``."""
+    gaps = [squared_distance("profile", f"centres[{i}]", len(COMPONENTS)) for i in range(len(centres))]
+    nearest = {name: argmin(gaps), "gap": F.array_min(F.array(*gaps))}
+    return countries.withColumn("centres", array_literal(centres)).withColumns(nearest)
 
 
 def _settle(countries: DataFrame, scaler: Scaler, centres: np.ndarray, groups: int) -> _Grouping:
@@ -98,7 +98,7 @@ def _settle(countries: DataFrame, scaler: Scaler, centres: np.ndarray, groups: i
 def _regroup(countries: DataFrame, centres: np.ndarray, earlier: np.ndarray) -> tuple[_Grouping, int]:
     """Group all countries by ``centres``, and count those that ``earlier`` grouped differently."""
     totals = (
-        countries.withColumns({"group": _nearest(centres), "earlier": _nearest(earlier)})
+        _with_nearest(_with_nearest(countries, earlier, "earlier"), centres, "group")
         .groupBy("group")
         .agg(
             F.count("*").alias("size"),
@@ -114,7 +114,7 @@ def _regroup(countries: DataFrame, centres: np.ndarray, earlier: np.ndarray) ->
 
 def _farthest_profile(countries: DataFrame, centres: np.ndarray) -> list[list[float]]:
     """The profile to start another group from; none if every country lies on a centre."""
-    apart = countries.withColumn("gap", F.array_min(_distances(centres))).where(F.col("gap") > 0)
+    apart = _with_nearest(countries, centres, "group").where(F.col("gap") > 0)
     return [row.profile for row in apart.orderBy(F.desc("gap"), "country_key").head(1)]
 
 

@@ -70,15 +70,13 @@ def build_fact(figures: DataFrame, roster: DataFrame) -> DataFrame:
     and does not settle them. Repeats are merged before the two sources meet. A country-year without
     population gets a 0 first, since only an inner join can split a key that is hot on either side.
     """
-    cells, counts = (
-        figures.select(*COUNTRY_YEAR, measure).where(F.col(measure).isNotNull()).distinct()
-        for measure in ("gdp", "population")
-    )
+    keyed = lookup(figures.where(F.col("gdp").isNotNull()), country_keys(roster), ["country_norm"], "inner")
+    cells = keyed.select(*COUNTRY_YEAR, "country_key", "gdp").distinct()
+    counts = figures.where(F.col("population").isNotNull()).select(*COUNTRY_YEAR, "population").distinct()
     counted = figures.groupBy(*COUNTRY_YEAR).agg(F.count("population").alias("records"))
     zeros = counted.where(F.col("records") == 0).select(*COUNTRY_YEAR, F.lit(0).alias("population"))
     aligned = lookup(counts.unionByName(zeros), cells, COUNTRY_YEAR, "inner")
-    keyed = lookup(aligned, country_keys(roster), ["country_norm"], "inner")
-    return keyed.select("country_key", time_key(), *fact_measures()).distinct()
+    return aligned.select("country_key", time_key(), *fact_measures()).distinct()
 
 
 def fact_candidates(figures: DataFrame, roster: DataFrame) -> DataFrame:

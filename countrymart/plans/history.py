@@ -86,16 +86,13 @@ def _stitch_parts(starts: DataFrame) -> DataFrame:
 def population_revisions(records: DataFrame) -> DataFrame:
     """The country-years whose figure changed between releases of the staged feed, and by how much.
 
-    Most country-years have a single record. Only those of the others are put in order.
+    Most country-years have a single figure. Only the records of the others are put in order.
     """
-    figures = population_figures(records)
-    reissued = figures.groupBy(*COUNTRY_YEAR).agg(varies("record_id").alias("reissued")).where("reissued")
-    releases = (
-        lookup(figures, materialize(reissued, "reissued"), COUNTRY_YEAR, "left_semi")
-        .select(*COUNTRY_YEAR, *RELEASE_ORDER, round_whole("population").alias("population"))
-        .distinct()
-    )
-    releases = materialize(releases, "releases").where(F.col("population").isNotNull())
+    figures = population_figures(records).withColumn("population", round_whole("population"))
+    figures = materialize(figures.select(*COUNTRY_YEAR, *RELEASE_ORDER, "population"), "figures")
+    figures = figures.where(F.col("population").isNotNull())
+    revised = figures.groupBy(*COUNTRY_YEAR).agg(varies("population").alias("revised")).where("revised")
+    releases = lookup(figures, materialize(revised, "revised"), COUNTRY_YEAR, "left_semi").distinct()
     runs = with_segment(releases, [*COUNTRY_YEAR, *RELEASE_ORDER]).withColumns(
         {
             "release_count": F.lit(1),

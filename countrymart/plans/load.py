@@ -22,7 +22,7 @@ from countrymart.defaults import CURRENT_YEAR, SEED_COUNTRIES
 from countrymart.operators.constraints import accepted, screen, set_aside
 from countrymart.operators.reshape import union_all
 from countrymart.plans import dimensions, facts
-from countrymart.plans.staging import StagedSources, stage_files
+from countrymart.plans.staging import StagedSources, stage_exports, stage_files
 from countrymart.schemas import (
     DIM_COUNTRY,
     DIM_QUALITY,
@@ -80,6 +80,20 @@ def load_files(
     return load_warehouse(StagedSources.from_staging(staging.read), store)
 
 
+def load_exports(
+    spark: SparkSession,
+    survey_csv: str,
+    gdp_workbooks: str,
+    population_xml: str,
+    target: str,
+    aliases: DataFrame,
+) -> Release:
+    """Stage one export of each source, however large, and rebuild the warehouse from them."""
+    store = TableStore(spark, target)
+    staging = stage_exports(survey_csv, gdp_workbooks, population_xml, aliases, store)
+    return load_warehouse(StagedSources.from_staging(staging.read), store)
+
+
 def create_warehouse(store: TableStore) -> None:
     """Publish, empty and typed, those of the four tables that the store lacks."""
     draft = store.draft()

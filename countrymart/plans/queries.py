@@ -136,6 +136,11 @@ def refresh_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     return load.describe_facts(Warehouse.read(release.read))
 
 
+def refresh_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild the warehouse, and count the rows that were loaded and, by reason, set aside."""
+    return load.load_outcomes(load.refresh_warehouse(spark, data_dir, scratch_path(spark, "warehouse")))
+
+
 def resume_stopped_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stop and restart a refresh of a copy of the stored warehouse, and say what readers saw."""
     store = TableStore.temporary(spark, "warehouse")

@@ -1,4 +1,4 @@
-"""The data behind the dashboard's two interactive charts: the cost chart and the heatmap.
+"""The data behind the dashboard's cost chart, heatmap and treemap.
 
 ``selections`` has a ``selection_id`` and the array ``countries`` that a user picked. Names match
 exactly; repeated, null and unknown names add nothing.
@@ -15,7 +15,7 @@ from countrymart.defaults import REPORT_YEARS
 from countrymart.operators.joins import lookup
 from countrymart.operators.ordering import first_members, members, number_rows, sample_members
 from countrymart.operators.reshape import pivot_years, union_all, year_columns
-from countrymart.reports.standard import climate_by_country_year, cost_by_country_year
+from countrymart.reports.standard import climate_by_country_year, commute_categories, cost_by_country_year
 from countrymart.schemas import INPUT_SCHEMAS
 from countrymart.sources.constants import constant_table
 from countrymart.warehouse import Warehouse
@@ -121,3 +121,24 @@ def default_efficiency_matrix(
     rows = _heatmap_rows(warehouse, years)
     first = rows.join(F.broadcast(first_members(rows, "country_name", count)), "country_name")
     return _fill_charted_years(_ratio_matrix(first, years), Window.partitionBy())
+
+
+def commute_treemap(warehouse: Warehouse) -> DataFrame:
+    """The treemap's tiles: one per commute category that has people, inside one that ``is_root``.
+
+    A tile's area is its ``population_share``. Its colour is its mean GDP per capita, which for the
+    root is that of the categories weighted by their area.
+    """
+    people = F.col("total_population")
+    tiles = (
+        commute_categories(warehouse)
+        .where(people > 0)
+        .withColumn("weight", F.when(F.col("avg_gdp_per_capita").isNotNull(), people.cast("double")))
+        .rollup("traffic_commute_category")
+        .agg(
+            (F.grouping("traffic_commute_category") == 1).alias("is_root"),
+            F.sum(people).alias("total_population"),
+            (F.sum(F.col("avg_gdp_per_capita") * F.col("weight")) / F.sum("weight")).alias("colour_value"),
+        )
+    )
+    return tiles.withColumn("population_share", people / tiles.agg(F.max(people)).scalar())

@@ -181,3 +181,15 @@ _FIRST_FIFTEEN = f"""(
 )"""
 
 DEFAULT_EFFICIENCY_MATRIX = f"SELECT * EXCLUDE (selection_id) FROM ({_matrix(_FIRST_FIFTEEN)})"
+
+COMMUTE_TREEMAP = f"""
+WITH tiles AS (FROM ({COMMUTE_CATEGORIES}) WHERE total_population > 0)
+SELECT traffic_commute_category, false AS is_root, total_population,
+       avg_gdp_per_capita::DOUBLE AS colour_value,
+       total_population / sum(total_population) OVER () AS population_share
+FROM tiles
+UNION ALL
+SELECT NULL, true, sum(total_population)::BIGINT,
+       weighted_avg(avg_gdp_per_capita::DOUBLE, total_population), 1.0
+FROM tiles HAVING count(*) > 0
+"""

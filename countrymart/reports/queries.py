@@ -98,3 +98,8 @@ def efficiency_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 def default_efficiency_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The heatmap that the dashboard opens with: the first fifteen countries by name."""
     return dashboard.default_efficiency_matrix(DataFolder(spark, data_dir).warehouse())
+
+
+def commute_treemap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The area and colour of each tile in the dashboard's treemap of commute categories."""
+    return dashboard.commute_treemap(DataFolder(spark, data_dir).warehouse())

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from contextlib import closing
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,15 +29,16 @@ class Database:
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
     @classmethod
-    def from_settings(cls, spark: SparkSession) -> Database:
-        """The database in ``spark.countrymart.jdbc.url``, ``.user`` and ``.password``.
+    def from_settings(cls, spark: SparkSession, url: str | None = None) -> Database:
+        """The database at ``url`` or ``spark.countrymart.jdbc.url``, as ``.user`` with ``.password``.
 
-        Without these, a local session gets an :meth:`embedded` one.
+        Without an address, a local session gets an :meth:`embedded` one.
         """
-        url, user, password = (
+        address, user, password = (
             spark.conf.get(f"{_SETTINGS}.{name}", None) for name in ("url", "user", "password")
         )
-        return cls(spark, url, user, password) if url else cls.embedded(spark)
+        address = url or address
+        return cls(spark, address, user, password) if address else cls.embedded(spark)
 
     @classmethod
     def embedded(cls, spark: SparkSession) -> Database:
@@ -77,10 +79,30 @@ class Database:
         """Insert rows by column name."""
         rows.write.save(format="jdbc", mode="append", dbtable=table, **self._options())
 
+    def has(self, table: str) -> bool:
+        """True if the connection's own schema has the table."""
+        with closing(self._connect()) as connection:
+            metadata = connection.getMetaData()
+            stored_name = table.upper() if metadata.storesUpperCaseIdentifiers() else table
+            found = metadata.getTables(connection.getCatalog(), connection.getSchema(), stored_name, None)
+            return found.next()
+
+    def execute(self, *statements: str) -> None:
+        """Run statements that return no rows, one after the other."""
+        with closing(self._connect()) as connection:
+            for statement in statements:
+                connection.createStatement().execute(statement)
+
     def quote(self, column: str) -> str:
         """A column name quoted as Spark quotes it when it creates a table in this database."""
-        dialects = getattr(self.spark._jvm, "org.apache.spark.sql.jdbc.JdbcDialects")
-        return dialects.get(self.url).quoteIdentifier(column)
+        return self._dialect().quoteIdentifier(column)
+
+    def _dialect(self):
+        return getattr(self.spark._jvm, "org.apache.spark.sql.jdbc.JdbcDialects").get(self.url)
+
+    def _connect(self):
+        manager = getattr(self.spark._jvm, "java.sql.DriverManager")
+        return manager.getConnection(self.url, self.user, self.password)
 
     def _options(self) -> dict[str, str]:
         options = {

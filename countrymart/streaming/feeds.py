@@ -9,21 +9,34 @@ from pyspark.sql import functions as F
 
 from countrymart.schemas import INPUT_SCHEMAS
 from countrymart.sources.files import kind_of_file
+from countrymart.sources.folder import DataFolder
 from countrymart.sources.scratch import scratch_path
 
+# Bounds the size of a batch however much has piled up.
+FILES_PER_BATCH = 1000
+
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
-def watch_table(spark: SparkSession, table: str, path: str, files_per_batch: int = 1000) -> DataFrame:
-    """The rows of the Parquet files that land in the folder ``path``, with the schema of ``table``."""
+def _parquet_stream(spark: SparkSession, table: str, path: str, files_per_batch: int) -> DataFrame:
     reader = spark.readStream.schema(INPUT_SCHEMAS[table])
-    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(str(path))
+    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(path)
+
+
+def watch(folder: DataFolder, table: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """The rows of the Parquet files that are, or later land, in the directory of a landed table."""
+    return _parquet_stream(folder.spark, table, folder.path(table), files_per_batch)
 
 
-def watch_delivery(spark: SparkSession, path: str, files_per_batch: int = 1000) -> DataFrame:
-    """The CSV, workbook and XML files that land under ``path``, with a hash of its path as each id."""
-    files = spark.readStream.load(
-        str(path),
+def watch_delivery(folder: DataFolder, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """The table of delivered files or, without one, the non-empty files that land in the folder.
+
+    The id of such a file is a hash of its path.
+    """
+    if folder.has("source_files"):
+        return watch(folder, "source_files", files_per_batch)
+    files = folder.spark.readStream.load(
+        folder.root,
         format="binaryFile",
         schema=_BINARY_FILE_SCHEMA,
         recursiveFileLookup=True,
@@ -37,14 +50,16 @@ def watch_delivery(spark: SparkSession, path: str, files_per_batch: int = 1000)
     )
 
 
-def replay(table: str, rows: DataFrame, batches: int = 3) -> DataFrame:
-    """A landed table as a stream of about ``batches`` batches, to backfill a job with its history.
+def replay(folder: DataFolder, table: str, batches: int = 3) -> DataFrame:
+    """A landed table as a stream of about ``batches`` batches or more, to backfill a job.
 
-    A batch takes whole files, so the rows are copied unchanged into enough of them for every core.
+    A batch takes whole files. A table with too few is copied, unchanged, into enough for every core.
     """
-    spark = rows.sparkSession
-    path = scratch_path(spark, table)
-    wanted = batches * spark.sparkContext.defaultParallelism
-    rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / wanted)).parquet(path)
-    files = len(spark.read.schema(rows.schema).parquet(path).inputFiles())
-    return watch_table(spark, table, path, max(math.ceil(files / batches), 1))
+    spark, rows, path = folder.spark, folder.read(table), folder.path(table)
+    if len(rows.inputFiles()) < batches:
+        path = scratch_path(spark, table)
+        rows_per_file = math.ceil(rows.count() / (batches * spark.sparkContext.defaultParallelism))
+        rows.write.option("maxRecordsPerFile", rows_per_file).parquet(path)
+        rows = spark.read.schema(rows.schema).parquet(path)
+    files_per_batch = min(math.ceil(len(rows.inputFiles()) / batches), FILES_PER_BATCH)
+    return _parquet_stream(spark, table, path, files_per_batch)

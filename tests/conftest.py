@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 
 from countrymart.session import build_session
-from tests.support import settings
+from tests.support import LARGE_DATA_SETTINGS, settings
 
 
 @pytest.fixture(scope="session")
@@ -15,6 +15,7 @@ def spark(tmp_path_factory):
         "local[*]",
         {
             "spark.driver.memory": "6g",
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
@@ -43,12 +44,5 @@ def medium_data(data_root) -> str:
 
 @pytest.fixture
 def as_if_large(spark):
-    """Make small tables take the paths of large ones: shuffle joins and many partitions."""
-    with settings(
-        spark,
-        {
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        },
-    ):
+    with settings(spark, LARGE_DATA_SETTINGS):
         yield

@@ -19,6 +19,12 @@ TABLE_SCHEMAS = {
     "gdp_wide": "row_id bigint, country string, " + ", ".join(f"y{year} string" for year in SHEET_YEARS),
 }
 
+# Make small tables take the paths of large ones: shuffle joins and many partitions.
+LARGE_DATA_SETTINGS = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
 
 @contextmanager
 def settings(spark, values):
@@ -53,12 +59,22 @@ def write_folder(path, **tables) -> str:
     return str(path)
 
 
+def read_rows(data_dir, name) -> list[dict]:
+    """The rows of a table in a data folder, read without Spark."""
+    return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
+
+
 def rows_of(frame, *columns) -> list[tuple]:
     """The rows of a DataFrame as tuples, sorted with nulls first."""
     collected = (frame.select(*columns) if columns else frame).collect()
     return sorted(map(tuple, collected), key=lambda row: [(value is not None, value) for value in row])
 
 
+def contents_of(warehouse) -> dict[str, list[tuple]]:
+    """The sorted rows of each warehouse table, in its declared column order."""
+    return {spec.name: rows_of(warehouse.tables()[spec.name], *spec.columns) for spec in WAREHOUSE_TABLES}
+
+
 def assert_same_rows(actual, expected):
     """Compare rows in any order: floats closely, everything else exactly."""
     actual, expected = list(map(tuple, actual)), list(map(tuple, expected))
@@ -87,12 +103,6 @@ def run_sql(data_dir, sql):
         return result.columns, result.fetchall()
 
 
-def assert_matches_sql(frame, data_dir, sql):
-    columns, expected = run_sql(data_dir, sql)
-    assert frame.columns == columns
-    assert_same_rows(frame.collect(), expected)
-
-
 def plan_of(frame) -> str:
     """The physical plan, with its scans' pushed filters written out."""
     return frame._sc._jvm.PythonSQLUtils.explainString(frame._jdf.queryExecution(), "formatted")
