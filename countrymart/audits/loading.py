@@ -8,13 +8,12 @@ from pyspark.sql import functions as F
 from countrymart.operators.constraints import count_misfits, shared_keys
 from countrymart.operators.reshape import union_all
 from countrymart.plans import dimensions, facts
-from countrymart.plans.load import roster_and_figures
 from countrymart.plans.staging import StagedSources, cells_per_row
 from countrymart.schemas import DIM_COUNTRY, DIM_QUALITY, FACT, TableSpec
 
 
 def _candidates(sources: StagedSources) -> list[tuple[TableSpec, DataFrame]]:
-    roster, figures = roster_and_figures(sources)
+    figures, roster = facts.figures_and_roster(sources.gdp, sources.population, sources.codes)
     built = (
         (DIM_COUNTRY, dimensions.build_dim_country(roster)),
         (DIM_QUALITY, dimensions.build_dim_quality(sources.quality, roster)),

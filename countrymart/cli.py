@@ -7,10 +7,12 @@ store, which is created if it does not exist. A *warehouse* is either.
 from __future__ import annotations
 
 import argparse
+import inspect
 import json
 import logging
 from argparse import Namespace
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -83,7 +85,12 @@ def _aliases(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def query(spark: SparkSession, args: Namespace) -> None:
     """Run one of the listed queries on a source or a warehouse."""
-    _emit(all_queries()[args.name](spark, args.source), args)
+    run = all_queries()[args.name]
+    if args.target:
+        if "target" not in inspect.signature(run).parameters:
+            raise SystemExit(f"{args.name} takes no --target")
+        run = partial(run, target=args.target)
+    _emit(run(spark, args.source), args)
 
 
 def sql(spark: SparkSession, args: Namespace) -> None:
@@ -175,7 +182,9 @@ def build_parser() -> argparse.ArgumentParser:
     lookups.add_argument("--aliases", help="a Parquet alias table to use instead of the built-in one")
 
     commands.add_parser("list", help="List the queries and what each returns.")
-    add(query, "source", names=list(all_queries()), options=[result])
+    add(query, "source", names=list(all_queries()), options=[result]).add_argument(
+        "--target", help="keep the tables that the query writes in this store"
+    )
     add(sql, "warehouse", "text", options=[result])
     add(chart, "warehouse", names=list(CHARTS), options=[result]).add_argument("countries", nargs="*")
     add(load_files, "folder", "target", options=[lookups])

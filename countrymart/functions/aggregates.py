@@ -10,22 +10,29 @@ from pyspark.sql.types import DecimalType
 _WIDEST_FAST_TERM = 8
 
 
+def fast_sum(column: str, column_type: DecimalType) -> Column:
+    """The exact sum of a decimal column, with as much room as a 64-bit integer can give a narrow one."""
+    term = DecimalType(max(column_type.precision, _WIDEST_FAST_TERM), column_type.scale)
+    return F.sum(F.col(column).cast(term))
+
+
 def exact_mean(column: str, column_type: DecimalType) -> Column:
     """The mean of a decimal column with four more places, rounded half away from zero.
 
     Spark computes ``avg`` of a narrow decimal in floating point, which rounds some ties down.
     """
-    term = DecimalType(max(column_type.precision, _WIDEST_FAST_TERM), column_type.scale)
-    return mean_of(F.sum(F.col(column).cast(term)), F.count(column), column_type)
+    return mean_of(fast_sum(column, column_type), F.count(column), column_type)
 
 
 def mean_of(total: Column, count: Column, column_type: DecimalType) -> Column:
     """:func:`exact_mean` from a sum and a count; null if the count is 0.
 
-    The sum is narrowed first because Spark gives the quotient of a wider one fewer places.
+    The sum is narrowed first because Spark gives the quotient of a wider one fewer places. Dividing
+    decimals is slow, and the many groups of a single row are spared it.
     """
-    mean = F.try_divide(total.cast(DecimalType(20, column_type.scale)), count)
-    return mean.cast(DecimalType(column_type.precision + 4, column_type.scale + 4))
+    mean_type = DecimalType(column_type.precision + 4, column_type.scale + 4)
+    quotient = F.try_divide(total.cast(DecimalType(20, column_type.scale)), count)
+    return F.when(count == 1, total.cast(mean_type)).otherwise(quotient.cast(mean_type))
 
 
 def total_people(population: str) -> Column:

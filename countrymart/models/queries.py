@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 from countrymart.models import commute, imputation, peer_groups, peers
 from countrymart.schemas import DIM_QUALITY
 from countrymart.sources.folder import DataFolder
-from countrymart.sources.scratch import scratch_path
 from countrymart.sources.store import TableStore
 
 
@@ -19,11 +18,6 @@ def _quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return DataFolder(spark, data_dir).read(DIM_QUALITY.name)
 
 
-def _record(table: str, rows: DataFrame, target: str | None) -> None:
-    spark = rows.sparkSession
-    TableStore(spark, target or scratch_path(spark, "models")).replace({table: rows})
-
-
 def similar_countries(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every country, the five with the most similar quality profile."""
     return peers.similar_countries(_quality(spark, data_dir))
@@ -34,7 +28,7 @@ def cluster_quality_profiles(
 ) -> DataFrame:
     """Five peer groups of countries, learned from their quality indices."""
     groups = peer_groups.find_peer_groups(_quality(spark, data_dir))
-    _record("peer_groups", groups.summary, target)
+    TableStore(spark, target).replace({"peer_groups": groups.summary})
     return groups.members
 
 
@@ -42,7 +36,7 @@ def impute_quality_index(spark: SparkSession, data_dir: str, target: str | None
     """The quality-of-life index as the other eight predict it, filled in where it is missing."""
     quality = _quality(spark, data_dir)
     model = imputation.fit_index_model(quality)
-    _record("quality_index_model", model.summary(spark), target)
+    TableStore(spark, target).replace({"quality_index_model": model.summary(spark)})
     return imputation.impute_quality_index(quality, model)
 
 
@@ -51,5 +45,5 @@ def predict_commute_category(
 ) -> DataFrame:
     """Each country's commute category as its index values predict it, by a model that never saw it."""
     predictions = commute.predict_commute_category(_quality(spark, data_dir))
-    _record("commute_model_accuracy", commute.held_out_accuracy(predictions), target)
+    TableStore(spark, target).replace({"commute_model_accuracy": commute.held_out_accuracy(predictions)})
     return predictions

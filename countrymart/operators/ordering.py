@@ -55,7 +55,7 @@ def with_weight_below(levels: DataFrame, group: str, value: str, weight: str) ->
 
     ``levels`` has one row per group and distinct positive ``value``, and there are few groups,
     such as years. Values are summed within narrow logarithmic bands, in parallel. Only the band
-    totals, whose number does not grow with the data, are summed per group and broadcast.
+    totals, whose number does not grow with the data, are summed per group.
     """
     banded = levels.withColumn("_band", F.floor(F.log(value) * _BANDS_PER_LOG_UNIT))
     whole_group = Window.partitionBy(group)
@@ -71,7 +71,7 @@ def with_weight_below(levels: DataFrame, group: str, value: str, weight: str) ->
     )
     within_band = F.sum(weight).over(Window.partitionBy(group, "_band").orderBy(value))
     return (
-        banded.join(F.broadcast(bands), [group, "_band"])
+        banded.join(bands, [group, "_band"])
         .withColumn("weight_below", F.col("_base") + within_band - F.col(weight))
         .drop("_band", "_base")
     )

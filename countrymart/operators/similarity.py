@@ -62,7 +62,9 @@ def _signatures(rows: DataFrame, text: str) -> DataFrame:
     spread = use_all_cores(rows, text)
     short = spread.where(F.length(text) <= _SHORT_TEXT + MAX_EDITS)
     long = spread.where(F.length(text) > _SHORT_TEXT)
-    return _deletion_signatures(short, text).union(_class_signatures(long, text))
+    signed = _deletion_signatures(short, text).union(_class_signatures(long, text))
+    # A repetitive text has one signature many times. The join's own shuffle serves to merge these.
+    return signed.repartition("_signature").distinct()
 
 
 def edit_distance_join(left: DataFrame, right: DataFrame, left_text: str, right_text: str) -> DataFrame:

@@ -12,7 +12,7 @@ from countrymart.operators.countries import with_canonical_name
 from countrymart.operators.joins import lookup
 from countrymart.operators.ordering import members
 from countrymart.operators.reshape import union_all, year_columns
-from countrymart.plans.dimensions import country_keys
+from countrymart.plans.dimensions import country_keys, country_roster
 from countrymart.plans.staging import (
     COUNTRY_YEAR,
     gdp_figures,
@@ -20,6 +20,7 @@ from countrymart.plans.staging import (
     population_figures,
 )
 from countrymart.schemas import GDP_TYPE
+from countrymart.session import concurrently
 from countrymart.sources.scratch import materialize
 
 
@@ -63,6 +64,15 @@ def yearly_figures(gdp: DataFrame, population: DataFrame) -> DataFrame:
     return materialize(union_all([cells, counts]), "figures")
 
 
+def figures_and_roster(gdp: DataFrame, population: DataFrame, codes: DataFrame) -> list[DataFrame]:
+    """The :func:`yearly_figures` and the country roster, stored side by side."""
+    return concurrently(
+        gdp.sparkSession,
+        lambda: yearly_figures(gdp, population),
+        lambda: materialize(country_roster(gdp, codes), "roster"),
+    )
+
+
 def build_fact(figures: DataFrame, roster: DataFrame) -> DataFrame:
     """Every distinct fact row that the :func:`yearly_figures` support.
 

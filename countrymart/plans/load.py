@@ -57,7 +57,7 @@ def rejects_of(spec: TableSpec) -> str:
 
 
 def refresh_warehouse(
-    spark: SparkSession, source: str, target: str, on_progress: Progress = _log_progress
+    spark: SparkSession, source: str, target: str | None, on_progress: Progress = _log_progress
 ) -> Release:
     """Rebuild the warehouse in the store ``target`` from the landed tables in the folder ``source``.
 
@@ -72,7 +72,7 @@ def refresh_warehouse(
 
 
 def load_files(
-    spark: SparkSession, delivery: DataFrame | str, target: str, aliases: DataFrame
+    spark: SparkSession, delivery: DataFrame | str, target: str | None, aliases: DataFrame
 ) -> Release:
     """Stage a delivery of files, or a folder of them, and rebuild the warehouse from it."""
     store = TableStore(spark, target)
@@ -85,7 +85,7 @@ def load_exports(
     survey_csv: str,
     gdp_workbooks: str,
     population_xml: str,
-    target: str,
+    target: str | None,
     aliases: DataFrame,
 ) -> Release:
     """Stage one export of each source, however large, and rebuild the warehouse from them."""
@@ -166,16 +166,6 @@ def load_warehouse(
     return draft.publish()
 
 
-def roster_and_figures(sources: StagedSources) -> tuple[DataFrame, DataFrame]:
-    """The stored country roster and yearly figures, from which every table's rows are built."""
-    roster, figures = concurrently(
-        sources.gdp.sparkSession,
-        lambda: materialize(dimensions.country_roster(sources.gdp, sources.codes), "roster"),
-        partial(facts.yearly_figures, sources.gdp, sources.population),
-    )
-    return roster, figures
-
-
 def preview_warehouse(sources: StagedSources) -> Warehouse:
     """The four tables that a load of ``sources`` would publish, kept in scratch space only."""
     tables: dict[str, DataFrame] = {}
@@ -185,7 +175,7 @@ def preview_warehouse(sources: StagedSources) -> Warehouse:
         tables[spec.name] = accepted(materialize(screened, spec.name))
 
     def keep_countries() -> tuple[DataFrame, DataFrame]:
-        roster, figures = roster_and_figures(sources)
+        figures, roster = facts.figures_and_roster(sources.gdp, sources.population, sources.codes)
         keep(DIM_COUNTRY, dimensions.build_dim_country, roster)
         return roster, figures
 
@@ -197,7 +187,7 @@ def preview_warehouse(sources: StagedSources) -> Warehouse:
         partial(keep, DIM_QUALITY, dimensions.build_dim_quality, sources.quality, roster),
         partial(keep, FACT, facts.fact_candidates, figures, roster),
     )
-    return Warehouse.read(tables.__getitem__)
+    return Warehouse(tables.__getitem__)
 
 
 def load_outcomes(release: Release) -> DataFrame:

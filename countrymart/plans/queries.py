@@ -1,6 +1,7 @@
 """Extracts, builds, loads and merges, run on the tables of a data folder.
 
-Jobs that write get a temporary store of their own, so the folder is only ever read.
+The folder is only ever read. Jobs write to the store ``target``, or to a temporary one. A merge
+starts from a copy of the folder's stored table, unless ``target`` has that table already.
 """
 
 from __future__ import annotations
@@ -22,57 +23,55 @@ from countrymart.plans import (
     staging,
 )
 from countrymart.plans.staging import StagedSources
-from countrymart.schemas import DIM_COUNTRY, DIM_QUALITY, FACT, SURVEY_COLUMNS, TableSpec
+from countrymart.schemas import DIM_COUNTRY, DIM_QUALITY, FACT, SURVEY_COLUMNS, WAREHOUSE_TABLES, TableSpec
 from countrymart.sources.database import Database
 from countrymart.sources.files import Extract, extract
 from countrymart.sources.folder import DataFolder
-from countrymart.sources.scratch import scratch_path
 from countrymart.sources.store import TableStore
 from countrymart.warehouse import Warehouse
 
 
-def _extract_kind(spark: SparkSession, data_dir: str, kind: str) -> Extract:
+def _extract_kind(spark: SparkSession, data_dir: str, target: str | None, kind: str) -> Extract:
     extracted = extract(spark, DataFolder(spark, data_dir).delivery(), kinds=[kind])
-    quarantine = TableStore.temporary(spark, "quarantine")
-    quarantine.replace({staging.QUARANTINE_TABLE: extracted.unreadable()})
+    TableStore(spark, target).replace({f"unreadable_{kind}_files": extracted.unreadable()})
     return extracted
 
 
-def _working_copy(folder: DataFolder, spec: TableSpec) -> TableStore:
-    store = TableStore.temporary(folder.spark, "warehouse")
-    load.copy_tables({spec.name: folder.read(spec.name)}, store)
+def _working_copy(folder: DataFolder, target: str | None, *specs: TableSpec) -> TableStore:
+    store = TableStore(folder.spark, target)
+    if absent := [spec.name for spec in specs if spec.name not in store.current().tables]:
+        load.copy_tables({name: folder.read(name) for name in absent}, store)
     return store
 
 
-def extract_quality_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The records of all readable survey CSV files as raw text, bound by header."""
-    return _extract_kind(spark, data_dir, "csv").quality()
+def extract_quality_csv(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """The records of all readable survey CSV files as raw text; the others are quarantined."""
+    return _extract_kind(spark, data_dir, target, "csv").quality()
 
 
-def extract_gdp_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per GDP cell of all readable workbooks, wide or long."""
-    cells = staging.gdp_figures(_extract_kind(spark, data_dir, "xlsx").gdp(), parse_float)
+def extract_gdp_workbooks(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """One row per GDP cell of all readable workbooks, wide or long; the others are quarantined."""
+    cells = staging.gdp_figures(_extract_kind(spark, data_dir, target, "xlsx").gdp(), parse_float)
     return cells.drop("year_text", "gdp_text").withColumnRenamed("gdp", "gdp_value")
 
 
-def extract_population_xml(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The records of all readable population XML files, with their named fields as columns."""
-    return _extract_kind(spark, data_dir, "xml").population()
+def extract_population_xml(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """The records of all readable population XML files as columns; the others are quarantined."""
+    return _extract_kind(spark, data_dir, target, "xml").population()
 
 
-def stage_source_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def stage_source_files(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Stage all delivered files, and count what the staging tables hold for each country."""
-    folder = DataFolder(spark, data_dir)
-    store = TableStore.temporary(spark, "staging")
+    folder, store = DataFolder(spark, data_dir), TableStore(spark, target)
     staged = staging.stage_files(extract(spark, folder.delivery()), folder.aliases(), store)
     return staging.summarize_staging(staged)
 
 
-def stage_gdp_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stage_gdp_layouts(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Stage the wide GDP sheet and the long GDP feed as one long table, and return that."""
     folder = DataFolder(spark, data_dir)
     gdp = staging.unify_gdp_layouts(folder.read_named("gdp_wide"), folder.read_named("gdp_long"))
-    return TableStore.temporary(spark, "staging").replace({"gdp": gdp}).read("gdp")
+    return TableStore(spark, target).replace({"gdp": gdp}).read("gdp")
 
 
 def database_staging_round_trip(
@@ -100,16 +99,17 @@ def build_dim_time(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_dim_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every survey row of a known country, with cleaned values and the country's key."""
-    sources = StagedSources.from_folder(DataFolder(spark, data_dir))
-    roster = dimensions.country_roster(sources.gdp, sources.codes)
-    cleaned = dimensions.build_dim_quality(sources.quality, roster)
+    folder = DataFolder(spark, data_dir)
+    roster = dimensions.country_roster(folder.read_named("gdp_wide"), folder.codes())
+    cleaned = dimensions.build_dim_quality(folder.read_named("quality_survey"), roster)
     return cleaned.select("row_id", *DIM_QUALITY.columns)
 
 
 def build_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """GDP aligned with population per country and year, with GDP per capita."""
-    roster, figures = load.roster_and_figures(StagedSources.from_folder(DataFolder(spark, data_dir)))
-    return facts.build_fact(figures, roster)
+    folder = DataFolder(spark, data_dir)
+    gdp, population = folder.read_named("gdp_wide"), folder.read_named("population_records")
+    return facts.build_fact(*facts.figures_and_roster(gdp, population, folder.codes()))
 
 
 def build_fact_as_of(
@@ -122,51 +122,49 @@ def build_fact_as_of(
     )
 
 
-def etl_files_to_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+def etl_files_to_warehouse(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Run the whole load from the delivered files, and return the facts that it published."""
     folder = DataFolder(spark, data_dir)
-    target = scratch_path(spark, "warehouse")
     release = load.load_files(spark, folder.delivery(), target, folder.aliases())
-    return load.describe_facts(Warehouse.read(release.read))
+    return load.describe_facts(Warehouse(release.read))
 
 
-def refresh_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+def refresh_warehouse(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Rebuild the warehouse from the landed sources, and return the facts that it published."""
-    release = load.refresh_warehouse(spark, data_dir, scratch_path(spark, "warehouse"))
-    return load.describe_facts(Warehouse.read(release.read))
+    return load.describe_facts(Warehouse(load.refresh_warehouse(spark, data_dir, target).read))
 
 
-def refresh_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+def refresh_outcomes(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Rebuild the warehouse, and count the rows that were loaded and, by reason, set aside."""
-    return load.load_outcomes(load.refresh_warehouse(spark, data_dir, scratch_path(spark, "warehouse")))
+    return load.load_outcomes(load.refresh_warehouse(spark, data_dir, target))
 
 
-def resume_stopped_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+def resume_stopped_refresh(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Stop and restart a refresh of a copy of the stored warehouse, and say what readers saw."""
-    store = TableStore.temporary(spark, "warehouse")
-    load.copy_tables(DataFolder(spark, data_dir).warehouse().tables(), store)
+    store = _working_copy(DataFolder(spark, data_dir), target, *WAREHOUSE_TABLES)
     return recovery.rehearse_restart(spark, data_dir, store.root.path)
 
 
-def upsert_gdp_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+def upsert_gdp_revisions(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Merge the GDP feed's new and revised figures into a copy of the stored fact."""
     folder = DataFolder(spark, data_dir)
-    store, feed = _working_copy(folder, FACT), folder.read("gdp_long")
+    store, feed = _working_copy(folder, target, FACT), folder.read("gdp_long")
     return fact_updates.upsert_gdp_revisions(store, feed, folder.keys(), folder.read("dim_time"))
 
 
-def backfill_population(spark: SparkSession, data_dir: str) -> DataFrame:
+def backfill_population(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Fill the missing populations in a copy of the stored fact, and return the filled rows."""
     folder = DataFolder(spark, data_dir)
-    store, feed = _working_copy(folder, FACT), folder.read("population_records")
+    store, feed = _working_copy(folder, target, FACT), folder.read("population_records")
     return fact_updates.backfill_population(store, feed, folder.keys())
 
 
-def reload_sheet_years(spark: SparkSession, data_dir: str) -> DataFrame:
+def reload_sheet_years(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Replace the GDP sheet's years in a copy of the stored fact, and return totals by year."""
     folder = DataFolder(spark, data_dir)
+    store = _working_copy(folder, target, FACT)
     sheet, feed = folder.read("gdp_wide"), folder.read("population_records")
-    return fact_updates.reload_sheet_years(_working_copy(folder, FACT), sheet, feed, folder.keys())
+    return fact_updates.reload_sheet_years(store, sheet, feed, folder.keys())
 
 
 def diff_gdp_with_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -176,32 +174,32 @@ def diff_gdp_with_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     return fact_updates.diff_gdp_with_warehouse(fact, sheet, folder.keys())
 
 
-def extend_dim_country(spark: SparkSession, data_dir: str) -> DataFrame:
+def extend_dim_country(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Add the GDP sheet's new countries to a copy of the stored country dimension."""
     folder = DataFolder(spark, data_dir)
-    store, sheet = _working_copy(folder, DIM_COUNTRY), folder.read_named("gdp_wide")
+    store, sheet = _working_copy(folder, target, DIM_COUNTRY), folder.read_named("gdp_wide")
     return dimension_updates.extend_dim_country(store, sheet, folder.codes())
 
 
-def merge_quality_survey(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_quality_survey(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Merge each country's latest survey row into a copy of the stored quality dimension."""
     folder = DataFolder(spark, data_dir)
-    store, survey = _working_copy(folder, DIM_QUALITY), folder.read("quality_survey")
+    store, survey = _working_copy(folder, target, DIM_QUALITY), folder.read("quality_survey")
     return dimension_updates.merge_quality_survey(store, survey, folder.keys())
 
 
-def append_quality_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
+def append_quality_by_name(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Append the commute category and overall index of countries that have no quality row."""
     folder = DataFolder(spark, data_dir)
-    store, survey = _working_copy(folder, DIM_QUALITY), folder.read("quality_survey")
+    store, survey = _working_copy(folder, target, DIM_QUALITY), folder.read("quality_survey")
     columns = ("traffic_commute_category", "quality_of_life_value")
     return dimension_updates.append_quality_by_name(store, survey, folder.keys(), columns)
 
 
-def quality_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def quality_history(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Write the survey as dated versions per country, and return when each version was valid."""
     versions = history.quality_history(DataFolder(spark, data_dir).read_named("quality_survey"))
-    release = TableStore.temporary(spark, "history").replace({"quality_history": versions})
+    release = TableStore(spark, target).replace({"quality_history": versions})
     return release.read("quality_history").drop(*SURVEY_COLUMNS)
 
 

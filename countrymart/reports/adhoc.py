@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from countrymart.warehouse import Warehouse
 
 # Countries that are richer than their year's mean but below it in quality of life. A value times
-# the count is compared with the sum, so that no mean is rounded.
+# the count is compared with the sum, so that no mean is rounded. The broadcast has a row per year.
 RICH_WITH_LOW_QUALITY_SQL = """
 WITH rated AS (
     SELECT time_key, country_key, country_name, gdp_per_capita, quality_of_life_value

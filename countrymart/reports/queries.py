@@ -1,4 +1,7 @@
-"""Reports and dashboard data, run on the tables of a data folder."""
+"""Reports and dashboard data, run on the tables of a data folder.
+
+What is published goes to the store ``target``, or to a temporary one.
+"""
 
 from __future__ import annotations
 
@@ -8,7 +11,6 @@ from countrymart.plans.load import preview_warehouse
 from countrymart.plans.staging import StagedSources
 from countrymart.reports import adhoc, dashboard, publishing, standard
 from countrymart.sources.folder import DataFolder
-from countrymart.sources.scratch import scratch_path
 
 
 def gdp_vs_population(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,16 +45,14 @@ def sources_to_cost_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return standard.cost_vs_purchasing_power(preview_warehouse(sources))
 
 
-def publish_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the five reports to a temporary store, and return their control totals."""
-    published = publishing.publish_reports(spark, data_dir, scratch_path(spark, "reports"))
-    return publishing.control_totals(published)
+def publish_reports(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Publish the five reports together, and return their control totals."""
+    return publishing.control_totals(publishing.publish_reports(spark, data_dir, target))
 
 
-def publish_country_years(spark: SparkSession, data_dir: str) -> DataFrame:
+def publish_country_years(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Publish the star as one flat table with a folder per year, and return that table."""
-    published = publishing.publish_country_years(spark, data_dir, scratch_path(spark, "reports"))
-    return published.read("country_years")
+    return publishing.publish_country_years(spark, data_dir, target).read("country_years")
 
 
 def check_report_expectations(spark: SparkSession, data_dir: str) -> DataFrame:

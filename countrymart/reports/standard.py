@@ -54,19 +54,22 @@ def gdp_vs_population(warehouse: Warehouse) -> DataFrame:
     return year.select(*REPORT_COLUMNS["gdp_vs_population"])
 
 
-def _cost_measures(groups: GroupedData, *more: Column) -> DataFrame:
-    cost, power = _index_mean("cost_of_living"), _index_mean("purchasing_power")
+def _cost_means(groups: GroupedData, *more: Column) -> DataFrame:
     return groups.agg(
-        cost.alias("avg_cost_of_living"),
-        power.alias("avg_purchasing_power"),
-        safe_ratio(cost, power, "decimal(12,2)").alias("avg_inflation_pressure_ratio"),
+        _index_mean("cost_of_living").alias("avg_cost_of_living"),
+        _index_mean("purchasing_power").alias("avg_purchasing_power"),
         *more,
     )
 
 
+def _with_pressure_ratio(means: DataFrame) -> DataFrame:
+    ratio = safe_ratio(F.col("avg_cost_of_living"), F.col("avg_purchasing_power"), "decimal(12,2)")
+    return means.withColumn("avg_inflation_pressure_ratio", ratio)
+
+
 def cost_by_country_year(warehouse: Warehouse) -> DataFrame:
     """The detail rows of :func:`cost_vs_purchasing_power`, without totals or order."""
-    return _cost_measures(warehouse.star().groupBy("year_value", "country_name"))
+    return _with_pressure_ratio(_cost_means(warehouse.star().groupBy("year_value", "country_name")))
 
 
 def cost_vs_purchasing_power(warehouse: Warehouse) -> DataFrame:
@@ -75,35 +78,40 @@ def cost_vs_purchasing_power(warehouse: Warehouse) -> DataFrame:
     ``rollup_level`` is 0 for a country and year, 1 for a year's subtotal and 2 for the grand total.
     Totals are means over fact rows, not means of means.
     """
-    levels = warehouse.star().rollup("year_value", "country_name")
     level = (F.grouping("year_value") + F.grouping("country_name")).cast("int")
-    report = _cost_measures(levels, level.alias("rollup_level"))
-    return report.orderBy("year_value", "country_name", F.desc("rollup_level"))
+    means = _cost_means(warehouse.star().rollup("year_value", "country_name"), level.alias("rollup_level"))
+    # A sort computes its input twice, first to sample it, so the slow division comes after.
+    report = _with_pressure_ratio(means.orderBy("year_value", "country_name", F.desc("rollup_level")))
+    return report.select(*REPORT_COLUMNS["cost_vs_purchasing_power"])
 
 
-def climate_by_country_year(warehouse: Warehouse, years: tuple[int, int] = REPORT_YEARS) -> DataFrame:
-    """The rows of :func:`climate_vs_development`, in no order."""
-    climate, gdp = _index_mean("climate"), F.sum("gdp_usd")
-    # The narrower dividend gets a quotient of twelve places, too many for a false tie at two.
-    ratio = safe_ratio(gdp.cast("decimal(22,2)"), climate, "decimal(32,2)")
+def _climate_totals(warehouse: Warehouse, years: tuple[int, int]) -> DataFrame:
     return (
         warehouse.star()
         .where(F.col("year_value").between(*years))
         .groupBy("country_name", "year_value")
-        .agg(
-            climate.alias("climate_quality_2025"),
-            gdp.alias("total_gdp_usd"),
-            ratio.alias("development_efficiency_ratio"),
-        )
+        .agg(_index_mean("climate").alias("climate_quality_2025"), F.sum("gdp_usd").alias("total_gdp_usd"))
     )
 
 
+def _with_efficiency_ratio(totals: DataFrame) -> DataFrame:
+    # The narrower dividend gets a quotient of twelve places, too many for a false tie at two.
+    gdp = F.col("total_gdp_usd").cast("decimal(22,2)")
+    ratio = safe_ratio(gdp, F.col("climate_quality_2025"), "decimal(32,2)")
+    return totals.withColumn("development_efficiency_ratio", ratio)
+
+
+def climate_by_country_year(warehouse: Warehouse, years: tuple[int, int] = REPORT_YEARS) -> DataFrame:
+    """The rows of :func:`climate_vs_development`, in no order."""
+    return _with_efficiency_ratio(_climate_totals(warehouse, years))
+
+
 def climate_vs_development(warehouse: Warehouse, years: tuple[int, int] = REPORT_YEARS) -> DataFrame:
     """GDP relative to the climate index from the first to the last of ``years``, sorted.
 
     The quality dimension is one snapshot, so a country's index is the same in every year.
     """
-    return climate_by_country_year(warehouse, years).orderBy("year_value", "country_name")
+    return _with_efficiency_ratio(_climate_totals(warehouse, years).orderBy("year_value", "country_name"))
 
 
 def commute_categories(warehouse: Warehouse) -> DataFrame:

@@ -5,12 +5,14 @@ from __future__ import annotations
 from collections.abc import Mapping
 from contextlib import closing
 from dataclasses import dataclass, field
+from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
 from countrymart.sources.scratch import runs_locally, scratch_path
 
 _SETTINGS = "spark.countrymart.jdbc"
+_WRITE_ATTEMPTS = 3
 
 
 @dataclass(frozen=True)
@@ -45,7 +47,7 @@ class Database:
         """A new Derby database inside this process, for trying things out without a server."""
         if not runs_locally(spark):
             raise RuntimeError(f"Set {_SETTINGS}.url to a database that all executors can reach.")
-        folder = scratch_path(spark, "database").removeprefix("file:")
+        folder = urlparse(scratch_path(spark, "database")).path
         properties = spark._jvm.System.getProperties()
         properties.putIfAbsent("derby.stream.error.method", "java.io.Writer.nullWriter")
         database = cls(spark, f"jdbc:derby:{folder};create=true")
@@ -72,8 +74,18 @@ class Database:
         return self.spark.read.format("jdbc").options(**self._options(), query=sql).load()
 
     def replace(self, table: str, rows: DataFrame) -> None:
-        """Create a table anew with the columns and rows of ``rows``."""
-        rows.write.save(format="jdbc", mode="overwrite", dbtable=table, **self._options())
+        """Create a table anew with the columns and rows of ``rows``.
+
+        A task whose executor is lost just after its commit runs again and inserts its rows twice.
+        The rows are therefore counted afterwards, and the table is written again if need be.
+        """
+        expected = rows.count()
+        for _ in range(_WRITE_ATTEMPTS):
+            rows.write.save(format="jdbc", mode="overwrite", dbtable=table, **self._options())
+            (written,) = self.query(f"SELECT COUNT(*) AS row_count FROM {table}").first()
+            if written == expected:
+                return
+        raise RuntimeError(f"{table} has {written} rows instead of {expected}")
 
     def append(self, table: str, rows: DataFrame) -> None:
         """Insert rows by column name."""

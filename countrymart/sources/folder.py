@@ -82,7 +82,7 @@ class DataFolder:
         return built_in_regions(self.spark)
 
     def warehouse(self) -> Warehouse:
-        return Warehouse.read(self.read)
+        return Warehouse(self.read)
 
     def fingerprint(self, *tables: str) -> str:
         """A short text that stays the same for as long as the files of ``tables`` do."""

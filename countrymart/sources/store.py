@@ -161,18 +161,16 @@ class Draft(Release):
 
 
 class TableStore:
-    """A folder of tables that change together."""
+    """A folder of tables that change together.
 
-    def __init__(self, spark: SparkSession, root: str):
+    Without a ``root``, it is a new one in shared scratch space, which lasts as long as the application.
+    """
+
+    def __init__(self, spark: SparkSession, root: str | None):
         self.spark = spark
-        self.root = Location(spark, str(root))
+        self.root = Location(spark, scratch_path(spark, "store") if root is None else str(root))
         self._opened: dict[str, DataFrame] = {}
 
-    @classmethod
-    def temporary(cls, spark: SparkSession, label: str) -> TableStore:
-        """An empty store in shared scratch space, which lasts as long as the application."""
-        return cls(spark, scratch_path(spark, label))
-
     def current(self) -> Release:
         """The newest release, which is empty if nothing was published yet."""
         names = (self.root / "_releases").names()

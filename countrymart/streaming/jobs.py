@@ -41,7 +41,7 @@ from countrymart.streaming.sinks import (
     quarantine,
 )
 
-STAGED_FILES = "staged_files"
+SEEN_FILES = "seen_files"
 CURRENT_POPULATION = KeyedTable("current_population", COUNTRY_YEAR)
 CURRENT_FACT = KeyedTable("current_fact", FACT.primary_key)
 REGIONAL_GDP = RunningTotals(
@@ -60,17 +60,18 @@ def stage_arriving_files(
 ) -> StreamingJob:
     """Append each distinct delivered file, once, to the staging tables or to the quarantine.
 
-    ``STAGED_FILES`` holds the digests seen so far. Only digests are shuffled, never the files.
+    ``SEEN_FILES`` lists the digests of every batch, so copies are found without comparing files.
     """
     content = ["file_kind", "digest"]
 
     def apply_batch(draft: Draft, batch: DataFrame) -> None:
         digests = batch.withColumn("digest", content_digest())
-        distinct = digests.groupBy(*content).agg(F.min("file_id").alias("file_id"))
-        if STAGED_FILES in draft.tables:
-            distinct = distinct.join(draft.read(STAGED_FILES), content, "left_anti")
-        new_files = batch.join(draft.append(STAGED_FILES, distinct), "file_id", "left_semi")
-        decoded = decode_files(new_files).persist()
+        earlier = draft.read(SEEN_FILES) if SEEN_FILES in draft.tables else None
+        new = draft.append(SEEN_FILES, digests.groupBy(*content).agg(F.min("file_id").alias("file_id")))
+        if earlier is not None:
+            # Narrowed to this batch's digests first, the long list is scanned but not shuffled.
+            new = new.join(earlier.join(new, content, "left_semi"), content, "left_anti")
+        decoded = decode_files(batch.join(new, "file_id", "left_semi")).persist()
         try:
             tables = staging_tables(Extract(decoded), aliases)
             concurrently(store.spark, *(partial(draft.append, *table) for table in tables.items()))
@@ -183,12 +184,7 @@ def maintain_regional_gdp(
     """Keep ``REGIONAL_GDP``: per region and year, the sum of its countries' latest figures."""
     figures = gdp_figures(with_canonical_name(feed, "country_name", aliases))
     current = latest_figures(figures.where(F.col("gdp").isNotNull()), "gdp")
-    terms = {
-        "country_count": F.lit(1).cast("bigint"),
-        "total_gdp_usd": F.col("gdp").cast("decimal(32,2)"),
-    }
-
-    def apply_batch(draft: Draft, changed: DataFrame) -> None:
-        REGIONAL_GDP.upsert(draft, with_region(changed, regions, name="country_norm"), terms)
-
-    return StreamingJob([publish_batches(current, store, "regional_gdp", apply_batch, every)])
+    placed = with_region(current, regions, name="country_norm")
+    terms = {"country_count": F.lit(1).cast("bigint"), "total_gdp_usd": F.col("gdp").cast("decimal(32,2)")}
+    apply_batch = partial(REGIONAL_GDP.upsert, terms=terms)
+    return StreamingJob([publish_batches(placed, store, "regional_gdp", apply_batch, every)])

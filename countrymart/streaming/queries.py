@@ -18,7 +18,7 @@ from countrymart.streaming import feeds, jobs
 
 def stream_source_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage files as they arrive, each distinct one once, and count the staged rows by country."""
-    folder, store = DataFolder(spark, data_dir), TableStore.temporary(spark, "staging")
+    folder, store = DataFolder(spark, data_dir), TableStore(spark, None)
     files = feeds.replay(folder, "source_files")
     jobs.stage_arriving_files(files, folder.aliases(), store).wait()
     return summarize_staging(store.current()).drop("spelling_count")
@@ -26,7 +26,7 @@ def stream_source_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_latest_population(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current population figures, from a feed with repeats, revisions and late releases."""
-    folder, store = DataFolder(spark, data_dir), TableStore.temporary(spark, "population")
+    folder, store = DataFolder(spark, data_dir), TableStore(spark, None)
     feed = feeds.replay(folder, "population_records")
     jobs.maintain_population(feed, folder.aliases(), store).wait()
     return jobs.CURRENT_POPULATION.read(store.current()).drop("published_at")
@@ -34,7 +34,7 @@ def stream_latest_population(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_fact_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current country-year facts, from the GDP and population feeds together."""
-    folder, store = DataFolder(spark, data_dir), TableStore.temporary(spark, "fact")
+    folder, store = DataFolder(spark, data_dir), TableStore(spark, None)
     gdp, population = concurrently(
         spark, *(partial(feeds.replay, folder, table) for table in ("gdp_long", "population_records"))
     )
@@ -44,7 +44,7 @@ def stream_fact_updates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_feed_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """The population feed by day of release: volume, unreadable figures and unknown countries."""
-    folder, store = DataFolder(spark, data_dir), TableStore.temporary(spark, "monitor")
+    folder, store = DataFolder(spark, data_dir), TableStore(spark, None)
     feed = feeds.replay(folder, "population_records")
     jobs.monitor_population_feed(feed, folder.keys(), store).wait()
     return store.read(jobs.DAILY_COUNTS.name)
@@ -52,7 +52,7 @@ def stream_feed_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_regional_gdp(spark: SparkSession, data_dir: str) -> DataFrame:
     """GDP totals by region and year, in which revisions replace earlier figures."""
-    folder, store = DataFolder(spark, data_dir), TableStore.temporary(spark, "regional_gdp")
+    folder, store = DataFolder(spark, data_dir), TableStore(spark, None)
     feed = feeds.replay(folder, "gdp_long")
     jobs.maintain_regional_gdp(feed, folder.aliases(), folder.regions(), store).wait()
     return store.read(jobs.REGIONAL_GDP.name)

@@ -3,43 +3,44 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from functools import cache
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from countrymart.functions.numbers import all_positive
 from countrymart.operators.joins import lookup
-from countrymart.schemas import DIM_COUNTRY, DIM_QUALITY, DIM_TIME, FACT
+from countrymart.schemas import DIM_COUNTRY, DIM_QUALITY, DIM_TIME, FACT, WAREHOUSE_TABLES
 
 
-@dataclass(frozen=True)
 class Warehouse:
-    """One state of the three dimensions and the fact."""
-
-    countries: DataFrame
-    years: DataFrame
-    quality: DataFrame
-    fact: DataFrame
-
-    @classmethod
-    def read(cls, read_table: Callable[[str], DataFrame]) -> Warehouse:
-        """Open a warehouse through the ``read`` of a data folder, a release or a database."""
-        return cls(
-            countries=read_table(DIM_COUNTRY.name),
-            years=read_table(DIM_TIME.name),
-            quality=read_table(DIM_QUALITY.name),
-            fact=read_table(FACT.name),
-        )
+    """The three dimensions and the fact, each opened when it is first used.
+
+    ``read_table`` gives a table by name, as the ``read`` of a data folder or of a release does.
+    """
+
+    def __init__(self, read_table: Callable[[str], DataFrame]):
+        self._read_table = cache(read_table)
+
+    @property
+    def countries(self) -> DataFrame:
+        return self._read_table(DIM_COUNTRY.name)
+
+    @property
+    def years(self) -> DataFrame:
+        return self._read_table(DIM_TIME.name)
+
+    @property
+    def quality(self) -> DataFrame:
+        return self._read_table(DIM_QUALITY.name)
+
+    @property
+    def fact(self) -> DataFrame:
+        return self._read_table(FACT.name)
 
     def tables(self) -> dict[str, DataFrame]:
         """The four tables by name, in load order."""
-        return {
-            DIM_COUNTRY.name: self.countries,
-            DIM_TIME.name: self.years,
-            DIM_QUALITY.name: self.quality,
-            FACT.name: self.fact,
-        }
+        return {spec.name: self._read_table(spec.name) for spec in WAREHOUSE_TABLES}
 
     def dated_fact(self) -> DataFrame:
         """The fact rows that have a row in the time dimension, with its columns. Every year is hot."""

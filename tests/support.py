@@ -59,6 +59,13 @@ def write_folder(path, **tables) -> str:
     return str(path)
 
 
+def land(data_dir, name, rows) -> None:
+    """Add one more file to the directory of a feed."""
+    feed = Path(data_dir, f"{name}.parquet")
+    feed.mkdir(parents=True, exist_ok=True)
+    pq.write_table(_arrow_table(name, rows)[0], feed / f"part-{len(list(feed.iterdir()))}.parquet")
+
+
 def read_rows(data_dir, name) -> list[dict]:
     """The rows of a table in a data folder, read without Spark."""
     return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()

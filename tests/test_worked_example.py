@@ -60,7 +60,7 @@ def release(spark, tmp_path_factory):
 
 @pytest.fixture(scope="module")
 def warehouse(release):
-    return Warehouse.read(release.read)
+    return Warehouse(release.read)
 
 
 def test_countries_are_numbered_in_sheet_order_with_a_gap_and_a_seed(warehouse):
@@ -181,7 +181,7 @@ def test_copies_bad_files_and_notes_change_nothing_but_the_rejects(spark, wareho
     again |= {"z-cut.xml": POPULATION[:-9], "z-notes.xlsx": workbook([["Country", "Notes"], ["Viet Nam", "ok"]])}
     folder = write_files(tmp_path / "files", FILES | again)
     release = load.load_files(spark, folder, tmp_path / "target", built_in_aliases(spark))
-    assert contents_of(Warehouse.read(release.read)) == contents_of(warehouse)
+    assert contents_of(Warehouse(release.read)) == contents_of(warehouse)
     assert rows_of(release.read("unreadable_files"), "file_name") == [("z-cut.xml",)]
     assert rows_of(release.read("rejected_fact_country_metrics"), "country_key", "reason") == [(1, "no_time_key")]
 
@@ -190,7 +190,7 @@ def test_exports_load_the_same_warehouse(spark, warehouse, tmp_path):
     folder = write_files(tmp_path / "files", FILES)
     paths = [f"{folder}/{name}" for name in FILES]
     release = load.load_exports(spark, *paths, tmp_path / "target", built_in_aliases(spark))
-    assert contents_of(Warehouse.read(release.read)) == contents_of(warehouse)
+    assert contents_of(Warehouse(release.read)) == contents_of(warehouse)
 
 
 def test_the_catalog_holds_the_same_rows_after_a_second_copy(spark, warehouse):
