@@ -60,6 +60,9 @@ def workbook_of_markup(sheet_data: str, shared_strings: str = "") -> bytes:
         items = (f'<Relationship Id="{i}" Type="{_LINKS}/{kind}" Target="{to}"/>' for i, kind, to in entries)
         return f"<Relationships>{''.join(items)}</Relationships>"
 
+    def sheet(rows):
+        return f'<worksheet xmlns="{_MAIN}"><sheetData>{rows}</sheetData></worksheet>'
+
     parts = {
         "_rels/.rels": links(("a", "officeDocument", "xl/workbook.xml")),
         "xl/workbook.xml": (
@@ -71,8 +74,8 @@ def workbook_of_markup(sheet_data: str, shared_strings: str = "") -> bytes:
             ("b", "worksheet", "/xl/worksheets/sheet2.xml"),
             ("c", "sharedStrings", "sharedStrings.xml"),
         ),
-        "xl/worksheets/sheet1.xml": f'<worksheet xmlns="{_MAIN}"><sheetData/></worksheet>',
-        "xl/worksheets/sheet2.xml": f'<worksheet xmlns="{_MAIN}"><sheetData>{sheet_data}</sheetData></worksheet>',
+        "xl/worksheets/sheet1.xml": sheet(""),
+        "xl/worksheets/sheet2.xml": sheet(sheet_data),
         "xl/sharedStrings.xml": f'<sst xmlns="{_MAIN}">{shared_strings}</sst>',
     }
     content = io.BytesIO()

@@ -14,7 +14,7 @@ COUNTRIES = [
     HOT_COUNTRY,
     "Île D'Ambre-2Nd",
     "Ile D'Ambre 2nd",
-    "Bélmora",
+    "Be\u0301lmora",
     "Bélmora",
     "Зеленоград",
     "青岚国",
@@ -24,7 +24,11 @@ COUNTRIES = [
     "A",
     "L" + "o" * 99,
     "L" + "o" * 100,
-    *(f"{start}{end}" for start in ("Bra", "Tel", "Quo", "Zan", "Mir") for end in ("via", "dor", "thos", "nia")),
+    *(
+        f"{start}{end}"
+        for start in ("Bra", "Tel", "Quo", "Zan", "Mir")
+        for end in ("via", "dor", "thos", "nia")
+    ),
 ]
 ALIASES = {
     "old orvia": "grand orvia",
@@ -38,13 +42,19 @@ ALIASES = {
     "tel-via": "telvia",
 }
 ODD_NAMES = [None, "", " \xa0\t", "...", "Nowhere", *ALIASES]
-ODD_YEARS = [None, "", "2020.0", " 2021\n", "2.022e3", "2020.5", "FY2020", "20204", "0", "-2020", "+2023", "1900"]
+ODD_YEARS = [
+    *("2020.0", " 2021\n", "2.022e3", "+2023", "1900"),
+    *(None, "", "2020.5", "FY2020", "20204", "0", "-2020"),
+]
 ODD_FIGURES = [
     *(None, "", " ", "..", "NaN", "inf", "2f", "1,234", "1_000", "٣", "1e18", "1e", "see the annex"),
     *("0", "-0", "-7.5", "0.4", "0.5", ".005", "5.", "1e2", "\xa042.805\n", "2.5E+3", "0.004999"),
     *("9999999999999.994", "9999999999999.995", "2.5e14"),
 ]
-ODD_INDICES = [None, "", "N/A", "'70'", ": '12.5'", "1:2", ":", "1,234.50", "999.994", "999.995", "-999.995", "0"]
+ODD_INDICES = [
+    *(None, "", "N/A", "'70'", ": '12.5'", "1:2", ":"),
+    *("0", "1,234.50", "999.994", "999.995", "-999.995"),
+]
 CATEGORIES = [
     *("'Very High'", "'High'", "'Moderate'", "'Low'", "'Very Low'") * 8,
     *("'HIGH'", "high", "'Very-Low'", "None", "", "é" * 20, None, None),
@@ -60,7 +70,7 @@ def messy_tables(seed: int) -> dict[str, list]:
         return rng.choice(odd) if rng.random() < odd_share else usual
 
     def spelling(country):
-        return mostly(country, [country.upper(), f" {country} ", f"\t{country.lower()}"])
+        return mostly(country, [country.upper(), f" {country}\u2003", f"\t{country.lower()}"])
 
     def name():
         return mostly(spelling(mostly(rng.choice(COUNTRIES), [HOT_COUNTRY], 0.35)), ODD_NAMES, 0.15)

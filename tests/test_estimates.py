@@ -28,11 +28,15 @@ WHERE gdp_per_capita > 0 GROUP BY ALL ORDER BY ALL
 
 def test_country_counts_are_exact_for_few_countries(spark, tmp_path):
     data_dir = write_folder(tmp_path, **messy_tables(seed=4))
-    assert_same_rows(queries.approx_country_counts(spark, data_dir).collect(), run_sql(data_dir, EXACT_COUNTS)[1])
+    assert_same_rows(
+        queries.approx_country_counts(spark, data_dir).collect(), run_sql(data_dir, EXACT_COUNTS)[1]
+    )
 
 
 def test_country_counts_are_close_for_many_and_repeats_do_not_move_them(spark):
-    feed = spark.range(200_000).select(F.col("id").cast("string").alias("country_norm"), F.lit("2020").alias("year_text"))
+    feed = spark.range(200_000).select(
+        F.col("id").cast("string").alias("country_norm"), F.lit("2020").alias("year_text")
+    )
     once, twice = (
         rows_of(estimates.approx_country_counts({"feed": rows}), "approx_countries")
         for rows in (feed, feed.union(feed).repartition(3))
@@ -43,8 +47,10 @@ def test_country_counts_are_close_for_many_and_repeats_do_not_move_them(spark):
 def test_percentiles_lie_at_nearly_the_right_rank(spark, data_root):
     data_dir = str(data_root / "sf0.1")
     found = rows_of(queries.approx_per_capita_quantiles(spark, data_dir))
-    for (region, year, count, *values), (*group, incomes) in zip(found, run_sql(data_dir, SORTED_INCOMES)[1], strict=True):
+    _, exact = run_sql(data_dir, SORTED_INCOMES)
+    for (region, year, count, *values), (*group, incomes) in zip(found, exact, strict=True):
         assert ([region, year], count, values) == (group, len(incomes), sorted(values))
         for share, value in zip((0.1, 0.25, 0.5, 0.75, 0.9), values, strict=True):
-            first, last, slack = bisect_left(incomes, value) + 1, bisect_right(incomes, value), count / 100 + 1
+            first, last = bisect_left(incomes, value) + 1, bisect_right(incomes, value)
+            slack = count / 100 + 1
             assert first <= last and first - slack <= share * count <= last + slack

@@ -27,7 +27,7 @@ def unreadable_ids(extracted):
 
 def test_survey_cells_bind_by_header_and_stay_raw_text(spark):
     content = (
-        "﻿Quality of Life Value,Extra,country,Safety Value,country\r\n"
+        "\ufeffQuality of Life Value,Extra,country,Safety Value,country\r\n"
         '\r\n: \'1.5\',x," Say ""Hi"",\r\nLand ", 7 ,ignored\r\n'
         '"N/A",,none\n'
         "NULL"
@@ -73,8 +73,17 @@ def test_a_survey_file_with_many_records_and_a_huge_cell_is_read_whole(spark):
 
 @pytest.mark.parametrize("shared", [True, False])
 def test_wide_and_long_sheets_give_one_row_per_gdp_cell(spark, shared):
-    wide = [[2020, "Country", None, "Notes"], [1.5, " A & B ", "no header", "ok"], [], [None, None, None, "x"]]
-    long = [[*[None] * 26, "Value", "Year", "Unit", "Country Name"], [*[None] * 26, "7", 2021, "m", "C"], ["stray"]]
+    wide = [
+        [2020, "Country", None, "Notes"],
+        [1.5, " A & B ", "no header", "ok"],
+        [],
+        [None, None, None, "x"],
+    ]
+    long = [
+        [*[None] * 26, "Value", "Year", "Unit", "Country Name"],
+        [*[None] * 26, "7", 2021, "m", "C"],
+        ["stray"],
+    ]
     files = delivery(spark, "xlsx", [workbook(rows, shared) for rows in (wide, long)])
     assert rows_of(extract(spark, files).gdp()) == [
         (0, 2, 1, " A & B ", "2020", "1.5"),
@@ -92,7 +101,9 @@ def test_cells_may_lack_addresses_and_hold_formatted_runs_or_formulas(spark):
         '<row><c t="s"><v>1</v></c><c t="str"><f>1+1</f><v>2</v></c></row>',
         "<si><t>Country</t></si><si><r><t>Or</t></r><r><t>via</t></r><rPh><t>guide</t></rPh></si>",
     )
-    assert rows_of(extract(spark, delivery(spark, "xlsx", [content])).gdp()) == [(0, 2, 2, "Orvia", "2020", "2")]
+    assert rows_of(extract(spark, delivery(spark, "xlsx", [content])).gdp()) == [
+        (0, 2, 2, "Orvia", "2020", "2")
+    ]
 
 
 def test_damaged_workbooks_are_unreadable_but_one_with_only_headers_is_not(spark):
@@ -117,7 +128,11 @@ def test_workbook_years_and_figures_are_read_from_text_and_numbers_alike(spark,
     content = workbook([["Country", "2020.0", 2021, "Notes"], ["A", " 1.5E+03 ", "1,234", 7]])
     data_dir = write_folder(tmp_path, source_files=[(1, "xlsx", "gdp.xlsx", content)])
     cells = queries.extract_gdp_workbooks(spark, data_dir)
-    assert rows_of(cells, "column_no", "year_value", "gdp_value") == [(2, 2020, 1500), (3, 2021, None), (4, None, 7)]
+    assert rows_of(cells, "column_no", "year_value", "gdp_value") == [
+        (2, 2020, 1500),
+        (3, 2021, None),
+        (4, None, 7),
+    ]
 
 
 def test_population_fields_are_found_by_name_and_the_last_one_counts(spark):
@@ -141,7 +156,13 @@ def test_population_fields_are_found_by_name_and_the_last_one_counts(spark):
 def test_malformed_population_files_give_no_rows_at_all(spark):
     sound = xml_file([("A", "AAA", 2020, 1), ("B", "BBB", 2020, 2)])
     external = b'<!DOCTYPE R [<!ENTITY e SYSTEM "file:///made/up">]><R>&e;</R>'
-    damaged = [b"", sound[:-3], sound + b"junk", sound.replace(b">B<", b">&<"), sound.replace(b">B<", b">\xe9<")]
+    damaged = [
+        b"",
+        sound[:-3],
+        sound + b"junk",
+        sound.replace(b">B<", b">&<"),
+        sound.replace(b">B<", b">\xe9<"),
+    ]
     extracted = extract(spark, delivery(spark, "xml", [*damaged, external]))
     assert unreadable_ids(extracted) == list(range(6))
     assert extracted.population().isEmpty()
@@ -177,7 +198,12 @@ def test_a_folder_is_numbered_by_path_and_its_empty_files_are_quarantined(spark,
 
 def test_the_audit_finds_copies_by_kind_and_bytes(spark):
     survey = HEADER + b"\nA,1\nA,1"
-    files = [(5, "csv", "x", survey), (2, "csv", "y", survey), (3, "xml", "x", survey), (4, "pdf", "x", survey)]
+    files = [
+        (5, "csv", "x", survey),
+        (2, "csv", "y", survey),
+        (3, "xml", "x", survey),
+        (4, "pdf", "x", survey),
+    ]
     files += [(6, "csv", "x", HEADER), (7, "csv", "x", b""), (8, "csv", "z", b"")]
     assert rows_of(audit_files(table(spark, "source_files", files))) == [
         (2, "csv", True, 2, len(survey), None),
@@ -206,7 +232,9 @@ def test_staging_counts_rows_files_and_spellings_per_canonical_name(spark, tmp_p
 
 
 def test_exports_read_like_delivered_files(spark, tmp_path):
-    survey = csv_file([["Extra", "Quality of Life Value", "country"], ["x", "N/A", 'A "B",\nC'], ["y", " 1 ", "D"]])
+    survey = csv_file(
+        [["Extra", "Quality of Life Value", "country"], ["x", "N/A", 'A "B",\nC'], ["y", " 1 ", "D"]]
+    )
     population = xml_file([(" A & B", "AB", 2020, None), ("C", None, None, 5)])
     (tmp_path / "survey.csv").write_bytes(survey)
     (tmp_path / "population.xml").write_bytes(population)

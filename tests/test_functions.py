@@ -62,8 +62,14 @@ def test_years_are_whole_numbers_of_up_to_four_digits(spark):
 @pytest.mark.parametrize(
     ("undecorate", "cases"),
     [
-        (numbers.without_label, {": '123.45'": "123.45", "1:2": "12", "-3.5": "-3.5", "'1'": 0, "1,234": 0, ":": 0}),
-        (numbers.without_grouping, {"1,234.5": "1234.5", "1e2": "100", "'70.00'": 0, ": 5": 0, "": 0, None: 0}),
+        (
+            numbers.without_label,
+            {": '123.45'": "123.45", "1:2": "12", "-3.5": "-3.5", "'1'": 0, "1,234": 0, ":": 0},
+        ),
+        (
+            numbers.without_grouping,
+            {"1,234.5": "1234.5", "1e2": "100", "'70.00'": 0, ": 5": 0, "": 0, None: 0},
+        ),
     ],
 )
 def test_each_index_cleaner_removes_only_its_own_decoration(spark, undecorate, cases):
@@ -86,7 +92,9 @@ def test_per_capita_is_rounded_exactly(spark):
 
 
 def test_means_round_ties_away_from_zero(spark):
-    rows = [(total, Decimal(total if i == 0 else 0) / 100) for total in range(-999, 999, 2) for i in range(32)]
+    rows = [
+        (total, Decimal(total if i == 0 else 0) / 100) for total in range(-999, 999, 2) for i in range(32)
+    ]
     groups = constant_table(spark, rows, "total int, x decimal(5,2)").groupBy("total")
     for total, mean in groups.agg(aggregates.exact_mean("x", INDEX_TYPE)).collect():
         assert mean == (Decimal(total) / 3200).quantize(Decimal("0.000001"), ROUND_HALF_UP)
@@ -97,7 +105,13 @@ def test_correlation_of_a_flat_column_is_null(spark):
 
 
 def test_names_lose_outer_white_space_and_case_but_nothing_else(spark):
-    cases = {"\tTURKEY\n": "turkey", "\xa0São  Tomé　": "são  tomé", "ΟΔΟΣ": "οδος", "  ": None, None: None}
+    cases = {
+        "\tTURKEY\n": "turkey",
+        "\xa0São  Tomé\u3000": "são  tomé",
+        "ΟΔΟΣ": "οδος",
+        "  ": None,
+        None: None,
+    }
     assert evaluate(spark, text.normalize_name("x"), cases) == list(cases.values())
 
 

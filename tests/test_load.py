@@ -69,11 +69,16 @@ def test_every_row_is_loaded_or_set_aside_with_its_reason(release):
 
 def test_all_figures_behind_a_conflict_are_listed(release):
     revised = release.read("rejected_figures").where("country_norm = 'revised'")
-    assert rows_of(revised, "gdp", "population") == [*((None, people) for people in range(1000, 5000, 1000)), (10, None)]
+    assert rows_of(revised, "gdp", "population") == [
+        *((None, people) for people in range(1000, 5000, 1000)),
+        (10, None),
+    ]
 
 
 @pytest.mark.parametrize("last_step", ["dimensions", "fact"])
-def test_a_stopped_refresh_shows_nothing_and_resumes_from_its_finished_tables(spark, release, tmp_path, last_step):
+def test_a_stopped_refresh_shows_nothing_and_resumes_from_its_finished_tables(
+    spark, release, tmp_path, last_step
+):
     source, target = landed(tmp_path / "landed"), tmp_path / "target"
     with pytest.raises(LoadStopped):
         load.refresh_warehouse(spark, source, target, stop_after(last_step))
@@ -85,7 +90,9 @@ def test_a_stopped_refresh_shows_nothing_and_resumes_from_its_finished_tables(sp
     assert TableStore(spark, target).unused_folders() == []
 
 
-def test_a_refresh_keeps_nothing_of_an_older_load_or_of_a_stopped_one_with_other_input(spark, release, tmp_path):
+def test_a_refresh_keeps_nothing_of_an_older_load_or_of_a_stopped_one_with_other_input(
+    spark, release, tmp_path
+):
     source, target = landed(tmp_path / "landed"), tmp_path / "target"
     load.copy_tables(Warehouse(release.read).tables(), TableStore(spark, target))
     with pytest.raises(LoadStopped):

@@ -36,7 +36,10 @@ def names_in(data_dir, sources, aliases):
 def test_clusters_equal_those_from_comparing_all_pairs(spark, data_dir):
     aliases = aliases_in(data_dir)
     names = names_in(data_dir, RAW_NAME_COLUMNS, {}) | {*aliases, *aliases.values()}
-    skeletons = {name: [c for c in unicodedata.normalize("NFD", name) if c.isalpha() or c.isdecimal()] for name in names}
+    skeletons = {
+        name: [c for c in unicodedata.normalize("NFD", name) if c.isalpha() or c.isdecimal()]
+        for name in names
+    }
     alike = [(a, b) for a, b in combinations(names, 2) if skeletons[a] and skeletons[a] == skeletons[b]]
     clusters = components([*zip(names), *aliases.items(), *alike])
     expected = sorted((name, min(cluster), len(cluster)) for cluster in clusters for name in cluster)
@@ -57,7 +60,9 @@ def test_suggestions_equal_those_from_comparing_all_pairs(spark, data_dir):
 
 def test_renames_are_linked_when_name_and_series_agree_and_look_alikes_are_not(spark, tmp_path):
     rng = random.Random(7)
-    names = {key: "Republic Of " + "".join(rng.choices("bdklmnrstvaeiou", k=10)).title() for key in range(200)}
+    names = {
+        key: "Republic Of " + "".join(rng.choices("bdklmnrstvaeiou", k=10)).title() for key in range(200)
+    }
     series = {key: [rng.uniform(0.9, 1.1) * size for size in [10 ** rng.uniform(2, 6)] * 6] for key in names}
 
     def revised(key, factor=1):
@@ -78,7 +83,9 @@ def test_renames_are_linked_when_name_and_series_agree_and_look_alikes_are_not(s
         tmp_path,
         dim_country=[*names.items(), (999, None)],
         fact_country_metrics=[
-            (key, year, round(Decimal(figure), 2)) for key in names for year, figure in enumerate(series[key], 2020)
+            (key, year, round(Decimal(figure), 2))
+            for key in names
+            for year, figure in enumerate(series[key], start=2020)
         ],
         gdp_wide=[(row_id, *row) for row_id, row in enumerate(sheet)],
     )

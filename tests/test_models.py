@@ -27,7 +27,9 @@ def countries(spark, profiles):
 
 def complete(sample, columns):
     """The keys and values of the rows that have all ``columns``, in key order."""
-    rows = sorted((row for row in sample if all((row[c] or 0) > 0 for c in columns)), key=lambda r: r["country_key"])
+    rows = sorted(
+        (row for row in sample if all((row[c] or 0) > 0 for c in columns)), key=lambda r: r["country_key"]
+    )
     return [row["country_key"] for row in rows], np.array([[float(row[c]) for c in columns] for row in rows])
 
 
@@ -52,7 +54,8 @@ def test_neighbours_are_nearly_exact_across_many_blocks_with_a_crowd_of_twins(sp
     values = np.random.default_rng(1).normal(100, 15, (3000, 9)).round(2)
     values[::3], values[:, 4] = values[0], 50
     points = standardized(values)
-    found = np.array(rows_of(peers.similar_countries(countries(spark, values), block_size=200))).reshape(3000, 5, 4)
+    similar = peers.similar_countries(countries(spark, values), block_size=200)
+    found = np.array(rows_of(similar)).reshape(3000, 5, 4)
     hits = 0
     for key, neighbours in enumerate(found):
         others, apart = neighbours[:, 2].astype(int), np.linalg.norm(points - points[key], axis=1)
@@ -114,9 +117,12 @@ def test_imputation_equals_least_squares(spark, medium_data, sample, tmp_path):
 
     found = rows_of(queries.impute_quality_index(spark, medium_data, str(tmp_path)))
     for row, key, predicted in zip(found, keys, weights[0] + components @ weights[1:], strict=True):
-        assert row == pytest.approx((key, predicted, stored[key] if stored[key] > 0 else predicted, stored[key] <= 0))
+        assert row == pytest.approx(
+            (key, predicted, stored[key] if stored[key] > 0 else predicted, stored[key] <= 0)
+        )
     model = {row.term: row for row in TableStore(spark, tmp_path).read("quality_index_model").collect()}
-    assert [model[term].coefficient for term in ("intercept", *imputation.COMPONENTS)] == pytest.approx(weights)
+    coefficients = [model[term].coefficient for term in ("intercept", *imputation.COMPONENTS)]
+    assert coefficients == pytest.approx(weights)
     assert model["intercept"].training_rmse == pytest.approx(np.sqrt(squared_error / len(training)))
 
 
@@ -146,7 +152,11 @@ def test_commute_predictions_rival_the_nearest_mean_on_held_out_rows(spark, medi
 @pytest.mark.parametrize(("labels", "predicted"), [([None, 2], [None, None]), ([1, 5], [5, 1])])
 def test_no_country_is_predicted_from_its_own_label(spark, labels, predicted):
     rows = [
-        {"country_key": key, "traffic_commute_value": 10 + key, "traffic_commute_category": rank and LEVELS[rank - 1]}
+        {
+            "country_key": key,
+            "traffic_commute_value": 10 + key,
+            "traffic_commute_category": rank and LEVELS[rank - 1],
+        }
         for key, rank in enumerate(labels)
     ]
     found = commute.predict_commute_category(table(spark, DIM_QUALITY.name, [*rows, (9,)]))

@@ -36,7 +36,9 @@ def test_salted_join_spreads_a_hot_key(spark, as_if_large):
 
 def test_lookup_broadcasts_only_within_the_threshold(spark):
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1000"}):
-        small, large = (joins.lookup(skewed_rows(spark), spark.range(n).toDF("key"), ["key"]) for n in (9, 999))
+        small, large = (
+            joins.lookup(skewed_rows(spark), spark.range(n).toDF("key"), ["key"]) for n in (9, 999)
+        )
         assert "Broadcast" in plan_of(small)
         assert "Broadcast" not in plan_of(large)
 
@@ -61,7 +63,11 @@ def test_segments_split_a_hot_key(spark, as_if_large):
 
 def test_weight_below_equals_a_running_sum(spark, as_if_large):
     rng = random.Random(2)
-    rows = [(group, value / 100, rng.randint(1, 9)) for group in (1, 2) for value in rng.sample(range(1, 900), 400)]
+    rows = [
+        (group, value / 100, rng.randint(1, 9))
+        for group in (1, 2)
+        for value in rng.sample(range(1, 900), 400)
+    ]
     levels = constant_table(spark, rows, "year int, value double, weight int")
     for row in ordering.with_weight_below(levels, "year", "value", "weight").collect():
         peers = [(value, weight) for year, value, weight in rows if year == row.year]
@@ -107,21 +113,35 @@ def test_edit_distance_join_finds_exactly_the_close_pairs(spark):
             text = text[:at] + rng.choice(["", rng.choice(alphabet)]) + text[at + rng.randint(0, 1) :]
         return text
 
-    known = {"".join(rng.choices(alphabet, k=size)) for size in (1, 2, 3, 9, 38, 39, 40, 41, 42, 43, 44, 90) * 3}
+    known = {
+        "".join(rng.choices(alphabet, k=size)) for size in (1, 2, 3, 9, 38, 39, 40, 41, 42, 43, 44, 90) * 3
+    }
     typed = {edited(text) for text in sorted(known) for _ in range(4)}
     left, right = constant_table(spark, zip(typed), "a string"), constant_table(spark, zip(known), "b string")
     distances = ((a, b, edit_distance(a, b)) for a in typed for b in known if abs(len(a) - len(b)) <= 2)
-    assert rows_of(edit_distance_join(left, right, "a", "b")) == sorted(row for row in distances if row[2] <= 2)
+    assert rows_of(edit_distance_join(left, right, "a", "b")) == sorted(
+        row for row in distances if row[2] <= 2
+    )
 
 
 def test_shared_keys_are_flagged_in_hot_and_small_groups_alike(spark, as_if_large):
     rows = [(1, value) for value in range(9000)] + [(2, 1), (2, None), (3, 1), (4, None)]
-    flagged = constraints.flag_shared_keys(constant_table(spark, rows, "key int, value int"), ["key"], "shared")
-    assert Counter(rows_of(flagged, "key", "shared")) == {(1, True): 9000, (2, True): 2, (3, False): 1, (4, False): 1}
+    flagged = constraints.flag_shared_keys(
+        constant_table(spark, rows, "key int, value int"), ["key"], "shared"
+    )
+    assert Counter(rows_of(flagged, "key", "shared")) == {
+        (1, True): 9000,
+        (2, True): 2,
+        (3, False): 1,
+        (4, False): 1,
+    }
 
 
 def test_screening_gives_each_rejected_row_its_first_reason(spark):
-    parents = {"dim_country": table(spark, "dim_country", [(1,)]), "dim_time": table(spark, "dim_time", [(2020,)])}
+    parents = {
+        "dim_country": table(spark, "dim_country", [(1,)]),
+        "dim_time": table(spark, "dim_time", [(2020,)]),
+    }
     reasons = {
         (1, 2020, 5, 5, 5): None,
         (1, None, 5, 5, 5): "no_time_key",
@@ -149,7 +169,9 @@ def test_expectations_count_missing_columns_and_forbidden_rows(spark):
 
 
 def test_unpivot_takes_its_years_from_the_schema_and_keeps_empty_cells(spark):
-    sheet = constant_table(spark, [("a", None, 2.5, "n")], "country string, y1999 string, `2031` double, notes string")
+    sheet = constant_table(
+        spark, [("a", None, 2.5, "n")], "country string, y1999 string, `2031` double, notes string"
+    )
     assert rows_of(reshape.unpivot_years(sheet, "cell")) == [("a", "n", 1999, None), ("a", "n", 2031, "2.5")]
     with pytest.raises(ValueError, match="No year columns"):
         reshape.unpivot_years(sheet.select("country"), "cell")

@@ -63,7 +63,9 @@ def test_a_delivery_is_scanned_once_and_surveys_need_no_python(spark, small_data
 
 
 def test_reports_on_a_store_read_only_the_years_they_need(spark, small_data, tmp_path):
-    release = load.copy_tables(DataFolder(spark, small_data).warehouse().tables(), TableStore(spark, tmp_path))
+    release = load.copy_tables(
+        DataFolder(spark, small_data).warehouse().tables(), TableStore(spark, tmp_path)
+    )
     for report in (standard.gdp_vs_population, standard.climate_vs_development):
         scan = scan_of(plan_of(report(Warehouse(release.read))), "fact_country_metrics")
         assert re.search("PartitionFilters: .*(Subquery|dynamicpruning)", scan)

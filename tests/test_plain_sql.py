@@ -8,7 +8,14 @@ import pytest
 
 from countrymart.registry import all_queries
 from tests.messy import messy_tables
-from tests.support import LARGE_DATA_SETTINGS, TABLE_SCHEMAS, assert_same_rows, run_sql, settings, write_folder
+from tests.support import (
+    LARGE_DATA_SETTINGS,
+    TABLE_SCHEMAS,
+    assert_same_rows,
+    run_sql,
+    settings,
+    write_folder,
+)
 
 
 def plain_sql(query):

@@ -29,7 +29,9 @@ def test_a_draft_is_seen_only_once_published_and_old_readers_keep_their_view(spa
 def test_a_failed_write_publishes_no_table(spark, store):
     store.replace({"a": spark.range(1)})
     with pytest.raises(Exception, match="on purpose"):
-        store.replace({"a": spark.range(5), "b": spark.range(1).select(F.raise_error("on purpose").cast("int"))})
+        store.replace(
+            {"a": spark.range(5), "b": spark.range(1).select(F.raise_error("on purpose").cast("int"))}
+        )
     assert list(store.current().tables) == ["a"]
     assert store.read("a").count() == 1
 
@@ -76,7 +78,8 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert file.startswith(Path(spark.conf.get("spark.checkpoint.dir")).as_uri())
 
 
-def test_concurrent_jobs_return_in_order_and_inherit_the_job_group(spark):
+def test_concurrent_jobs_return_in_order_and_inherit_local_properties(spark):
     context = spark.sparkContext
     context.setLocalProperty("team", "statistics")
-    assert concurrently(spark, spark.range(9).count, lambda: context.getLocalProperty("team")) == [9, "statistics"]
+    results = concurrently(spark, spark.range(9).count, lambda: context.getLocalProperty("team"))
+    assert results == [9, "statistics"]

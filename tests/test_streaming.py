@@ -46,7 +46,8 @@ def run_monitor(folder, store):
 
 
 def run_regional_gdp(folder, store):
-    jobs.maintain_regional_gdp(one_by_one(folder, "gdp_long"), folder.aliases(), folder.regions(), store).wait()
+    feed = one_by_one(folder, "gdp_long")
+    jobs.maintain_regional_gdp(feed, folder.aliases(), folder.regions(), store).wait()
     return store.read(jobs.REGIONAL_GDP.name)
 
 
@@ -73,7 +74,9 @@ def stop_around_publishing(monkeypatch, stops):
         pytest.param(run_regional_gdp, plain_sql.STREAM_REGIONAL_GDP, id="regional_gdp"),
     ],
 )
-def test_a_job_stopped_before_and_after_publishing_loses_and_repeats_nothing(spark, tmp_path, monkeypatch, run, sql):
+def test_a_job_stopped_before_and_after_publishing_loses_and_repeats_nothing(
+    spark, tmp_path, monkeypatch, run, sql
+):
     tables = messy_tables(seed=2)
     whole = write_folder(tmp_path / "whole", **tables)
     arriving = write_folder(tmp_path / "arriving", **{name: tables[name] for name in tables.keys() - FEEDS})
@@ -93,9 +96,17 @@ def test_a_job_stopped_before_and_after_publishing_loses_and_repeats_nothing(spa
 def test_a_late_older_release_changes_nothing_and_unusable_records_are_quarantined(spark, tmp_path):
     early, late = datetime(2025, 1, 1), datetime(2025, 2, 1)
     folder, store = DataFolder(spark, tmp_path), TableStore(spark, tmp_path / "target")
-    land(tmp_path, "population_records", [(1, "Alba", "ALB", "2020", "..", late), (2, " ", None, "2020", "1", late)])
+    land(
+        tmp_path,
+        "population_records",
+        [(1, "Alba", "ALB", "2020", "..", late), (2, " ", None, "2020", "1", late)],
+    )
     run_population(folder, store)
-    land(tmp_path, "population_records", [(3, "Alba", "OLD", "2020", "5", early), (4, "Alba", None, "", "1", late)])
+    land(
+        tmp_path,
+        "population_records",
+        [(3, "Alba", "OLD", "2020", "5", early), (4, "Alba", None, "", "1", late)],
+    )
     assert rows_of(run_population(folder, store)) == [("alba", 2020, 1, "ALB", 0)]
     assert rows_of(quarantined_records(store), "record_id", "reason") == [(2, "no_name"), (4, "no_year")]
 

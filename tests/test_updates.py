@@ -82,12 +82,22 @@ def test_reloading_the_sheet_leaves_the_files_of_other_years_alone(spark, store,
         empty_years = [(1, year, 0, 0, 0) for year in range(2022, 2026)]
         assert rows_of(store.read(FACT.name)) == [FACTS[0], (1, 2020, 2, 100, 20000), *empty_years]
     assert untouched and sorted(tmp_path.glob("**/time_key=2010/*")) == untouched
-    assert rows_of(store.read("unused_sheet_rows"), "row_id", "reason") == [(1, "superseded"), (3, "unknown_country")]
+    assert rows_of(store.read("unused_sheet_rows"), "row_id", "reason") == [
+        (1, "superseded"),
+        (3, "unknown_country"),
+    ]
     assert rows_of(store.read("skipped_sheet_cells"), "time_key", "reason") == [(2021, "misfit_gdp_usd")]
 
 
 def test_new_countries_get_the_next_keys_once(spark, store, aliases):
-    codes = {"zed": ["ZED"], "ırk": ["IRK"], "old alba": ["ALB"], "twins": ["A", "B"], "wordy": ["LONG"], "bare": []}
+    codes = {
+        "zed": ["ZED"],
+        "ırk": ["IRK"],
+        "old alba": ["ALB"],
+        "twins": ["A", "B"],
+        "wordy": ["LONG"],
+        "bare": [],
+    }
     sheet = with_canonical_name(table(spark, "gdp_wide", enumerate(codes)), "country", aliases)
     records = table(spark, "population_records", [(0, name, code) for name in codes for code in codes[name]])
     for added in ([(8, "Zed", "ZED"), (9, "Irk", "IRK")], []):
@@ -103,14 +113,19 @@ def test_new_countries_get_the_next_keys_once(spark, store, aliases):
 
 def survey(spark, *rows):
     names = ("country", "published_at", "quality_of_life_value")
-    return table(spark, "quality_survey", [{"row_id": i, **dict(zip(names, row))} for i, row in enumerate(rows)])
+    return table(
+        spark, "quality_survey", [{"row_id": i, **dict(zip(names, row))} for i, row in enumerate(rows)]
+    )
 
 
 def test_a_merge_replaces_whole_rows_with_the_latest_usable_one(spark, store, keys):
-    rows = survey(spark, ("Alba", EARLY, "7"), ("Alba", LATE, "1000"), ("Brevia", EARLY, None), ("X", LATE, "1"))
+    rows = survey(
+        spark, ("Alba", EARLY, "7"), ("Alba", LATE, "1000"), ("Brevia", EARLY, None), ("X", LATE, "1")
+    )
     for outcomes in (["updated", "inserted"], ["updated", "updated"]):
         merged = dimension_updates.merge_quality_survey(store, rows, keys)
-        assert rows_of(merged, "country_key", "purchasing_power_value", "quality_of_life_value", "outcome") == [
+        columns = ("country_key", "purchasing_power_value", "quality_of_life_value", "outcome")
+        assert rows_of(merged, *columns) == [
             (1, 0, 7, outcomes[0]),
             (2, 0, 0, outcomes[1]),
         ]
@@ -122,9 +137,13 @@ def test_a_merge_replaces_whole_rows_with_the_latest_usable_one(spark, store, ke
 
 def test_an_append_leaves_absent_columns_null_and_does_not_fall_back_on_older_rows(spark, store, keys):
     def append(*rows):
-        grown = dimension_updates.append_quality_by_name(store, survey(spark, *rows), keys, ["quality_of_life_value"])
+        grown = dimension_updates.append_quality_by_name(
+            store, survey(spark, *rows), keys, ["quality_of_life_value"]
+        )
         assert grown.schema == DIM_QUALITY.schema
-        return rows_of(grown, "country_key", "purchasing_power_value", "quality_of_life_value", "safety_category")
+        return rows_of(
+            grown, "country_key", "purchasing_power_value", "quality_of_life_value", "safety_category"
+        )
 
     stored = (1, 50, None, None)
     assert append(("Brevia", EARLY, "7"), ("Brevia", LATE, "1000")) == [stored]

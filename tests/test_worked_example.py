@@ -101,7 +101,8 @@ def test_every_gdp_cell_of_a_known_country_is_a_fact(warehouse):
 
 
 def test_dropped_rows_are_kept_with_their_reason(release):
-    assert rows_of(release.read("unmatched_gdp"), "country_name", "reason") == [("Atlantis", "not_in_population")] * 3
+    gdp_cells = rows_of(release.read("unmatched_gdp"), "country_name", "reason")
+    assert gdp_cells == [("Atlantis", "not_in_population")] * 3
     assert rows_of(release.read("unmatched_quality"), "country", "reason") == [("Narnia", "not_in_gdp")]
     assert release.notes["row_counts"]["fact_country_metrics"] == {"loaded": 9}
 
@@ -172,18 +173,26 @@ def test_heatmap_leaves_out_countries_and_years_without_a_ratio(warehouse):
 
 
 def test_sql_sees_the_tables_by_name_and_takes_arguments(warehouse):
-    sql = "SELECT sum(gdp_usd) FROM fact_country_metrics JOIN dim_country USING (country_key) WHERE country_code = :code"
+    sql = """
+        SELECT sum(gdp_usd) FROM fact_country_metrics JOIN dim_country USING (country_key)
+        WHERE country_code = :code
+    """
     assert rows_of(adhoc.query_warehouse(warehouse, sql, {"code": "GRL"})) == [(6300,)]
 
 
 def test_copies_bad_files_and_notes_change_nothing_but_the_rejects(spark, warehouse, tmp_path):
     again = {f"z-{name}": content for name, content in FILES.items()}
-    again |= {"z-cut.xml": POPULATION[:-9], "z-notes.xlsx": workbook([["Country", "Notes"], ["Viet Nam", "ok"]])}
+    again |= {
+        "z-cut.xml": POPULATION[:-9],
+        "z-notes.xlsx": workbook([["Country", "Notes"], ["Viet Nam", "ok"]]),
+    }
     folder = write_files(tmp_path / "files", FILES | again)
     release = load.load_files(spark, folder, tmp_path / "target", built_in_aliases(spark))
     assert contents_of(Warehouse(release.read)) == contents_of(warehouse)
     assert rows_of(release.read("unreadable_files"), "file_name") == [("z-cut.xml",)]
-    assert rows_of(release.read("rejected_fact_country_metrics"), "country_key", "reason") == [(1, "no_time_key")]
+    assert rows_of(release.read("rejected_fact_country_metrics"), "country_key", "reason") == [
+        (1, "no_time_key")
+    ]
 
 
 def test_exports_load_the_same_warehouse(spark, warehouse, tmp_path):
