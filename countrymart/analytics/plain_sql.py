@@ -2,6 +2,7 @@
 
 from countrymart.functions.plain_sql import (
     COUNTRIES_WITH_REGION,
+    GDP_RECORDS,
     LATEST_USABLE_YEAR,
     POPULATION_RECORDS,
     category_rank,
@@ -204,3 +205,19 @@ SELECT country_norm, count(*)::INT AS years_used, max(year_value) AS last_year,
        exp(avg(ln(people))) * pow(growth_factor, 2025 - avg(year_value)) AS forecast_2025
 FROM ({_OBSERVATIONS}) WHERE year_value < 2025 GROUP BY country_norm HAVING count(*) >= 3
 """
+
+# What the two estimates come close to.
+EXACT_COUNTRY_COUNTS = f"""
+SELECT coalesce(source, 'both'), year_value, count(*), count(DISTINCT country_norm)
+FROM (
+    SELECT 'gdp_long' AS source, year_value, country_norm FROM {GDP_RECORDS}
+    UNION ALL SELECT 'population_records', year_value, country_norm FROM {POPULATION_RECORDS}
+)
+WHERE year_value IS NOT NULL AND country_norm IS NOT NULL GROUP BY CUBE (source, year_value)
+"""
+
+SORTED_PER_CAPITA = f"""
+SELECT region, time_key, list(gdp_per_capita ORDER BY gdp_per_capita)
+FROM fact_country_metrics JOIN {COUNTRIES_WITH_REGION} USING (country_key)
+WHERE gdp_per_capita > 0 GROUP BY ALL ORDER BY ALL
+"""

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,6 +12,9 @@ from countrymart.operators.reshape import union_all
 from countrymart.plans import dimensions, facts
 from countrymart.plans.staging import StagedSources, cells_per_row
 from countrymart.schemas import DIM_COUNTRY, DIM_QUALITY, FACT, TableSpec
+from countrymart.sources.store import Release, TableStore
+
+logger = logging.getLogger(__name__)
 
 
 def _candidates(sources: StagedSources) -> list[tuple[TableSpec, DataFrame]]:
@@ -71,3 +76,13 @@ def key_lookup_counts(sources: StagedSources, unmatched: DataFrame) -> DataFrame
     return steps.groupBy("source_name").agg(
         F.count_if(F.col("step") > 0).alias("rows_before"), F.sum("step").alias("rows_after")
     )
+
+
+def audit_key_lookup(sources: StagedSources, store: TableStore) -> Release:
+    """Publish ``unmatched_rows`` and ``key_lookup_counts``, and log the two rows of the latter."""
+    draft = store.draft()
+    unmatched = draft.replace("unmatched_rows", unmatched_rows(sources))
+    counts = draft.replace("key_lookup_counts", key_lookup_counts(sources, unmatched))
+    for source, before, after in counts.collect():
+        logger.info("%s: %d rows before the key lookup, %d after", source, before, after)
+    return draft.publish()

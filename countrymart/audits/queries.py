@@ -2,17 +2,13 @@
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 
 from countrymart.audits import loading, sources, stored
 from countrymart.plans.staging import StagedSources
 from countrymart.schemas import FACT
 from countrymart.sources.folder import DataFolder
-from countrymart.sources.scratch import materialize
-
-logger = logging.getLogger(__name__)
+from countrymart.sources.store import TableStore
 
 
 def audit_source_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,13 +75,10 @@ def check_type_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     return loading.check_type_fit(StagedSources.from_folder(DataFolder(spark, data_dir)))
 
 
-def audit_unmatched_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The GDP and survey rows that a load drops for want of a key. Row counts go to the log."""
+def audit_unmatched_rows(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """The GDP and survey rows that a load drops for want of a key; row counts are stored and logged."""
     staged = StagedSources.from_folder(DataFolder(spark, data_dir))
-    unmatched = materialize(loading.unmatched_rows(staged), "unmatched")
-    for source, before, after in loading.key_lookup_counts(staged, unmatched).collect():
-        logger.info("%s: %d rows before the key lookup, %d after", source, before, after)
-    return unmatched
+    return loading.audit_key_lookup(staged, TableStore(spark, target)).read("unmatched_rows")
 
 
 def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:

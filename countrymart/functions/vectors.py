@@ -1,8 +1,4 @@
-"""Arithmetic on short ``array<double>`` columns.
-
-Sums are written out term by term, because Spark compiles these but interprets lambda functions.
-A vector is given as SQL, such as ``profile`` or ``centres[2]``.
-"""
+"""Arithmetic on short vectors of doubles."""
 
 from __future__ import annotations
 
@@ -20,14 +16,18 @@ def array_literal(values: np.ndarray) -> Column:
     return F.from_json(F.lit(json.dumps(values.tolist())), nested_type)
 
 
-def dot(left: str, right: str, length: int) -> Column:
-    """The inner product of two vectors."""
-    return F.expr(" + ".join(f"{left}[{i}] * {right}[{i}]" for i in range(length)))
+def dot(left: Column | str, right: Column | str) -> Column:
+    """The inner product of two arrays."""
+    return F.aggregate(F.zip_with(left, right, lambda a, b: a * b), F.lit(0.0), lambda a, b: a + b)
+
 
+def squared_distance(axes: Sequence[str], point: np.ndarray) -> Column:
+    """The squared Euclidean distance from the columns ``axes`` to a fixed point.
 
-def squared_distance(left: str, right: str, length: int) -> Column:
-    """The squared Euclidean distance between two vectors."""
-    return F.expr(" + ".join(f"pow({left}[{i}] - {right}[{i}], 2)" for i in range(length)))
+    It is written out term by term, because Spark compiles that but interprets lambda functions.
+    """
+    terms = (f"pow({axis} - ({value!r}D), 2)" for axis, value in zip(axes, point.tolist(), strict=True))
+    return F.expr(" + ".join(terms))
 
 
 def argmin(values: Sequence[Column]) -> Column:

@@ -50,9 +50,9 @@ def predict_commute_category(quality: DataFrame, folds: int = 10) -> DataFrame:
 
     # The extra fold of the unlabelled countries leaves nothing out.
     models = np.array([_fit(_without_fold(sums, fold)) for fold in range(folds + 1)])
-    features = [F.lit(1), *map(hundredths, VALUE_COLUMNS)]
-    scored = split.withColumns({"model": F.get(array_literal(models), "fold"), "x": F.array(*features)})
-    costs = [dot(f"model[{row}]", "x", len(features)) for row in range(len(RANKS))]
+    features = F.array(F.lit(1), *map(hundredths, VALUE_COLUMNS))
+    scored = split.withColumns({"model": F.get(array_literal(models), "fold"), "features": features})
+    costs = [dot(F.col("model")[row], "features") for row in range(len(RANKS))]
     return scored.select("country_key", "known_rank", (argmin(costs) + RANKS.start).alias("predicted_rank"))
 
 

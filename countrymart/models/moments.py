@@ -80,11 +80,11 @@ class Scaler:
         ]
         return cls(tuple(columns), count, np.array(means), np.array(deviations))
 
-    def profile(self) -> Column:
-        """A row's standardized indices as an array."""
+    def profile(self) -> list[Column]:
+        """A row's standardized indices."""
         scales = zip(self.columns, self.means.tolist(), self.deviations.tolist(), strict=True)
-        return F.array(*((hundredths(name) - mean) / spread for name, mean, spread in scales))
+        return [(hundredths(name) - mean) * (1 / spread) for name, mean, spread in scales]
 
     def standardize(self, values: np.ndarray) -> np.ndarray:
-        """The same for an array of hundredths."""
-        return (values - self.means) / self.deviations
+        """The same, to the last bit, for an array of hundredths."""
+        return (values - self.means) * (1 / self.deviations)

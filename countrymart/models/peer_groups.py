@@ -10,11 +10,11 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from countrymart.functions.numbers import all_positive
-from countrymart.functions.vectors import argmin, array_literal, squared_distance
+from countrymart.functions.vectors import argmin, squared_distance
 from countrymart.models.imputation import COMPONENTS
 from countrymart.models.moments import HUNDREDTHS, Scaler, hundredths
 from countrymart.sources.constants import constant_table
@@ -26,6 +26,7 @@ _SAMPLE_PASSES = 50
 # The groups have settled once at most this share of the countries is nearer to another's mean.
 _RESTLESS_SHARE = 0.009
 
+_AXES = [f"standard_{name}" for name in COMPONENTS]
 _MEMBERS = "country_key bigint, cluster_id int, distance double"
 _SUMMARY = "cluster_id int, country_count bigint, " + ", ".join(f"mean_{name} double" for name in COMPONENTS)
 
@@ -56,31 +57,29 @@ def find_peer_groups(quality: DataFrame, groups: int = 5, seed: int = 42) -> Pee
     """
     countries = quality.where(all_positive(*COMPONENTS))
     scaler = Scaler.fit(countries, COMPONENTS)
-    countries = countries.withColumn("profile", scaler.profile())
+    countries = countries.withColumns(dict(zip(_AXES, scaler.profile(), strict=True)))
     spark = quality.sparkSession
     if not scaler.count:
         return PeerGroups(constant_table(spark, [], _MEMBERS), constant_table(spark, [], _SUMMARY))
     grouping = _settle(countries, scaler, _starting_centres(countries, groups, seed), groups)
 
     ids = [sorted(grouping.first_keys).index(key) + 1 for key in grouping.first_keys]
-    members = (
-        _with_nearest(countries, grouping.centres, "group")
-        .withColumn("own_mean", F.get(array_literal(scaler.standardize(grouping.means)), "group"))
-        .select(
-            "country_key",
-            F.get(F.lit(ids), "group").alias("cluster_id"),
-            F.sqrt(squared_distance("profile", "own_mean", len(COMPONENTS))).alias("distance"),
-        )
+    gaps = F.array(*_gaps(scaler.standardize(grouping.means)))
+    members = countries.withColumn("group", _nearest(grouping.centres)).select(
+        "country_key",
+        F.get(F.lit(ids), "group").alias("cluster_id"),
+        F.sqrt(F.get(gaps, "group")).alias("distance"),
     )
     summary = zip(ids, grouping.sizes, *(grouping.means / HUNDREDTHS).T.tolist(), strict=True)
     return PeerGroups(members, constant_table(spark, summary, _SUMMARY))
 
 
-def _with_nearest(countries: DataFrame, centres: np.ndarray, name: str) -> DataFrame:
-    """Add the index of the nearest centre as ``name``, and the squared distance to it as ``gap``."""
-    gaps = [squared_distance("profile", f"centres[{i}]", len(COMPONENTS)) for i in range(len(centres))]
-    nearest = {name: argmin(gaps), "gap": F.array_min(F.array(*gaps))}
-    return countries.withColumn("centres", array_literal(centres)).withColumns(nearest)
+def _gaps(centres: np.ndarray) -> list[Column]:
+    return [squared_distance(_AXES, centre) for centre in centres]
+
+
+def _nearest(centres: np.ndarray) -> Column:
+    return argmin(_gaps(centres))
 
 
 def _settle(countries: DataFrame, scaler: Scaler, centres: np.ndarray, groups: int) -> _Grouping:
@@ -98,7 +97,7 @@ def _settle(countries: DataFrame, scaler: Scaler, centres: np.ndarray, groups: i
 def _regroup(countries: DataFrame, centres: np.ndarray, earlier: np.ndarray) -> tuple[_Grouping, int]:
     """Group all countries by ``centres``, and count those that ``earlier`` grouped differently."""
     totals = (
-        _with_nearest(_with_nearest(countries, earlier, "earlier"), centres, "group")
+        countries.withColumns({"group": _nearest(centres), "earlier": _nearest(earlier)})
         .groupBy("group")
         .agg(
             F.count("*").alias("size"),
@@ -114,14 +113,15 @@ def _regroup(countries: DataFrame, centres: np.ndarray, earlier: np.ndarray) ->
 
 def _farthest_profile(countries: DataFrame, centres: np.ndarray) -> list[list[float]]:
     """The profile to start another group from; none if every country lies on a centre."""
-    apart = _with_nearest(countries, centres, "group").where(F.col("gap") > 0)
-    return [row.profile for row in apart.orderBy(F.desc("gap"), "country_key").head(1)]
+    apart = countries.withColumn("gap", F.array_min(F.array(*_gaps(centres))))
+    gap, *profile = apart.orderBy(F.desc("gap"), "country_key").select("gap", *_AXES).first()
+    return [profile] if gap > 0 else []
 
 
 def _starting_centres(countries: DataFrame, groups: int, seed: int) -> np.ndarray:
     """The best of a few k-means++ runs on a sample of fixed size, which saves most full passes."""
     drawn = countries.orderBy(F.xxhash64("country_key", F.lit(seed)), "country_key")
-    sample = np.array([row.profile for row in drawn.select("profile").head(_SAMPLE_SIZE)])
+    sample = np.array(drawn.select(*_AXES).head(_SAMPLE_SIZE))
     random = np.random.default_rng(seed)
 
     def distances(centres: np.ndarray) -> np.ndarray:

@@ -38,7 +38,7 @@ def similar_countries(
     """
     countries = quality.where(all_positive(*VALUE_COLUMNS))
     scaler = Scaler.fit(countries, VALUE_COLUMNS)
-    profiles = countries.select("country_key", scaler.profile().alias("profile"))
+    profiles = countries.select("country_key", F.array(*scaler.profile()).alias("profile"))
     if scaler.count <= block_size:
         curves = 1
 

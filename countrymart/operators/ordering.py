@@ -20,11 +20,15 @@ _BANDS_PER_LOG_UNIT = 128
 def latest(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The row of each key that is greatest in ``order``.
 
-    As an aggregate it is reduced before the shuffle, so a hot key sends one row per task.
+    Spark keeps only each task's first row of a key before the shuffle, so a hot key sends one row
+    per task. A stream has no such windows, and takes a maximum, which is reduced the same way.
     """
-    others = [name for name in rows.columns if name not in (*key, *order)]
-    newest = F.max(F.struct(*order, *others)).alias("_newest")
-    return rows.groupBy(*key).agg(newest).select(*key, "_newest.*")
+    if rows.isStreaming:
+        others = [name for name in rows.columns if name not in (*key, *order)]
+        newest = rows.groupBy(*key).agg(F.max(F.struct(*order, *others)).alias("_newest"))
+        return newest.select(*key, "_newest.*").select(*rows.columns)
+    newest_first = Window.partitionBy(*key).orderBy(*map(F.desc, order))
+    return rows.withColumn("_place", F.row_number().over(newest_first)).where("_place = 1").drop("_place")
 
 
 def with_segment(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:

@@ -30,6 +30,16 @@ def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     return rows.select(*(converted(field.name, field.dataType) for field in schema))
 
 
+def compute_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
+    """Add costly columns so that Spark does not repeat their expressions in later filters.
+
+    A filter on a plain derived column is pushed below it as a copy of its expression, once for every
+    condition. Several copies of a parser also make the generated code too long for the JVM to compile.
+    """
+    computed = F.struct(*(column.alias(name) for name, column in columns.items()))
+    return rows.drop(*columns).select("*", F.inline_outer(F.array(computed)))
+
+
 def labelled_rows(label: str, rows: Mapping[str, Mapping[str, Column]]) -> Column:
     """A generator with one row per entry of ``rows``: the entry's name, then its named columns.
 

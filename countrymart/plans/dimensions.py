@@ -5,16 +5,17 @@ from __future__ import annotations
 from collections.abc import Mapping
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from countrymart.defaults import CURRENT_YEAR, MISSING_CATEGORY, SEED_COUNTRIES
-from countrymart.functions.numbers import index_text, or_zero, parse_number, parse_year
+from countrymart.functions.numbers import index_text, or_zero, parse_number
 from countrymart.functions.text import title_case
 from countrymart.operators.constraints import first_reason, set_aside
 from countrymart.operators.joins import lookup
 from countrymart.operators.ordering import number_rows
-from countrymart.operators.reshape import union_all, year_columns
+from countrymart.operators.reshape import compute_once, union_all, year_columns
+from countrymart.plans.staging import years_named
 from countrymart.schemas import CATEGORY_COLUMNS, INDEX_TYPE, VALUE_COLUMNS
 from countrymart.session import concurrently
 from countrymart.sources.constants import constant_table
@@ -106,14 +107,8 @@ def build_dim_time(
 ) -> DataFrame:
     """One row per year that either source names, and for the current year. Gaps stay."""
     fixed = [(year,) for year in (current_year, *year_columns(gdp).values())]
-    texts = union_all(
-        source.select("year_text") for source in (gdp, population) if "year_text" in source.columns
-    )
-    # Exploding the years that parse, unlike filtering, reads each distinct text only once.
-    parsed = F.explode(F.array_compact(F.array(parse_year("year_text")))).alias("year_value")
-    years = texts.distinct().select(parsed).unionByName(
-        constant_table(gdp.sparkSession, fixed, "year_value int")
-    )
+    named = years_named(*(source for source in (gdp, population) if "year_text" in source.columns))
+    years = named.unionByName(constant_table(gdp.sparkSession, fixed, "year_value int"))
     return years.distinct().select(
         F.col("year_value").cast("bigint").alias("time_key"),
         "year_value",
@@ -122,17 +117,23 @@ def build_dim_time(
     )
 
 
-def index_value(column: str) -> Column:
-    """A survey value as stored: 0 if missing or unreadable, null if it does not fit."""
-    return or_zero(parse_number(index_text(column))).try_cast(INDEX_TYPE)
-
-
 def clean_survey(survey: DataFrame) -> DataFrame:
-    """Clean the index values and fill the missing categories that ``survey`` has columns for."""
-    present = set(survey.columns)
-    values = {name: index_value(name) for name in VALUE_COLUMNS if name in present}
-    categories = [name for name in CATEGORY_COLUMNS if name in present]
-    return survey.withColumns(values).fillna(MISSING_CATEGORY, subset=categories)
+    """Clean the index values and fill the missing categories that ``survey`` has columns for.
+
+    A value is 0 if it is missing or unreadable, and null if it does not fit its column.
+    """
+    values = [name for name in VALUE_COLUMNS if name in survey.columns]
+    categories = [name for name in CATEGORY_COLUMNS if name in survey.columns]
+    # Nine parsers side by side would generate more code than the JVM compiles, so one serves them all.
+    indices = F.transform(
+        F.array(*map(index_text, values)), lambda text: or_zero(parse_number(text)).try_cast(INDEX_TYPE)
+    )
+    return (
+        compute_once(survey, {"_indices": indices})
+        .withColumns({name: F.get("_indices", i) for i, name in enumerate(values)})
+        .drop("_indices")
+        .fillna(MISSING_CATEGORY, subset=categories)
+    )
 
 
 def build_dim_quality(survey: DataFrame, roster: DataFrame) -> DataFrame:

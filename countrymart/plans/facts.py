@@ -7,10 +7,9 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from countrymart.functions.numbers import or_zero, per_capita, round_whole
+from countrymart.functions.numbers import or_zero, parse_year, per_capita, round_whole
 from countrymart.operators.countries import with_canonical_name
 from countrymart.operators.joins import lookup
-from countrymart.operators.ordering import members
 from countrymart.operators.reshape import union_all, year_columns
 from countrymart.plans.dimensions import country_keys, country_roster
 from countrymart.plans.staging import (
@@ -18,6 +17,7 @@ from countrymart.plans.staging import (
     gdp_figures,
     latest_figures,
     population_figures,
+    years_named,
 )
 from countrymart.schemas import GDP_TYPE
 from countrymart.session import concurrently
@@ -44,12 +44,12 @@ def time_key() -> Column:
 
 def population_in_gdp_years(population: DataFrame, gdp: DataFrame) -> DataFrame:
     """The population figures of the few years that GDP covers, picked out before any shuffle."""
-    figures = population_figures(population)
     if sheet_years := year_columns(gdp):
-        return figures.where(F.col("year_value").isin(*sheet_years.values()))
+        return population_figures(population.where(parse_year("year_text").isin(*sheet_years.values())))
     # There are at most 9,999 years.
-    years = F.broadcast(members(gdp_figures(gdp), "year_value"))
-    return figures.join(years, "year_value", "left_semi")
+    years = F.broadcast(years_named(gdp).distinct())
+    covered = population.join(years, parse_year("year_text") == years["year_value"], "left_semi")
+    return population_figures(covered)
 
 
 def yearly_figures(gdp: DataFrame, population: DataFrame) -> DataFrame:

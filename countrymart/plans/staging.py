@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from countrymart.functions.numbers import parse_number, parse_year
 from countrymart.operators.countries import country_codes, with_canonical_name
 from countrymart.operators.ordering import latest
-from countrymart.operators.reshape import union_all, unpivot_years, year_columns
+from countrymart.operators.reshape import compute_once, union_all, unpivot_years, year_columns
 from countrymart.sources.files import Extract, extract
 from countrymart.sources.folder import DataFolder
 from countrymart.sources.population_xml import scan_population_xml
@@ -38,17 +38,21 @@ Parser = Callable[[str], Column]
 def gdp_figures(gdp: DataFrame, parse: Parser = parse_number) -> DataFrame:
     """GDP in either layout as one row per cell, with ``year_value`` and the number ``gdp``."""
     if "gdp_text" in gdp.columns:
-        cells = gdp.withColumn("year_value", parse_year("year_text"))
-    else:
-        cells = unpivot_years(gdp, "gdp_text")
-    return cells.withColumn("gdp", parse("gdp_text"))
+        return compute_once(gdp, {"year_value": parse_year("year_text"), "gdp": parse("gdp_text")})
+    return compute_once(unpivot_years(gdp, "gdp_text"), {"gdp": parse("gdp_text")})
 
 
 def population_figures(records: DataFrame, parse: Parser = parse_number) -> DataFrame:
     """Population records with ``year_value`` and the number ``population``."""
-    return records.withColumns(
-        {"year_value": parse_year("year_text"), "population": parse("population_text")}
-    )
+    parsed = {"year_value": parse_year("year_text"), "population": parse("population_text")}
+    return compute_once(records, parsed)
+
+
+def years_named(*sources: DataFrame) -> DataFrame:
+    """A ``year_value`` for each distinct ``year_text`` of the sources that is a year."""
+    texts = union_all(source.select("year_text") for source in sources).distinct()
+    years = compute_once(texts, {"year_value": parse_year("year_text")})
+    return years.where(F.col("year_value").isNotNull()).select("year_value")
 
 
 def latest_figures(named: DataFrame, *columns: str) -> DataFrame:

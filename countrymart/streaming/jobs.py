@@ -19,6 +19,7 @@ from countrymart.functions.numbers import or_zero, parse_number, parse_year, rou
 from countrymart.operators.constraints import accepted, first_reason, set_aside
 from countrymart.operators.countries import with_canonical_name, with_region, with_stored_key
 from countrymart.operators.ordering import latest
+from countrymart.operators.reshape import compute_once
 from countrymart.plans.facts import fact_measures
 from countrymart.plans.staging import (
     COUNTRY_YEAR,
@@ -129,11 +130,9 @@ def maintain_fact(
         side(population_feed, "population", "country_or_area")
     )
     reason = first_reason({"unknown_country": F.isnull("country_key"), "no_year": F.isnull("time_key")})
-    screened = (
-        with_stored_key(feeds, "raw_name", materialize(keys, "keys"))
-        .withColumn("time_key", parse_year("year_text").cast("bigint"))
-        .withColumn("reason", reason)
-    )
+    keyed = with_stored_key(feeds, "raw_name", materialize(keys, "keys"))
+    dated = compute_once(keyed, {"time_key": parse_year("year_text").cast("bigint")})
+    screened = dated.withColumn("reason", reason)
     measures = ("gdp", "population")
     current = (
         accepted(screened)

@@ -6,8 +6,11 @@ Every name and figure here is made up for the tests, and much of it is corrupted
 import random
 from datetime import datetime, timedelta
 from decimal import Decimal
+from itertools import batched
 
 from countrymart.schemas import CATEGORY_COLUMNS, VALUE_COLUMNS
+from countrymart.sources.survey_csv import SURVEY_HEADERS
+from tests.made_up_files import csv_file, workbook, xml_file
 
 HOT_COUNTRY = "Grand Orvia"
 COUNTRIES = [
@@ -63,7 +66,7 @@ MOMENTS = [datetime(2025, 6, 29) + timedelta(hours=12 * i) for i in range(7)]
 
 
 def messy_tables(seed: int) -> dict[str, list]:
-    """The rows of every table except the delivered files."""
+    """The rows of every table. The delivered files hold the same rows as the landed tables."""
     rng = random.Random(seed)
 
     def mostly(usual, odd, odd_share=0.25):
@@ -106,7 +109,7 @@ def messy_tables(seed: int) -> dict[str, list]:
 
     stored_names = [*(country[:100] for country in COUNTRIES[:-4]), None, None, "TELVIA", *[HOT_COUNTRY] * 3]
     keys = rng.sample(range(-3, 200), len(stored_names) + 3)
-    return {
+    tables = {
         "population_records": with_copies([population_row(i * 37 - 900) for i in range(500)]),
         "gdp_long": with_copies([(i, name(), year(), gdp(), rng.choice(MOMENTS)) for i in range(400)]),
         "gdp_wide": [(row_id, raw, *(gdp() for _ in range(6))) for row_id, raw in listed(20)],
@@ -140,3 +143,21 @@ def messy_tables(seed: int) -> dict[str, list]:
             if rng.random() < (0.8 if year > 2012 else 0.05)
         ],
     }
+    return tables | {"source_files": _as_files(tables)}
+
+
+def _as_files(tables: dict[str, list]) -> list[tuple]:
+    """The sheet, survey and population in several files each, then some of them again or cut short."""
+    files = [
+        *(
+            ("xlsx", workbook([["Country", *range(2020, 2026)], *(row[1:] for row in rows)]))
+            for rows in batched(sorted(tables["gdp_wide"]), 20)
+        ),
+        *(
+            ("csv", csv_file([SURVEY_HEADERS, *(map(row.get, SURVEY_HEADERS.values()) for row in rows)]))
+            for rows in batched(tables["quality_survey"], 30)
+        ),
+        *(("xml", xml_file(row[1:5] for row in rows)) for rows in batched(tables["population_records"], 200)),
+    ]
+    files += files[::2] + [(kind, content[:5]) for kind, content in files[::2]]
+    return [(file_id, kind, f"delivery.{kind}", content) for file_id, (kind, content) in enumerate(files)]

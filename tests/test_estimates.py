@@ -6,30 +6,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from countrymart.analytics import estimates, queries
-from countrymart.functions.plain_sql import COUNTRIES_WITH_REGION, GDP_RECORDS, POPULATION_RECORDS
+from countrymart.analytics.plain_sql import EXACT_COUNTRY_COUNTS, SORTED_PER_CAPITA
 from tests.messy import messy_tables
 from tests.support import assert_same_rows, rows_of, run_sql, write_folder
 
-EXACT_COUNTS = f"""
-SELECT coalesce(source, 'both'), year_value, count(*), count(DISTINCT country_norm)
-FROM (
-    SELECT 'gdp_long' AS source, year_value, country_norm FROM {GDP_RECORDS}
-    UNION ALL SELECT 'population_records', year_value, country_norm FROM {POPULATION_RECORDS}
-)
-WHERE year_value IS NOT NULL AND country_norm IS NOT NULL GROUP BY CUBE (source, year_value)
-"""
-
-SORTED_INCOMES = f"""
-SELECT region, time_key, list(gdp_per_capita ORDER BY gdp_per_capita)
-FROM fact_country_metrics JOIN {COUNTRIES_WITH_REGION} USING (country_key)
-WHERE gdp_per_capita > 0 GROUP BY ALL ORDER BY ALL
-"""
-
 
 def test_country_counts_are_exact_for_few_countries(spark, tmp_path):
     data_dir = write_folder(tmp_path, **messy_tables(seed=4))
     assert_same_rows(
-        queries.approx_country_counts(spark, data_dir).collect(), run_sql(data_dir, EXACT_COUNTS)[1]
+        queries.approx_country_counts(spark, data_dir).collect(), run_sql(data_dir, EXACT_COUNTRY_COUNTS)[1]
     )
 
 
@@ -47,7 +32,7 @@ def test_country_counts_are_close_for_many_and_repeats_do_not_move_them(spark):
 def test_percentiles_lie_at_nearly_the_right_rank(spark, data_root):
     data_dir = str(data_root / "sf0.1")
     found = rows_of(queries.approx_per_capita_quantiles(spark, data_dir))
-    _, exact = run_sql(data_dir, SORTED_INCOMES)
+    _, exact = run_sql(data_dir, SORTED_PER_CAPITA)
     for (region, year, count, *values), (*group, incomes) in zip(found, exact, strict=True):
         assert ([region, year], count, values) == (group, len(incomes), sorted(values))
         for share, value in zip((0.1, 0.25, 0.5, 0.75, 0.9), values, strict=True):

@@ -4,11 +4,13 @@ from datetime import datetime
 
 import pytest
 
-from countrymart.plans import load
+from countrymart.plans import load, queries
+from countrymart.plans.plain_sql import REFRESH_WAREHOUSE
 from countrymart.plans.recovery import LoadStopped
 from countrymart.sources.store import TableStore
 from countrymart.warehouse import Warehouse
-from tests.support import contents_of, rows_of, write_folder
+from tests.messy import messy_tables
+from tests.support import assert_same_rows, contents_of, rows_of, run_sql, write_folder
 
 NOW = datetime(2025, 3, 1)
 SHEET = [
@@ -101,3 +103,10 @@ def test_a_refresh_keeps_nothing_of_an_older_load_or_of_a_stopped_one_with_other
     warehouse = Warehouse(load.refresh_warehouse(spark, source, target).read)
     assert rows_of(warehouse.countries) == [(1, "Huge", "HUG"), (2, "Kosovo", "XKX")]
     assert (warehouse.fact.count(), warehouse.quality.count()) == (6, 0)
+
+
+def test_files_load_the_same_warehouse_as_the_tables_they_were_written_from(spark, tmp_path, as_if_large):
+    data_dir = write_folder(tmp_path, **messy_tables(seed=5))
+    _, expected = run_sql(data_dir, REFRESH_WAREHOUSE)
+    assert expected
+    assert_same_rows(queries.etl_files_to_warehouse(spark, data_dir).collect(), expected)

@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from countrymart.plans import load
+from countrymart.plans import load, serving
 from countrymart.registry import all_queries
 from countrymart.reports import publishing, standard
 from countrymart.sources.files import decode_files
@@ -71,6 +71,22 @@ def test_reports_on_a_store_read_only_the_years_they_need(spark, small_data, tmp
         assert re.search("PartitionFilters: .*(Subquery|dynamicpruning)", scan)
 
 
+def test_the_star_joins_without_a_shuffle_in_the_catalog(spark, small_data, as_if_large):
+    serving.copy_to_catalog(DataFolder(spark, small_data).warehouse(), "bucketed")
+    stored = serving.read_from_catalog(spark, "bucketed")
+    plan = plan_of(stored.fact.join(stored.countries, "country_key").join(stored.quality, "country_key"))
+    assert "SortMergeJoin" in plan and "Exchange" not in plan
+
+
+def test_latest_records_are_picked_in_each_task_before_the_shuffle(spark, small_data):
+    assert "row_number(), 1, Partial" in plan_of(QUERIES["build_fact_as_of"](spark, small_data))
+
+
+def test_filters_on_parsed_figures_do_not_parse_them_again(spark, small_data):
+    plan = plan_of(QUERIES["forecast_population"](spark, small_data))
+    assert not re.search("Condition :.*(RLIKE|regexp)", plan)
+
+
 def test_country_years_have_a_folder_per_year_and_a_second_run_replaces_them(spark, small_data, tmp_path):
     first, second = (publishing.publish_country_years(spark, small_data, tmp_path) for _ in range(2))
     flat = second.read("country_years")

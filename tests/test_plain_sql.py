@@ -32,7 +32,7 @@ def outcomes(request, spark, small_data, tmp_path_factory):
 
     The messy tables take the code paths of large ones. Queries run side by side to save time.
     """
-    tables = dict.fromkeys(TABLE_SCHEMAS, ()) | (messy_tables(seed=1) if request.param == "messy" else {})
+    tables = messy_tables(seed=1) if request.param == "messy" else dict.fromkeys(TABLE_SCHEMAS, ())
     built = write_folder(tmp_path_factory.mktemp(request.param), **tables)
     data_dir = small_data if request.param == "ordinary" else built
 
