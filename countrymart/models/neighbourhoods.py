@@ -38,7 +38,7 @@ def nearest_within_blocks(
     batches: Iterator[pa.RecordBatch], count: int, block_size: int
 ) -> Iterator[pa.RecordBatch]:
     """Cut rows sorted along the curves into blocks, and give each row its nearest in its block."""
-    for batch in filter(len, batches):
+    for batch in _at_least(block_size, batches):
         keys, profiles = batch["country_key"].to_numpy(), _profiles(batch)
         curve_starts = np.flatnonzero(np.diff(batch["curve"].to_numpy())) + 1
         for stretch in np.split(np.arange(len(keys)), curve_starts):
@@ -47,6 +47,18 @@ def nearest_within_blocks(
                 yield _nearest(keys[by_key], profiles[by_key], min(count, len(block) - 1))
 
 
+def _at_least(rows: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Join small batches to their neighbours, so that Arrow's batch size does not shrink the blocks."""
+    held = None
+    for batch in filter(len, batches):
+        held = batch if held is None else pa.concat_batches([held, batch])
+        if len(held) >= 2 * rows:
+            yield held[:-rows]
+            held = held[-rows:]
+    if held is not None:
+        yield held
+
+
 def _nearest(keys: np.ndarray, profiles: np.ndarray, count: int) -> pa.RecordBatch:
     """Per row, lists of the keys and distances of the ``count`` nearest others."""
     centred = profiles - profiles.mean(axis=0)

@@ -1,7 +1,7 @@
 """Peer groups of countries, by k-means on their standardized indices.
 
 MLlib's k-means gives different groups when the same rows are split differently. Here the starting
-centres come from a fixed-size sample chosen by a hash of the key, and each pass over all countries
+centres come from a small coreset chosen by a hash of the key, and each pass over all countries
 sums exact hundredths, so the same input always gives the same groups.
 """
 
@@ -19,9 +19,9 @@ from countrymart.models.imputation import COMPONENTS
 from countrymart.models.moments import HUNDREDTHS, Scaler, hundredths
 from countrymart.sources.constants import constant_table
 
-_SAMPLE_SIZE = 4096
-_SAMPLE_RESTARTS = 4
-_SAMPLE_PASSES = 50
+_CORESET_SIZE = 500
+_CORESET_RESTARTS = 10
+_CORESET_PASSES = 30
 
 # The groups have settled once at most this share of the countries is nearer to another's mean.
 _RESTLESS_SHARE = 0.009
@@ -118,23 +118,38 @@ def _farthest_profile(countries: DataFrame, centres: np.ndarray) -> list[list[fl
     return [profile] if gap > 0 else []
 
 
+def _coreset(countries: DataFrame, seed: int) -> tuple[np.ndarray, np.ndarray]:
+    """A fixed number of profiles, and how many countries each stands for.
+
+    Profiles far from the mean are drawn more often, so a small but distant group is not missed. See
+    Bachem et al., "Scalable k-Means Clustering via Lightweight Coresets" (2018).
+    """
+    mass = 1 + squared_distance(_AXES, np.zeros(len(_AXES))) / len(_AXES)
+    uniform = (F.shiftrightunsigned(F.xxhash64("country_key", F.lit(seed)), 11) + 1) / 2.0**53
+    race = countries.withColumns({"mass": mass, "arrival": -F.log(uniform) / mass})
+    drawn = race.orderBy("arrival", "country_key").select("arrival", "mass", *_AXES).head(_CORESET_SIZE)
+    arrivals, masses, *axes = np.array(drawn).T
+    cut_off = arrivals[-1] if len(drawn) == _CORESET_SIZE else np.inf
+    return np.column_stack(axes), 1 / -np.expm1(-masses * cut_off)
+
+
 def _starting_centres(countries: DataFrame, groups: int, seed: int) -> np.ndarray:
-    """The best of a few k-means++ runs on a sample of fixed size, which saves most full passes."""
-    drawn = countries.orderBy(F.xxhash64("country_key", F.lit(seed)), "country_key")
-    sample = np.array(drawn.select(*_AXES).head(_SAMPLE_SIZE))
+    """The best of some k-means++ runs on the coreset, which saves most passes over all countries."""
+    points, weights = _coreset(countries, seed)
     random = np.random.default_rng(seed)
 
     def distances(centres: np.ndarray) -> np.ndarray:
-        return np.stack([np.square(sample - centre).sum(axis=1) for centre in centres])
+        return np.square(points - centres[:, None]).sum(axis=2)
 
     def run() -> np.ndarray:
-        centres = random.choice(sample, size=1)
-        while len(centres) < groups and (gaps := distances(centres).min(axis=0)).any():
-            centres = np.vstack([centres, random.choice(sample, p=gaps / gaps.sum())])
-        for _ in range(_SAMPLE_PASSES):
-            nearest = (np.square(centres).sum(axis=1) - 2 * sample @ centres.T).argmin(axis=1)
-            centres = np.stack([sample[nearest == i].mean(axis=0) for i in np.unique(nearest)])
+        centres = random.choice(points, size=1)
+        while len(centres) < groups and (costs := distances(centres).min(axis=0) * weights).any():
+            centres = np.vstack([centres, random.choice(points, p=costs / costs.sum())])
+        for _ in range(_CORESET_PASSES):
+            nearest = distances(centres).argmin(axis=0)
+            shares = (nearest == np.unique(nearest)[:, None]) * weights
+            centres = shares @ points / shares.sum(axis=1, keepdims=True)
         return centres
 
-    runs = [run() for _ in range(_SAMPLE_RESTARTS)]
-    return min(runs, key=lambda centres: distances(centres).min(axis=0).sum())
+    runs = [run() for _ in range(_CORESET_RESTARTS)]
+    return min(runs, key=lambda centres: distances(centres).min(axis=0) @ weights)

@@ -4,7 +4,8 @@ Besides the four warehouse tables, a load publishes what explains them:
 
 * ``country_roster``: every country's key and codes, which accounts for gaps in the keys;
 * ``rejected_<table>``: rows that break a key or a column size, with their ``reason``;
-* ``rejected_figures``: every source figure of the country-years that were rejected from the fact;
+* ``rejected_figures``: every source figure of the country-years that were rejected from the fact,
+  whose rejected rows pair only the least and greatest of these;
 * ``unmatched_gdp`` and ``unmatched_quality``: source rows whose country got no key, with theirs.
 """
 

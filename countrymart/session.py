@@ -9,15 +9,16 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-# These only affect speed and memory. Results are the same in any session.
-RECOMMENDED_SETTINGS = {
+# These settings only affect speed and memory. Results are the same in any session.
+START_UP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A load runs more distinct stages than the default cache of compiled code holds.
     "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+QUERY_DEFAULTS = {
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Streams keep a row of state per country-year, which belongs on disk, not on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -27,14 +28,20 @@ RECOMMENDED_SETTINGS = {
 }
 
 
-def build_session(
-    master: str | None = None, settings: Mapping[str, str] | None = None
-) -> SparkSession:
-    """A session with the recommended settings; ``spark-submit`` names the master by default."""
+def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
+    """A session tuned for these jobs. By default ``spark-submit`` names the master.
+
+    Query defaults apply only where neither ``settings`` nor ``spark-submit`` gave a value.
+    """
     builder = SparkSession.builder.appName("countrymart")
     if master:
         builder = builder.master(master)
-    return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**START_UP_SETTINGS, **(settings or {})}).getOrCreate()
+    given = spark.sparkContext.getConf()
+    for name, value in QUERY_DEFAULTS.items():
+        if not given.contains(name):
+            spark.conf.set(name, value)
+    return spark
 
 
 def concurrently(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:

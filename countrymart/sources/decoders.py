@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import io
 import posixpath
+import re
 import sys
 import zipfile
 import zlib
@@ -38,6 +39,9 @@ _DAMAGE = (
     ElementTree.ParseError,
 )
 
+# How a workbook writes the control characters that XML cannot hold.
+_ESCAPED_CHARACTER = re.compile(r"_x(00[0-9A-Fa-f]{2})_")
+
 
 def xml_records(file_bytes: Column) -> Column:
     """The ``field`` elements of each ``data/record`` as ``rows``, or the file's ``problem``."""
@@ -130,4 +134,5 @@ def _cell_text(cell: ElementTree.Element, ns: str, shared: Sequence[str]) -> str
 
 def _rich_text(item: ElementTree.Element, ns: str) -> str:
     """A string's own text and that of its formatted runs, without phonetic guides."""
-    return "".join(run.findtext(f"{ns}t", "") for run in (item, *item.findall(f"{ns}r")))
+    text = "".join(run.findtext(f"{ns}t", "") for run in (item, *item.findall(f"{ns}r")))
+    return _ESCAPED_CHARACTER.sub(lambda match: chr(int(match[1], 16)), text)

@@ -99,10 +99,10 @@ def test_cells_may_lack_addresses_and_hold_formatted_runs_or_formulas(spark):
     content = workbook_of_markup(
         '<row><c t="s"><v>0</v></c><c><v>2020</v></c></row>'
         '<row><c t="s"><v>1</v></c><c t="str"><f>1+1</f><v>2</v></c></row>',
-        "<si><t>Country</t></si><si><r><t>Or</t></r><r><t>via</t></r><rPh><t>guide</t></rPh></si>",
+        "<si><t>Country</t></si><si><r><t>Or</t></r><r><t>via_x000D_</t></r><rPh><t>guide</t></rPh></si>",
     )
     assert rows_of(extract(spark, delivery(spark, "xlsx", [content])).gdp()) == [
-        (0, 2, 2, "Orvia", "2020", "2")
+        (0, 2, 2, "Orvia\r", "2020", "2")
     ]
 
 

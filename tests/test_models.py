@@ -9,7 +9,7 @@ from countrymart.models import commute, imputation, peer_groups, peers, queries
 from countrymart.schemas import DIM_QUALITY, VALUE_COLUMNS
 from countrymart.sources.scratch import materialize
 from countrymart.sources.store import TableStore
-from tests.support import read_rows, rows_of, table
+from tests.support import read_rows, rows_of, settings, table
 
 LEVELS = ["'Very High'", "'High'", "'Moderate'", "'Low'", "'Very Low'"]
 
@@ -41,11 +41,12 @@ def distances(points, others):
     return np.linalg.norm(points[:, None] - others, axis=2)
 
 
-def test_neighbours_are_exact_within_one_block(spark, medium_data, sample):
+def test_neighbours_are_exact_within_one_block_whatever_the_batch_size(spark, medium_data, sample):
     keys, values = complete(sample, VALUE_COLUMNS)
     apart = distances(standardized(values), standardized(values))
     np.fill_diagonal(apart, np.inf)
-    found = rows_of(queries.similar_countries(spark, medium_data))
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "4"}):
+        found = rows_of(queries.similar_countries(spark, medium_data))
     assert [row[:2] for row in found] == [(key, rank) for key in keys for rank in range(1, 6)]
     assert [row[3] for row in found] == pytest.approx(np.sort(apart)[:, :5].ravel())
 
@@ -108,6 +109,15 @@ def test_rare_profiles_get_their_own_groups_and_there_are_no_more_groups_than_pr
     assert groups.members.where("distance > 0").isEmpty()
 
 
+def test_a_few_distant_countries_among_many_form_their_own_group(spark):
+    values = np.random.default_rng(3).normal(50, 5, (20_000, 8))
+    values[-5:] += 900
+    sizes = rows_of(
+        peer_groups.find_peer_groups(countries(spark, values)).summary, "cluster_id", "country_count"
+    )
+    assert sizes[-1] == (5, 5)
+
+
 def test_imputation_equals_least_squares(spark, medium_data, sample, tmp_path):
     _, training = complete(sample, VALUE_COLUMNS)
     design = np.column_stack([np.ones(len(training)), training[:, :-1]])
