@@ -205,8 +205,7 @@ def build_parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None) -> None:
     args = build_parser().parse_args(argv)
     if args.command == "list":
-        for name, function in all_queries().items():
-            print(f"{name:30}{function.__doc__}")
+        print("\n".join(f"{name:30}{function.__doc__}" for name, function in all_queries().items()))
         return
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("countrymart").setLevel(logging.INFO)

@@ -7,7 +7,7 @@ from collections.abc import Callable, Collection, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from countrymart.operators.reshape import labelled_rows
+from countrymart.operators.reshape import conform, labelled_rows
 from countrymart.schemas import TableSpec
 
 _KEY_SALTS = 4096
@@ -92,12 +92,13 @@ def screen(
 ) -> DataFrame:
     """The distinct candidates for a table, each with the ``reason`` to reject it, if any.
 
-    All rows that share a primary key are rejected: none is picked as the winner.
+    All rows that share a primary key are rejected: none is picked as the winner. Columns that the
+    candidates lack are null.
     """
-    rows = candidates.select(*spec.columns).distinct()
+    rows = conform(candidates, spec.schema).distinct()
     rows = flag_shared_keys(rows, spec.primary_key, "_shared")
     rules = {f"no_{name}": F.isnull(name) for name in spec.primary_key}
-    rules |= {"shared_key": F.col("_shared")} | misfit_rules(spec, spec.columns)
+    rules |= {"shared_key": F.col("_shared")} | misfit_rules(spec, candidates.columns)
     for parent in spec.parents:
         found = f"_in_{parent.name}"
         keys = read_parent(parent.name).select(*parent.primary_key, F.lit(True).alias(found))

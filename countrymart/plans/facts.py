@@ -97,15 +97,20 @@ def fact_candidates(figures: DataFrame, roster: DataFrame) -> DataFrame:
     figures are. No two lists of figures are thus ever paired. The result is partitioned by country,
     which the calendar bounds in size, and that serves all later checks.
     """
+
+    def extremes_of(measure: str, *between: Column) -> Column:
+        least, greatest = F.min(measure), F.max(measure)
+        several = F.array(least, *(F.coalesce(figure, least) for figure in between), greatest)
+        return F.when(least < greatest, several).otherwise(F.array(least)).alias(measure)
+
     least_positive = F.min(F.when(F.col("population") > 0, F.col("population")))
-    extremes = figures.groupBy(*COUNTRY_YEAR).agg(
-        F.array(F.min("gdp"), F.max("gdp")).alias("gdp"),
-        F.array(F.min("population"), least_positive, F.max("population")).alias("population"),
-    )
     return (
-        extremes.join(country_keys(roster), "country_norm")
-        .withColumn("gdp", F.explode(F.array_distinct(F.array_compact("gdp"))))
-        .withColumn("population", F.explode_outer(F.array_distinct(F.array_compact("population"))))
+        figures.groupBy(*COUNTRY_YEAR)
+        .agg(F.count("gdp").alias("cells"), extremes_of("gdp"), extremes_of("population", least_positive))
+        .where(F.col("cells") > 0)
+        .join(country_keys(roster), "country_norm")
+        .withColumn("gdp", F.explode_outer("gdp"))
+        .withColumn("population", F.explode_outer("population"))
         .select("country_key", time_key(), *fact_measures())
         .repartition("country_key")
     )

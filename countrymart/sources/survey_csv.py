@@ -43,7 +43,7 @@ def parse_survey_file(file_bytes: Column) -> Column:
 
 
 def scan_survey_csv(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
-    """The rows of one export, which may be far larger than a task can hold.
+    """The survey columns that one export has. It may be far larger than a task can hold.
 
     All its files must have the same header. Spark splits them, unless cells are ``multi_line``.
     """
@@ -52,13 +52,8 @@ def scan_survey_csv(spark: SparkSession, path: str, multi_line: bool = False) ->
     )
     if missing := [header for header in REQUIRED_HEADERS if header not in export.columns]:
         raise ValueError(f"{path} lacks the headers {missing}")
-    absent = F.lit(None).cast("string")
-    return export.select(
-        *(
-            (_null_if_missing(F.col(header)) if header in export.columns else absent).alias(name)
-            for header, name in SURVEY_HEADERS.items()
-        )
-    )
+    present = {header: name for header, name in SURVEY_HEADERS.items() if header in export.columns}
+    return export.select(*(_null_if_missing(F.col(header)).alias(name) for header, name in present.items()))
 
 
 def _null_if_missing(cell: Column) -> Column:

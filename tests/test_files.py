@@ -239,7 +239,8 @@ def test_exports_read_like_delivered_files(spark, tmp_path):
     (tmp_path / "survey.csv").write_bytes(survey)
     (tmp_path / "population.xml").write_bytes(population)
     scanned = scan_survey_csv(spark, tmp_path / "survey.csv", multi_line=True)
-    assert_same_rows(scanned.collect(), brute_force.survey_rows(survey))
+    assert scanned.columns == ["country", "quality_of_life_value"]
+    assert rows_of(scanned) == [('A "B",\nC', None), ("D", " 1 ")]
     scanned = scan_population_xml(spark, tmp_path / "population.xml")
     assert_same_rows(scanned.collect(), brute_force.population_rows(population))
     with pytest.raises(ValueError, match="lacks the headers"):
