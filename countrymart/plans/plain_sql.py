@@ -90,9 +90,10 @@ FROM {named("quality_survey")} JOIN {_NEW_KEYS} USING (country_norm)
 
 BUILD_FACT = f"""
 SELECT DISTINCT country_key, year_value::BIGINT AS time_key, {fact_measures("gdp", "people")}
-FROM {SHEET_CELLS}
+FROM (SELECT DISTINCT country_norm, year_value, gdp FROM {SHEET_CELLS})
 JOIN {_NEW_KEYS} USING (country_norm)
-LEFT JOIN {POPULATION_RECORDS} USING (country_norm, year_value)
+LEFT JOIN (SELECT DISTINCT country_norm, year_value, people FROM {POPULATION_RECORDS})
+    USING (country_norm, year_value)
 """
 
 _KNOWN_BY_JULY = f"""
