@@ -32,7 +32,7 @@ _ROW_COUNT_COLUMNS = {
 def audit_files(files: DataFrame) -> DataFrame:
     """Per delivered file: whether it is readable, how many rows it gives, and what it is a copy of."""
     content = ["file_kind", "digest"]
-    judged = materialize(
+    audited = materialize(
         parse_files(files).select(
             "file_id",
             "file_kind",
@@ -41,11 +41,11 @@ def audit_files(files: DataFrame) -> DataFrame:
             F.length("file_bytes").cast("bigint").alias("byte_count"),
             content_digest().alias("digest"),
         ),
-        "judged_files",
+        "audited_files",
     )
-    originals = judged.groupBy(*content).agg(F.min("file_id").alias("original"))
+    originals = audited.groupBy(*content).agg(F.min("file_id").alias("original"))
     copy_of = F.nullif("original", "file_id").alias("copy_of")
-    return lookup(judged, originals, content).select(*judged.columns, copy_of).drop("digest")
+    return lookup(audited, originals, content).select(*audited.columns, copy_of).drop("digest")
 
 
 def source_summary(landed: Mapping[str, DataFrame], aliases: DataFrame) -> DataFrame:

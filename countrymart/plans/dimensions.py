@@ -91,8 +91,8 @@ def unmatched_rows(rows: DataFrame, roster: DataFrame) -> DataFrame:
             "no_code": ~F.col("_coded"),
         }
     )
-    judged = lookup(rows, status, ["country_norm"])
-    return set_aside(judged.select(*rows.columns, reason.alias("reason")))
+    looked_up = lookup(rows, status, ["country_norm"])
+    return set_aside(looked_up.select(*rows.columns, reason.alias("reason")))
 
 
 def build_dim_country(roster: DataFrame) -> DataFrame:

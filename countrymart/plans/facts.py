@@ -64,8 +64,8 @@ def yearly_figures(gdp: DataFrame, population: DataFrame) -> DataFrame:
     return materialize(union_all([cells, counts]), "figures")
 
 
-def figures_and_roster(gdp: DataFrame, population: DataFrame, codes: DataFrame) -> list[DataFrame]:
-    """The :func:`yearly_figures` and the country roster, stored side by side."""
+def figures_and_roster(gdp: DataFrame, population: DataFrame, codes: DataFrame) -> tuple[DataFrame, ...]:
+    """The :func:`yearly_figures` and the country roster, computed and stored at the same time."""
     return concurrently(
         gdp.sparkSession,
         lambda: yearly_figures(gdp, population),

@@ -44,11 +44,11 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return spark
 
 
-def concurrently(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
+def concurrently(spark: SparkSession, *jobs: Callable[[], Any]) -> tuple[Any, ...]:
     """Submit independent Spark actions together, so that small ones do not idle the cluster.
 
     Waits for all of them and returns their results in order, or raises the first failure.
     """
     with ThreadPoolExecutor(max_workers=max(len(jobs), 1)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
-        return [job.result() for job in running]
+        return tuple(job.result() for job in running)

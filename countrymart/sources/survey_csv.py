@@ -34,11 +34,11 @@ _QUOTED_CELL = rf'(?s)"({_QUOTED_TEXT})"(.*)'
 def parse_survey_file(file_bytes: Column) -> Column:
     """The survey ``rows`` in one delivered file, or the ``problem`` that makes all of it unreadable.
 
-    Spark's CSV reader judges each record alone and takes one column order for all files, so the
+    Spark's CSV reader checks each record alone and takes one column order for all files, so the
     text is split with patterns instead.
     """
     text = F.regexp_replace(F.try_validate_utf8(file_bytes.cast("string")), r"\A\x{FEFF}", "")
-    parsed = let(text, lambda text: let(_records(text), lambda records: _judge(text, records)))
+    parsed = let(text, lambda text: let(_records(text), lambda records: _rows_or_problem(text, records)))
     return F.when(file_bytes.isNotNull(), parsed)
 
 
@@ -75,7 +75,7 @@ def _records(text: Column) -> Column:
     return F.transform(F.regexp_extract_all(text, F.lit(_NEXT_RECORD)), cells)
 
 
-def _judge(text: Column, records: Column) -> Column:
+def _rows_or_problem(text: Column, records: Column) -> Column:
     header, body = F.get(records, 0), F.slice(records, 2, F.array_size(records))
     lacking = F.array_except(F.lit(list(REQUIRED_HEADERS)), header)
     problem = first_reason(

@@ -60,10 +60,11 @@ def write_folder(path, **tables) -> str:
 
 
 def land(data_dir, name, rows) -> None:
-    """Add one more file to the directory of a feed."""
+    """Add one more file to the directory of a feed. It has a hidden name until it is whole."""
     feed = Path(data_dir, f"{name}.parquet")
     feed.mkdir(parents=True, exist_ok=True)
-    pq.write_table(_arrow_table(name, rows)[0], feed / f"part-{len(list(feed.iterdir()))}.parquet")
+    pq.write_table(_arrow_table(name, rows)[0], feed / "_landing")
+    (feed / "_landing").rename(feed / f"part-{len(list(feed.iterdir()))}.parquet")
 
 
 def read_rows(data_dir, name) -> list[dict]:

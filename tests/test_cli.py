@@ -48,3 +48,13 @@ def test_a_stream_takes_what_has_landed_and_ends(spark, small_data, tmp_path, na
     land(source, "source_files", [(1, "xml", "made-up.xml", xml_file([("A", "AAA", 2020, 1)]))])
     main(["stream", name, source, str(tmp_path / "target")])
     assert TableStore(spark, tmp_path / "target").current().number == 1
+
+
+def test_a_query_keeps_its_tables_in_a_target_and_goes_on_from_them(spark, small_data, tmp_path):
+    filled = []
+    for _ in range(2):
+        main(["query", "backfill_population", small_data, "--target", str(tmp_path)])
+        filled.append(TableStore(spark, tmp_path).read("population_backfill").count())
+    assert filled[0] > 0 and filled[1] == 0
+    with pytest.raises(SystemExit, match="takes no --target"):
+        main(["query", "commute_categories", small_data, "--target", str(tmp_path)])

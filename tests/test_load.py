@@ -3,10 +3,14 @@
 from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
+from countrymart.audits.queries import audit_unmatched_rows
 from countrymart.plans import load, queries
 from countrymart.plans.plain_sql import REFRESH_WAREHOUSE
 from countrymart.plans.recovery import LoadStopped
+from countrymart.plans.staging import StagedSources
+from countrymart.sources.folder import DataFolder
 from countrymart.sources.store import TableStore
 from countrymart.warehouse import Warehouse
 from tests.messy import messy_tables
@@ -69,6 +73,27 @@ def test_every_row_is_loaded_or_set_aside_with_its_reason(release):
     ]
 
 
+def test_the_audit_counts_rows_before_and_after_the_key_lookup(spark, tmp_path):
+    unmatched = audit_unmatched_rows(spark, landed(tmp_path), str(tmp_path / "target"))
+    assert rows_of(unmatched, "row_id", "reason", "lost_rows") == [(6, "no_code", 6), (7, "no_name", 6)]
+    counts = TableStore(spark, tmp_path / "target").read("key_lookup_counts")
+    assert rows_of(counts) == [("gdp_wide", 7, 5), ("quality_survey", 5, 5)]
+
+
+def test_a_seed_that_the_sheet_lists_needs_a_code_like_any_other_country(spark, tmp_path):
+    source = landed(tmp_path, sheet=[(1, "Kosovo", "1"), (2, "Sound", "1")])
+    assert rows_of(queries.build_dim_country(spark, source)) == [(2, "Sound", "SND")]
+
+
+def test_canonical_names_that_staging_already_has_are_kept(spark, tmp_path):
+    folder = DataFolder(spark, landed(tmp_path))
+    staged = StagedSources.from_landed(
+        lambda name: folder.read(name).withColumn("country_norm", F.lit("staged")), folder.aliases()
+    )
+    for rows in (staged.gdp, staged.population, staged.quality, staged.codes):
+        assert set(rows_of(rows, "country_norm")) == {("staged",)}
+
+
 def test_all_figures_behind_a_conflict_are_listed(release):
     revised = release.read("rejected_figures").where("country_norm = 'revised'")
     assert rows_of(revised, "gdp", "population") == [

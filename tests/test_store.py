@@ -82,4 +82,4 @@ def test_concurrent_jobs_return_in_order_and_inherit_local_properties(spark):
     context = spark.sparkContext
     context.setLocalProperty("team", "statistics")
     results = concurrently(spark, spark.range(9).count, lambda: context.getLocalProperty("team"))
-    assert results == [9, "statistics"]
+    assert results == (9, "statistics")

@@ -139,3 +139,17 @@ def test_compaction_keeps_the_current_rows_and_bounds_the_folders(spark, tmp_pat
         keyed.upsert(draft, constant_table(spark, [(9, version), (version, version)], "key int, version int"))
         assert len(draft.publish().tables["current"].folders) <= 2
     assert rows_of(keyed.read(store.current())) == [(0, 0), (1, 1), (2, 2), (3, 3), (9, 3)]
+
+
+def test_a_running_job_picks_up_files_that_land_later(spark, tmp_path):
+    folder, store = DataFolder(spark, tmp_path), TableStore(spark, tmp_path / "target")
+    land(tmp_path, "gdp_long", [(1, "Kenya", "2020", "5", datetime(2025, 1, 1))])
+    feed = feeds.watch(folder, "gdp_long")
+    job = jobs.maintain_regional_gdp(feed, folder.aliases(), folder.regions(), store, every="1 second")
+    try:
+        job.queries[0].processAllAvailable()
+        land(tmp_path, "gdp_long", [(2, "Kenya", "2020", "7", datetime(2025, 2, 1))])
+        job.queries[0].processAllAvailable()
+    finally:
+        job.stop()
+    assert rows_of(store.read(jobs.REGIONAL_GDP.name)) == [("Africa", 2020, 1, 7)]
