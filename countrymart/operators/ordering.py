@@ -61,7 +61,7 @@ def with_weight_below(levels: DataFrame, group: str, value: str, weight: str) ->
     such as years. Values are summed within narrow logarithmic bands, in parallel. Only the band
     totals, whose number does not grow with the data, are summed per group.
     """
-    banded = levels.withColumn("_band", F.floor(F.log(value) * _BANDS_PER_LOG_UNIT))
+    banded = levels.withColumn("_band", F.zeroifnull(F.floor(F.log(value) * _BANDS_PER_LOG_UNIT)))
     whole_group = Window.partitionBy(group)
     bands = (
         banded.groupBy(group, "_band")

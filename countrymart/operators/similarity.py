@@ -12,6 +12,7 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from countrymart.functions.arrays import let
 from countrymart.operators.joins import use_all_cores
 
 MAX_EDITS = 2
@@ -27,44 +28,42 @@ _DROPPED_CLASSES = [
 ]
 
 
-def _without_character(text: str, place: str) -> Column:
+def _without_character(text: Column, place: Column) -> Column:
     """The text without the character at ``place``, counted from 1; unchanged if that is 0."""
-    removed = F.overlay(text, F.lit(""), place, F.lit(1))
-    return F.when(F.col(place) > 0, removed).otherwise(F.col(text))
+    return F.when(place > 0, F.overlay(text, F.lit(""), place, F.lit(1))).otherwise(text)
 
 
-def _deletion_signatures(rows: DataFrame, text: str) -> DataFrame:
+def _deletion_signatures(text: Column) -> Column:
     """What is left after deleting none, one or two characters, the later one first."""
-    return (
-        rows.withColumn("_later", F.explode(F.sequence(F.lit(0), F.length(text))))
-        .withColumn("_rest", _without_character(text, "_later"))
-        .withColumn("_earlier", F.explode(F.sequence(F.lit(0), F.greatest("_later", F.lit(1)) - 1)))
-        .select(*rows.columns, F.xxhash64(_without_character("_rest", "_earlier")).alias("_signature"))
-    )
 
+    def after_deleting(later: Column) -> Column:
+        earlier = F.sequence(F.lit(0), F.greatest(later - 1, F.lit(0)))
+        return let(
+            _without_character(text, later),
+            lambda rest: F.transform(earlier, lambda place: F.xxhash64(_without_character(rest, place))),
+        )
 
-def _class_signatures(rows: DataFrame, text: str) -> DataFrame:
+    return F.flatten(F.transform(F.sequence(F.lit(0), F.length(text)), after_deleting))
+
+
+def _class_signatures(text: Column) -> Column:
     """What is left after dropping all characters of any four classes: 495 ways at any length."""
 
-    def survives(code_point: Column) -> Column:
-        return F.getbit("_dropped", code_point % _CLASSES) == 0
+    def signatures(code_points: Column) -> Column:
+        def without(dropped: Column) -> Column:
+            return F.xxhash64(F.filter(code_points, lambda point: F.getbit(dropped, point % _CLASSES) == 0))
+
+        return F.transform(F.expr(f"array{tuple(_DROPPED_CLASSES)}"), without)
 
-    code_points = F.transform(F.regexp_extract_all(text, F.lit("(?s)."), 0), F.ascii)
-    return (
-        rows.withColumn("_code_points", code_points)
-        .withColumn("_dropped", F.explode(F.expr(f"array{tuple(_DROPPED_CLASSES)}")))
-        .select(*rows.columns, F.xxhash64(F.filter("_code_points", survives)).alias("_signature"))
-    )
+    return let(F.transform(F.regexp_extract_all(text, F.lit("(?s)."), 0), F.ascii), signatures)
 
 
 def _signatures(rows: DataFrame, text: str) -> DataFrame:
     """Texts near the length limit get both kinds, so that every close pair has a kind in common."""
-    spread = use_all_cores(rows, text)
-    short = spread.where(F.length(text) <= _SHORT_TEXT + MAX_EDITS)
-    long = spread.where(F.length(text) > _SHORT_TEXT)
-    signed = _deletion_signatures(short, text).union(_class_signatures(long, text))
-    # A repetitive text has one signature many times. The join's own shuffle serves to merge these.
-    return signed.repartition("_signature").distinct()
+    short = F.when(F.length(text) <= _SHORT_TEXT + MAX_EDITS, _deletion_signatures(F.col(text)))
+    long = F.when(F.length(text) > _SHORT_TEXT, _class_signatures(F.col(text)))
+    both = F.array_union(short.otherwise(F.array()), long.otherwise(F.array()))
+    return use_all_cores(rows, text).withColumn("_signature", F.explode(both))
 
 
 def edit_distance_join(left: DataFrame, right: DataFrame, left_text: str, right_text: str) -> DataFrame:
@@ -72,7 +71,8 @@ def edit_distance_join(left: DataFrame, right: DataFrame, left_text: str, right_
 
     Edits count code points. Both sides are stored tables, and they have no column name in common.
     """
-    # Spark takes the signatures to be as small as the texts, and would broadcast them.
+    # Spark takes the signatures to be as small as the texts, and would broadcast them. In a merge join,
+    # adaptive execution splits a signature that very many texts have.
     pairs = _signatures(left, left_text).hint("merge").join(_signatures(right, right_text), "_signature")
     distance = F.levenshtein(left_text, right_text, MAX_EDITS).alias("edit_distance")
     close = pairs.select(*left.columns, *right.columns, distance).where(F.col("edit_distance") >= 0)
