@@ -13,7 +13,7 @@ from countrymart.functions.plain_sql import (
     title_cased,
     union_all,
 )
-from countrymart.plans.plain_sql import BUILD_DIM_COUNTRY, BUILD_DIM_QUALITY, BUILD_FACT
+from countrymart.plans.plain_sql import BUILD_DIM_COUNTRY, BUILD_DIM_QUALITY, BUILD_FACT, UNMATCHED_ROWS
 from countrymart.schemas import CATEGORY_COLUMNS, FACT, METRICS, RAW_NAME_COLUMNS, VALUE_COLUMNS
 
 SOURCE_SUMMARY = union_all(
@@ -134,20 +134,7 @@ CHECK_TYPE_FIT = _WITH_CANDIDATES + union_all(
     )
 )
 
-AUDIT_UNMATCHED_ROWS = f"""
-WITH listed AS (SELECT DISTINCT country_norm, true AS in_gdp FROM {named("gdp_wide")}),
-counted AS (
-    SELECT country_norm, count(country_code) AS codes FROM {named("population_records")} GROUP BY ALL
-)
-SELECT source_name, row_id, country, country_norm,
-       CASE WHEN country_norm IS NULL THEN 'no_name'
-            WHEN in_gdp IS NULL THEN if(country_norm = 'kosovo', NULL, 'not_in_gdp')
-            WHEN codes IS NULL THEN 'not_in_population'
-            WHEN codes = 0 THEN 'no_code' END AS reason,
-       if(source_name = 'gdp_wide', 6, 1) AS lost_rows
-FROM ({_ALL_ROWS}) LEFT JOIN listed USING (country_norm) LEFT JOIN counted USING (country_norm)
-WHERE source_name IN ('gdp_wide', 'quality_survey') AND reason IS NOT NULL
-"""
+AUDIT_UNMATCHED_ROWS = f"SELECT *, if(source_name = 'gdp_wide', 6, 1) AS lost_rows FROM ({UNMATCHED_ROWS})"
 
 CHECK_FOREIGN_KEYS = union_all(
     f"""

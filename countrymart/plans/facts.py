@@ -23,6 +23,9 @@ from countrymart.schemas import GDP_TYPE
 from countrymart.session import concurrently
 from countrymart.sources.scratch import materialize
 
+# Stands for the year of a GDP cell that has none, so that the cell survives joins and gets rejected.
+_NO_YEAR = 0
+
 
 def fact_measures() -> list[Column]:
     """The three stored measures, from the unrounded numbers ``gdp`` and ``population``.
@@ -39,7 +42,7 @@ def fact_measures() -> list[Column]:
 
 def time_key() -> Column:
     """The key of a row's ``year_value``, which is the year itself and so needs no join."""
-    return F.col("year_value").cast("bigint").alias("time_key")
+    return F.nullif("year_value", F.lit(_NO_YEAR)).cast("bigint").alias("time_key")
 
 
 def population_in_gdp_years(population: DataFrame, gdp: DataFrame) -> DataFrame:
@@ -57,7 +60,8 @@ def yearly_figures(gdp: DataFrame, population: DataFrame) -> DataFrame:
 
     A missing or unreadable figure is 0, so null always means that a row is of the other source.
     """
-    cells = gdp_figures(gdp).select(*COUNTRY_YEAR, or_zero("gdp").alias("gdp"))
+    dated = gdp_figures(gdp).fillna(_NO_YEAR, subset=["year_value"])
+    cells = dated.select(*COUNTRY_YEAR, or_zero("gdp").alias("gdp"))
     counts = population_in_gdp_years(population, gdp).select(
         *COUNTRY_YEAR, or_zero("population").alias("population")
     )
@@ -77,16 +81,23 @@ def build_fact(figures: DataFrame, roster: DataFrame) -> DataFrame:
     """Every distinct fact row that the :func:`yearly_figures` support.
 
     A country-year with several different figures has several rows, so the result shows conflicts
-    and does not settle them. Repeats are merged before the two sources meet. A country-year without
-    population gets a 0 first, since only an inner join can split a key that is hot on either side.
+    and does not settle them.
+    """
+    cells = figures.where(F.col("gdp").isNotNull())
+    paired = _with_populations(lookup(cells, country_keys(roster), ["country_norm"], "inner"), figures)
+    return paired.select("country_key", time_key(), *fact_measures()).distinct()
+
+
+def _with_populations(cells: DataFrame, figures: DataFrame) -> DataFrame:
+    """Each GDP cell with each population of its country-year. Repeats are merged before they meet.
+
+    A country-year without any gets a 0 first, since only an inner join can split a key that is hot
+    on either side.
     """
-    keyed = lookup(figures.where(F.col("gdp").isNotNull()), country_keys(roster), ["country_norm"], "inner")
-    cells = keyed.select(*COUNTRY_YEAR, "country_key", "gdp").distinct()
     counts = figures.where(F.col("population").isNotNull()).select(*COUNTRY_YEAR, "population").distinct()
     counted = figures.groupBy(*COUNTRY_YEAR).agg(F.count("population").alias("records"))
     zeros = counted.where(F.col("records") == 0).select(*COUNTRY_YEAR, F.lit(0).alias("population"))
-    aligned = lookup(counts.unionByName(zeros), cells, COUNTRY_YEAR, "inner")
-    return aligned.select("country_key", time_key(), *fact_measures()).distinct()
+    return lookup(counts.unionByName(zeros), cells.drop("population").distinct(), COUNTRY_YEAR, "inner")
 
 
 def fact_candidates(figures: DataFrame, roster: DataFrame) -> DataFrame:
@@ -94,8 +105,8 @@ def fact_candidates(figures: DataFrame, roster: DataFrame) -> DataFrame:
 
     A load accepts a country-year only if all its rows are equal. Every measure moves one way with
     GDP and with positive population, so they are all equal exactly when the rows of the extreme
-    figures are. No two lists of figures are thus ever paired. The result is partitioned by country,
-    which the calendar bounds in size, and that serves all later checks.
+    figures are. The result is partitioned by country, which the calendar bounds in size, and that
+    serves all later checks.
     """
 
     def extremes_of(measure: str, *between: Column) -> Column:
@@ -116,11 +127,13 @@ def fact_candidates(figures: DataFrame, roster: DataFrame) -> DataFrame:
     )
 
 
-def figures_behind(fact_rows: DataFrame, figures: DataFrame, roster: DataFrame) -> DataFrame:
-    """All distinct :func:`yearly_figures` of the country-years that ``fact_rows`` have keys of."""
-    keys = fact_rows.select("country_key", F.col("time_key").cast("int").alias("year_value"))
-    wanted = keys.distinct().join(country_keys(roster), "country_key")
-    return lookup(figures, wanted, COUNTRY_YEAR, "inner").distinct()
+def all_rejected_rows(rejected: DataFrame, figures: DataFrame, roster: DataFrame) -> DataFrame:
+    """Every row of :func:`build_fact` whose key the ``rejected`` candidates have, with their ``reason``."""
+    year = F.coalesce("time_key", F.lit(_NO_YEAR)).cast("int").alias("year_value")
+    keys = rejected.select("country_key", year, "reason").distinct().join(country_keys(roster), "country_key")
+    behind = materialize(lookup(figures, keys, COUNTRY_YEAR, "inner").distinct(), "rejected_figures")
+    paired = _with_populations(behind.where(F.col("gdp").isNotNull()), behind)
+    return paired.select("country_key", time_key(), *fact_measures(), "reason").distinct()
 
 
 def build_fact_as_of(

@@ -4,8 +4,6 @@ Besides the four warehouse tables, a load publishes what explains them:
 
 * ``country_roster``: every country's key and codes, which accounts for gaps in the keys;
 * ``rejected_<table>``: rows that break a key or a column size, with their ``reason``;
-* ``rejected_figures``: every source figure of the country-years that were rejected from the fact,
-  whose rejected rows pair only the least and greatest of these;
 * ``unmatched_gdp`` and ``unmatched_quality``: source rows whose country got no key, with theirs.
 """
 
@@ -143,11 +141,17 @@ def load_warehouse(
         quality = dimensions.build_dim_quality(sources.quality, roster)
         _write(draft, _screen_table(draft, DIM_QUALITY, quality))
 
+    def screen_fact() -> dict[str, DataFrame]:
+        tables = _screen_table(draft, FACT, facts.fact_candidates(figures, roster))
+        if tables:
+            tables[rejects_of(FACT)] = facts.all_rejected_rows(tables[rejects_of(FACT)], figures, roster)
+        return tables
+
     read_figures = partial(facts.yearly_figures, sources.gdp, sources.population)
     roster, figures, _ = concurrently(store.spark, load_countries, read_figures, load_years)
     fact_tables, *_ = concurrently(
         store.spark,
-        lambda: _screen_table(draft, FACT, facts.fact_candidates(figures, roster)),
+        screen_fact,
         load_quality,
         partial(_write_unmatched, draft, "unmatched_quality", sources.quality, roster),
         partial(_write_unmatched, draft, "unmatched_gdp", sources.gdp, roster),
@@ -157,12 +161,7 @@ def load_warehouse(
     _write(draft, fact_tables)
     on_progress("fact")
 
-    behind_rejects = facts.figures_behind(draft.read(rejects_of(FACT)), figures, roster)
-    draft.notes["row_counts"], _ = concurrently(
-        store.spark,
-        partial(_count_rows, draft),
-        partial(draft.replace, "rejected_figures", behind_rejects),
-    )
+    draft.notes["row_counts"] = _count_rows(draft)
     logger.info("Rows by table and outcome: %s", draft.notes["row_counts"])
     return draft.publish()
 

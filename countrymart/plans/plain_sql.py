@@ -13,7 +13,7 @@ from countrymart.functions.plain_sql import (
     title_cased,
     union_all,
 )
-from countrymart.schemas import CATEGORY_COLUMNS, SURVEY_COLUMNS, VALUE_COLUMNS, WAREHOUSE_TABLES
+from countrymart.schemas import CATEGORY_COLUMNS, SURVEY_COLUMNS, VALUE_COLUMNS, WAREHOUSE_TABLES, TableSpec
 
 STAGE_GDP_LAYOUTS = f"""
 SELECT 'wide' AS layout, row_id AS source_id, country AS country_name, country_norm,
@@ -136,6 +136,54 @@ JOIN loaded_dim_time USING (time_key)
 LEFT JOIN loaded_dim_quality_of_life USING (country_key)
 """
 
+UNMATCHED_ROWS = f"""
+WITH listed AS (SELECT DISTINCT country_norm, true AS in_gdp FROM {named("gdp_wide")}),
+counted AS (
+    SELECT country_norm, count(country_code) AS codes FROM {named("population_records")} GROUP BY ALL
+)
+SELECT source_name, row_id, country, country_norm,
+       CASE WHEN country_norm IS NULL THEN 'no_name'
+            WHEN in_gdp IS NULL THEN if(country_norm = 'kosovo', NULL, 'not_in_gdp')
+            WHEN codes IS NULL THEN 'not_in_population'
+            WHEN codes = 0 THEN 'no_code' END AS reason
+FROM (
+    SELECT 'gdp_wide' AS source_name, * FROM {named("gdp_wide")}
+    UNION ALL BY NAME
+    SELECT 'quality_survey' AS source_name, * FROM {named("quality_survey")}
+)
+LEFT JOIN listed USING (country_norm) LEFT JOIN counted USING (country_norm)
+WHERE reason IS NOT NULL
+"""
+
+
+def _outcomes(spec: TableSpec, candidates: str) -> str:
+    rules = {"shared_key": f"count(*) OVER (PARTITION BY {', '.join(spec.primary_key)}) > 1"}
+    rules |= {f"misfit_{name}": f"length({name}) > {limit}" for name, limit in spec.text_limits.items()}
+    rules |= {f"misfit_{name}": f"{name} IS NULL" for name in spec.measures}
+    if spec.parents:
+        rules["not_in_dim_country"] = "country_key NOT IN (SELECT country_key FROM loaded_dim_country)"
+    cases = " ".join(f"WHEN {condition} THEN '{reason}'" for reason, condition in rules.items())
+    return f"""
+    SELECT if(outcome = 'loaded', '', 'rejected_') || '{spec.name}' AS table_name, outcome
+    FROM (
+        SELECT CASE {cases} ELSE 'loaded' END AS outcome
+        FROM (SELECT DISTINCT {", ".join(spec.columns)} FROM ({candidates}))
+    )
+    """
+
+
+_OUTCOMES = union_all(
+    [
+        *map(_outcomes, WAREHOUSE_TABLES, (BUILD_DIM_COUNTRY, BUILD_DIM_TIME, BUILD_DIM_QUALITY, BUILD_FACT)),
+        f"""SELECT if(source_name = 'gdp_wide', 'unmatched_gdp', 'unmatched_quality'), reason
+            FROM ({UNMATCHED_ROWS})""",
+    ]
+)
+
+REFRESH_OUTCOMES = f"""{WITH_LOADED_WAREHOUSE}
+SELECT table_name, outcome, count(*) AS row_count FROM ({_OUTCOMES}) GROUP BY ALL
+"""
+
 RESUME_STOPPED_REFRESH = WITH_LOADED_WAREHOUSE + union_all(
     f"""
     SELECT '{phase}' AS phase, '{spec.name}' AS table_name, count(*) AS row_count,

@@ -67,7 +67,7 @@ def test_every_row_is_loaded_or_set_aside_with_its_reason(release):
         ("rejected_dim_quality_of_life", "shared_key", 2),
         ("rejected_fact_country_metrics", "misfit_gdp_usd", 1),
         ("rejected_fact_country_metrics", "not_in_dim_country", 6),
-        ("rejected_fact_country_metrics", "shared_key", 2),
+        ("rejected_fact_country_metrics", "shared_key", 4),
         ("unmatched_gdp", "no_code", 1),
         ("unmatched_gdp", "no_name", 1),
     ]
@@ -94,12 +94,9 @@ def test_canonical_names_that_staging_already_has_are_kept(spark, tmp_path):
         assert set(rows_of(rows, "country_norm")) == {("staged",)}
 
 
-def test_all_figures_behind_a_conflict_are_listed(release):
-    revised = release.read("rejected_figures").where("country_norm = 'revised'")
-    assert rows_of(revised, "gdp", "population") == [
-        *((None, people) for people in range(1000, 5000, 1000)),
-        (10, None),
-    ]
+def test_every_row_that_claims_a_shared_key_is_kept_among_the_rejects(release):
+    contested = release.read("rejected_fact_country_metrics").where("reason = 'shared_key'")
+    assert rows_of(contested, "gdp_usd", "population") == [(10, 1000), (10, 2000), (10, 3000), (10, 4000)]
 
 
 @pytest.mark.parametrize("last_step", ["dimensions", "fact"])
