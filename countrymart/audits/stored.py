@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from countrymart.defaults import DEFAULT_REGION
@@ -50,23 +49,25 @@ def zero_fill_impact(warehouse: Warehouse, regions: DataFrame) -> DataFrame:
     """Per region and measure: the mean with and without the zeros stored for missing figures."""
     placed = with_region(warehouse.countries, regions)
 
-    def cells(table: DataFrame, measures: Sequence[str]) -> DataFrame:
-        values = {name: {"value": F.col(name).cast("double")} for name in measures}
-        return table.join(placed, "country_key").select(
-            "region", labelled_rows("measure_name", values)
-        )
+    def totals_of(measure: str) -> dict[str, Column]:
+        return {
+            "value_count": F.count(measure),
+            "zero_count": F.count_if(F.col(measure) == 0),
+            "total": F.sum(F.col(measure).cast("decimal(21,2)")).cast("double"),
+        }
 
-    return (
-        union_all([cells(warehouse.fact, FACT.measures), cells(warehouse.quality, VALUE_COLUMNS)])
-        .where(F.col("value").isNotNull())
-        .groupBy("region", "measure_name")
-        .agg(
-            F.count("*").alias("value_count"),
-            F.count_if(F.col("value") == 0).alias("zero_count"),
-            F.avg("value").alias("mean_with_zeros"),
-            F.avg(F.nullifzero("value")).alias("mean_without_zeros"),
-        )
+    totals = union_all(
+        table.join(placed, "country_key")
+        .groupBy("region")
+        .agg(labelled_rows("measure_name", {measure: totals_of(measure) for measure in measures}))
+        for table, measures in ((warehouse.fact, FACT.measures), (warehouse.quality, VALUE_COLUMNS))
     )
+    values = F.col("value_count")
+    means = {
+        "mean_with_zeros": F.col("total") / values,
+        "mean_without_zeros": F.try_divide("total", values - F.col("zero_count")),
+    }
+    return totals.where(values > 0).withColumns(means).drop("total")
 
 
 def audit_region_lists(dim_country: DataFrame, regions: DataFrame) -> DataFrame:

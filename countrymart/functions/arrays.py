@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import json
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def array_literal(values: Sequence, array_type: str) -> Column:
+    """A long or nested list as one constant. ``lit`` would build it element by element."""
+    return F.from_json(F.lit(json.dumps(values)), array_type)
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)``, with ``value`` computed once per row however often ``body`` uses it."""
     return F.get(F.transform(F.array(value), lambda bound: body(bound)), 0)

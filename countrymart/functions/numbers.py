@@ -17,7 +17,7 @@ from countrymart.schemas import PER_CAPITA_TYPE
 
 # Holds every number below 10^18 in size, to 18 places.
 NUMBER_TYPE = "decimal(36,18)"
-_SMALLEST_NUMBER = 1e-18
+_SMALLEST_NUMBER, _LARGEST_NUMBER = 1e-18, 1e18
 
 # Decimal or exponent notation between optional white space. Spark's own casts also accept text
 # such as "2f", "NaN" and "inf".
@@ -47,7 +47,7 @@ def parse_number(text: Column | str) -> Column:
     return (
         F.when(text.rlike(_PLAIN_NUMBER), text)
         .when(F.abs(size) < _SMALLEST_NUMBER, (F.signum(size) * _SMALLEST_NUMBER).cast("string"))
-        .when(size.isNotNull(), F.regexp_replace(literal, _LONG_FRACTION, "$1$2"))
+        .when(F.abs(size) <= _LARGEST_NUMBER, F.regexp_replace(literal, _LONG_FRACTION, "$1$2"))
         .try_cast(NUMBER_TYPE)
     )
 

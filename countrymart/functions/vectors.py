@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import json
 from collections.abc import Sequence
 
 import numpy as np
@@ -10,12 +9,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def array_literal(values: np.ndarray) -> Column:
-    """Model parameters of any shape as one constant of nested arrays."""
-    nested_type = "array<" * values.ndim + "double" + ">" * values.ndim
-    return F.from_json(F.lit(json.dumps(values.tolist())), nested_type)
-
-
 def dot(left: Column | str, right: Column | str) -> Column:
     """The inner product of two arrays."""
     return F.aggregate(F.zip_with(left, right, lambda a, b: a * b), F.lit(0.0), lambda a, b: a + b)

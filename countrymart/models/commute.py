@@ -15,9 +15,10 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from countrymart.functions.arrays import array_literal
 from countrymart.functions.numbers import all_positive
 from countrymart.functions.text import UNRANKED, category_rank
-from countrymart.functions.vectors import argmin, array_literal, dot
+from countrymart.functions.vectors import argmin, dot
 from countrymart.models.moments import cross_products, hundredths
 from countrymart.schemas import VALUE_COLUMNS
 
@@ -49,9 +50,10 @@ def predict_commute_category(quality: DataFrame, folds: int = 10) -> DataFrame:
             break
 
     # The extra fold of the unlabelled countries leaves nothing out.
-    models = np.array([_fit(_without_fold(sums, fold)) for fold in range(folds + 1)])
+    models = [_fit(_without_fold(sums, fold)).tolist() for fold in range(folds + 1)]
+    model = F.get(array_literal(models, "array<array<array<double>>>"), "fold")
     features = F.array(F.lit(1), *map(hundredths, VALUE_COLUMNS))
-    scored = split.withColumns({"model": F.get(array_literal(models), "fold"), "features": features})
+    scored = split.withColumns({"model": model, "features": features})
     costs = [dot(F.col("model")[row], "features") for row in range(len(RANKS))]
     return scored.select("country_key", "known_rank", (argmin(costs) + RANKS.start).alias("predicted_rank"))
 

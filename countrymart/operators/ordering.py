@@ -8,6 +8,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from countrymart.functions.arrays import array_literal
 from countrymart.sources.scratch import materialize
 
 # monotonically_increasing_id keeps a row's place within its partition in the low 33 bits.
@@ -50,7 +51,7 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> Da
     placed = materialize(with_segment(rows, order).withColumn("_place", place), "segments")
     sizes = dict(placed.groupBy("segment").count().collect())
     starts = accumulate((sizes.get(i, 0) for i in range(max(sizes, default=0))), initial=1)
-    start = F.get(F.lit(list(starts)), "segment")
+    start = F.get(array_literal(list(starts), "array<bigint>"), "segment")
     return placed.withColumn(name, start + F.col("_place")).drop("segment", "_place")
 
 
@@ -61,6 +62,7 @@ def with_weight_below(levels: DataFrame, group: str, value: str, weight: str) ->
     such as years. Values are summed within narrow logarithmic bands, in parallel. Only the band
     totals, whose number does not grow with the data, are summed per group.
     """
+    # A band that is never null adds no filter, so both uses of the levels can share one shuffle.
     banded = levels.withColumn("_band", F.zeroifnull(F.floor(F.log(value) * _BANDS_PER_LOG_UNIT)))
     whole_group = Window.partitionBy(group)
     bands = (

@@ -12,7 +12,7 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from countrymart.functions.arrays import let
+from countrymart.functions.arrays import array_literal, let
 from countrymart.operators.joins import use_all_cores
 
 MAX_EDITS = 2
@@ -53,7 +53,7 @@ def _class_signatures(text: Column) -> Column:
         def without(dropped: Column) -> Column:
             return F.xxhash64(F.filter(code_points, lambda point: F.getbit(dropped, point % _CLASSES) == 0))
 
-        return F.transform(F.expr(f"array{tuple(_DROPPED_CLASSES)}"), without)
+        return F.transform(array_literal(_DROPPED_CLASSES, "array<int>"), without)
 
     return let(F.transform(F.regexp_extract_all(text, F.lit("(?s)."), 0), F.ascii), signatures)
 

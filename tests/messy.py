@@ -64,6 +64,25 @@ CATEGORIES = [
 ]
 MOMENTS = [datetime(2025, 6, 29) + timedelta(hours=12 * i) for i in range(7)]
 
+# Keys, years and figures at the ends of their ranges.
+HUGE = 2**62
+EXTREME_ROWS = {
+    "population_records": [
+        (HUGE, "Vast", "VST", "2020", "-999999999999999999", MOMENTS[0]),
+        (2**63 - 1, "Vast", "VST", "2020", "999999999999999999", MOMENTS[0]),
+        (-(2**63), "Vast", "VST", "9999", "0.000000001", MOMENTS[0]),
+    ],
+    "gdp_long": [(HUGE, "Vast", "2020", "999999999999999999.99", MOMENTS[0])],
+    "gdp_wide": [(HUGE, "Vast", "999999999999999999.999", "-999999999999999999")],
+    "dim_country": [(HUGE, "Vast", "VST"), (-HUGE, "Void", "VOD")],
+    "dim_quality_of_life": [(HUGE, *[Decimal("0.01")] * 9), (-HUGE, *[Decimal("-999.99")] * 9)],
+    "fact_country_metrics": [
+        (sign * HUGE, year, sign * Decimal("9999999999999.99"), sign * 10**17, sign * Decimal("99999999.99"))
+        for sign in (1, -1)
+        for year in (1, 2020)
+    ],
+}
+
 
 def messy_tables(seed: int) -> dict[str, list]:
     """The rows of every table. The delivered files hold the same rows as the landed tables."""
@@ -143,6 +162,7 @@ def messy_tables(seed: int) -> dict[str, list]:
             if rng.random() < (0.8 if year > 2012 else 0.05)
         ],
     }
+    tables = {name: rows + EXTREME_ROWS.get(name, []) for name, rows in tables.items()}
     return tables | {"source_files": _as_files(tables)}
 
 

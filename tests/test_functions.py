@@ -45,6 +45,10 @@ def test_numbers_round_once_from_their_exact_value(spark):
     assert evaluate(spark, F.round(numbers.parse_number("x"), 2), NUMBER_TEXTS) == expected
 
 
+def test_a_very_long_run_of_digits_is_no_number(spark):
+    assert evaluate(spark, numbers.parse_number("x"), ["9" * 2_000_000]) == [None]
+
+
 def test_tiny_numbers_keep_their_sign(spark):
     assert evaluate(spark, F.signum(numbers.parse_number("x")), ["1e-30", "-1e-30", "0e5"]) == [1, -1, 0]
 
