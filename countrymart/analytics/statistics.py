@@ -11,6 +11,7 @@ from countrymart.functions.aggregates import pearson, total_people, varies
 from countrymart.functions.numbers import all_positive
 from countrymart.operators.joins import lookup
 from countrymart.operators.ordering import with_weight_below
+from countrymart.operators.reshape import for_every_label
 from countrymart.schemas import METRICS
 from countrymart.sources.constants import constant_table
 from countrymart.warehouse import Warehouse, latest_usable_year
@@ -76,8 +77,7 @@ def quality_correlations(warehouse: Warehouse) -> DataFrame:
         [(number, *pair) for number, pair in enumerate(pairs)],
         "pair int, variable_a string, variable_b string",
     )
-    complete = named_pairs.join(F.broadcast(correlations), "pair", "left")
-    return complete.fillna(0, subset=["country_count"]).drop("pair")
+    return for_every_label(named_pairs, correlations, ["country_count"]).drop("pair")
 
 
 def income_inequality(fact: DataFrame) -> DataFrame:

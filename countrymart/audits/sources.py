@@ -14,7 +14,7 @@ from countrymart.functions.numbers import index_text, or_zero, parse_float
 from countrymart.functions.text import is_blank, title_case
 from countrymart.operators.countries import count_spellings, resolve_spellings, stored_keys
 from countrymart.operators.joins import lookup
-from countrymart.operators.reshape import labelled_rows, union_all
+from countrymart.operators.reshape import for_every_label, labelled_rows, union_all
 from countrymart.plans.staging import gdp_figures, population_figures
 from countrymart.schemas import METRICS
 from countrymart.sources.constants import constant_table
@@ -59,7 +59,7 @@ def source_summary(landed: Mapping[str, DataFrame], aliases: DataFrame) -> DataF
         F.count_distinct("country_norm").alias("country_count"),
     )
     sources = constant_table(aliases.sparkSession, zip(landed), "source_name string")
-    return sources.join(F.broadcast(totals), "source_name", "left").fillna(0)
+    return for_every_label(sources, totals, counts=totals.columns[1:])
 
 
 def name_crosswalk(landed: Mapping[str, DataFrame], aliases: DataFrame) -> DataFrame:
@@ -166,8 +166,7 @@ def profile_survey_values(survey: DataFrame) -> DataFrame:
         .agg(*counts)
     )
     metrics = constant_table(survey.sparkSession, zip(METRICS), "metric string")
-    counted = [name for name in profile.columns if name.endswith("_cells")]
-    return metrics.join(F.broadcast(profile), "metric", "left").fillna(0, subset=counted)
+    return for_every_label(metrics, profile, [name for name in profile.columns if name.endswith("_cells")])
 
 
 def preview_survey_cleaning(survey: DataFrame, count: int = 15) -> DataFrame:

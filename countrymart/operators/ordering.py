@@ -92,7 +92,7 @@ def sample_members(rows: DataFrame, column: str, count: int, seed: int) -> DataF
     """Draw ``count`` distinct non-null values, or all there are, with their ``sample_position``.
 
     Values are ordered by a seeded hash, so each is equally likely and the draw does not depend on
-    how the rows are ordered or split.
+    how the rows are ordered or split. Only the drawn values meet in one task, to be numbered.
     """
     order = [F.md5(F.concat(F.lit(f"{seed}:"), column)), column]
     drawn = members(rows, column).orderBy(*order).limit(count)

@@ -52,6 +52,15 @@ def labelled_rows(label: str, rows: Mapping[str, Mapping[str, Column]]) -> Colum
     return F.inline(F.array(*structs))
 
 
+def for_every_label(labels: DataFrame, totals: DataFrame, counts: Sequence[str]) -> DataFrame:
+    """One row per row of a fixed table of ``labels``; ``counts`` are 0 where ``totals`` has no row.
+
+    ``totals`` is grouped by the first label column, so the labels bound the size of its broadcast.
+    """
+    complete = labels.join(F.broadcast(totals), labels.columns[0], "left")
+    return complete.fillna(0, subset=list(counts))
+
+
 def year_columns(sheet: DataFrame) -> dict[str, int]:
     """The columns named like ``y2020`` or ``2020``, with their years."""
     matches = (_YEAR_HEADER.fullmatch(name) for name in sheet.columns)

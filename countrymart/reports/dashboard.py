@@ -55,6 +55,7 @@ def selectable_countries(warehouse: Warehouse) -> DataFrame:
     lists = numbered.groupBy("chart").agg(
         F.min("position").alias("start"), F.count("*").alias("available_countries")
     )
+    # The broadcast has one row per chart.
     return numbered.join(F.broadcast(lists), "chart").select(
         "chart",
         "country_name",
@@ -119,6 +120,7 @@ def default_efficiency_matrix(
 ) -> DataFrame:
     """The heatmap that the dashboard opens with: the first ``count`` countries by name."""
     rows = _heatmap_rows(warehouse, years)
+    # The broadcast and the window each hold ``count`` rows at most.
     first = rows.join(F.broadcast(first_members(rows, "country_name", count)), "country_name")
     return _fill_charted_years(_ratio_matrix(first, years), Window.partitionBy())
 
