@@ -2,23 +2,32 @@
 
 from __future__ import annotations
 
+import math
+from collections import defaultdict
 from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _HOT_KEY_SAMPLE = 0.02
-_MOST_HOT_KEYS = 1000
 
-# A stream cannot be sampled, so each of its keys is spread over this many tasks.
-_STREAM_SALTS = 8
+# A key that the sample holds less often than this may be there by chance.
+_LEAST_SIGHTINGS = 5
 
 # By default Spark does not split files into pieces smaller than this.
 _SMALLEST_SPLIT_BYTES = 4 << 20
 
+_BYTE_UNITS = "kmgtp"
 
-def input_bytes(rows: DataFrame) -> int:
-    """The stored size of everything that ``rows`` reads. Inputs of unknown size count as huge."""
+
+def input_bytes(rows: DataFrame) -> float:
+    """The stored size of everything that ``rows`` reads. Inputs of unknown size count as huge.
+
+    PySpark has no public way to ask for this. Where the plan is out of reach, the size is unknown.
+    """
+    if not hasattr(rows, "_jdf"):
+        return math.inf
     inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
     return sum(int(str(inputs.apply(i).stats().sizeInBytes())) for i in range(inputs.size()))
 
@@ -29,11 +38,48 @@ def fits_broadcast(table: DataFrame) -> bool:
     The check holds for tables that filter, group or key-join their inputs, and so do not outgrow
     them. Spark's own estimate multiplies the sizes of joined inputs and rules these out.
     """
-    threshold = table.sparkSession._jconf.autoBroadcastJoinThreshold()
-    return input_bytes(table) <= threshold
+    setting = table.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    amount = setting.strip().lower().removesuffix("b")
+    return input_bytes(table) <= int(amount.rstrip(_BYTE_UNITS)) * 1024 ** (_BYTE_UNITS.find(amount[-1]) + 1)
+
+
+class HotKeys:
+    """The keys of ``rows`` that would each fill more than half a shuffle partition.
 
+    They are counted in a sample when a join first needs them, and then serve every join of the same
+    source on these columns or more. They decide the balance of a join, never its result.
+    """
 
-def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
+    def __init__(self, rows: DataFrame, on: Sequence[str]):
+        self._rows = rows
+        self._key_hash = F.xxhash64(*(F.col(name).cast(rows.schema[name].dataType) for name in on))
+
+    @cached_property
+    def by_salts(self) -> dict[int, list[int]]:
+        """The hashes of the hot keys, by the number of tasks that each needs. A stream shows none."""
+        if self._rows.isStreaming:
+            return {}
+        partitions = int(self._rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        sample = self._rows.sample(_HOT_KEY_SAMPLE, seed=0).select(self._key_hash.alias("key_hash"))
+        seen = sample.rollup("key_hash").count().where(F.col("count") >= _LEAST_SIGHTINGS)
+        counts = dict(seen.orderBy(F.desc("count")).head(2 * partitions + 1))
+        total = counts.pop(None, 0)
+        found = defaultdict(list)
+        for key_hash, count in counts.items():
+            halves_filled = 2 * partitions * count / total
+            if halves_filled > 1:
+                found[min(2 << math.ceil(math.log2(halves_filled)), partitions)].append(key_hash)
+        return dict(found)
+
+    def salts(self) -> Column:
+        """The number of tasks to spread a row's key over, which is 1 unless it is hot."""
+        hot = [F.when(self._key_hash.isin(hashes), salts) for salts, hashes in self.by_salts.items()]
+        return F.coalesce(*hot, F.lit(1))
+
+
+def lookup(
+    rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left", hot: HotKeys | None = None
+) -> DataFrame:
     """Join ``rows``, whose keys may be skewed, to a ``table`` with few rows per key.
 
     A small table is broadcast and a large one goes through :func:`salted_join`. ``how`` is
@@ -41,34 +87,27 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "lef
     """
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), list(on), how)
-    return salted_join(rows, table, on, how)
+    return salted_join(rows, table, on, how, hot)
 
 
-def salted_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str) -> DataFrame:
-    """A shuffle join that spreads each hot key of ``rows`` over many tasks.
+def salted_join(
+    rows: DataFrame, table: DataFrame, on: Sequence[str], how: str, hot: HotKeys | None = None
+) -> DataFrame:
+    """A shuffle join that spreads each hot key of ``rows`` over as many tasks as it needs.
 
     Only the entries of hot keys in ``table`` are repeated. The salt is the number of the input
     partition, which parts identical rows too and, unlike a random salt, is the same when a lost
-    task runs again.
+    task runs again. Pass ``hot`` if it is known already, or if ``rows`` is a stream or costly to sample.
     """
-    spread = F.lit(_STREAM_SALTS) if rows.isStreaming else _salts_per_key(rows, on)
-    salted_rows = rows.withColumn("_salt", F.spark_partition_id() % spread)
-    salted_table = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), spread - 1)))
+    hot = hot or HotKeys(rows, on)
+    if not hot.by_salts:
+        return rows.join(table, list(on), how)
+    salts = hot.salts()
+    salted_rows = rows.withColumn("_salt", F.spark_partition_id() % salts)
+    salted_table = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted_rows.join(salted_table, [*on, "_salt"], how).drop("_salt")
 
 
-def _salts_per_key(rows: DataFrame, on: Sequence[str]) -> Column:
-    """The number of shuffle partitions for a key that would fill half of one or more, else 1.
-
-    Such keys are found in a sample of the key columns, which decides the balance, never the result.
-    """
-    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    key_hash = F.xxhash64(*(F.col(name).cast(rows.schema[name].dataType) for name in on))
-    sample = rows.sample(_HOT_KEY_SAMPLE, seed=0).select(key_hash.alias("key_hash"))
-    (hot_hashes,) = sample.freqItems(["key_hash"], 1 / min(2 * salts, _MOST_HOT_KEYS)).first()
-    return F.when(key_hash.isin(hot_hashes), salts).otherwise(1)
-
-
 def use_all_cores(rows: DataFrame, key: str) -> DataFrame:
     """Spread a table that is too small for Spark to split, before work that is heavy per row."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
