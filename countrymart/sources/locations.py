@@ -49,8 +49,12 @@ class Location:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self.exists() or not self._files.rename(partial._path, self._path):
-            raise FileExistsError(self.path)
+        partial.rename(self)
+
+    def rename(self, target: Location) -> None:
+        """Give this file the path of ``target``, which must not exist yet."""
+        if target.exists() or not self._files.rename(self._path, target._path):
+            raise FileExistsError(target.path)
 
     def new_temporary_folder(self, prefix: str) -> Location:
         """Make a uniquely named folder in this one, which goes when the application ends."""
