@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
@@ -9,28 +10,40 @@ from pyspark.sql import functions as F
 
 from countrymart.functions.aggregates import pearson, total_people, varies
 from countrymart.functions.numbers import all_positive
-from countrymart.operators.joins import lookup
+from countrymart.operators.joins import HotKeys, lookup
 from countrymart.operators.ordering import with_weight_below
-from countrymart.operators.reshape import for_every_label
+from countrymart.operators.reshape import for_every_label, labelled_rows
 from countrymart.schemas import METRICS
 from countrymart.sources.constants import constant_table
+from countrymart.sources.scratch import materialize
 from countrymart.warehouse import Warehouse, latest_usable_year
 
+# Holds any GDP and any population exactly.
+_RANKED_TYPE = "decimal(21,2)"
 
-def _mean_ranks(rows: DataFrame, measure: str) -> DataFrame:
-    """The rank of each distinct value within its year, tied rows taking their mean rank."""
-    levels = rows.groupBy("time_key", measure).count()
+
+def _mean_ranks(rows: DataFrame, measures: Sequence[str]) -> DataFrame:
+    """Store the ``rank`` of each ``value`` of each ``measure`` within its year, tied rows taking their mean rank."""
+    cells = labelled_rows("measure", {name: {"value": F.col(name).cast(_RANKED_TYPE)} for name in measures})
+    levels = rows.select("time_key", cells).groupBy("time_key", "measure", "value").count()
+    ranked = with_weight_below(levels.withColumn("series", F.struct("time_key", "measure")), "series", "value", "count")
     rank = F.col("weight_below") + (F.col("count") + 1) / 2
-    ranked = with_weight_below(levels, "time_key", measure, "count")
-    return ranked.select("time_key", measure, rank.alias(f"{measure}_rank"))
+    return materialize(ranked.select(*levels.columns, rank.alias("rank")), "ranks")
 
 
 def gdp_population_correlation(fact: DataFrame) -> DataFrame:
-    """Per year: Pearson, log-log and rank correlation of GDP and population, and the elasticity."""
-    complete = fact.where(all_positive("gdp_usd", "population"))
-    ranked = complete
-    for measure in ("gdp_usd", "population"):
-        ranked = lookup(ranked, _mean_ranks(complete, measure), ["time_key", measure])
+    """Per year: Pearson, log-log and rank correlation of GDP and population, and the elasticity.
+
+    The fact is read twice: once to rank both measures, which also finds the hot values, and once to correlate.
+    """
+    measures, key = ("gdp_usd", "population"), ["time_key", "value"]
+    ranked = fact.where(all_positive(*measures))
+    ranks = _mean_ranks(ranked, measures)
+    for measure in measures:
+        own = ranks.where(F.col("measure") == measure)
+        valued = ranked.withColumn("value", F.col(measure).cast(_RANKED_TYPE))
+        table = own.select(*key, F.col("rank").alias(f"{measure}_rank"))
+        ranked = lookup(valued, table, key, hot=HotKeys(own, key, "count"))
 
     log_gdp, log_population = F.log("gdp_usd"), F.log("population")
     statistics = {

@@ -18,7 +18,7 @@ logger = logging.getLogger(__name__)
 
 
 def _candidates(sources: StagedSources) -> list[tuple[TableSpec, DataFrame]]:
-    figures, roster = facts.figures_and_roster(sources.gdp, sources.population, sources.codes)
+    figures, roster = facts.figures_and_roster(sources.reduced())
     built = (
         (DIM_COUNTRY, dimensions.build_dim_country(roster)),
         (DIM_QUALITY, dimensions.build_dim_quality(sources.quality, roster)),

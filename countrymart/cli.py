@@ -17,7 +17,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from countrymart.operators.countries import spelling_keys
-from countrymart.plans import dimension_updates, fact_updates, load, serving
+from countrymart.plans import dimension_updates, fact_updates, incremental, load, serving
 from countrymart.registry import all_queries
 from countrymart.reports import adhoc, dashboard, publishing
 from countrymart.session import build_session
@@ -31,6 +31,9 @@ CHARTS = {"cost": dashboard.cost_comparison, "heatmap": dashboard.efficiency_mat
 
 # Each takes the target, the source, and the target's key of every spelling.
 UPDATES = {
+    "all": lambda store, source, keys: _print_counts(
+        incremental.update_warehouse(store.spark, source.root, store.root.path)
+    ),
     "countries": lambda store, source, keys: dimension_updates.extend_dim_country(
         store, source.read_named("gdp_wide"), source.codes()
     ),
@@ -50,20 +53,22 @@ UPDATES = {
 
 # Each takes the source, the target and the trigger interval.
 STREAMS = {
-    "files": lambda source, *sink: jobs.stage_arriving_files(
-        feeds.watch_delivery(source), source.aliases(), *sink
-    ),
+    "files": jobs.stage_arriving_delivery,
     "population": lambda source, *sink: jobs.maintain_population(
-        feeds.watch(source, "population_records"), source.aliases(), *sink
+        feeds.watch(source, "population_records"), source.aliases(), *sink, source.read("population_records")
     ),
     "fact": lambda source, *sink: jobs.maintain_fact(
-        feeds.watch(source, "gdp_long"), feeds.watch(source, "population_records"), source.keys(), *sink
+        feeds.watch(source, "gdp_long"),
+        feeds.watch(source, "population_records"),
+        source.keys(),
+        *sink,
+        (source.read("gdp_long"), source.read("population_records")),
     ),
     "monitor": lambda source, *sink: jobs.monitor_population_feed(
-        feeds.watch(source, "population_records"), source.keys(), *sink
+        feeds.watch(source, "population_records"), source.keys(), *sink, source.read("population_records")
     ),
     "regional-gdp": lambda source, *sink: jobs.maintain_regional_gdp(
-        feeds.watch(source, "gdp_long"), source.aliases(), source.regions(), *sink
+        feeds.watch(source, "gdp_long"), source.aliases(), source.regions(), *sink, source.read("gdp_long")
     ),
 }
 
@@ -113,7 +118,7 @@ def load_files(spark: SparkSession, args: Namespace) -> None:
 def load_exports(spark: SparkSession, args: Namespace) -> None:
     """Rebuild a warehouse from one export, of any size, of each of the three sources."""
     paths = (args.survey_csv, args.gdp_workbook, args.population_xml)
-    _print_counts(load.load_exports(spark, *paths, args.target, _aliases(spark, args)))
+    _print_counts(load.load_exports(spark, *paths, args.target, _aliases(spark, args), not args.single_line))
 
 
 def refresh(spark: SparkSession, args: Namespace) -> None:
@@ -134,7 +139,7 @@ def update(spark: SparkSession, args: Namespace) -> None:
 
 def stream(spark: SparkSession, args: Namespace) -> None:
     """Keep tables current from the files that land in a source."""
-    STREAMS[args.name](DataFolder(spark, args.source), TableStore(spark, args.target), args.every).wait()
+    STREAMS[args.name](DataFolder(spark, args.source), TableStore(spark, args.target), args.every).awaitTermination()
 
 
 def publish(spark: SparkSession, args: Namespace) -> None:
@@ -145,13 +150,13 @@ def publish(spark: SparkSession, args: Namespace) -> None:
 
 def copy_to_catalog(spark: SparkSession, args: Namespace) -> None:
     """Copy a warehouse into a database of Spark's catalog."""
-    serving.copy_to_catalog(DataFolder(spark, args.warehouse).warehouse(), args.database)
+    serving.copy_to_catalog(DataFolder(spark, args.warehouse).warehouse(), args.database, args.location)
 
 
 def copy_to_database(spark: SparkSession, args: Namespace) -> None:
     """Copy a warehouse to a JDBC address, as spark.countrymart.jdbc.user with its .password."""
     database = Database.from_settings(spark, args.url)
-    serving.copy_to_database(DataFolder(spark, args.warehouse).warehouse(), database)
+    serving.copy_to_database(DataFolder(spark, args.warehouse).warehouse(), database, args.rejects)
 
 
 def unused_folders(spark: SparkSession, args: Namespace) -> None:
@@ -188,7 +193,9 @@ def build_parser() -> argparse.ArgumentParser:
     add(sql, "warehouse", "text", options=[result])
     add(chart, "warehouse", names=list(CHARTS), options=[result]).add_argument("countries", nargs="*")
     add(load_files, "folder", "target", options=[lookups])
-    add(load_exports, "survey_csv", "gdp_workbook", "population_xml", "target", options=[lookups])
+    add(load_exports, "survey_csv", "gdp_workbook", "population_xml", "target", options=[lookups]).add_argument(
+        "--single-line", action="store_true", help="no survey cell has a line break, so large files can be split"
+    )
     add(refresh, "source", "target")
     add(adopt, "source", "target")
     add(update, "source", "target", names=list(UPDATES))
@@ -196,8 +203,10 @@ def build_parser() -> argparse.ArgumentParser:
         "--every", help='keep running and look for files at this interval, such as "1 minute"'
     )
     add(publish, "warehouse", "target")
-    add(copy_to_catalog, "warehouse", "database")
-    add(copy_to_database, "warehouse", "url")
+    add(copy_to_catalog, "warehouse", "database").add_argument("--location", help="the folder for the tables' files")
+    add(copy_to_database, "warehouse", "url").add_argument(
+        "--rejects", help="keep the rows that the database would refuse in this store"
+    )
     add(unused_folders, "target")
     return parser
 

@@ -17,19 +17,16 @@ from countrymart.schemas import PER_CAPITA_TYPE
 
 # Holds every number below 10^18 in size, to 18 places.
 NUMBER_TYPE = "decimal(36,18)"
-_SMALLEST_NUMBER, _LARGEST_NUMBER = 1e-18, 1e18
+_PLACES, _DIGITS = 18, 36
 
 # Decimal or exponent notation between optional white space. Spark's own casts also accept text
-# such as "2f", "NaN" and "inf".
-_NUMBER = r"(?U)\A\s*+([+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?)\s*+\z"
+# such as "2f", "NaN" and "inf". The groups are the number, its sign, whole part, fraction and exponent.
+_NUMBER = r"(?U)\A\s*+(([+-]?)(?=\.?[0-9])([0-9]*+)\.?([0-9]*+)(?:[eE]([+-]?[0-9]++))?)\s*+\z"
 
 # The forms that nearly all figures and years have, which need no further look before a cast.
 _PLAIN_NUMBER = r"\A[0-9]{1,18}+(?:\.[0-9]{1,18}+)?\z"
 _PLAIN_YEAR = r"\A[1-9][0-9]{3}\z"
 
-# The first 17 places of a long fraction, and the first non-zero digit after them.
-_LONG_FRACTION = r"(\.[0-9]{17})0*+([1-9])[0-9]*+\z"
-
 
 def _as_column(value: Column | str) -> Column:
     return F.col(value) if isinstance(value, str) else value
@@ -38,18 +35,19 @@ def _as_column(value: Column | str) -> Column:
 def parse_number(text: Column | str) -> Column:
     """Read decimal or exponent text below 10^18 in size as a decimal; anything else is null.
 
-    Digits past the 18th place are not rounded away but leave a trace in that place. The number
-    thus keeps its sign, stays fractional, and is not rounded twice on its way to a column type.
+    The exponent is applied first. Digits that then lie past the 18th place are not rounded away but leave a
+    trace in that place. The number thus keeps its sign, stays fractional, and rounds as its exact value does.
     """
     text = _as_column(text)
-    literal = F.regexp_extract(text, _NUMBER, 1)
-    size = literal.try_cast("double")
-    return (
-        F.when(text.rlike(_PLAIN_NUMBER), text)
-        .when(F.abs(size) < _SMALLEST_NUMBER, (F.signum(size) * _SMALLEST_NUMBER).cast("string"))
-        .when(F.abs(size) <= _LARGEST_NUMBER, F.regexp_replace(literal, _LONG_FRACTION, "$1$2"))
-        .try_cast(NUMBER_TYPE)
-    )
+    sign, whole, exponent = (F.regexp_extract(text, _NUMBER, group) for group in (2, 3, 5))
+    digits, zero = F.regexp_replace(text, _NUMBER, "$3$4"), F.lit("0")
+    # How many digits come before the last place. Beyond the upper bound, any number but 0 is too large.
+    leading = F.length(whole) + F.zeroifnull(exponent.try_cast("double")) + (_PLACES - 1)
+    leading = F.least(F.greatest(leading, F.lit(0)), F.length(text) + _DIGITS).cast("int")
+    head = F.left(F.ltrim(F.rpad(digits, leading, zero), zero), F.lit(_DIGITS))
+    trace = F.rpad(F.ltrim(F.substr(digits, leading + 1), zero), 1, zero)
+    scaled = F.concat(sign, head, trace, F.lit(f"e-{_PLACES}"))
+    return F.when(text.rlike(_PLAIN_NUMBER), text).when(text.rlike(_NUMBER), scaled).try_cast(NUMBER_TYPE)
 
 
 def parse_float(text: Column | str) -> Column:

@@ -1,17 +1,21 @@
 """Linking sheet countries that have no stored key to the warehouse country they probably are.
 
 Neither clue is enough alone: different countries have nearly equal names, and among many countries
-some have nearly equal GDP. Candidates come from two equi-joins, on similar distinctive words and on
-identical figures, and a link needs the GDP series to agree in either case.
+some have nearly equal GDP. Candidates come from two equi-joins on combinations of clues: a similar word
+together with a band of GDP, and three identical figures. No clue is dropped for being shared, so a link
+does not depend on which other countries there are. It needs the GDP series to agree in either case.
 """
 
 from __future__ import annotations
 
+import math
 from functools import partial
+from itertools import combinations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from countrymart.functions.arrays import array_literal
 from countrymart.functions.numbers import all_positive
 from countrymart.functions.text import decompose
 from countrymart.operators.countries import stored_keys
@@ -61,7 +65,14 @@ def link_renamed_countries(
     in_sheet_years = F.col("time_key").isin(*year_columns(sheet).values())
     old_gdp = warehouse.fact.where(in_sheet_years & all_positive("gdp_usd"))
 
-    candidates = _similar_names(unkeyed, stored).union(_identical_figures(new_gdp, old_gdp))
+    new_terms, old_terms = concurrently(
+        sheet.sparkSession,
+        partial(_terms, unkeyed, "country_norm", min_name_similarity),
+        partial(_terms, stored, "country_key", min_name_similarity),
+    )
+    candidates = _similar_in_name_and_size(new_terms, old_terms, new_gdp, old_gdp, max_gdp_gap).union(
+        _identical_figures(new_gdp, old_gdp, list(year_columns(sheet).values()))
+    )
     similarity, gap = F.col("name_similarity"), F.col("gdp_gap")
     links = (
         _compare_series(candidates.distinct(), new_gdp, old_gdp)
@@ -87,42 +98,57 @@ def _words(name: str) -> Column:
     return F.regexp_extract_all(unaccented, F.lit(r"[\p{L}\p{Nd}]+"), 0)
 
 
-def _anchors(countries: DataFrame, key: str) -> DataFrame:
-    """The texts by which a country is looked for: its whole name, and its distinctive word.
+def _terms(countries: DataFrame, key: str, min_similarity: float) -> DataFrame:
+    """The ``term``s by which a country is looked for: its words, and its whole name without gaps.
 
-    That word is the longest one that no other name has, so never one like "republic" or "islands".
+    A name's commonest words, as long as they make up less than ``min_similarity`` of it, cannot make it
+    similar to a longer name by themselves. All its other terms are ``telling``.
     """
-    words = countries.select(key, F.explode("words").alias("anchor"))
-    distinctive = (
-        words.groupBy("anchor")
-        .agg(F.min(key).alias(key), (F.min(key) == F.max(key)).alias("is_own"))
-        .where("is_own")
-        .groupBy(key)
-        .agg(F.max_by("anchor", F.struct(F.length("anchor"), "anchor")).alias("anchor"))
-    )
-    whole = countries.where(F.size("words") > 0).select(key, F.array_join("words", ""))
-    return materialize(distinctive.union(whole).distinct(), "anchors")
+    words = countries.select(key, F.explode(F.array_distinct("words")).alias("term"))
+    counted = lookup(words, words.groupBy("term").count(), ["term"], "inner")
+    name, letters = Window.partitionBy(key), F.sum(F.length("term"))
+    commonest_first = name.orderBy(F.desc("count"), F.length("term"), "term")
+    telling = letters.over(commonest_first) >= min_similarity * letters.over(name)
+    whole = countries.where(F.size("words") > 1).select(key, F.array_join("words", ""), F.lit(True))
+    return materialize(counted.select(key, "term", telling.alias("telling")).union(whole), "terms")
+
 
+def _similar_in_name_and_size(
+    new_terms: DataFrame, old_terms: DataFrame, new_gdp: DataFrame, old_gdp: DataFrame, max_gap: float
+) -> DataFrame:
+    """The pairs with like terms, of which one is telling, and with figures in neighbouring bands in some year.
 
-def _similar_names(unkeyed: DataFrame, stored: DataFrame) -> DataFrame:
-    """The pairs of countries that have anchors within two edits of each other."""
-    new, old = concurrently(
-        stored.sparkSession,
-        partial(_anchors, unkeyed, "country_norm"),
-        partial(_anchors, stored, "country_key"),
+    Terms are alike within two edits, and one edit per three letters. Two countries whose median gap is within
+    ``max_gap`` have a year that is, and a band is that wide.
+    """
+    new, old = (materialize(terms.select("term").distinct(), "vocabulary") for terms in (new_terms, old_terms))
+    alike = edit_distance_join(new, old.toDF("old_term"), "term", "old_term")
+    alike = materialize(alike.where(3 * F.col("edit_distance") <= F.length("term")), "alike")
+    band = F.floor(F.log("gdp_usd") / -math.log1p(-max_gap))
+    sought = (
+        lookup(new_terms, alike, ["term"], "inner")
+        .join(new_gdp, "country_norm")
+        .withColumn("band", F.explode(F.sequence(band - 1, band + 1)))
     )
-    return edit_distance_join(new, old.withColumnRenamed("anchor", "old"), "anchor", "old").select(
-        *_PAIR
+    answers_to = F.explode(F.when(F.col("telling"), F.lit([True, False])).otherwise(F.lit([True])))
+    offered = old_terms.join(old_gdp, "country_key").select(
+        "country_key", F.col("term").alias("old_term"), answers_to.alias("telling"), "time_key", band.alias("band")
     )
+    return sought.hint("merge").join(offered, ["old_term", "telling", "time_key", "band"]).select(*_PAIR)
 
 
-def _identical_figures(new_gdp: DataFrame, old_gdp: DataFrame) -> DataFrame:
-    """The pairs that share a figure which only one warehouse country has in that year."""
-    figure = ["time_key", "gdp_usd"]
-    owners = old_gdp.groupBy(*figure).agg(
-        F.min("country_key").alias("country_key"), F.count("*").alias("owners")
-    )
-    return lookup(new_gdp, owners.where(F.col("owners") == 1), figure, "inner").select(*_PAIR)
+def _identical_figures(new_gdp: DataFrame, old_gdp: DataFrame, years: list[int]) -> DataFrame:
+    """The pairs that have the same figures in some ``IDENTICAL_YEARS`` of the sheet's ``years``."""
+    choices = array_literal(list(combinations(years, IDENTICAL_YEARS)), "array<array<bigint>>")
+    figures = [F.try_element_at("series", F.col("years")[i]).alias(f"figure_{i}") for i in range(IDENTICAL_YEARS)]
+
+    def by_choice(gdp: DataFrame, key: str) -> DataFrame:
+        series = F.map_from_entries(F.collect_list(F.struct("time_key", "gdp_usd"))).alias("series")
+        chosen = gdp.groupBy(key).agg(series).withColumn("years", F.explode(choices))
+        return chosen.select(key, "years", *figures)
+
+    new, old = by_choice(new_gdp, "country_norm"), by_choice(old_gdp, "country_key")
+    return new.hint("merge").join(old, new.columns[1:]).select(*_PAIR)
 
 
 def _compare_series(pairs: DataFrame, new_gdp: DataFrame, old_gdp: DataFrame) -> DataFrame:

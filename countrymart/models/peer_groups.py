@@ -1,32 +1,38 @@
 """Peer groups of countries, by k-means on their standardized indices.
 
-MLlib's k-means gives different groups when the same rows are split differently. Here the starting
-centres come from a small coreset chosen by a hash of the key, and each pass over all countries
-sums exact hundredths, so the same input always gives the same groups.
+Seeds are drawn from all countries as in Bahmani et al., "Scalable K-Means++" (2012). Several restarts then
+advance together, one pass over all countries per step, and the tightest wins.
+
+MLlib's k-means gives different groups when the same rows are split differently. Here draws come from a hash
+of the key and each pass sums exact hundredths, so the same input always gives the same groups.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import count, groupby
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from countrymart.functions.arrays import array_literal
 from countrymart.functions.numbers import all_positive
 from countrymart.functions.vectors import argmin, squared_distance
 from countrymart.models.imputation import COMPONENTS
 from countrymart.models.moments import HUNDREDTHS, Scaler, hundredths
 from countrymart.sources.constants import constant_table
 
-_CORESET_SIZE = 500
-_CORESET_RESTARTS = 10
-_CORESET_PASSES = 30
+_SEEDING_PASSES = 4
+_SEEDS_PER_GROUP = 6
 
-# The groups have settled once at most this share of the countries is nearer to another's mean.
-_RESTLESS_SHARE = 0.009
+# A restart has settled once at most this share of the countries is nearer to another group's mean.
+_RESTLESS_SHARE = 0.002
 
 _AXES = [f"standard_{name}" for name in COMPONENTS]
+_SUMS = [f"sum_{name}" for name in COMPONENTS]
 _MEMBERS = "country_key bigint, cluster_id int, distance double"
 _SUMMARY = "cluster_id int, country_count bigint, " + ", ".join(f"mean_{name} double" for name in COMPONENTS)
 
@@ -44,33 +50,39 @@ class _Grouping:
     """The countries grouped by their nearest centre. Centres that attract none are left out."""
 
     centres: np.ndarray
-    sizes: list[int]
-    first_keys: list[int]
+    sizes: np.ndarray
+    first_keys: np.ndarray
     means: np.ndarray
+    moved: int
 
 
-def find_peer_groups(quality: DataFrame, groups: int = 5, seed: int = 42) -> PeerGroups:
+def find_peer_groups(quality: DataFrame, groups: int = 5, seed: int = 42, restarts: int = 10) -> PeerGroups:
     """Split the countries that have all eight component indices into non-empty groups.
 
     There are fewer groups only if there are fewer distinct profiles. They are numbered from 1 by
     their lowest country key.
     """
-    countries = quality.where(all_positive(*COMPONENTS))
-    scaler = Scaler.fit(countries, COMPONENTS)
-    countries = countries.withColumns(dict(zip(_AXES, scaler.profile(), strict=True)))
-    spark = quality.sparkSession
+    complete = quality.where(all_positive(*COMPONENTS))
+    scaler, spark = Scaler.fit(complete, COMPONENTS), quality.sparkSession
     if not scaler.count:
         return PeerGroups(constant_table(spark, [], _MEMBERS), constant_table(spark, [], _SUMMARY))
-    grouping = _settle(countries, scaler, _starting_centres(countries, groups, seed), groups)
+    columns = zip([*scaler.profile(), *map(hundredths, COMPONENTS)], [*_AXES, *_SUMS], strict=True)
+    countries = complete.select("country_key", *(column.alias(name) for column, name in columns))
+
+    def spread_between(grouping: _Grouping) -> float:
+        """The more of the fixed total lies between the groups, the less lies within them."""
+        return grouping.sizes @ np.square(scaler.standardize(grouping.means)).sum(axis=1)
+
+    starts = _starting_centres(countries, scaler, groups, restarts, seed)
+    best = max(_settle(countries, scaler, starts, groups, seed), key=spread_between)
 
-    ids = [sorted(grouping.first_keys).index(key) + 1 for key in grouping.first_keys]
-    gaps = F.array(*_gaps(scaler.standardize(grouping.means)))
-    members = countries.withColumn("group", _nearest(grouping.centres)).select(
+    ids = (best.first_keys.argsort().argsort() + 1).tolist()
+    members = countries.withColumn("group", argmin(_gaps(best.centres))).select(
         "country_key",
         F.get(F.lit(ids), "group").alias("cluster_id"),
-        F.sqrt(F.get(gaps, "group")).alias("distance"),
+        F.sqrt(F.get(F.array(*_gaps(scaler.standardize(best.means))), "group")).alias("distance"),
     )
-    summary = zip(ids, grouping.sizes, *(grouping.means / HUNDREDTHS).T.tolist(), strict=True)
+    summary = zip(ids, best.sizes.tolist(), *(best.means / HUNDREDTHS).T.tolist(), strict=True)
     return PeerGroups(members, constant_table(spark, summary, _SUMMARY))
 
 
@@ -78,78 +90,83 @@ def _gaps(centres: np.ndarray) -> list[Column]:
     return [squared_distance(_AXES, centre) for centre in centres]
 
 
-def _nearest(centres: np.ndarray) -> Column:
-    return argmin(_gaps(centres))
-
-
-def _settle(countries: DataFrame, scaler: Scaler, centres: np.ndarray, groups: int) -> _Grouping:
-    """Move the centres to the means of their groups until hardly any country changes group."""
-    grouping, _ = _regroup(countries, centres, centres)
-    while True:
-        centres = scaler.standardize(grouping.means)
-        missing = _farthest_profile(countries, centres) if len(centres) < groups else []
-        regrouped, moved = _regroup(countries, np.vstack([centres, *missing]), grouping.centres)
-        if not missing and moved <= _RESTLESS_SHARE * scaler.count:
-            return grouping
-        grouping = regrouped
-
-
-def _regroup(countries: DataFrame, centres: np.ndarray, earlier: np.ndarray) -> tuple[_Grouping, int]:
-    """Group all countries by ``centres``, and count those that ``earlier`` grouped differently."""
-    totals = (
-        countries.withColumns({"group": _nearest(centres), "earlier": _nearest(earlier)})
-        .groupBy("group")
-        .agg(
-            F.count("*").alias("size"),
-            F.min("country_key").alias("first_key"),
-            F.count_if(F.col("group") != F.col("earlier")).alias("moved"),
-            F.array(*(F.sum(hundredths(column)) for column in COMPONENTS)).alias("sums"),
-        )
-    )
-    group, sizes, first_keys, moved, sums = map(list, zip(*sorted(totals.collect()), strict=True))
-    means = np.array(sums) / np.array(sizes)[:, None]
-    return _Grouping(centres[group], sizes, first_keys, means), sum(moved)
-
-
-def _farthest_profile(countries: DataFrame, centres: np.ndarray) -> list[list[float]]:
-    """The profile to start another group from; none if every country lies on a centre."""
-    apart = countries.withColumn("gap", F.array_min(F.array(*_gaps(centres))))
-    gap, *profile = apart.orderBy(F.desc("gap"), "country_key").select("gap", *_AXES).first()
-    return [profile] if gap > 0 else []
-
-
-def _coreset(countries: DataFrame, seed: int) -> tuple[np.ndarray, np.ndarray]:
-    """A fixed number of profiles, and how many countries each stands for.
-
-    Profiles far from the mean are drawn more often, so a small but distant group is not missed. See
-    Bachem et al., "Scalable k-Means Clustering via Lightweight Coresets" (2018).
-    """
-    mass = 1 + squared_distance(_AXES, np.zeros(len(_AXES))) / len(_AXES)
-    uniform = (F.shiftrightunsigned(F.xxhash64("country_key", F.lit(seed)), 11) + 1) / 2.0**53
-    race = countries.withColumns({"mass": mass, "arrival": -F.log(uniform) / mass})
-    drawn = race.orderBy("arrival", "country_key").select("arrival", "mass", *_AXES).head(_CORESET_SIZE)
-    arrivals, masses, *axes = np.array(drawn).T
-    cut_off = arrivals[-1] if len(drawn) == _CORESET_SIZE else np.inf
-    return np.column_stack(axes), 1 / -np.expm1(-masses * cut_off)
-
-
-def _starting_centres(countries: DataFrame, groups: int, seed: int) -> np.ndarray:
-    """The best of some k-means++ runs on the coreset, which saves most passes over all countries."""
-    points, weights = _coreset(countries, seed)
-    random = np.random.default_rng(seed)
-
-    def distances(centres: np.ndarray) -> np.ndarray:
-        return np.square(points - centres[:, None]).sum(axis=2)
-
-    def run() -> np.ndarray:
-        centres = random.choice(points, size=1)
-        while len(centres) < groups and (costs := distances(centres).min(axis=0) * weights).any():
-            centres = np.vstack([centres, random.choice(points, p=costs / costs.sum())])
-        for _ in range(_CORESET_PASSES):
-            nearest = distances(centres).argmin(axis=0)
-            shares = (nearest == np.unique(nearest)[:, None]) * weights
-            centres = shares @ points / shares.sum(axis=1, keepdims=True)
-        return centres
-
-    runs = [run() for _ in range(_CORESET_RESTARTS)]
-    return min(runs, key=lambda centres: distances(centres).min(axis=0) @ weights)
+def _draw_profiles(countries: DataFrame, centres: np.ndarray, wanted: int, seed: int) -> np.ndarray:
+    """The distinct profiles of ``wanted`` countries, drawn by their squared distance from all ``centres``."""
+
+    def gap_to(centre: Column) -> Column:
+        return sum(F.pow(F.col(axis) - centre[i], 2) for i, axis in enumerate(_AXES))
+
+    gaps = F.transform(array_literal(centres.tolist(), "array<array<double>>"), gap_to)
+    uniform = (F.shiftrightunsigned(F.xxhash64("country_key", F.lit(seed)), 11) + 0.5) / 2.0**53
+    race = countries.withColumn("lead", F.try_divide(F.coalesce(F.array_min(gaps), F.lit(1.0)), -F.log(uniform)))
+    leaders = race.orderBy(F.desc("lead"), "country_key").select("lead", *_AXES).head(wanted)
+    return np.unique(np.reshape([profile for lead, *profile in leaders if lead], (-1, len(_AXES))), axis=0)
+
+
+def _starting_centres(countries: DataFrame, scaler: Scaler, groups: int, restarts: int, seed: int) -> list[np.ndarray]:
+    """Oversample seeds, weigh each by the countries nearest to it, and pick among them by k-means++."""
+    seeds = np.empty((0, len(_AXES)))
+    for done in count(1):
+        drawn = _draw_profiles(countries, seeds, _SEEDS_PER_GROUP * groups, seed + done)
+        seeds = np.vstack([seeds, drawn])
+        if not len(drawn) or (done >= _SEEDING_PASSES and len(seeds) >= groups):
+            break
+    (cells,) = _regroup(countries, [(seeds, seeds[:1])])
+    points, random = scaler.standardize(cells.means), np.random.default_rng(seed)
+
+    def pick() -> np.ndarray:
+        centres, costs = [], cells.sizes
+        while len(centres) < groups and costs.any():
+            centres.append(random.choice(points, p=costs / costs.sum()))
+            costs = np.square(points - np.array(centres)[:, None]).sum(axis=2).min(axis=0) * cells.sizes
+        return np.array(centres)
+
+    return [pick() for _ in range(restarts)]
+
+
+def _settle(
+    countries: DataFrame, scaler: Scaler, starts: list[np.ndarray], groups: int, seed: int
+) -> Iterator[_Grouping]:
+    """Move each restart's centres to the means of their groups until hardly any country changes group."""
+    running = _regroup(countries, [(centres, centres) for centres in starts])
+    while running:
+        steps = []
+        for grouping in running:
+            centres = scaler.standardize(grouping.means)
+            if len(centres) < min(groups, len(starts[0])):
+                centres = np.vstack([centres, _draw_profiles(countries, centres, 1, seed)])
+            steps.append((centres, grouping.centres))
+        before, running = running, []
+        for old, new in zip(before, _regroup(countries, steps), strict=True):
+            if new.moved <= _RESTLESS_SHARE * scaler.count and len(new.centres) <= len(old.centres):
+                yield old
+            else:
+                running.append(new)
+
+
+def _regroup(countries: DataFrame, steps: Sequence[tuple[np.ndarray, np.ndarray]]) -> list[_Grouping]:
+    """In one pass, group all countries by each step's centres, and count who its earlier ones grouped otherwise."""
+    names = ["step", "group", "first_key", "size", "moved", *_SUMS]
+
+    def nearest(axes: list[np.ndarray], centres: np.ndarray) -> np.ndarray:
+        return sum(np.square(axis[:, None] - place) for axis, place in zip(axes, centres.T)).argmin(axis=1)
+
+    def subtotals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            keys, axes = batch["country_key"].to_numpy(), [batch[name].to_numpy() for name in _AXES]
+            values, rows = np.column_stack([batch[name].to_numpy() for name in _SUMS]), []
+            for step, (centres, earlier) in enumerate(steps):
+                now, then = nearest(axes, centres), nearest(axes, earlier)
+                for group in np.unique(now):
+                    own = now == group
+                    moved = (then[own] != group).sum()
+                    rows.append([step, group, keys[own].min(), own.sum(), moved, *values[own].sum(axis=0)])
+            yield pa.record_batch(list(np.array(rows, np.int64).T), names)
+
+    partial = countries.mapInArrow(subtotals, ", ".join(f"`{name}` bigint" for name in names))
+    totals = partial.groupBy("step", "group").agg(F.min("first_key"), *map(F.sum, names[3:]))
+    groupings = []
+    for step, rows in groupby(sorted(totals.collect()), key=lambda row: row.step):
+        _, group, first_keys, sizes, moved, *sums = np.array(list(rows)).T
+        groupings.append(_Grouping(steps[step][0][group], sizes, first_keys, (sums / sizes).T, moved.sum()))
+    return groupings

@@ -33,14 +33,12 @@ def similar_countries(
 ) -> DataFrame:
     """The ``count`` nearest others of each country that has all nine indices, standardized.
 
-    Distances are exact. The choice is exact for up to ``block_size`` countries and approximate
-    beyond; more ``curves`` or larger blocks miss fewer true neighbours.
+    Distances are exact. The choice is approximate; more ``curves`` or larger blocks miss fewer true
+    neighbours.
     """
     countries = quality.where(all_positive(*VALUE_COLUMNS))
     scaler = Scaler.fit(countries, VALUE_COLUMNS)
     profiles = countries.select("country_key", F.array(*scaler.profile()).alias("profile"))
-    if scaler.count <= block_size:
-        curves = 1
 
     random, axes = np.random.default_rng(seed), len(VALUE_COLUMNS)
     place = partial(

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from countrymart.operators.reshape import conform, labelled_rows
-from countrymart.schemas import TableSpec
+from countrymart.schemas import ABSENT_COLUMNS, TableSpec
 
 _KEY_SALTS = 4096
 
@@ -31,7 +31,8 @@ def set_aside(screened: DataFrame) -> DataFrame:
 def misfits(spec: TableSpec, columns: Collection[str]) -> dict[str, Column]:
     """For each sized one of ``columns``, the condition that its value does not fit the table.
 
-    Cleaned rows hold 0 for a missing figure, so a null measure is one that overflowed.
+    Cleaned rows hold 0 for a missing figure, so a null measure is one that overflowed, unless the row's
+    file did not have that column.
     """
     limits = spec.text_limits
     too_long = {name: F.length(name) > limits[name] for name in limits if name in columns}
@@ -40,6 +41,8 @@ def misfits(spec: TableSpec, columns: Collection[str]) -> dict[str, Column]:
         for name in spec.measures
         if name in columns
     }
+    if ABSENT_COLUMNS in columns:
+        too_large = {name: rule & ~F.array_contains(ABSENT_COLUMNS, name) for name, rule in too_large.items()}
     return too_long | too_large
 
 
@@ -95,10 +98,24 @@ def screen(
     All rows that share a primary key are rejected: none is picked as the winner. Columns that the
     candidates lack are null.
     """
-    rows = conform(candidates, spec.schema).distinct()
-    rows = flag_shared_keys(rows, spec.primary_key, "_shared")
+    schema = spec.schema
+    if ABSENT_COLUMNS in candidates.columns:
+        schema = schema.add(candidates.schema[ABSENT_COLUMNS])
+    rows = flag_shared_keys(conform(candidates, schema).distinct(), spec.primary_key, "_shared")
     rules = {f"no_{name}": F.isnull(name) for name in spec.primary_key}
     rules |= {"shared_key": F.col("_shared")} | misfit_rules(spec, candidates.columns)
+    return _with_reason(rows, spec, rules, read_parent)
+
+
+def screen_stored(rows: DataFrame, spec: TableSpec, read_parent: Callable[[str], DataFrame]) -> DataFrame:
+    """The rows of a stored table, whose primary key holds, with the ``reason`` why a database would refuse them."""
+    return _with_reason(conform(rows, spec.schema), spec, misfit_rules(spec, spec.text_limits), read_parent)
+
+
+def _with_reason(
+    rows: DataFrame, spec: TableSpec, rules: Mapping[str, Column], read_parent: Callable[[str], DataFrame]
+) -> DataFrame:
+    rules = dict(rules)
     for parent in spec.parents:
         found = f"_in_{parent.name}"
         keys = read_parent(parent.name).select(*parent.primary_key, F.lit(True).alias(found))

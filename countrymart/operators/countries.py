@@ -14,16 +14,25 @@ from pyspark.sql import functions as F
 
 from countrymart.defaults import DEFAULT_REGION
 from countrymart.functions.text import normalize_name
-from countrymart.operators.joins import lookup
+from countrymart.operators.joins import HotKeys, lookup
 from countrymart.operators.reshape import union_all
 from countrymart.schemas import RAW_NAME_COLUMNS
 
 
-def with_canonical_name(rows: DataFrame, raw_name: str, aliases: DataFrame) -> DataFrame:
-    """Add ``country_norm``, unless an earlier staging step did."""
+def _by_spelling(rows: DataFrame, raw_name: str, table: DataFrame, key: str, like: DataFrame | None) -> DataFrame:
+    spelling = {key: normalize_name(raw_name)}
+    hot = None if like is None else HotKeys(like.withColumns(spelling), [key])
+    return lookup(rows.withColumns(spelling), table, [key], hot=hot)
+
+
+def with_canonical_name(rows: DataFrame, raw_name: str, aliases: DataFrame, like: DataFrame | None = None) -> DataFrame:
+    """Add ``country_norm``, unless an earlier staging step did.
+
+    If ``rows`` is a stream or costly to compute, pass rows ``like`` them in which to look for hot names.
+    """
     if "country_norm" in rows.columns:
         return rows
-    named = lookup(rows.withColumn("alias_name", normalize_name(raw_name)), aliases, ["alias_name"])
+    named = _by_spelling(rows, raw_name, aliases, "alias_name", like)
     canonical = F.coalesce("target_name", "alias_name")
     return named.withColumn("country_norm", canonical).drop("alias_name", "target_name")
 
@@ -51,10 +60,9 @@ def spelling_keys(aliases: DataFrame, dim_country: DataFrame) -> DataFrame:
     return both.withColumnRenamed("alias_name", "spelling")
 
 
-def with_stored_key(rows: DataFrame, raw_name: str, keys: DataFrame) -> DataFrame:
+def with_stored_key(rows: DataFrame, raw_name: str, keys: DataFrame, like: DataFrame | None = None) -> DataFrame:
     """Add ``country_key`` from :func:`spelling_keys`; it is null for an unknown name."""
-    spelt = rows.withColumn("spelling", normalize_name(raw_name))
-    return lookup(spelt, keys, ["spelling"]).drop("spelling")
+    return _by_spelling(rows, raw_name, keys, "spelling", like).drop("spelling")
 
 
 def with_region(

@@ -47,11 +47,12 @@ class HotKeys:
     """The keys of ``rows`` that would each fill more than half a shuffle partition.
 
     They are counted in a sample when a join first needs them, and then serve every join of the same
-    source on these columns or more. They decide the balance of a join, never its result.
+    source on these columns or more. They decide the balance of a join, never its result. If the keys were
+    counted already, pass the stored counts as ``rows`` and name their ``count`` column.
     """
 
-    def __init__(self, rows: DataFrame, on: Sequence[str]):
-        self._rows = rows
+    def __init__(self, rows: DataFrame, on: Sequence[str], count: str | None = None):
+        self._rows, self._count = rows, count
         self._key_hash = F.xxhash64(*(F.col(name).cast(rows.schema[name].dataType) for name in on))
 
     @cached_property
@@ -60,8 +61,9 @@ class HotKeys:
         if self._rows.isStreaming:
             return {}
         partitions = int(self._rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        sample = self._rows.sample(_HOT_KEY_SAMPLE, seed=0).select(self._key_hash.alias("key_hash"))
-        seen = sample.rollup("key_hash").count().where(F.col("count") >= _LEAST_SIGHTINGS)
+        sample = self._rows if self._count else self._rows.sample(_HOT_KEY_SAMPLE, seed=0)
+        sightings = sample.select(self._key_hash, self._count or F.lit(1)).toDF("key_hash", "count")
+        seen = sightings.rollup("key_hash").agg(F.sum("count").alias("count")).where(F.col("count") >= _LEAST_SIGHTINGS)
         counts = dict(seen.orderBy(F.desc("count")).head(2 * partitions + 1))
         total = counts.pop(None, 0)
         found = defaultdict(list)

@@ -2,7 +2,8 @@
 
 Each text gets signatures such that two texts within two edits always share one. Only texts that
 share a signature are compared. Signatures cover the whole text, so a common beginning or ending,
-such as "republic of", does not bring unrelated names together.
+such as "republic of", does not bring unrelated names of up to 40 characters together. The signatures
+of longer texts are looser: those that differ only in one short word are often compared in vain.
 """
 
 from __future__ import annotations

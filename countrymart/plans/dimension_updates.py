@@ -41,7 +41,7 @@ def extend_dim_country(store: TableStore, gdp: DataFrame, codes: DataFrame) -> D
         F.count("country_code").alias("code_count"), F.min("country_code").alias("country_code")
     )
     rules = {"no_code": F.isnull("country_code"), "several_codes": F.col("code_count") > 1}
-    rules |= misfit_rules(DIM_COUNTRY, DIM_COUNTRY.columns)
+    rules |= misfit_rules(DIM_COUNTRY, DIM_COUNTRY.columns) | {"display_name_taken": F.col("_taken")}
     unseen = (
         list_countries(gdp, seeds={})
         .select("country_norm", "first_row")
@@ -49,8 +49,9 @@ def extend_dim_country(store: TableStore, gdp: DataFrame, codes: DataFrame) -> D
         .join(codes, "country_norm", "left")
         .withColumn("country_name", title_case("country_norm"))
         # Lower-casing does not undo every capital, as for a dotless i, so compare this form too.
-        .join(members(stored, "country_name"), "country_name", "left_anti")
+        .join(members(stored, "country_name").withColumn("_taken", F.lit(True)), "country_name", "left")
         .withColumn("reason", first_reason(rules))
+        .drop("_taken")
     )
     unseen, (last_key,) = concurrently(
         store.spark,

@@ -12,11 +12,11 @@ from countrymart.defaults import CURRENT_YEAR, MISSING_CATEGORY, SEED_COUNTRIES
 from countrymart.functions.numbers import index_text, or_zero, parse_number
 from countrymart.functions.text import title_case
 from countrymart.operators.constraints import first_reason, set_aside
-from countrymart.operators.joins import lookup
+from countrymart.operators.joins import HotKeys, lookup
 from countrymart.operators.ordering import number_rows
 from countrymart.operators.reshape import compute_once, union_all, year_columns
 from countrymart.plans.staging import years_named
-from countrymart.schemas import CATEGORY_COLUMNS, INDEX_TYPE, VALUE_COLUMNS
+from countrymart.schemas import ABSENT_COLUMNS, CATEGORY_COLUMNS, INDEX_TYPE, VALUE_COLUMNS
 from countrymart.session import concurrently
 from countrymart.sources.constants import constant_table
 from countrymart.sources.scratch import materialize
@@ -77,7 +77,7 @@ def country_keys(roster: DataFrame) -> DataFrame:
     return coded.groupBy("country_norm").agg(F.min("country_key").alias("country_key"))
 
 
-def unmatched_rows(rows: DataFrame, roster: DataFrame) -> DataFrame:
+def unmatched_rows(rows: DataFrame, roster: DataFrame, hot: HotKeys | None = None) -> DataFrame:
     """The staged rows that a load drops because their country gets no key, with the ``reason``."""
     status = roster.groupBy("country_norm").agg(
         F.bool_or("in_population").alias("_in_population"),
@@ -91,7 +91,7 @@ def unmatched_rows(rows: DataFrame, roster: DataFrame) -> DataFrame:
             "no_code": ~F.col("_coded"),
         }
     )
-    looked_up = lookup(rows, status, ["country_norm"])
+    looked_up = lookup(rows, status, ["country_norm"], hot=hot)
     return set_aside(looked_up.select(*rows.columns, reason.alias("reason")))
 
 
@@ -108,8 +108,12 @@ def build_dim_time(
     """One row per year that either source names, and for the current year. Gaps stay."""
     fixed = [(year,) for year in (current_year, *year_columns(gdp).values())]
     named = years_named(*(source for source in (gdp, population) if "year_text" in source.columns))
-    years = named.unionByName(constant_table(gdp.sparkSession, fixed, "year_value int"))
-    return years.distinct().select(
+    return describe_years(named.unionByName(constant_table(gdp.sparkSession, fixed, "year_value int")), current_year)
+
+
+def describe_years(years: DataFrame, current_year: int = CURRENT_YEAR) -> DataFrame:
+    """The row of the time dimension for each distinct ``year_value``."""
+    return years.select("year_value").distinct().select(
         F.col("year_value").cast("bigint").alias("time_key"),
         "year_value",
         (F.col("year_value") < current_year).alias("is_historical"),
@@ -120,7 +124,8 @@ def build_dim_time(
 def clean_survey(survey: DataFrame) -> DataFrame:
     """Clean the index values and fill the missing categories that ``survey`` has columns for.
 
-    A value is 0 if it is missing or unreadable, and null if it does not fit its column.
+    A value is 0 if it is missing or unreadable, and null if it does not fit its column. A column that a
+    row's own file lacked stays null.
     """
     values = [name for name in VALUE_COLUMNS if name in survey.columns]
     categories = [name for name in CATEGORY_COLUMNS if name in survey.columns]
@@ -128,14 +133,19 @@ def clean_survey(survey: DataFrame) -> DataFrame:
     indices = F.transform(
         F.array(*map(index_text, values)), lambda text: or_zero(parse_number(text)).try_cast(INDEX_TYPE)
     )
-    return (
+    cleaned = (
         compute_once(survey, {"_indices": indices})
         .withColumns({name: F.get("_indices", i) for i, name in enumerate(values)})
         .drop("_indices")
         .fillna(MISSING_CATEGORY, subset=categories)
     )
+    if ABSENT_COLUMNS not in survey.columns:
+        return cleaned
+    return cleaned.withColumns(
+        {name: F.when(~F.array_contains(ABSENT_COLUMNS, name), F.col(name)) for name in values + categories}
+    )
 
 
-def build_dim_quality(survey: DataFrame, roster: DataFrame) -> DataFrame:
+def build_dim_quality(survey: DataFrame, roster: DataFrame, hot: HotKeys | None = None) -> DataFrame:
     """Every staged survey row whose country has a key, cleaned and with that ``country_key``."""
-    return clean_survey(lookup(survey, country_keys(roster), ["country_norm"], "inner"))
+    return clean_survey(lookup(survey, country_keys(roster), ["country_norm"], "inner", hot))

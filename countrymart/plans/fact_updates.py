@@ -20,9 +20,10 @@ from countrymart.operators.joins import lookup
 from countrymart.operators.merging import upsert, with_outcome
 from countrymart.operators.ordering import latest, members
 from countrymart.operators.reshape import year_columns
-from countrymart.plans.facts import fact_measures, population_in_gdp_years, time_key
-from countrymart.plans.staging import RELEASE_ORDER, gdp_figures, population_figures
-from countrymart.schemas import FACT, GDP_TYPE
+from countrymart.plans.dimensions import describe_years
+from countrymart.plans.facts import fact_measures, time_key
+from countrymart.plans.staging import RELEASE_ORDER, gdp_figures, in_gdp_years, population_figures
+from countrymart.schemas import DIM_TIME, FACT, GDP_TYPE
 from countrymart.session import concurrently
 from countrymart.sources.scratch import materialize
 from countrymart.sources.store import Draft, TableStore
@@ -30,27 +31,21 @@ from countrymart.sources.store import Draft, TableStore
 _KEY = list(FACT.primary_key)
 
 
-def upsert_gdp_revisions(
-    store: TableStore, feed: DataFrame, keys: DataFrame, dim_time: DataFrame
-) -> DataFrame:
+def upsert_gdp_revisions(store: TableStore, feed: DataFrame, keys: DataFrame, dim_time: DataFrame | None) -> DataFrame:
     """Merge the latest usable GDP record of each country-year into the fact.
 
-    Returns the whole fact with each row's ``outcome``: ``inserted``, ``updated`` or ``kept``. The
-    changed rows go to ``gdp_revisions`` too, and other records to ``unusable_gdp_records``.
+    Returns the whole fact with each row's ``outcome``: ``inserted``, ``updated`` or ``kept``. The changed rows
+    go to ``gdp_revisions`` too, with their unrounded ``gdp``, and other records to ``unusable_gdp_records``.
+    Only the years of ``dim_time`` are usable. Without it all are, and the store's time dimension gains the new ones.
     """
     draft = store.draft()
     records = gdp_figures(with_stored_key(feed, "country_name", keys)).select("*", time_key())
-    known_years = dim_time.select("time_key", F.lit(True).alias("_known_year"))
-    reason = first_reason(
-        {
-            "unknown_country": F.isnull("country_key"),
-            "no_year": F.isnull("time_key"),
-            "not_in_dim_time": F.isnull("_known_year"),
-            "no_number": F.isnull("gdp"),
-            "misfit_gdp_usd": F.isnull(F.col("gdp").try_cast(GDP_TYPE)),
-        }
-    )
-    screened = lookup(records, known_years, ["time_key"]).withColumn("reason", reason)
+    rules = {"unknown_country": F.isnull("country_key"), "no_year": F.isnull("time_key")}
+    if dim_time is not None:
+        records = lookup(records, dim_time.select("time_key", F.lit(True).alias("_known_year")), ["time_key"])
+        rules["not_in_dim_time"] = F.isnull("_known_year")
+    rules |= {"no_number": F.isnull("gdp"), "misfit_gdp_usd": F.isnull(F.col("gdp").try_cast(GDP_TYPE))}
+    screened = records.withColumn("reason", first_reason(rules))
     winners = latest(accepted(screened).select(*_KEY, *RELEASE_ORDER, "gdp"), _KEY, RELEASE_ORDER)
 
     stored = draft.read(FACT.name).select(*_KEY, "population", F.lit(True).alias("_stored"))
@@ -60,6 +55,7 @@ def upsert_gdp_revisions(
         F.when(F.col("_stored"), F.col("population")).otherwise(0).alias("population"),
         per_capita(F.col("gdp"), F.col("population")).alias("gdp_per_capita"),
         F.when(F.col("_stored"), "updated").otherwise("inserted").alias("outcome"),
+        "gdp",
     )
     unusable = set_aside(screened).select(*feed.columns, "reason")
     revisions, _ = concurrently(
@@ -67,14 +63,20 @@ def upsert_gdp_revisions(
         partial(draft.replace, "gdp_revisions", revisions),
         partial(draft.replace, "unusable_gdp_records", unusable),
     )
+    if dim_time is None:
+        years = describe_years(revisions.select(F.col("time_key").cast("int").alias("year_value")))
+        draft.append(DIM_TIME.name, years.join(draft.read(DIM_TIME.name), "time_key", "left_anti"))
     _upsert_fact(draft, revisions)
     return with_outcome(draft.publish().read(FACT.name), revisions, _KEY)
 
 
-def backfill_population(store: TableStore, feed: DataFrame, keys: DataFrame) -> DataFrame:
+def backfill_population(
+    store: TableStore, feed: DataFrame, keys: DataFrame, revisions: DataFrame | None = None
+) -> DataFrame:
     """Fill populations that are 0 or null from the latest record of at least one person.
 
-    Returns the filled rows as the fact now holds them. They go to ``population_backfill`` too.
+    Returns the filled rows as the fact now holds them. They go to ``population_backfill`` too. A row among the
+    GDP ``revisions`` gets the GDP per capita that merging them again would give it.
     """
     draft = store.draft()
     gaps = draft.read(FACT.name).where(or_zero("population") == 0).select(*_KEY, "gdp_usd")
@@ -82,12 +84,12 @@ def backfill_population(store: TableStore, feed: DataFrame, keys: DataFrame) ->
     usable = records.where(F.col("population") >= 1).select(
         "country_key", time_key(), *RELEASE_ORDER, "population"
     )
-    filled = gaps.join(latest(usable, _KEY, RELEASE_ORDER), _KEY).select(
-        *_KEY,
-        "gdp_usd",
-        round_whole("population").alias("population"),
-        per_capita(F.col("gdp_usd"), F.col("population")).alias("gdp_per_capita"),
-    )
+    filled = gaps.join(latest(usable, _KEY, RELEASE_ORDER), _KEY)
+    people, per_head = round_whole("population"), per_capita(F.col("gdp_usd"), F.col("population"))
+    if revisions is not None:
+        filled = filled.join(revisions.select(*_KEY, "gdp"), _KEY, "left")
+        per_head = F.when(F.isnull("gdp"), per_head).otherwise(per_capita(F.col("gdp"), people))
+    filled = filled.select(*_KEY, "gdp_usd", people.alias("population"), per_head.alias("gdp_per_capita"))
     filled = draft.replace("population_backfill", filled)
     _upsert_fact(draft, filled)
     return draft.publish().read(FACT.name).join(filled, _KEY, "left_semi")
@@ -104,7 +106,7 @@ def reload_sheet_years(
     years = list(year_columns(sheet).values())
     keyed = with_stored_key(sheet, "country", keys)
     current = _current_sheet_rows(keyed)
-    records = population_in_gdp_years(population_feed, sheet)
+    records = population_figures(population_feed.where(in_gdp_years(sheet)))
     population = with_stored_key(records, "country_or_area", keys).select(
         "country_key", time_key(), *RELEASE_ORDER, "population"
     )

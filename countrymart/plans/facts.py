@@ -7,17 +7,17 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from countrymart.functions.numbers import or_zero, parse_year, per_capita, round_whole
+from countrymart.functions.numbers import or_zero, per_capita, round_whole
 from countrymart.operators.countries import with_canonical_name
 from countrymart.operators.joins import lookup
-from countrymart.operators.reshape import union_all, year_columns
+from countrymart.operators.reshape import union_all
 from countrymart.plans.dimensions import country_keys, country_roster
 from countrymart.plans.staging import (
     COUNTRY_YEAR,
+    StagedSources,
     gdp_figures,
     latest_figures,
     population_figures,
-    years_named,
 )
 from countrymart.schemas import GDP_TYPE
 from countrymart.session import concurrently
@@ -26,6 +26,9 @@ from countrymart.sources.scratch import materialize
 # Stands for the year of a GDP cell that has none, so that the cell survives joins and gets rejected.
 _NO_YEAR = 0
 
+# Behind a key that is rejected for one of these reasons there can be any number of figures.
+CONFLICTS = ("shared_key", "no_time_key")
+
 
 def fact_measures() -> list[Column]:
     """The three stored measures, from the unrounded numbers ``gdp`` and ``population``.
@@ -45,35 +48,25 @@ def time_key() -> Column:
     return F.nullif("year_value", F.lit(_NO_YEAR)).cast("bigint").alias("time_key")
 
 
-def population_in_gdp_years(population: DataFrame, gdp: DataFrame) -> DataFrame:
-    """The population figures of the few years that GDP covers, picked out before any shuffle."""
-    if sheet_years := year_columns(gdp):
-        return population_figures(population.where(parse_year("year_text").isin(*sheet_years.values())))
-    # There are at most 9,999 years.
-    years = F.broadcast(years_named(gdp).distinct())
-    covered = population.join(years, parse_year("year_text") == years["year_value"], "left_semi")
-    return population_figures(covered)
-
-
-def yearly_figures(gdp: DataFrame, population: DataFrame) -> DataFrame:
+def yearly_figures(sources: StagedSources) -> DataFrame:
     """Store the figures that the fact is built from: rows with either ``gdp`` or ``population``.
 
     A missing or unreadable figure is 0, so null always means that a row is of the other source.
     """
-    dated = gdp_figures(gdp).fillna(_NO_YEAR, subset=["year_value"])
+    dated = gdp_figures(sources.gdp).fillna(_NO_YEAR, subset=["year_value"])
     cells = dated.select(*COUNTRY_YEAR, or_zero("gdp").alias("gdp"))
-    counts = population_in_gdp_years(population, gdp).select(
+    counts = population_figures(sources.population.where(sources.in_gdp_years)).select(
         *COUNTRY_YEAR, or_zero("population").alias("population")
     )
     return materialize(union_all([cells, counts]), "figures")
 
 
-def figures_and_roster(gdp: DataFrame, population: DataFrame, codes: DataFrame) -> tuple[DataFrame, ...]:
+def figures_and_roster(sources: StagedSources) -> tuple[DataFrame, ...]:
     """The :func:`yearly_figures` and the country roster, computed and stored at the same time."""
     return concurrently(
-        gdp.sparkSession,
-        lambda: yearly_figures(gdp, population),
-        lambda: materialize(country_roster(gdp, codes), "roster"),
+        sources.gdp.sparkSession,
+        lambda: yearly_figures(sources),
+        lambda: materialize(country_roster(sources.gdp, sources.codes), "roster"),
     )
 
 
@@ -104,9 +97,9 @@ def fact_candidates(figures: DataFrame, roster: DataFrame) -> DataFrame:
     """The rows of :func:`build_fact` that decide what a load accepts, from one aggregation.
 
     A load accepts a country-year only if all its rows are equal. Every measure moves one way with
-    GDP and with positive population, so they are all equal exactly when the rows of the extreme
-    figures are. The result is partitioned by country, which the calendar bounds in size, and that
-    serves all later checks.
+    GDP and with positive population, and overflows last for the GDP nearest to 0. So all rows are equal
+    exactly when those of that figure and of the extreme ones are. The result is partitioned by country,
+    which the calendar bounds in size, and that serves all later checks.
     """
 
     def extremes_of(measure: str, *between: Column) -> Column:
@@ -115,9 +108,10 @@ def fact_candidates(figures: DataFrame, roster: DataFrame) -> DataFrame:
         return F.when(least < greatest, several).otherwise(F.array(least)).alias(measure)
 
     least_positive = F.min(F.when(F.col("population") > 0, F.col("population")))
+    nearest_zero = F.min_by("gdp", F.abs("gdp"))
     return (
         figures.groupBy(*COUNTRY_YEAR)
-        .agg(F.count("gdp").alias("cells"), extremes_of("gdp"), extremes_of("population", least_positive))
+        .agg(F.count("gdp").alias("cells"), extremes_of("gdp", nearest_zero), extremes_of("population", least_positive))
         .where(F.col("cells") > 0)
         .join(country_keys(roster), "country_norm")
         .withColumn("gdp", F.explode_outer("gdp"))
@@ -127,13 +121,21 @@ def fact_candidates(figures: DataFrame, roster: DataFrame) -> DataFrame:
     )
 
 
-def all_rejected_rows(rejected: DataFrame, figures: DataFrame, roster: DataFrame) -> DataFrame:
-    """Every row of :func:`build_fact` whose key the ``rejected`` candidates have, with their ``reason``."""
+def conflicting_figures(rejected: DataFrame, figures: DataFrame, roster: DataFrame) -> DataFrame:
+    """The distinct figures of each key whose ``rejected`` candidates are in conflict, with the ``reason``.
+
+    A key with m GDP figures and n populations has m + n rows here, where the fact would have m times n.
+    """
     year = F.coalesce("time_key", F.lit(_NO_YEAR)).cast("int").alias("year_value")
-    keys = rejected.select("country_key", year, "reason").distinct().join(country_keys(roster), "country_key")
-    behind = materialize(lookup(figures, keys, COUNTRY_YEAR, "inner").distinct(), "rejected_figures")
-    paired = _with_populations(behind.where(F.col("gdp").isNotNull()), behind)
-    return paired.select("country_key", time_key(), *fact_measures(), "reason").distinct()
+    keys = rejected.where(F.col("reason").isin(*CONFLICTS)).select("country_key", year, "reason").distinct()
+    return lookup(figures, keys.join(country_keys(roster), "country_key"), COUNTRY_YEAR, "inner").distinct()
+
+
+def all_rejected_rows(rejected: DataFrame, conflicts: DataFrame) -> DataFrame:
+    """Every row of :func:`build_fact` that a load refused, by pairing its :func:`conflicting_figures`."""
+    paired = _with_populations(conflicts.where(F.col("gdp").isNotNull()), conflicts)
+    contested = paired.select("country_key", time_key(), *fact_measures(), "reason").distinct()
+    return rejected.where(~F.col("reason").isin(*CONFLICTS)).unionByName(contested)
 
 
 def build_fact_as_of(

@@ -4,6 +4,7 @@ Besides the four warehouse tables, a load publishes what explains them:
 
 * ``country_roster``: every country's key and codes, which accounts for gaps in the keys;
 * ``rejected_<table>``: rows that break a key or a column size, with their ``reason``;
+* ``conflicting_figures``: all figures behind a contested fact key, of which the rejects show only the extremes;
 * ``unmatched_gdp`` and ``unmatched_quality``: source rows whose country got no key, with theirs.
 """
 
@@ -18,7 +19,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from countrymart.defaults import CURRENT_YEAR, SEED_COUNTRIES
-from countrymart.operators.constraints import accepted, screen, set_aside
+from countrymart.operators.constraints import accepted, screen
+from countrymart.operators.joins import HotKeys, lookup
 from countrymart.operators.reshape import union_all
 from countrymart.plans import dimensions, facts
 from countrymart.plans.staging import StagedSources, stage_exports, stage_files
@@ -31,15 +33,15 @@ from countrymart.schemas import (
     TableSpec,
 )
 from countrymart.session import concurrently
-from countrymart.sources.files import extract
 from countrymart.sources.folder import DataFolder
 from countrymart.sources.scratch import materialize
-from countrymart.sources.store import Draft, Release, TableStore
+from countrymart.sources.store import DESTINATION, Draft, Release, TableStore
 from countrymart.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 
 ROSTER_TABLE = "country_roster"
+CONFLICTS_TABLE = "conflicting_figures"
 _ROSTER_SCHEMA = "country_norm string, country_key bigint, country_code string, in_population boolean"
 
 # Called with "dimensions" and then "fact" once these are written, before anything is published.
@@ -75,7 +77,7 @@ def load_files(
 ) -> Release:
     """Stage a delivery of files, or a folder of them, and rebuild the warehouse from it."""
     store = TableStore(spark, target)
-    staging = stage_files(extract(spark, delivery), aliases, store)
+    staging = stage_files(delivery, aliases, store)
     return load_warehouse(StagedSources.from_staging(staging.read), store)
 
 
@@ -86,10 +88,11 @@ def load_exports(
     population_xml: str,
     target: str | None,
     aliases: DataFrame,
+    multi_line: bool = True,
 ) -> Release:
     """Stage one export of each source, however large, and rebuild the warehouse from them."""
     store = TableStore(spark, target)
-    staging = stage_exports(survey_csv, gdp_workbooks, population_xml, aliases, store)
+    staging = stage_exports(survey_csv, gdp_workbooks, population_xml, aliases, store, multi_line)
     return load_warehouse(StagedSources.from_staging(staging.read), store)
 
 
@@ -105,7 +108,9 @@ def create_warehouse(store: TableStore) -> None:
 def copy_tables(tables: Mapping[str, DataFrame], store: TableStore) -> Release:
     """Bring existing warehouse tables into a store, in their declared types and layout."""
     draft = store.draft()
-    _write(draft, tables)
+    specs = (spec for spec in WAREHOUSE_TABLES if spec.name in tables)
+    writes = (partial(draft.replace, s.name, tables[s.name].to(s.schema), s.partition_by) for s in specs)
+    concurrently(store.spark, *writes)
     return draft.publish()
 
 
@@ -124,41 +129,30 @@ def load_warehouse(
     release's ``row_counts`` note says how many rows were loaded and how many set aside, and why.
     """
     create_warehouse(store)
-    draft = store.draft(load_id)
+    draft, sources = store.draft(load_id), sources.reduced()
+    hot_in_survey = HotKeys(sources.quality, ["country_norm"])
 
     def load_countries() -> DataFrame:
         if not draft.recover(ROSTER_TABLE, StructType.fromDDL(_ROSTER_SCHEMA)):
             draft.replace(ROSTER_TABLE, dimensions.country_roster(sources.gdp, sources.codes, seeds))
         roster = draft.read(ROSTER_TABLE)
-        _write(draft, _screen_table(draft, DIM_COUNTRY, dimensions.build_dim_country(roster)))
+        _load_table(draft, DIM_COUNTRY, dimensions.build_dim_country(roster))
         return roster
 
     def load_years() -> None:
-        years = dimensions.build_dim_time(sources.gdp, sources.population, current_year)
-        _write(draft, _screen_table(draft, DIM_TIME, years))
-
-    def load_quality() -> None:
-        quality = dimensions.build_dim_quality(sources.quality, roster)
-        _write(draft, _screen_table(draft, DIM_QUALITY, quality))
-
-    def screen_fact() -> dict[str, DataFrame]:
-        tables = _screen_table(draft, FACT, facts.fact_candidates(figures, roster))
-        if tables:
-            tables[rejects_of(FACT)] = facts.all_rejected_rows(tables[rejects_of(FACT)], figures, roster)
-        return tables
-
-    read_figures = partial(facts.yearly_figures, sources.gdp, sources.population)
-    roster, figures, _ = concurrently(store.spark, load_countries, read_figures, load_years)
-    fact_tables, *_ = concurrently(
+        _load_table(draft, DIM_TIME, dimensions.build_dim_time(sources.gdp, sources.population, current_year))
+
+    roster, figures, _ = concurrently(store.spark, load_countries, partial(facts.yearly_figures, sources), load_years)
+    concurrently(
         store.spark,
-        screen_fact,
-        load_quality,
-        partial(_write_unmatched, draft, "unmatched_quality", sources.quality, roster),
-        partial(_write_unmatched, draft, "unmatched_gdp", sources.gdp, roster),
+        partial(_load_table, draft, DIM_QUALITY, dimensions.build_dim_quality(sources.quality, roster, hot_in_survey)),
+        lambda: _keep(draft, "unmatched_quality", dimensions.unmatched_rows(sources.quality, roster, hot_in_survey)),
+        lambda: _keep(draft, "unmatched_gdp", dimensions.unmatched_rows(sources.gdp, roster)),
     )
     on_progress("dimensions")
 
-    _write(draft, fact_tables)
+    _load_table(draft, FACT, facts.fact_candidates(figures, roster))
+    _keep(draft, CONFLICTS_TABLE, facts.conflicting_figures(draft.read(rejects_of(FACT)), figures, roster))
     on_progress("fact")
 
     draft.notes["row_counts"] = _count_rows(draft)
@@ -169,13 +163,14 @@ def load_warehouse(
 def preview_warehouse(sources: StagedSources) -> Warehouse:
     """The four tables that a load of ``sources`` would publish, kept in scratch space only."""
     tables: dict[str, DataFrame] = {}
+    sources = sources.reduced()
 
     def keep(spec: TableSpec, build: Callable[..., DataFrame], *inputs: DataFrame) -> None:
         screened = screen(build(*inputs), spec, tables.__getitem__)
         tables[spec.name] = accepted(materialize(screened, spec.name))
 
     def keep_countries() -> tuple[DataFrame, DataFrame]:
-        figures, roster = facts.figures_and_roster(sources.gdp, sources.population, sources.codes)
+        figures, roster = facts.figures_and_roster(sources)
         keep(DIM_COUNTRY, dimensions.build_dim_country, roster)
         return roster, figures
 
@@ -190,59 +185,53 @@ def preview_warehouse(sources: StagedSources) -> Warehouse:
     return Warehouse(tables.__getitem__)
 
 
+def rejected_facts(release: Release) -> DataFrame:
+    """Every fact row that the load of a release refused, with its ``reason``. Conflicts are paired only here."""
+    return facts.all_rejected_rows(release.read(rejects_of(FACT)), release.read(CONFLICTS_TABLE))
+
+
 def load_outcomes(release: Release) -> DataFrame:
-    """How many rows the load of a release put in each table, by ``outcome``: ``loaded`` or a reason."""
-    outcomes = {spec.name: F.lit("loaded") for spec in WAREHOUSE_TABLES}
-    set_aside_tables = [*map(rejects_of, WAREHOUSE_TABLES), "unmatched_gdp", "unmatched_quality"]
-    outcomes |= dict.fromkeys(set_aside_tables, F.col("reason"))
+    """How many rows the load of a release put in each table, by ``outcome``: ``loaded`` or a reason.
+
+    A contested fact key counts with its conflicting figures, not with their pairs.
+    """
+    tables = {spec.name: release.read(spec.name).select(F.lit("loaded").alias("reason")) for spec in WAREHOUSE_TABLES}
+    set_aside = [*map(rejects_of, WAREHOUSE_TABLES), CONFLICTS_TABLE, "unmatched_gdp", "unmatched_quality"]
+    tables |= {name: release.read(name) for name in set_aside}
+    tables[rejects_of(FACT)] = tables[rejects_of(FACT)].where(~F.col("reason").isin(*facts.CONFLICTS))
     labelled = union_all(
-        release.read(table).select(F.lit(table).alias("table_name"), outcome.alias("outcome"))
-        for table, outcome in outcomes.items()
+        rows.select(F.lit(name).alias("table_name"), F.col("reason").alias("outcome")) for name, rows in tables.items()
     )
     return labelled.groupBy("table_name", "outcome").agg(F.count("*").alias("row_count"))
 
 
 def describe_facts(warehouse: Warehouse) -> DataFrame:
-    """Each fact row with its country, year and overall quality index, to look over a load."""
+    """Each fact row with its country, year and overall quality index, or nulls, to look over a load."""
     return (
-        warehouse.dated_fact()
-        .join(warehouse.countries, "country_key")
+        lookup(warehouse.fact, warehouse.years, ["time_key"])
+        .join(warehouse.countries, "country_key", "left")
         .join(warehouse.quality, "country_key", "left")
-        .select(
-            *DIM_COUNTRY.columns, "time_key", "is_historical", *FACT.measures, "quality_of_life_value"
-        )
+        .select(*DIM_COUNTRY.columns, "time_key", "is_historical", *FACT.measures, "quality_of_life_value")
     )
 
 
-def _write(draft: Draft, tables: Mapping[str, DataFrame]) -> None:
-    """Write some tables side by side, those of the warehouse in their declared types and layout."""
-    specs = {spec.name: spec for spec in WAREHOUSE_TABLES}
+def write_screened(draft: Draft, spec: TableSpec, screened: DataFrame) -> None:
+    """Write, in one pass, the rows without a ``reason`` to their table and the others to its rejects."""
+    destination = F.when(F.isnull("reason"), spec.name).otherwise(rejects_of(spec))
+    draft.write_split(screened.withColumn(DESTINATION, destination), _with_rejects(spec), spec.partition_by)
 
-    def write(name: str, rows: DataFrame) -> None:
-        if spec := specs.get(name):
-            draft.replace(name, rows.to(spec.schema), spec.partition_by)
-        else:
-            draft.replace(name, rows)
 
-    concurrently(draft.spark, *(partial(write, *table) for table in tables.items()))
+def _with_rejects(spec: TableSpec) -> dict[str, StructType]:
+    return {spec.name: spec.schema, rejects_of(spec): spec.schema.add("reason", "string")}
 
 
-def _screen_table(draft: Draft, spec: TableSpec, candidates: DataFrame) -> dict[str, DataFrame]:
-    """Check the candidates against the draft's parent tables, and return both outcomes to write.
-
-    Nothing is left to write if a stopped load wrote both.
-    """
-    rejects = rejects_of(spec)
-    if draft.recover(spec.name, spec.schema, spec.partition_by) and draft.recover(
-        rejects, spec.schema.add("reason", "string")
-    ):
-        return {}
-    screened = materialize(screen(candidates, spec, draft.read), spec.name)
-    return {spec.name: accepted(screened), rejects: set_aside(screened)}
+def _load_table(draft: Draft, spec: TableSpec, candidates: DataFrame) -> None:
+    """Check the candidates against the draft's parent tables and write them, unless a stopped load did."""
+    if not draft.recover_split(_with_rejects(spec), spec.partition_by):
+        write_screened(draft, spec, screen(candidates, spec, draft.read))
 
 
-def _write_unmatched(draft: Draft, table: str, staged: DataFrame, roster: DataFrame) -> None:
-    rows = dimensions.unmatched_rows(staged, roster)
+def _keep(draft: Draft, table: str, rows: DataFrame) -> None:
     if not draft.recover(table, rows.schema):
         draft.replace(table, rows)
 

@@ -169,12 +169,25 @@ def _outcomes(spec: TableSpec, candidates: str) -> str:
         SELECT CASE {cases} ELSE 'loaded' END AS outcome
         FROM (SELECT DISTINCT {", ".join(spec.columns)} FROM ({candidates}))
     )
+    WHERE outcome <> 'shared_key' OR '{spec.name}' <> 'fact_country_metrics'
     """
 
 
+_CONFLICTING_FIGURES = f"""
+SELECT 'conflicting_figures', 'shared_key'
+FROM (
+    SELECT country_norm, year_value AS time_key, 'gdp', coalesce(gdp, 0) FROM {SHEET_CELLS}
+    UNION
+    SELECT country_norm, year_value, 'population', coalesce(people, 0) FROM {POPULATION_RECORDS}
+)
+JOIN {_NEW_KEYS} USING (country_norm)
+JOIN (SELECT country_key, time_key FROM ({BUILD_FACT}) GROUP BY ALL HAVING count(*) > 1) USING (country_key, time_key)
+"""
+
 _OUTCOMES = union_all(
     [
         *map(_outcomes, WAREHOUSE_TABLES, (BUILD_DIM_COUNTRY, BUILD_DIM_TIME, BUILD_DIM_QUALITY, BUILD_FACT)),
+        _CONFLICTING_FIGURES,
         f"""SELECT if(source_name = 'gdp_wide', 'unmatched_gdp', 'unmatched_quality'), reason
             FROM ({UNMATCHED_ROWS})""",
     ]
@@ -268,6 +281,7 @@ JOIN (
     GROUP BY ALL HAVING count(DISTINCT country_code) = 1
 ) USING (country_norm)
 ANTI JOIN {STORED_KEYS} USING (country_norm)
+ANTI JOIN dim_country ON country_name = {title_cased("country_norm")}
 WHERE length(country_norm) <= 100 AND length(code) <= 3
 """
 
@@ -288,6 +302,32 @@ UNION ALL
 SELECT *, 'kept' FROM dim_quality_of_life ANTI JOIN revisions USING (country_key)
 """
 
+
+def _after(query: str, **tables: str) -> str:
+    """``query`` over ``tables`` in place of the stored ones of the same names."""
+    return f"WITH {', '.join(f'{name} AS (FROM {source})' for name, source in tables.items())} FROM ({query})"
+
+
+UPDATE_WAREHOUSE = f"""
+WITH countries AS (SELECT * EXCLUDE (is_new) FROM ({EXTEND_DIM_COUNTRY})),
+quality AS ({_after(MERGE_QUALITY_SURVEY, dim_country="countries")}),
+years AS (
+    SELECT time_key, is_historical FROM dim_time
+    UNION
+    SELECT year_value, year_value < 2025 FROM {GDP_RECORDS}
+    WHERE country_norm IN (SELECT lower(countries.country_name) FROM countries) AND year_value IS NOT NULL
+        AND abs(round(gdp, 2)) < 10000000000000 AND year_value NOT IN (SELECT time_key FROM dim_time)
+),
+revised AS ({_after(UPSERT_GDP_REVISIONS, dim_country="countries", dim_time="years")}),
+gaps AS ({_after(BACKFILL_POPULATION, dim_country="countries", fact_country_metrics="revised")}),
+filled AS (FROM gaps UNION ALL SELECT * EXCLUDE (outcome) FROM revised ANTI JOIN gaps USING (country_key, time_key)),
+facts AS ({_after(UPSERT_GDP_REVISIONS, dim_country="countries", dim_time="years", fact_country_metrics="filled")})
+SELECT country_key, country_name, country_code, time_key, is_historical, gdp_usd, population,
+       gdp_per_capita, quality_of_life_value
+FROM facts
+LEFT JOIN countries USING (country_key) LEFT JOIN years USING (time_key) LEFT JOIN quality USING (country_key)
+"""
+
 APPEND_QUALITY_BY_NAME = f"""
 FROM dim_quality_of_life
 UNION ALL BY NAME

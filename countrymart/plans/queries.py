@@ -18,6 +18,8 @@ from countrymart.plans import (
     fact_updates,
     facts,
     history,
+    incremental,
+    lineage,
     load,
     recovery,
     staging,
@@ -63,7 +65,7 @@ def extract_population_xml(spark: SparkSession, data_dir: str, target: str | Non
 def stage_source_files(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Stage all delivered files, and count what the staging tables hold for each country."""
     folder, store = DataFolder(spark, data_dir), TableStore(spark, target)
-    staged = staging.stage_files(extract(spark, folder.delivery()), folder.aliases(), store)
+    staged = staging.stage_files(folder.delivery(), folder.aliases(), store)
     return staging.summarize_staging(staged)
 
 
@@ -107,9 +109,8 @@ def build_dim_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """GDP aligned with population per country and year, with GDP per capita."""
-    folder = DataFolder(spark, data_dir)
-    gdp, population = folder.read_named("gdp_wide"), folder.read_named("population_records")
-    return facts.build_fact(*facts.figures_and_roster(gdp, population, folder.codes()))
+    sources = StagedSources.from_folder(DataFolder(spark, data_dir))
+    return facts.build_fact(*facts.figures_and_roster(sources.reduced()))
 
 
 def build_fact_as_of(
@@ -129,6 +130,13 @@ def etl_files_to_warehouse(spark: SparkSession, data_dir: str, target: str | Non
     return load.describe_facts(Warehouse(release.read))
 
 
+def trace_fact_sources(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Run the whole load from the delivered files, and name the files behind each fact."""
+    folder = DataFolder(spark, data_dir)
+    files = folder.delivery()
+    return lineage.trace_fact_sources(load.load_files(spark, files, target, folder.aliases()), files)
+
+
 def refresh_warehouse(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Rebuild the warehouse from the landed sources, and return the facts that it published."""
     return load.describe_facts(Warehouse(load.refresh_warehouse(spark, data_dir, target).read))
@@ -145,6 +153,12 @@ def resume_stopped_refresh(spark: SparkSession, data_dir: str, target: str | Non
     return recovery.rehearse_restart(spark, data_dir, store.root.path)
 
 
+def update_warehouse(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Bring a copy of the stored warehouse up to date from all landed sources, and return its facts."""
+    store = _working_copy(DataFolder(spark, data_dir), target, *WAREHOUSE_TABLES)
+    return load.describe_facts(Warehouse(incremental.update_warehouse(spark, data_dir, store.root.path).read))
+
+
 def upsert_gdp_revisions(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Merge the GDP feed's new and revised figures into a copy of the stored fact."""
     folder = DataFolder(spark, data_dir)

@@ -2,23 +2,30 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
-from dataclasses import dataclass
+import logging
+from collections.abc import Callable
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from countrymart.functions.numbers import parse_number, parse_year
 from countrymart.operators.countries import country_codes, with_canonical_name
+from countrymart.operators.joins import fits_broadcast
 from countrymart.operators.ordering import latest
 from countrymart.operators.reshape import compute_once, union_all, unpivot_years, year_columns
-from countrymart.sources.files import Extract, extract
+from countrymart.sources.files import as_files, decode_files
 from countrymart.sources.folder import DataFolder
 from countrymart.sources.population_xml import scan_population_xml
-from countrymart.sources.store import Release, TableStore
-from countrymart.sources.survey_csv import scan_survey_csv
+from countrymart.sources.scratch import materialize
+from countrymart.sources.store import DESTINATION, Draft, Release, TableStore
+from countrymart.sources.survey_csv import MALFORMED_RECORD, TOO_MANY_CELLS, scan_survey_csv
+
+logger = logging.getLogger(__name__)
 
 QUARANTINE_TABLE = "unreadable_files"
+MALFORMED_TABLE = "malformed_survey_records"
 
 # The staging tables of a file delivery, and the column that holds the raw name in each.
 STAGED_NAME_COLUMNS = {
@@ -26,6 +33,10 @@ STAGED_NAME_COLUMNS = {
     "gdp": "country_name",
     "population": "country_or_area",
 }
+_TABLE_OF_KIND = dict(zip(("csv", "xlsx", "xml"), STAGED_NAME_COLUMNS, strict=True))
+
+# Hot names are looked for in this share of a delivery's files, so that the others are decoded only once.
+_SAMPLED_FILES = 0.05
 
 COUNTRY_YEAR = ("country_norm", "year_value")
 
@@ -61,29 +72,63 @@ def latest_figures(named: DataFrame, *columns: str) -> DataFrame:
     return latest(known.select(*COUNTRY_YEAR, *RELEASE_ORDER, *columns), COUNTRY_YEAR, RELEASE_ORDER)
 
 
-@dataclass(frozen=True)
+def in_gdp_years(gdp: DataFrame) -> Column:
+    """True for a record whose ``year_text`` is a year that ``gdp`` covers. There are at most 9,999 years."""
+    years = list(year_columns(gdp).values()) or [year for (year,) in years_named(gdp).distinct().collect()]
+    return parse_year("year_text").isin(years)
+
+
 class StagedSources:
-    """The three sources of a load as raw text, each with ``country_norm``.
+    """The three sources of a load as raw text, each given ``country_norm`` when it is first used.
 
     ``gdp`` is wide or long. Its ``row_id`` orders the rows, and so the keys of their countries.
-    ``codes`` are the distinct pairs of name and code in ``population``.
     """
 
-    gdp: DataFrame
-    population: DataFrame
-    quality: DataFrame
-    codes: DataFrame
+    def __init__(self, gdp: DataFrame, population: DataFrame, quality: DataFrame, aliases: DataFrame | None = None):
+        self._gdp, self._population, self._quality, self._aliases = gdp, population, quality, aliases
+
+    @cached_property
+    def gdp(self) -> DataFrame:
+        return with_canonical_name(self._gdp, "country", self._aliases)
+
+    @cached_property
+    def population(self) -> DataFrame:
+        return with_canonical_name(self._population, "country_or_area", self._aliases)
+
+    @cached_property
+    def quality(self) -> DataFrame:
+        return with_canonical_name(self._quality, "country", self._aliases)
+
+    @cached_property
+    def codes(self) -> DataFrame:
+        """The distinct pairs of canonical name and code in ``population``."""
+        return country_codes(self._population, self._aliases)
+
+    @cached_property
+    def in_gdp_years(self) -> Column:
+        return in_gdp_years(self._gdp)
+
+    def reduced(self) -> StagedSources:
+        """Sources that load the same warehouse, from one pass over the population records, by far the largest.
+
+        Repeats are merged, and of a year that GDP lacks only the year and, apart from it, the name and code stay.
+        """
+        name = "country_norm" if "country_norm" in self._population.columns else "country_or_area"
+        records = compute_once(self._population, {"_covered": self.in_gdp_years})
+        is_named = F.explode(F.when(F.col("_covered"), F.lit([True])).otherwise(F.lit([True, False])))
+        parts = records.withColumn("_named", is_named).select(
+            *(F.when(F.col("_named"), F.col(column)).alias(column) for column in (name, "country_code")),
+            F.when(F.col("_covered") | ~F.col("_named"), F.col("year_text")).alias("year_text"),
+            F.when(F.col("_covered"), F.col("population_text")).alias("population_text"),
+        )
+        sources = StagedSources(self._gdp, materialize(parts.distinct(), "population"), self._quality, self._aliases)
+        sources.in_gdp_years = self.in_gdp_years
+        return sources
 
     @classmethod
     def from_landed(cls, read_table: Callable[[str], DataFrame], aliases: DataFrame) -> StagedSources:
         """The landed GDP sheet, population records and survey."""
-        population = read_table("population_records")
-        return cls(
-            gdp=with_canonical_name(read_table("gdp_wide"), "country", aliases),
-            population=with_canonical_name(population, "country_or_area", aliases),
-            quality=with_canonical_name(read_table("quality_survey"), "country", aliases),
-            codes=country_codes(population, aliases),
-        )
+        return cls(*map(read_table, ("gdp_wide", "population_records", "quality_survey")), aliases)
 
     @classmethod
     def from_folder(cls, folder: DataFolder) -> StagedSources:
@@ -96,7 +141,7 @@ class StagedSources:
         gdp, population = read_table("gdp"), read_table("population")
         if "row_id" not in gdp.columns:
             gdp = gdp.withColumn("row_id", F.struct("file_id", "sheet_row"))
-        return cls(gdp, population, read_table("quality_of_life"), country_codes(population))
+        return cls(gdp, population, read_table("quality_of_life"))
 
     def tables(self) -> dict[str, DataFrame]:
         """The sources under the names of their staging tables."""
@@ -108,43 +153,75 @@ def cells_per_row(gdp: DataFrame) -> int:
     return len(year_columns(gdp)) or 1
 
 
-def _named(raw: Mapping[str, DataFrame], aliases: DataFrame) -> dict[str, DataFrame]:
-    return {
-        table: with_canonical_name(rows, STAGED_NAME_COLUMNS[table], aliases)
-        for table, rows in raw.items()
-    }
-
-
-def staging_tables(extracted: Extract, aliases: DataFrame) -> dict[str, DataFrame]:
-    """The three staging tables of a delivery, and its unreadable files."""
-    raw = {
-        "quality_of_life": extracted.quality(),
-        "gdp": extracted.gdp(),
-        "population": extracted.population(),
-    }
-    return _named(raw, aliases) | {QUARANTINE_TABLE: extracted.unreadable()}
-
+def write_staging(draft: Draft, files: DataFrame, aliases: DataFrame, append: bool = False) -> None:
+    """Decode a delivery straight into the three staging tables and the quarantine, writing each row once."""
+
+    def flattened(delivery: DataFrame) -> tuple[DataFrame, dict[str, list[str]]]:
+        decoded = decode_files(delivery)
+        fields = {kind: decoded.schema[kind].dataType.names for kind in _TABLE_OF_KIND}
+        columns = {
+            name: F.coalesce(*(F.col(kind)[name] for kind in fields if name in fields[kind]))
+            for names in fields.values()
+            for name in names
+        }
+        columns["raw_name"] = F.coalesce(*(columns[name] for name in STAGED_NAME_COLUMNS.values()))
+        columns["reason"] = F.col("problem")
+        holders = _TABLE_OF_KIND | {"problem": QUARANTINE_TABLE}
+        columns[DESTINATION] = F.coalesce(*(F.when(F.isnotnull(column), table) for column, table in holders.items()))
+        return decoded.withColumns(columns).drop(*holders).where(F.isnotnull(DESTINATION)), fields
+
+    rows, fields = flattened(files)
+    like = None if fits_broadcast(aliases) else flattened(files.sample(_SAMPLED_FILES, seed=0))[0]
+    named = with_canonical_name(rows, "raw_name", aliases, like).drop("raw_name")
+    tables = {table: ["file_id", *fields[kind], "country_norm"] for kind, table in _TABLE_OF_KIND.items()}
+    tables[QUARANTINE_TABLE] = ["file_id", "file_kind", "file_name", "reason"]
+    schemas = {table: StructType([named.schema[name] for name in names]) for table, names in tables.items()}
+    draft.write_split(named, schemas, append=append)
+
+
+def stage_files(delivery: DataFrame | str, aliases: DataFrame, store: TableStore) -> Release:
+    """Replace the staging tables and the quarantine with those of a delivery, or of a folder of files."""
+    draft = store.draft()
+    write_staging(draft, as_files(store.spark, delivery), aliases)
+    return draft.publish()
+
+
+def stage_survey_export(
+    path: str, store: TableStore, aliases: DataFrame | None = None, multi_line: bool = True
+) -> Release:
+    """Replace the staged survey with the well-formed records of an export, named if ``aliases`` are given.
 
-def stage_files(extracted: Extract, aliases: DataFrame, store: TableStore) -> Release:
-    """Replace the staging tables and the quarantine with those of a delivery."""
-    return store.replace(staging_tables(extracted, aliases))
+    The others go to ``MALFORMED_TABLE`` with their text and reason. The note ``survey_records`` counts both.
+    """
+    records = scan_survey_csv(store.spark, path, multi_line)
+    if aliases is not None:
+        records = with_canonical_name(records, "country", aliases)
+    malformed = F.isnotnull(MALFORMED_RECORD)
+    screened = records.withColumn("reason", F.when(malformed, TOO_MANY_CELLS))
+    tables = {"quality_of_life": records.drop(MALFORMED_RECORD).schema, MALFORMED_TABLE: screened.schema}
+    destination = F.when(malformed, MALFORMED_TABLE).otherwise("quality_of_life")
+    draft = store.draft()
+    draft.write_split(screened.withColumn(DESTINATION, destination), tables)
+    draft.notes["survey_records"] = dict(zip(("staged", "malformed"), (draft.read(name).count() for name in tables)))
+    logger.info("Survey records: %s", draft.notes["survey_records"])
+    return draft.publish()
 
 
 def stage_exports(
-    survey_csv: str, gdp_workbooks: str, population_xml: str, aliases: DataFrame, store: TableStore
+    survey_csv: str, gdp_workbooks: str, population_xml: str, aliases: DataFrame, store: TableStore, multi_line: bool
 ) -> Release:
-    """Replace the staging tables with one export of each source, each a file or a folder.
+    """Replace the staging tables, together, with one export of each source, each a file or a folder.
 
-    Unlike delivered files, CSV and XML exports are streamed through Spark's own readers, so they
-    may be of any size. In return they are trusted, not checked file by file.
+    Unlike delivered files, CSV and XML exports are streamed through Spark's own readers, so they may be of
+    any size. A malformed survey record is set aside, and a malformed population record stops the job.
     """
-    workbooks = extract(store.spark, gdp_workbooks, kinds=["xlsx"])
-    raw = {
-        "quality_of_life": scan_survey_csv(store.spark, survey_csv),
-        "gdp": workbooks.gdp(),
-        "population": scan_population_xml(store.spark, population_xml),
-    }
-    return store.replace(_named(raw, aliases) | {QUARANTINE_TABLE: workbooks.unreadable()})
+    workbooks = as_files(store.spark, gdp_workbooks).where(F.col("file_kind") == "xlsx")
+    population = with_canonical_name(scan_population_xml(store.spark, population_xml), "country_or_area", aliases)
+    with store.all_at_once() as pending:
+        stage_files(workbooks, aliases, pending)
+        stage_survey_export(survey_csv, pending, aliases, multi_line)
+        pending.replace({"population": population})
+    return store.current()
 
 
 def summarize_staging(staging: Release) -> DataFrame:

@@ -79,6 +79,14 @@ def cost_comparison(warehouse: Warehouse, selections: DataFrame) -> DataFrame:
     return picked.select("selection_id", *rows.columns, available.alias("available_countries"))
 
 
+def default_cost_comparison(warehouse: Warehouse, count: int = 10, seed: int = 42) -> DataFrame:
+    """The cost chart that the dashboard opens with: every year of the :func:`sample_default_countries`."""
+    drawn = sample_default_countries(warehouse, count, seed).collect()
+    names, available = [row.country_name for row in drawn], drawn[0].available_countries if drawn else 0
+    rows = _cost_rows(warehouse).where(F.col("country_name").isin(names))
+    return rows.withColumn("available_countries", F.lit(available).cast("bigint"))
+
+
 def cost_chart_series(warehouse: Warehouse, selections: DataFrame) -> DataFrame:
     """:func:`cost_comparison` with a row per ``metric``, as a grouped bar chart takes it."""
     return cost_comparison(warehouse, selections).unpivot(

@@ -9,7 +9,7 @@ from countrymart.functions.plain_sql import (
     union_all,
 )
 from countrymart.plans.plain_sql import WITH_LOADED_WAREHOUSE
-from countrymart.schemas import CATEGORY_COLUMNS, VALUE_COLUMNS
+from countrymart.schemas import CATEGORY_COLUMNS, VALUE_COLUMNS, WAREHOUSE_TABLES
 
 
 def _star(prefix: str = "") -> str:
@@ -38,6 +38,8 @@ FROM {LATEST_USABLE_YEAR} JOIN dim_country USING (country_key)
 
 COST_VS_PURCHASING_POWER = _cost_report(_star())
 
+REPORT_FROM_CATALOG = COST_VS_PURCHASING_POWER
+
 SOURCES_TO_COST_REPORT = WITH_LOADED_WAREHOUSE + _cost_report(_star("loaded_"))
 
 CLIMATE_VS_DEVELOPMENT = f"""
@@ -84,6 +86,30 @@ PUBLISH_REPORTS = union_all(
     )
 )
 
+_COPIED_TABLES = union_all(
+    f"""
+    SELECT 'table' AS object_kind, '{spec.name}' AS object_name, count(*) AS row_count,
+           (SELECT count(*) FROM main.{spec.name}) - count(*) AS rejected_rows, NULL AS measure_sum
+    FROM {spec.name}
+    """
+    for spec in WAREHOUSE_TABLES
+)
+
+COPY_WAREHOUSE_TO_DATABASE = f"""
+WITH dim_country AS (FROM main.dim_country WHERE (length(country_name) > 100 OR length(country_code) > 3) IS NOT TRUE),
+dim_time AS (FROM main.dim_time WHERE (length(period_type) > 20) IS NOT TRUE),
+dim_quality_of_life AS (
+    FROM main.dim_quality_of_life SEMI JOIN dim_country USING (country_key)
+    WHERE ({" OR ".join(f"length({name}) > 20" for name in CATEGORY_COLUMNS)}) IS NOT TRUE
+),
+fact_country_metrics AS (
+    FROM main.fact_country_metrics SEMI JOIN dim_country USING (country_key) SEMI JOIN dim_time USING (time_key)
+)
+{_COPIED_TABLES}
+UNION ALL
+SELECT 'report', report_name, row_count, NULL, measure_sum FROM ({PUBLISH_REPORTS})
+"""
+
 PUBLISH_COUNTRY_YEARS = f"""
 SELECT country_key, time_key, country_name, country_code, region, is_historical, gdp_usd,
        population, gdp_per_capita, {", ".join(VALUE_COLUMNS + CATEGORY_COLUMNS)}
@@ -152,6 +178,10 @@ FROM (SELECT *, count(DISTINCT country_name) OVER () AS available_countries FROM
 JOIN {_PICKED} USING (country_name)
 """
 
+DEFAULT_COST_COMPARISON = f"""
+SELECT * EXCLUDE (sample_position) FROM {_COST_ROWS} JOIN ({SAMPLE_DEFAULT_COUNTRIES}) USING (country_name)
+"""
+
 COST_CHART_SERIES = f"""
 SELECT selection_id, country_name, year_value, metric, index_value
 FROM ({COST_COMPARISON})

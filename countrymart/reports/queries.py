@@ -7,10 +7,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from countrymart.plans import serving
 from countrymart.plans.load import preview_warehouse
 from countrymart.plans.staging import StagedSources
 from countrymart.reports import adhoc, dashboard, publishing, standard
+from countrymart.sources.database import Database
 from countrymart.sources.folder import DataFolder
+from countrymart.sources.scratch import scratch_path
 
 
 def gdp_vs_population(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,7 +50,7 @@ def sources_to_cost_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def publish_reports(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Publish the five reports together, and return their control totals."""
-    return publishing.control_totals(publishing.publish_reports(spark, data_dir, target))
+    return publishing.control_totals(publishing.publish_reports(spark, data_dir, target).read)
 
 
 def publish_country_years(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -55,6 +58,24 @@ def publish_country_years(spark: SparkSession, data_dir: str, target: str | None
     return publishing.publish_country_years(spark, data_dir, target).read("country_years")
 
 
+def report_from_catalog(
+    spark: SparkSession, data_dir: str, database: str = "countrymart_preview", location: str | None = None
+) -> DataFrame:
+    """Store the warehouse as a catalog database, by default in scratch space, and report the cost of living from it."""
+    location = location or scratch_path(spark, "catalog")
+    serving.copy_to_catalog(DataFolder(spark, data_dir).warehouse(), database, location)
+    return standard.cost_vs_purchasing_power(serving.read_from_catalog(spark, database))
+
+
+def copy_warehouse_to_database(
+    spark: SparkSession, data_dir: str, database: Database | None = None, target: str | None = None
+) -> DataFrame:
+    """Copy the warehouse to a database that enforces its keys, and total its tables and reports from there."""
+    folder, database = DataFolder(spark, data_dir), database or Database.from_settings(spark)
+    sent = serving.copy_to_database(folder.warehouse(), database, target)
+    return publishing.reconcile_copy(serving.read_from_database(database), sent, folder.regions())
+
+
 def check_report_expectations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The acceptance checks on four reports, and which of them fail."""
     return publishing.check_reports(DataFolder(spark, data_dir).warehouse())
@@ -83,6 +104,11 @@ def cost_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard.cost_comparison(folder.warehouse(), folder.read("country_selections"))
 
 
+def default_cost_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cost chart that the dashboard opens with: all years of the ten sampled countries."""
+    return dashboard.default_cost_comparison(DataFolder(spark, data_dir).warehouse())
+
+
 def cost_chart_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cost chart's two bar series for every saved selection, one row per bar segment."""
     folder = DataFolder(spark, data_dir)

@@ -5,11 +5,11 @@ Missing figures are stored as 0 and count as such in every mean. GDP is in milli
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from countrymart.defaults import REPORT_YEARS
-from countrymart.functions.aggregates import exact_mean, mean_of
+from countrymart.functions.aggregates import exact_mean, fast_sum, mean_of
 from countrymart.functions.numbers import safe_ratio
 from countrymart.functions.text import category_rank
 from countrymart.operators.countries import with_region
@@ -43,6 +43,8 @@ REPORT_COLUMNS = {
     "quality_by_region": ("region", "avg_quality_of_life_index"),
 }
 
+_COST_METRICS = ("cost_of_living", "purchasing_power")
+
 
 def _index_mean(metric: str) -> Column:
     return exact_mean(f"{metric}_value", INDEX_TYPE)
@@ -54,41 +56,44 @@ def gdp_vs_population(warehouse: Warehouse) -> DataFrame:
     return year.select(*REPORT_COLUMNS["gdp_vs_population"])
 
 
-def _cost_means(groups: GroupedData, *more: Column) -> DataFrame:
-    return groups.agg(
-        _index_mean("cost_of_living").alias("avg_cost_of_living"),
-        _index_mean("purchasing_power").alias("avg_purchasing_power"),
-        *more,
+def _cost_sums(warehouse: Warehouse) -> DataFrame:
+    return warehouse.star().groupBy("year_value", "country_name").agg(
+        *(fast_sum(f"{metric}_value", INDEX_TYPE).alias(f"{metric}_sum") for metric in _COST_METRICS),
+        *(F.count(f"{metric}_value").alias(f"{metric}_count") for metric in _COST_METRICS),
     )
 
 
-def _with_pressure_ratio(means: DataFrame) -> DataFrame:
+def _with_cost_means(sums: DataFrame, *more: str) -> DataFrame:
+    means = (mean_of(F.col(f"{m}_sum"), F.col(f"{m}_count"), INDEX_TYPE).alias(f"avg_{m}") for m in _COST_METRICS)
     ratio = safe_ratio(F.col("avg_cost_of_living"), F.col("avg_purchasing_power"), "decimal(12,2)")
-    return means.withColumn("avg_inflation_pressure_ratio", ratio)
+    return sums.select("year_value", "country_name", *means, *more).withColumn("avg_inflation_pressure_ratio", ratio)
 
 
 def cost_by_country_year(warehouse: Warehouse) -> DataFrame:
     """The detail rows of :func:`cost_vs_purchasing_power`, without totals or order."""
-    return _with_pressure_ratio(_cost_means(warehouse.star().groupBy("year_value", "country_name")))
+    return _with_cost_means(_cost_sums(warehouse))
 
 
 def cost_vs_purchasing_power(warehouse: Warehouse) -> DataFrame:
     """Cost of living against purchasing power, sorted by year and country.
 
     ``rollup_level`` is 0 for a country and year, 1 for a year's subtotal and 2 for the grand total.
-    Totals are means over fact rows, not means of means.
+    Totals are means over fact rows, not means of means. They come from the sums of the detail rows.
     """
-    level = (F.grouping("year_value") + F.grouping("country_name")).cast("int")
-    means = _cost_means(warehouse.star().rollup("year_value", "country_name"), level.alias("rollup_level"))
+    details = _cost_sums(warehouse)
+    sums = [F.sum(name).alias(name) for name in details.columns[2:]]
+    years = details.groupBy("year_value").agg(*sums)
+    totals = years.rollup("year_value").agg(*sums, (F.grouping("year_value") + 1).alias("rollup_level"))
+    levels = details.withColumn("rollup_level", F.lit(0)).unionByName(totals, allowMissingColumns=True)
     # A sort computes its input twice, first to sample it, so the slow division comes after.
-    report = _with_pressure_ratio(means.orderBy("year_value", "country_name", F.desc("rollup_level")))
+    report = _with_cost_means(levels.orderBy("year_value", "country_name", F.desc("rollup_level")), "rollup_level")
     return report.select(*REPORT_COLUMNS["cost_vs_purchasing_power"])
 
 
 def _climate_totals(warehouse: Warehouse, years: tuple[int, int]) -> DataFrame:
     return (
-        warehouse.star()
-        .where(F.col("year_value").between(*years))
+        warehouse.in_years(*years)
+        .star()
         .groupBy("country_name", "year_value")
         .agg(_index_mean("climate").alias("climate_quality_2025"), F.sum("gdp_usd").alias("total_gdp_usd"))
     )
@@ -120,15 +125,13 @@ def commute_categories(warehouse: Warehouse) -> DataFrame:
     All years count, so ``total_population`` is in person-years. Case does not split a category.
     """
     category = "traffic_commute_category"
-    # Taking the least spelling afterwards keeps the large aggregation a hash aggregation.
+    by_country = warehouse.fact.groupBy("country_key").agg(
+        F.sum("gdp_per_capita").alias("per_capita_sum"),
+        F.count("gdp_per_capita").alias("per_capita_count"),
+        F.sum("population").alias("population"),
+    )
     return (
-        warehouse.fact.join(warehouse.quality, "country_key")
-        .groupBy(category)
-        .agg(
-            F.sum("gdp_per_capita").alias("per_capita_sum"),
-            F.count("gdp_per_capita").alias("per_capita_count"),
-            F.sum("population").alias("population"),
-        )
+        by_country.join(warehouse.quality, "country_key")
         .groupBy(F.lower(category))
         .agg(
             F.min(category).alias(category),

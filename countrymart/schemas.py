@@ -24,6 +24,9 @@ VALUE_COLUMNS = tuple(f"{metric}_value" for metric in METRICS)
 CATEGORY_COLUMNS = tuple(f"{metric}_category" for metric in METRICS)
 SURVEY_COLUMNS = tuple(f"{metric}_{part}" for metric in METRICS for part in ("value", "category"))
 
+# Lists, in a staged survey row, the columns that its file did not have. They stay null.
+ABSENT_COLUMNS = "absent_columns"
+
 INDEX_TYPE = T.DecimalType(5, 2)
 GDP_TYPE = T.DecimalType(15, 2)
 PER_CAPITA_TYPE = T.DecimalType(10, 2)

@@ -34,13 +34,14 @@ class Database:
     def from_settings(cls, spark: SparkSession, url: str | None = None) -> Database:
         """The database at ``url`` or ``spark.countrymart.jdbc.url``, as ``.user`` with ``.password``.
 
-        Without an address, a local session gets an :meth:`embedded` one.
+        ``.connections`` sets the number of tasks per table. Without an address, a local session gets an
+        :meth:`embedded` one.
         """
         address, user, password = (
             spark.conf.get(f"{_SETTINGS}.{name}", None) for name in ("url", "user", "password")
         )
-        address = url or address
-        return cls(spark, address, user, password) if address else cls.embedded(spark)
+        address, connections = url or address, int(spark.conf.get(f"{_SETTINGS}.connections", str(cls.connections)))
+        return cls(spark, address, user, password, connections) if address else cls.embedded(spark)
 
     @classmethod
     def embedded(cls, spark: SparkSession) -> Database:
@@ -79,6 +80,7 @@ class Database:
         A task whose executor is lost just after its commit runs again and inserts its rows twice.
         The rows are therefore counted afterwards, and the table is written again if need be.
         """
+        # The JDBC writer runs a plan of its own, so an observation on the write would count nothing.
         expected = rows.count()
         for _ in range(_WRITE_ATTEMPTS):
             rows.write.save(format="jdbc", mode="overwrite", dbtable=table, **self._options())
@@ -110,6 +112,10 @@ class Database:
         dialects = getattr(self.spark._jvm, "org.apache.spark.sql.jdbc.JdbcDialects")
         return dialects.get(self.url).quoteIdentifier(column)
 
+    def text_type(self, code_points: int) -> str:
+        """The column type for text of this length. Derby takes Spark's null strings only as CLOBs."""
+        return "CLOB" if self.url.startswith("jdbc:derby:") else f"VARCHAR({code_points})"
+
     def _connect(self):
         manager = getattr(self.spark._jvm, "java.sql.DriverManager")
         return manager.getConnection(self.url, self.user, self.password)

@@ -13,8 +13,8 @@ import posixpath
 import re
 import sys
 import zipfile
-import zlib
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from typing import IO
 from xml.etree import ElementTree
 
 import pyarrow as pa
@@ -26,19 +26,6 @@ from pyspark.sql.types import StructType
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# What damaged input makes the standard library raise. RuntimeError covers encrypted archives.
-_DAMAGE = (
-    ValueError,
-    LookupError,
-    OverflowError,
-    EOFError,
-    OSError,
-    RuntimeError,
-    zlib.error,
-    zipfile.BadZipFile,
-    ElementTree.ParseError,
-)
-
 # How a workbook writes the control characters that XML cannot hold.
 _ESCAPED_CHARACTER = re.compile(r"_x(00[0-9A-Fa-f]{2})_")
 
@@ -60,8 +47,12 @@ def _decode(file_bytes: Column, read: Callable[[bytes], list], row_type: str) ->
     def attempt(data: bytes | None) -> pa.Array:
         try:
             return pa.array([None if data is None else (read(data), None)], arrow_type)
-        except _DAMAGE as error:
-            return pa.array([(None, f"{type(error).__name__}: {error}")], arrow_type)
+        except MemoryError:
+            raise
+        except Exception as error:
+            # Every codec and compression method reports damage with errors of its own.
+            problem = f"{type(error).__name__}: {error}".encode(errors="replace").decode()
+            return pa.array([(None, problem)], arrow_type)
 
     def decode(files: pa.Array) -> pa.Array:
         return pa.concat_arrays([attempt(file.as_py()) for file in files])
@@ -72,10 +63,24 @@ def _decode(file_bytes: Column, read: Callable[[bytes], list], row_type: str) ->
 def _records(data: bytes) -> list[list[tuple]]:
     return [
         [(field.get("name"), field.get("key"), field.text) for field in record.findall("field")]
-        for record in ElementTree.fromstring(data).iterfind("data/record")
+        for record in _entries(io.BytesIO(data), "data", "record")
     ]
 
 
+def _entries(document: IO[bytes], section: str, tag: str) -> Iterator[ElementTree.Element]:
+    """The elements ``section/tag`` under the root. Each is let go once it was read, so no whole tree is built."""
+    ancestors = []
+    for event, element in ElementTree.iterparse(document, ("start", "end")):
+        if event == "start":
+            ancestors.append(element)
+            continue
+        ancestors.pop()
+        if len(ancestors) == 2:
+            if (ancestors[1].tag, element.tag) == (section, tag):
+                yield element
+            ancestors[1].remove(element)
+
+
 def _sheet_rows(data: bytes) -> list[tuple[int, dict[int, str]]]:
     with zipfile.ZipFile(io.BytesIO(data)) as archive:
         workbook = dict(_related_parts(archive, "").values())["officeDocument"]
@@ -84,14 +89,17 @@ def _sheet_rows(data: bytes) -> list[tuple[int, dict[int, str]]]:
         ns = book.tag.removesuffix("workbook")
         first = book.findall(f"{ns}sheets/{ns}sheet")[0]
         (sheet_id,) = (value for name, value in first.items() if name.endswith("}id"))
-        sheet = ElementTree.fromstring(archive.read(parts[sheet_id][1]))
         shared = []
         if strings := dict(parts.values()).get("sharedStrings"):
             shared = [_rich_text(item, ns) for item in ElementTree.fromstring(archive.read(strings))]
+        with archive.open(parts[sheet_id][1]) as sheet:
+            return _filled_rows(sheet, ns, shared)
+
 
+def _filled_rows(sheet: IO[bytes], ns: str, shared: Sequence[str]) -> list[tuple[int, dict[int, str]]]:
     rows: dict[int, dict[int, str]] = {}
     row_no = 0
-    for row in sheet.iterfind(f"{ns}sheetData/{ns}row"):
+    for row in _entries(sheet, f"{ns}sheetData", f"{ns}row"):
         row_no, column_no = int(row.get("r", row_no + 1)), 0
         for cell in row.findall(f"{ns}c"):
             column_no = _column_number(cell.get("r", "")) or column_no + 1

@@ -7,23 +7,31 @@ counts whole or not at all, and a bad one never stops the job.
 
 from __future__ import annotations
 
-import posixpath
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
-from urllib.parse import unquote
+from urllib.parse import urlsplit
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from countrymart.operators.constraints import first_reason
 from countrymart.operators.joins import use_all_cores
+from countrymart.operators.ordering import number_rows
+from countrymart.schemas import ABSENT_COLUMNS
 from countrymart.sources.constants import constant_table
 from countrymart.sources.gdp_workbook import parse_gdp_file
+from countrymart.sources.locations import Location
 from countrymart.sources.population_xml import parse_population_file
 from countrymart.sources.scratch import materialize
 from countrymart.sources.survey_csv import parse_survey_file
 
 _PARSERS = {"csv": parse_survey_file, "xlsx": parse_gdp_file, "xml": parse_population_file}
 
+# Spark does not read a file if its name, or that of a folder on the way to it, looks like this.
+_HIDDEN_NAME = re.compile(r"(?!_(?:common_)?metadata)(?:\..*|_[^=]*|.*\._COPYING_)")
+HIDDEN_FILE = "its name, or its folder's, hides it from Spark"
+
 
 def kind_of_file(name: Column | str) -> Column:
     """The lower-cased extension of a file name."""
@@ -35,23 +43,44 @@ def content_digest() -> Column:
     return F.sha2("file_bytes", 256)
 
 
+def passed_over_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The files under ``folder`` for which Spark gives no row: empty ones, and hidden ones with null bytes.
+
+    The folder is walked only if it has such files, and only these are held.
+    """
+    root, found = Location(spark, str(folder)), []
+    if root.file_count() > _contents(spark, folder).count():
+        depth = urlsplit(root.uri()).path.rstrip("/").count("/") + 1
+        for uri, size in root.walk():
+            names = urlsplit(uri).path.split("/")
+            if not size or any(map(_HIDDEN_NAME.fullmatch, names[min(depth, len(names) - 1) :])):
+                found.append((uri, None if size else b""))
+    return _by_path(constant_table(spark, found, "uri string, file_bytes binary"))
+
+
 def read_file_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """All files under ``folder`` as a delivery, numbered in the order of their paths."""
+    """All files under ``folder`` as a delivery, numbered in the order of their paths.
+
+    Empty and hidden files are among them, so that they reach the quarantine.
+    """
+    files = _by_path(_contents(spark, folder)).union(passed_over_files(spark, folder))
+    numbered = files.join(number_rows(files.select("path"), ["path"], "file_id"), "path")
+    name = F.url_decode(F.replace(F.substring_index("path", "/", -1), F.lit("+"), F.lit("%2B")))
+    return numbered.select("file_id", kind_of_file(name).alias("file_kind"), name.alias("file_name"), "file_bytes")
+
+
+def as_files(spark: SparkSession, delivery: DataFrame | str) -> DataFrame:
+    """A delivery as a table, whichever way it was given."""
+    return delivery if isinstance(delivery, DataFrame) else read_file_folder(spark, delivery)
+
+
+def _contents(spark: SparkSession, folder: str) -> DataFrame:
     contents = spark.read.load(str(folder), format="binaryFile", recursiveFileLookup=True)
-    uris = enumerate(sorted(contents.inputFiles()), start=1)
-    listing = constant_table(
-        spark,
-        [(file_id, uri, unquote(posixpath.basename(uri))) for file_id, uri in uris],
-        "file_id bigint, uri string, file_name string",
-    )
-    read = contents.select(F.input_file_name().alias("uri"), F.col("content").alias("file_bytes"))
-
-    # Spark lists an empty file but gives no row for it, and it must still reach the quarantine.
-    empty = listing.join(read.select("uri"), "uri", "left_anti").withColumn("file_bytes", F.lit(b""))
-    files = read.join(listing, "uri")
-    return files.unionByName(empty).select(
-        "file_id", kind_of_file("file_name").alias("file_kind"), "file_name", "file_bytes"
-    )
+    return contents.select(F.col("_metadata.file_path").alias("uri"), F.col("content").alias("file_bytes"))
+
+
+def _by_path(files: DataFrame) -> DataFrame:
+    return files.select(F.regexp_replace("uri", r"\A[^/]*(//[^/]*)?", "").alias("path"), "file_bytes")
 
 
 def parse_files(files: DataFrame, kinds: Sequence[str] | None = None) -> DataFrame:
@@ -65,9 +94,9 @@ def parse_files(files: DataFrame, kinds: Sequence[str] | None = None) -> DataFra
     kinds = kinds or list(_PARSERS)
     parsed = {name: _PARSERS[name](F.when(kind == name, F.col("file_bytes"))) for name in kinds}
     rows = {name: F.col(name)["rows"] for name in kinds}
-    unknown_kind = F.when(~kind.isin(*kinds), "the kind of file is unknown")
+    unread = first_reason({HIDDEN_FILE: F.isnull("file_bytes"), "the kind of file is unknown": ~kind.isin(*kinds)})
     outcome = {
-        "problem": F.coalesce(unknown_kind, *(F.col(name)["problem"] for name in kinds)),
+        "problem": F.coalesce(unread, *(F.col(name)["problem"] for name in kinds)),
         "row_count": F.coalesce(*map(F.array_size, rows.values()), F.lit(0)).cast("bigint"),
     }
     return use_all_cores(files, "file_id").withColumns(parsed).withColumns(outcome | rows)
@@ -91,7 +120,7 @@ class Extract:
 
     def quality(self) -> DataFrame:
         """One row per survey record."""
-        return self._rows("csv")
+        return self._rows("csv").drop(ABSENT_COLUMNS)
 
     def gdp(self) -> DataFrame:
         """One row per GDP cell of a wide or long sheet."""
@@ -115,5 +144,4 @@ def extract(
     spark: SparkSession, delivery: DataFrame | str, kinds: Sequence[str] | None = None
 ) -> Extract:
     """Decode a delivery once, or only its files of some ``kinds``."""
-    files = delivery if isinstance(delivery, DataFrame) else read_file_folder(spark, delivery)
-    return Extract(materialize(decode_files(files, kinds), "decoded"))
+    return Extract(materialize(decode_files(as_files(spark, delivery), kinds), "decoded"))

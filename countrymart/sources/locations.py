@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
@@ -28,6 +29,20 @@ class Location:
             return []
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._path))
 
+    def file_count(self) -> int:
+        """The number of files at any depth under this folder."""
+        return self._files.getContentSummary(self._path).getFileCount()
+
+    def walk(self) -> Iterator[tuple[str, int]]:
+        """The URI and size of every file at any depth, one at a time, hidden files included."""
+        entries = self._files.listFiles(self._path, True)
+        while entries.hasNext():
+            entry = entries.next()
+            yield entry.getPath().toUri().toString(), entry.getLen()
+
+    def uri(self) -> str:
+        return self._files.makeQualified(self._path).toUri().toString()
+
     def stamp(self) -> str:
         """A summary that changes when files here are added, removed or replaced."""
         content = self._files.getContentSummary(self._path)

@@ -4,7 +4,7 @@ Overwriting a Parquet folder is not atomic, and a job cannot overwrite what it i
 therefore write to new folders and then publish one small JSON file that lists the folders of every
 table::
 
-    <root>/<table>/<write id>/part-*.parquet
+    <root>/<table>/<write id>/[for_table=<table>/]part-*.parquet
     <root>/_releases/<number>.json
 
 Nothing is changed or removed in place, so a reader keeps a consistent view for as long as it runs.
@@ -16,7 +16,8 @@ from __future__ import annotations
 import json
 import re
 import uuid
-from collections.abc import Collection, Mapping
+from collections.abc import Callable, Collection, Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import asdict, dataclass
 from functools import partial, reduce
 from typing import Any
@@ -34,6 +35,12 @@ from countrymart.sources.scratch import scratch_path
 # <table>/<release number>-<draft id>-<random suffix>
 _WRITTEN_FOLDER = re.compile(r"[^/]+/[0-9]+-.+-[0-9a-f]{12}")
 
+# Says which table a row is for, where one write fills several.
+DESTINATION = "for_table"
+
+# So many folders of like size are merged into one, so a row is rewritten a logarithmic number of times.
+_FOLDERS_PER_MERGE = 8
+
 
 @dataclass(frozen=True)
 class TableFiles:
@@ -72,7 +79,9 @@ class Release:
         if not paths:
             return constant_table(self.spark, [], schema)
         if files.partition_by is None:
-            return self.spark.read.schema(schema).parquet(*paths)
+            # Only a table of one folder can have a column in the names of its subfolders.
+            reader = self.spark.read.schema(schema).option("recursiveFileLookup", len(paths) > 1)
+            return reader.parquet(*paths).select(*schema.names)
         parts = [
             self.store.open_partitioned(path, schema).where(F.col(files.partition_by).isin(years))
             for path, years in paths.items()
@@ -94,29 +103,29 @@ class Draft(Release):
         """Declare an empty table, unless it exists."""
         self.tables.setdefault(table, TableFiles(schema.jsonValue(), partition_by, {}))
 
-    def replace(self, table: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
-        """Make ``rows`` the whole table, and return them as written."""
-        self.tables[table] = self._write(table, rows, partition_by)
+    def replace(self, table: str, rows: DataFrame, partition_by: str | None = None, **options: str) -> DataFrame:
+        """Make ``rows`` the whole table, and return them as written. ``options`` go to the Parquet writer."""
+        self.tables[table] = self._write(table, rows, partition_by, options)
         return self.read(table)
 
-    def append(self, table: str, rows: DataFrame) -> DataFrame:
+    def append(self, table: str, rows: DataFrame, **options: str) -> DataFrame:
         """Add ``rows`` by column name, in the table's types, and return them as written.
 
         Columns that ``rows`` lacks are null. A table that does not exist is created.
         """
-        return self.replace_years(table, rows, years=())
+        return self.replace_years(table, rows, years=(), **options)
 
-    def replace_years(self, table: str, rows: DataFrame, years: Collection[int]) -> DataFrame:
+    def replace_years(self, table: str, rows: DataFrame, years: Collection[int], **options: str) -> DataFrame:
         """Put ``rows`` in place of the partitions ``years``, and return them as written.
 
         The files of all other years stay as they are.
         """
         if table not in self.tables:
-            return self.replace(table, rows)
+            return self.replace(table, rows, **options)
         old = self.tables[table]
         if years and old.partition_by is None:
             raise ValueError(f"{table} is not partitioned by year")
-        new = self._write(table, conform(rows, StructType.fromJson(old.schema)), old.partition_by)
+        new = self._write(table, conform(rows, StructType.fromJson(old.schema)), old.partition_by, options)
         kept = {
             folder: remaining
             for folder, held in old.folders.items()
@@ -125,31 +134,73 @@ class Draft(Release):
         self.tables[table] = TableFiles(old.schema, old.partition_by, kept | new.folders)
         return self._read(new)
 
-    def recover(self, table: str, schema: StructType, partition_by: str | None = None) -> bool:
+    def write_split(
+        self, rows: DataFrame, tables: Mapping[str, StructType], partition_by: str | None = None, append: bool = False
+    ) -> None:
+        """Replace or append to several ``tables`` in one pass, sending each row to its ``DESTINATION``.
+
+        Each table shows the columns of its schema. ``partition_by`` is the year column of the first.
+        """
+        self._adopt_split(self._write_folder(next(iter(tables)), rows, partition_by), tables, partition_by, append)
+
+    def recover(self, table: str, schema: StructType) -> bool:
         """Take over ``table`` from a stopped draft with the same id, if that wrote all of it."""
-        for name in (self.root / table).names():
-            folder = f"{table}/{name}"
-            if name.startswith(self._prefix) and (self.root / f"{folder}/_SUCCESS").exists():
-                self.tables[table] = self._describe(folder, schema, partition_by)
-                return True
-        return False
+        if folder := self._finished_folder(table):
+            self.tables[table] = self._describe(folder, schema, None)
+        return bool(folder)
+
+    def recover_split(self, tables: Mapping[str, StructType], partition_by: str | None = None) -> bool:
+        """:meth:`recover` for the tables of one :meth:`write_split`."""
+        if folder := self._finished_folder(next(iter(tables))):
+            self._adopt_split(folder, tables, partition_by, append=False)
+        return bool(folder)
+
+    def compact(self, table: str, merge: Callable[[DataFrame], DataFrame] = lambda rows: rows, **options: str) -> None:
+        """Call after each append to a table without years, to ``merge`` its newest folders when enough are alike."""
+        files, note = self.tables[table], f"merge_levels_of_{table}"
+        folders, levels = list(files.folders), self.notes.get(note, [])
+        levels = [*levels, *[0] * len(folders)][: len(folders)]
+        while len(levels) >= _FOLDERS_PER_MERGE and levels[-_FOLDERS_PER_MERGE] == levels[-1]:
+            levels[-_FOLDERS_PER_MERGE:] = [levels[-1] + 1]
+        self.notes[note] = levels
+        if len(levels) < len(folders):
+            older, newest = folders[: len(levels) - 1], folders[len(levels) - 1 :]
+            rows = merge(self._read(TableFiles(files.schema, None, dict.fromkeys(newest, []))))
+            merged = self._write_folder(table, rows, None, options)
+            self.tables[table] = TableFiles(files.schema, None, dict.fromkeys([*older, merged], []))
 
     def publish(self) -> Release:
         """Show all changes to readers in one step."""
-        tables = {name: asdict(files) for name, files in self.tables.items()}
-        listing = json.dumps({"tables": tables, "notes": self.notes})
-        _release_file(self.root, self.number).create_text(listing)
-        return Release(self.store, self.number, self.tables, self.notes)
-
-    def _write(self, table: str, rows: DataFrame, partition_by: str | None) -> TableFiles:
+        return self.store.accept(self)
+
+    def _finished_folder(self, table: str) -> str | None:
+        own = (f"{table}/{name}" for name in (self.root / table).names() if name.startswith(self._prefix))
+        return next((folder for folder in own if (self.root / f"{folder}/_SUCCESS").exists()), None)
+
+    def _adopt_split(
+        self, folder: str, tables: Mapping[str, StructType], partition_by: str | None, append: bool
+    ) -> None:
+        written = (self.root / folder).names()
+        for table, schema in tables.items():
+            part = f"{DESTINATION}={table}"
+            earlier = self.tables[table].folders if append and table in self.tables else {}
+            added = self._describe(f"{folder}/{part}", schema, partition_by).folders if part in written else {}
+            self.tables[table] = TableFiles(schema.jsonValue(), partition_by, earlier | added)
+            partition_by = None
+
+    def _write(self, table: str, rows: DataFrame, partition_by: str | None, options: Mapping[str, str]) -> TableFiles:
+        return self._describe(self._write_folder(table, rows, partition_by, options), rows.schema, partition_by)
+
+    def _write_folder(
+        self, table: str, rows: DataFrame, partition_by: str | None, options: Mapping[str, str] | None = None
+    ) -> str:
         folder = f"{table}/{self._prefix}{uuid.uuid4().hex[:12]}"
-        path = f"{self.root.path}/{folder}"
-        if partition_by is None:
-            rows.write.parquet(path)
-        else:
+        subfolders = [name for name in (DESTINATION, partition_by) if name in rows.columns]
+        if partition_by:
             # Rebalancing gives a small year one file and splits a large one over many tasks.
-            rows.hint("rebalance", partition_by).write.partitionBy(partition_by).parquet(path)
-        return self._describe(folder, rows.schema, partition_by)
+            rows = rows.hint("rebalance", *subfolders)
+        rows.write.options(**options or {}).parquet(f"{self.root.path}/{folder}", partitionBy=subfolders or None)
+        return folder
 
     def _describe(self, folder: str, schema: StructType, partition_by: str | None) -> TableFiles:
         if partition_by is None:
@@ -170,12 +221,30 @@ class TableStore:
         self.spark = spark
         self.root = Location(spark, scratch_path(spark, "store") if root is None else str(root))
         self._opened: dict[str, DataFrame] = {}
+        self._newest_seen: int | None = None
 
     def current(self) -> Release:
-        """The newest release, which is empty if nothing was published yet."""
-        names = (self.root / "_releases").names()
-        numbers = [int(name.removesuffix(".json")) for name in names if name.endswith(".json")]
-        return self.release(max(numbers)) if numbers else Release(self, 0, {}, {})
+        """The newest release, which is empty if nothing was published yet. Releases are listed only once."""
+        if (number := self._newest_seen) is None:
+            names = (self.root / "_releases").names()
+            number = max((int(name.removesuffix(".json")) for name in names if name.endswith(".json")), default=0)
+        while _release_file(self.root, number + 1).exists():
+            number += 1
+        self._newest_seen = number
+        return self.release(number) if number else Release(self, 0, {}, {})
+
+    def accept(self, draft: Draft) -> Release:
+        """Publish a draft, unless another writer has published since it was started."""
+        tables = {name: asdict(files) for name, files in draft.tables.items()}
+        _release_file(self.root, draft.number).create_text(json.dumps({"tables": tables, "notes": draft.notes}))
+        return Release(self, draft.number, draft.tables, draft.notes)
+
+    @contextmanager
+    def all_at_once(self) -> Iterator[TableStore]:
+        """A store for several jobs in a row. Readers see their changes together, once all have succeeded."""
+        combined = self.draft()
+        yield _PendingStore(combined)
+        combined.publish()
 
     def release(self, number: int) -> Release:
         """A release by its number, counted from 1."""
@@ -209,7 +278,8 @@ class TableStore:
 
         They can be removed once no reader is left on an older release and no job is writing.
         """
-        used = {folder for files in self.current().tables.values() for folder in files.folders}
+        listed = (folder for files in self.current().tables.values() for folder in files.folders)
+        used = {folder.partition(f"/{DESTINATION}=")[0] for folder in listed}
         tables = [name for name in self.root.names() if not name.startswith("_")]
         written = (f"{table}/{name}" for table in tables for name in (self.root / table).names())
         return [
@@ -219,5 +289,20 @@ class TableStore:
         ]
 
 
+class _PendingStore(TableStore):
+    """Gathers in one draft what jobs publish to it."""
+
+    def __init__(self, combined: Draft):
+        super().__init__(combined.spark, combined.root.path)
+        self._combined = combined
+
+    def current(self) -> Release:
+        return Release(self, self._combined.number - 1, self._combined.tables, self._combined.notes)
+
+    def accept(self, draft: Draft) -> Release:
+        self._combined.tables, self._combined.notes = dict(draft.tables), dict(draft.notes)
+        return self.current()
+
+
 def _release_file(root: Location, number: int) -> Location:
     return root / f"_releases/{number:010d}.json"

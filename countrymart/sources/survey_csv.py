@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from countrymart.functions.arrays import let
 from countrymart.operators.constraints import first_reason
-from countrymart.schemas import METRIC_HEADERS
+from countrymart.schemas import ABSENT_COLUMNS, METRIC_HEADERS
 
 # Survey file headers and the columns they fill.
 SURVEY_HEADERS = {
@@ -23,6 +26,10 @@ REQUIRED_HEADERS = ("country", "Quality of Life Value")
 # Survey cells that stand for a missing value.
 MISSING_TOKENS = ("", "NA", "N/A", "n/a", "NaN", "nan", "None", "NULL", "null")
 
+# Holds the text of a record that has more cells than its export has headers, and is otherwise null.
+MALFORMED_RECORD = "malformed_record"
+TOO_MANY_CELLS = "a record has more cells than there are headers"
+
 # A quote opens only at the start of a cell. Nothing backtracks, so matching takes linear time.
 _QUOTED_TEXT = r'(?:[^"]++|"")*+'
 _CELL = rf'(?:"{_QUOTED_TEXT}"|(?!"))[^,\r\n]*+'
@@ -34,26 +41,42 @@ _QUOTED_CELL = rf'(?s)"({_QUOTED_TEXT})"(.*)'
 def parse_survey_file(file_bytes: Column) -> Column:
     """The survey ``rows`` in one delivered file, or the ``problem`` that makes all of it unreadable.
 
-    Spark's CSV reader checks each record alone and takes one column order for all files, so the
-    text is split with patterns instead.
+    Spark's CSV functions take one fixed list of columns for all files, and keep the quotes of a cell that
+    goes on after its closing quote, so the text is split with patterns instead.
     """
     text = F.regexp_replace(F.try_validate_utf8(file_bytes.cast("string")), r"\A\x{FEFF}", "")
     parsed = let(text, lambda text: let(_records(text), lambda records: _rows_or_problem(text, records)))
     return F.when(file_bytes.isNotNull(), parsed)
 
 
-def scan_survey_csv(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
-    """The survey columns that one export has. It may be far larger than a task can hold.
+def scan_survey_csv(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
+    """The columns of one export, which may be far larger than a task can hold, and ``MALFORMED_RECORD``.
 
-    All its files must have the same header. Spark splits them, unless cells are ``multi_line``.
+    Headers that are not the survey's give columns in snake case. All files must have the same header. Each is
+    streamed by one task. If no cell has a line break, turn ``multi_line`` off and Spark splits files too.
     """
-    export = spark.read.csv(
-        str(path), header=True, escape='"', multiLine=multi_line, enforceSchema=False
-    )
-    if missing := [header for header in REQUIRED_HEADERS if header not in export.columns]:
+    options = {"header": True, "escape": '"', "multiLine": multi_line, "enforceSchema": False}
+    headers = spark.read.csv(str(path), **options).columns
+    if missing := [header for header in REQUIRED_HEADERS if header not in headers]:
         raise ValueError(f"{path} lacks the headers {missing}")
-    present = {header: name for header, name in SURVEY_HEADERS.items() if header in export.columns}
-    return export.select(*(_null_if_missing(F.col(header)).alias(name) for header, name in present.items()))
+    names = _column_names(headers)
+    schema = StructType([StructField(header, StringType()) for header in (*headers, MALFORMED_RECORD)])
+    export = spark.read.csv(str(path), schema, columnNameOfCorruptRecord=MALFORMED_RECORD, **options)
+    # Spark also marks the records that merely lack trailing cells.
+    cells = F.regexp_count(F.concat(F.lit(","), MALFORMED_RECORD), F.lit(f",{_CELL}"))
+    return export.toDF(*names, MALFORMED_RECORD).select(
+        *(_null_if_missing(F.col(name)).alias(name) for name in names),
+        F.when(cells > len(headers), F.col(MALFORMED_RECORD)).alias(MALFORMED_RECORD),
+    )
+
+
+def _column_names(headers: list[str]) -> list[str]:
+    taken = {*SURVEY_HEADERS.values(), MALFORMED_RECORD, ABSENT_COLUMNS, "country_norm", "country_key", "reason"}
+    names = []
+    for place, header in enumerate(headers, start=1):
+        plain = re.sub(r"\W+", "_", header.lower())
+        names.append(SURVEY_HEADERS.get(header, f"{plain}_{place}" if plain in {*taken, *names} else plain))
+    return names
 
 
 def _null_if_missing(cell: Column) -> Column:
@@ -83,9 +106,7 @@ def _rows_or_problem(text: Column, records: Column) -> Column:
             "the text is not UTF-8": text.isNull(),
             "a quote is left open": ~text.rlike(_ALL_QUOTES_CLOSED),
             "a required header is missing": header.isNull() | (F.size(lacking) > 0),
-            "a record has more cells than there are headers": F.exists(
-                body, lambda cells: F.size(cells) > F.size(header)
-            ),
+            TOO_MANY_CELLS: F.exists(body, lambda cells: F.size(cells) > F.size(header)),
         }
     )
     places = F.transform(
@@ -102,4 +123,5 @@ def _survey_row(cells: Column, places: Column) -> Column:
     """The cells at ``places``, which follow the order of ``SURVEY_HEADERS``, under their names."""
     picked = F.transform(places, lambda place: _null_if_missing(F.get(cells, place)))
     names = enumerate(SURVEY_HEADERS.values())
-    return let(picked, lambda picked: F.struct(*(picked[i].alias(name) for i, name in names)))
+    absent = F.filter(F.lit(list(SURVEY_HEADERS.values())), lambda _, i: places[i] < 0).alias(ABSENT_COLUMNS)
+    return let(picked, lambda picked: F.struct(*(picked[i].alias(name) for i, name in names), absent))

@@ -2,10 +2,12 @@
 
 No record may be dropped for being late, so there are no watermarks. The feeds go through streaming
 aggregations that ignore repeats and order: a maximum, or a union of bits. Spark reduces these within
-each task before the shuffle, and a batch touches only the state of its own keys.
+each task before the shuffle, and a batch touches only the state of its own keys. An unusable record is a
+key of its own, so a feed is read and screened once, and the quarantine gets no record twice.
 
 ``every`` is the trigger interval of :func:`~countrymart.streaming.sinks.publish_batches`, and ``keys``
 is the result of :func:`~countrymart.operators.countries.spelling_keys`. Give each job its own store.
+A stream cannot be sampled, so hot names are looked for in ``landed``, the records that are there at its start.
 """
 
 from __future__ import annotations
@@ -14,42 +16,41 @@ from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from countrymart.functions.numbers import or_zero, parse_number, parse_year, round_whole
-from countrymart.operators.constraints import accepted, first_reason, set_aside
+from countrymart.operators.constraints import first_reason
 from countrymart.operators.countries import with_canonical_name, with_region, with_stored_key
 from countrymart.operators.ordering import latest
 from countrymart.operators.reshape import compute_once
 from countrymart.plans.facts import fact_measures
 from countrymart.plans.staging import (
     COUNTRY_YEAR,
+    QUARANTINE_TABLE,
     RELEASE_ORDER,
+    STAGED_NAME_COLUMNS,
     gdp_figures,
     latest_figures,
     population_figures,
-    staging_tables,
+    write_staging,
 )
 from countrymart.schemas import FACT
-from countrymart.session import concurrently
-from countrymart.sources.files import Extract, content_digest, decode_files
+from countrymart.sources.files import HIDDEN_FILE, content_digest, passed_over_files
+from countrymart.sources.folder import DataFolder
 from countrymart.sources.scratch import materialize
 from countrymart.sources.store import Draft, TableStore
-from countrymart.streaming.sinks import (
-    KeyedTable,
-    RunningTotals,
-    StreamingJob,
-    publish_batches,
-    quarantine,
-)
+from countrymart.streaming.feeds import watch_delivery
+from countrymart.streaming.sinks import KeyedTable, RunningTotals, publish_batches
 
-SEEN_FILES = "seen_files"
+PASSED_OVER_FILES = "passed_over_files"
+SEEN_FILES = KeyedTable("seen_files", ("file_kind", "digest"))
 CURRENT_POPULATION = KeyedTable("current_population", COUNTRY_YEAR)
 CURRENT_FACT = KeyedTable("current_fact", FACT.primary_key)
 REGIONAL_GDP = RunningTotals(
-    "regional_gdp", ("region", "year_value"), detail=KeyedTable("current_gdp", COUNTRY_YEAR)
+    "regional_gdp", ("region", "year_value"), detail=KeyedTable("current_gdp", COUNTRY_YEAR, "year_value")
 )
 DAILY_COUNTS = RunningTotals(
-    "daily_counts", ("release_day",), detail=KeyedTable("seen_records", ("release_day", "id_block"))
+    "daily_counts", ("release_day",), detail=KeyedTable("seen_records", ("release_day", "id_block"), "release_day")
 )
 
 # A block of 2^6 consecutive record ids fills the bits of one bigint.
@@ -58,46 +59,57 @@ _ID_BLOCK_BITS = 6
 
 def stage_arriving_files(
     files: DataFrame, aliases: DataFrame, store: TableStore, every: str | None = None
-) -> StreamingJob:
+) -> StreamingQuery:
     """Append each distinct delivered file, once, to the staging tables or to the quarantine.
 
     ``SEEN_FILES`` lists the digests of every batch, so copies are found without comparing files.
     """
-    content = ["file_kind", "digest"]
+    content = list(SEEN_FILES.key)
 
     def apply_batch(draft: Draft, batch: DataFrame) -> None:
         digests = batch.withColumn("digest", content_digest())
-        earlier = draft.read(SEEN_FILES) if SEEN_FILES in draft.tables else None
-        new = draft.append(SEEN_FILES, digests.groupBy(*content).agg(F.min("file_id").alias("file_id")))
-        if earlier is not None:
-            # Narrowed to this batch's digests first, the long list is scanned but not shuffled.
-            new = new.join(earlier.join(new, content, "left_semi"), content, "left_anti")
-        decoded = decode_files(batch.join(new, "file_id", "left_semi")).persist()
+        distinct = digests.groupBy(*content).agg(F.min("file_id").alias("file_id")).persist()
         try:
-            tables = staging_tables(Extract(decoded), aliases)
-            concurrently(store.spark, *(partial(draft.append, *table) for table in tables.items()))
+            is_first = SEEN_FILES.name not in draft.tables
+            unseen = distinct if is_first else distinct.join(SEEN_FILES.read(draft, distinct), content, "left_anti")
+            new = SEEN_FILES.upsert(draft, unseen)
         finally:
-            decoded.unpersist()
+            distinct.unpersist()
+        write_staging(draft, batch.join(new, "file_id", "left_semi"), aliases, append=True)
+        for table in (*STAGED_NAME_COLUMNS, QUARANTINE_TABLE):
+            draft.compact(table)
+
+    return publish_batches(files, store, "staging", apply_batch, every)
+
+
+def stage_arriving_delivery(folder: DataFolder, store: TableStore, every: str | None = None) -> StreamingQuery:
+    """:func:`stage_arriving_files` for a data folder.
+
+    A stream waits with files that are empty or hidden, as they may still be being written. Those that are so
+    when it starts are listed in ``PASSED_OVER_FILES``.
+    """
+    if not folder.has("source_files"):
+        reason = F.when(F.isnull("file_bytes"), HIDDEN_FILE).otherwise("it is empty").alias("reason")
+        store.replace({PASSED_OVER_FILES: passed_over_files(folder.spark, folder.root).select("path", reason)})
+    return stage_arriving_files(watch_delivery(folder), folder.aliases(), store, every)
+
 
-    return StreamingJob([publish_batches(files, store, "staging", apply_batch, every)])
+def _unusable(columns: list[str], rules: dict[str, Column]) -> Column:
+    """The record with its ``reason`` if it breaks one of the ``rules``, else null."""
+    reason = first_reason(rules)
+    return F.when(reason.isNotNull(), F.struct(*columns, reason.alias("reason"))).alias("unusable")
 
 
 def maintain_population(
-    feed: DataFrame, aliases: DataFrame, store: TableStore, every: str | None = None
-) -> StreamingJob:
+    feed: DataFrame, aliases: DataFrame, store: TableStore, every: str | None = None, landed: DataFrame | None = None
+) -> StreamingQuery:
     """Keep ``CURRENT_POPULATION`` at the latest release of each canonical name and year."""
-    reason = first_reason({"no_name": F.isnull("country_norm"), "no_year": F.isnull("year_value")})
-    named = with_canonical_name(feed, "country_or_area", aliases)
-    screened = population_figures(named).withColumn("reason", reason)
+    unusable = _unusable(feed.columns, {"no_name": F.isnull("country_norm"), "no_year": F.isnull("year_value")})
+    figures = population_figures(with_canonical_name(feed, "country_or_area", aliases, landed))
     population = round_whole(or_zero("population")).alias("population")
-    records = accepted(screened).select(*COUNTRY_YEAR, *RELEASE_ORDER, "country_code", population)
-    current = latest(records, COUNTRY_YEAR, RELEASE_ORDER)
-    return StreamingJob(
-        [
-            publish_batches(current, store, "population", CURRENT_POPULATION.upsert, every),
-            quarantine(set_aside(screened).select(*feed.columns, "reason"), store, every),
-        ]
-    )
+    records = figures.select(*COUNTRY_YEAR, *RELEASE_ORDER, "country_code", population, unusable)
+    current = latest(records, [*COUNTRY_YEAR, "unusable"], RELEASE_ORDER)
+    return publish_batches(current, store, "population", CURRENT_POPULATION.upsert_or_quarantine, every)
 
 
 def maintain_fact(
@@ -106,7 +118,8 @@ def maintain_fact(
     keys: DataFrame,
     store: TableStore,
     every: str | None = None,
-) -> StreamingJob:
+    landed: tuple[DataFrame, DataFrame] | None = None,
+) -> StreamingQuery:
     """Keep ``CURRENT_FACT`` up to date from both feeds, whichever side of a row arrives first.
 
     The state of a country-year is the latest record of each side. A population can thus wait for
@@ -126,33 +139,26 @@ def maintain_fact(
         record = F.struct(*RELEASE_ORDER, "figure_text")
         return F.max(F.when(F.col("measure") == measure, record)).alias(measure)
 
-    feeds = side(gdp_feed, "gdp", "country_name").union(
-        side(population_feed, "population", "country_or_area")
-    )
-    reason = first_reason({"unknown_country": F.isnull("country_key"), "no_year": F.isnull("time_key")})
-    keyed = with_stored_key(feeds, "raw_name", materialize(keys, "keys"))
-    dated = compute_once(keyed, {"time_key": parse_year("year_text").cast("bigint")})
-    screened = dated.withColumn("reason", reason)
-    measures = ("gdp", "population")
+    def both(gdp: DataFrame, population: DataFrame) -> DataFrame:
+        return side(gdp, "gdp", "country_name").union(side(population, "population", "country_or_area"))
+
+    feeds, measures = both(gdp_feed, population_feed), ("gdp", "population")
+    unusable = _unusable(feeds.columns, {"unknown_country": F.isnull("country_key"), "no_year": F.isnull("time_key")})
+    keyed = with_stored_key(feeds, "raw_name", materialize(keys, "keys"), landed and both(*landed))
     current = (
-        accepted(screened)
-        .groupBy(*FACT.primary_key)
+        compute_once(keyed, {"time_key": parse_year("year_text").cast("bigint")})
+        .groupBy(*FACT.primary_key, unusable)
         .agg(*map(latest_record, measures))
-        .where(F.col("gdp").isNotNull())
+        .where(F.isnotnull("gdp") | F.isnotnull("unusable"))
         .withColumns({measure: parse_number(f"{measure}.figure_text") for measure in measures})
-        .select(*FACT.primary_key, *fact_measures())
-    )
-    return StreamingJob(
-        [
-            publish_batches(current, store, "fact", CURRENT_FACT.upsert, every),
-            quarantine(set_aside(screened).select(*feeds.columns, "reason"), store, every),
-        ]
+        .select(*FACT.primary_key, *fact_measures(), "unusable")
     )
+    return publish_batches(current, store, "fact", CURRENT_FACT.upsert_or_quarantine, every)
 
 
 def monitor_population_feed(
-    feed: DataFrame, keys: DataFrame, store: TableStore, every: str | None = None
-) -> StreamingJob:
+    feed: DataFrame, keys: DataFrame, store: TableStore, every: str | None = None, landed: DataFrame | None = None
+) -> StreamingQuery:
     """Keep ``DAILY_COUNTS``: per day of release, the distinct records and what is wrong with them.
 
     A record sets its own bit in each count that it falls under, so it counts once however often it
@@ -167,23 +173,28 @@ def monitor_population_feed(
     }
     place = F.pmod("record_id", F.lit(1 << _ID_BLOCK_BITS)).cast("int")
     own_bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), place)
-    records = population_figures(with_stored_key(feed, "country_or_area", materialize(keys, "keys")))
+    records = population_figures(with_stored_key(feed, "country_or_area", materialize(keys, "keys"), landed))
     seen = records.groupBy(
         F.col("published_at").cast("date").alias("release_day"),
         F.shiftright("record_id", _ID_BLOCK_BITS).alias("id_block"),
     ).agg(*(F.bit_or(F.when(rule, own_bit).otherwise(0)).alias(name) for name, rule in counted_if.items()))
     terms = {name: F.bit_count(name).cast("bigint") for name in counted_if}
     apply_batch = partial(DAILY_COUNTS.upsert, terms=terms)
-    return StreamingJob([publish_batches(seen, store, "monitor", apply_batch, every)])
+    return publish_batches(seen, store, "monitor", apply_batch, every)
 
 
 def maintain_regional_gdp(
-    feed: DataFrame, aliases: DataFrame, regions: DataFrame, store: TableStore, every: str | None = None
-) -> StreamingJob:
+    feed: DataFrame,
+    aliases: DataFrame,
+    regions: DataFrame,
+    store: TableStore,
+    every: str | None = None,
+    landed: DataFrame | None = None,
+) -> StreamingQuery:
     """Keep ``REGIONAL_GDP``: per region and year, the sum of its countries' latest figures."""
-    figures = gdp_figures(with_canonical_name(feed, "country_name", aliases))
+    figures = gdp_figures(with_canonical_name(feed, "country_name", aliases, landed))
     current = latest_figures(figures.where(F.col("gdp").isNotNull()), "gdp")
     placed = with_region(current, regions, name="country_norm")
     terms = {"country_count": F.lit(1).cast("bigint"), "total_gdp_usd": F.col("gdp").cast("decimal(32,2)")}
     apply_batch = partial(REGIONAL_GDP.upsert, terms=terms)
-    return StreamingJob([publish_batches(placed, store, "regional_gdp", apply_batch, every)])
+    return publish_batches(placed, store, "regional_gdp", apply_batch, every)

@@ -20,7 +20,7 @@ def stream_source_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage files as they arrive, each distinct one once, and count the staged rows by country."""
     folder, store = DataFolder(spark, data_dir), TableStore(spark, None)
     files = feeds.replay(folder, "source_files")
-    jobs.stage_arriving_files(files, folder.aliases(), store).wait()
+    jobs.stage_arriving_files(files, folder.aliases(), store).awaitTermination()
     return summarize_staging(store.current()).drop("spelling_count")
 
 
@@ -28,17 +28,16 @@ def stream_latest_population(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current population figures, from a feed with repeats, revisions and late releases."""
     folder, store = DataFolder(spark, data_dir), TableStore(spark, None)
     feed = feeds.replay(folder, "population_records")
-    jobs.maintain_population(feed, folder.aliases(), store).wait()
+    jobs.maintain_population(feed, folder.aliases(), store, landed=folder.read("population_records")).awaitTermination()
     return jobs.CURRENT_POPULATION.read(store.current()).drop("published_at")
 
 
 def stream_fact_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current country-year facts, from the GDP and population feeds together."""
     folder, store = DataFolder(spark, data_dir), TableStore(spark, None)
-    gdp, population = concurrently(
-        spark, *(partial(feeds.replay, folder, table) for table in ("gdp_long", "population_records"))
-    )
-    jobs.maintain_fact(gdp, population, folder.keys(), store).wait()
+    tables = ("gdp_long", "population_records")
+    gdp, population = concurrently(spark, *(partial(feeds.replay, folder, table) for table in tables))
+    jobs.maintain_fact(gdp, population, folder.keys(), store, landed=tuple(map(folder.read, tables))).awaitTermination()
     return jobs.CURRENT_FACT.read(store.current())
 
 
@@ -46,13 +45,13 @@ def stream_feed_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """The population feed by day of release: volume, unreadable figures and unknown countries."""
     folder, store = DataFolder(spark, data_dir), TableStore(spark, None)
     feed = feeds.replay(folder, "population_records")
-    jobs.monitor_population_feed(feed, folder.keys(), store).wait()
+    jobs.monitor_population_feed(feed, folder.keys(), store, landed=folder.read("population_records")).awaitTermination()
     return store.read(jobs.DAILY_COUNTS.name)
 
 
 def stream_regional_gdp(spark: SparkSession, data_dir: str) -> DataFrame:
     """GDP totals by region and year, in which revisions replace earlier figures."""
     folder, store = DataFolder(spark, data_dir), TableStore(spark, None)
-    feed = feeds.replay(folder, "gdp_long")
-    jobs.maintain_regional_gdp(feed, folder.aliases(), folder.regions(), store).wait()
+    feed, landed = feeds.replay(folder, "gdp_long"), folder.read("gdp_long")
+    jobs.maintain_regional_gdp(feed, folder.aliases(), folder.regions(), store, landed=landed).awaitTermination()
     return store.read(jobs.REGIONAL_GDP.name)

@@ -6,41 +6,24 @@ Spark runs again after a stop is recognized and not applied twice.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from countrymart.operators.ordering import latest
 from countrymart.operators.reshape import conform, union_all
 from countrymart.sources.store import Draft, Release, TableStore
 
+QUARANTINED_RECORDS = "quarantined_records"
 
-@dataclass(frozen=True)
-class StreamingJob:
-    """The running queries of one job, which end together."""
-
-    queries: Sequence[StreamingQuery]
-
-    def wait(self) -> None:
-        """Wait until all queries have ended. If one fails, stop the others and raise its error."""
-        try:
-            while not all([query.awaitTermination(timeout=1) for query in self.queries]):
-                pass
-        finally:
-            self.stop()
-
-    def stop(self) -> None:
-        for query in self.queries:
-            query.stop()
+# Parquet skips whole pages, so short pages let a few keys be read from a large sorted file.
+_SHORT_PAGES = {"parquet.page.row.count.limit": "500"}
 
-
-def _start(writer: DataStreamWriter, store: TableStore, name: str, every: str | None) -> StreamingQuery:
-    trigger = {"processingTime": every} if every else {"availableNow": True}
-    progress = f"{store.root.path}/_streams/{name}"
-    return writer.trigger(**trigger).option("checkpointLocation", progress).start()
+# The most values that a batch lists in a filter on a scan.
+_MOST_PUSHED_VALUES = 5000
 
 
 def publish_batches(
@@ -68,49 +51,64 @@ def publish_batches(
             batch.write.format("noop").mode("append").save()
 
     writer = updates.writeStream.outputMode("update").foreachBatch(publish_batch)
-    return _start(writer, store, name, every)
-
-
-def _quarantine_path(store: TableStore) -> str:
-    return f"{store.root.path}/quarantined_records"
-
-
-def quarantine(records: DataFrame, store: TableStore, every: str | None = None) -> StreamingQuery:
-    """Append a stream of unusable records to the store's quarantine, with Spark's own file sink."""
-    writer = records.writeStream.format("parquet").option("path", _quarantine_path(store))
-    return _start(writer, store, "quarantine", every)
-
-
-def quarantined_records(store: TableStore) -> DataFrame:
-    """What :func:`quarantine` has written so far."""
-    return store.spark.read.parquet(_quarantine_path(store))
+    trigger = {"processingTime": every} if every else {"availableNow": True}
+    return writer.trigger(**trigger).option("checkpointLocation", f"{store.root.path}/_streams/{name}").start()
 
 
 @dataclass(frozen=True)
 class KeyedTable:
     """A table with one current row per key, which takes frequent small upserts.
 
-    An upsert appends only the changed rows, marked with their release, and :meth:`read` takes the
-    newest of each key. The table is rewritten without outdated rows every ``compact_after`` upserts.
+    An upsert appends only the changed rows, marked with their release, and :meth:`read` takes the newest of
+    each key. Files are sorted by ``period``, a key column such as a year, and by a hash of the key. Reading the
+    keys of a batch thus skips the other periods and, if the batch is small, all but a few pages.
     """
 
     name: str
     key: tuple[str, ...]
-    compact_after: int = 32
+    period: str | None = None
+
+    @property
+    def _layout(self) -> list[str]:
+        return [self.period, "key_hash"] if self.period else ["key_hash"]
 
     def read(self, release: Release, keys: DataFrame | None = None) -> DataFrame:
-        """The current rows: all, or those whose key is among ``keys``."""
+        """The current rows: all, or those whose key is in the stored table ``keys``."""
         rows = release.read(self.name)
         if keys is not None:
+            for column in self._layout:
+                values = self._hashed(keys).select(column).distinct().head(_MOST_PUSHED_VALUES + 1)
+                if len(values) <= _MOST_PUSHED_VALUES:
+                    rows = rows.where(F.col(column).isin([value for (value,) in values]))
             rows = rows.join(keys, list(self.key), "left_semi")
-        return latest(rows, self.key, ["release_no"]).drop("release_no")
+        return self._current(rows).drop("release_no", "key_hash")
 
     def upsert(self, draft: Draft, rows: DataFrame) -> DataFrame:
         """Insert or replace ``rows``, one per key, and return them as written."""
-        written = draft.append(self.name, rows.withColumn("release_no", F.lit(draft.number)))
-        if len(draft.tables[self.name].folders) > self.compact_after:
-            draft.replace(self.name, latest(draft.read(self.name), self.key, ["release_no"]))
-        return written.drop("release_no")
+
+        def merge(older: DataFrame) -> DataFrame:
+            return self._current(older).repartitionByRange(*self._layout).sortWithinPartitions(*self._layout)
+
+        marked = self._hashed(rows).withColumn("release_no", F.lit(draft.number))
+        written = draft.append(self.name, marked.sortWithinPartitions(*self._layout), **_SHORT_PAGES)
+        draft.compact(self.name, merge, **_SHORT_PAGES)
+        return written.drop("release_no", "key_hash")
+
+    def upsert_or_quarantine(self, draft: Draft, rows: DataFrame) -> None:
+        """Upsert the rows whose ``unusable`` is null, and append the records in it to the quarantine."""
+        rows.persist()
+        try:
+            self.upsert(draft, rows.where(F.isnull("unusable")).drop("unusable"))
+            draft.append(QUARANTINED_RECORDS, rows.where(F.isnotnull("unusable")).select("unusable.*"))
+            draft.compact(QUARANTINED_RECORDS)
+        finally:
+            rows.unpersist()
+
+    def _hashed(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("key_hash", F.hash(*self.key))
+
+    def _current(self, rows: DataFrame) -> DataFrame:
+        return latest(rows, self.key, ["release_no"])
 
 
 @dataclass(frozen=True)

@@ -42,6 +42,12 @@ class Warehouse:
         """The four tables by name, in load order."""
         return {spec.name: self._read_table(spec.name) for spec in WAREHOUSE_TABLES}
 
+    def in_years(self, first: int, last: int) -> Warehouse:
+        """The warehouse cut to a span of years. Their few keys are fetched, so that the fact's scan can skip others."""
+        years = self.years.where(F.col("year_value").between(first, last))
+        fact = self.fact.where(F.col("time_key").isin([key for (key,) in years.select("time_key").collect()]))
+        return Warehouse((self.tables() | {DIM_TIME.name: years, FACT.name: fact}).__getitem__)
+
     def dated_fact(self) -> DataFrame:
         """The fact rows that have a row in the time dimension, with its columns. Every year is hot."""
         return lookup(self.fact, self.years, ["time_key"], "inner")

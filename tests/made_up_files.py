@@ -30,7 +30,7 @@ def xml_file(records) -> bytes:
     return f'<?xml version="1.0" encoding="utf-8"?><Root><data>{body}</data></Root>'.encode()
 
 
-def workbook(rows, shared: bool = True) -> bytes:
+def workbook(rows, shared: bool = True, method: int = zipfile.ZIP_DEFLATED) -> bytes:
     """A workbook with ``rows`` on its first sheet; None leaves a cell out."""
     strings = []
 
@@ -50,10 +50,10 @@ def workbook(rows, shared: bool = True) -> bytes:
         + "</row>"
         for number, row in enumerate(rows, start=1)
     )
-    return workbook_of_markup(sheet, "".join(strings))
+    return workbook_of_markup(sheet, "".join(strings), method)
 
 
-def workbook_of_markup(sheet_data: str, shared_strings: str = "") -> bytes:
+def workbook_of_markup(sheet_data: str, shared_strings: str = "", method: int = zipfile.ZIP_DEFLATED) -> bytes:
     """A workbook whose first sheet is stored after another one."""
 
     def links(*entries):
@@ -81,5 +81,5 @@ def workbook_of_markup(sheet_data: str, shared_strings: str = "") -> bytes:
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w") as archive:
         for name, text in parts.items():
-            archive.writestr(zipfile.ZipInfo(name), text, zipfile.ZIP_DEFLATED)
+            archive.writestr(zipfile.ZipInfo(name), text, method)
     return content.getvalue()

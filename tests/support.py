@@ -117,3 +117,29 @@ def run_sql(data_dir, sql):
 def plan_of(frame) -> str:
     """The physical plan, with its scans' pushed filters written out."""
     return frame._sc._jvm.PythonSQLUtils.explainString(frame._jdf.queryExecution(), "formatted")
+
+
+def rows_scanned(frame) -> int:
+    """How many rows the file scans of a collected DataFrame gave."""
+
+    def scanned(node):
+        name = node.nodeName()
+        if name.startswith("Scan parquet"):
+            return node.metrics().apply("numOutputRows").value()
+        if name == "AdaptiveSparkPlan" or name.endswith("QueryStage"):
+            return scanned(node.executedPlan() if name == "AdaptiveSparkPlan" else node.plan())
+        return sum(scanned(node.children().apply(i)) for i in range(node.children().size()))
+
+    return scanned(frame._jdf.queryExecution().executedPlan())
+
+
+def counting_reads(frame):
+    """The same rows, and an accumulator of how many of them were read, over all passes."""
+    reads = frame.sparkSession.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    return frame.mapInArrow(count, frame.schema), reads

@@ -1,14 +1,17 @@
 """Reading delivered files. The files built here are made up, and many are damaged on purpose."""
 
 import random
+import zipfile
 from collections import Counter
 
 import pytest
 
 from countrymart.audits.sources import audit_files
-from countrymart.plans import queries
-from countrymart.sources.files import extract, read_file_folder
+from countrymart.plans import queries, staging
+from countrymart.registry import all_queries
+from countrymart.sources.files import HIDDEN_FILE, extract, read_file_folder
 from countrymart.sources.population_xml import scan_population_xml
+from countrymart.sources.store import TableStore
 from countrymart.sources.survey_csv import scan_survey_csv
 from tests import brute_force
 from tests.made_up_files import csv_file, workbook, workbook_of_markup, xml_file
@@ -238,10 +241,49 @@ def test_exports_read_like_delivered_files(spark, tmp_path):
     population = xml_file([(" A & B", "AB", 2020, None), ("C", None, None, 5)])
     (tmp_path / "survey.csv").write_bytes(survey)
     (tmp_path / "population.xml").write_bytes(population)
-    scanned = scan_survey_csv(spark, tmp_path / "survey.csv", multi_line=True)
-    assert scanned.columns == ["country", "quality_of_life_value"]
-    assert rows_of(scanned) == [('A "B",\nC', None), ("D", " 1 ")]
+    scanned = scan_survey_csv(spark, tmp_path / "survey.csv")
+    assert scanned.columns == ["extra", "quality_of_life_value", "country", "malformed_record"]
+    assert rows_of(scanned) == [("x", None, 'A "B",\nC', None), ("y", " 1 ", "D", None)]
     scanned = scan_population_xml(spark, tmp_path / "population.xml")
     assert_same_rows(scanned.collect(), brute_force.population_rows(population))
     with pytest.raises(ValueError, match="lacks the headers"):
         scan_survey_csv(spark, tmp_path / "population.xml")
+
+
+def test_an_export_sets_only_the_records_with_surplus_cells_aside(spark, tmp_path):
+    (tmp_path / "survey.csv").write_bytes(HEADER + b',Reason\n"A\n1,B",1,x\nShort\n"C,\nD",1,234,y\nE,1,z,\n')
+    release = staging.stage_survey_export(tmp_path / "survey.csv", TableStore(spark, None))
+    assert rows_of(release.read("quality_of_life")) == [("A\n1,B", "1", "x"), ("Short", None, None)]
+    texts = rows_of(release.read(staging.MALFORMED_TABLE), "malformed_record")
+    assert [text.rstrip("\n") for (text,) in texts] == ['"C,\nD",1,234,y', "E,1,z,"]
+    assert release.notes["survey_records"] == {"staged": 2, "malformed": 2}
+
+
+def test_files_that_spark_hides_are_quarantined(spark, tmp_path):
+    inbox = tmp_path / "_inbox"
+    (inbox / "_old").mkdir(parents=True)
+    for name in ("_b.csv", ".c.csv", "_old/d.csv", "_day=1.csv", "e+f.csv"):
+        (inbox / name).write_bytes(HEADER + b"\nA,1")
+    extracted = extract(spark, str(inbox))
+    assert rows_of(extracted.unreadable(), "file_name", "reason") == [
+        (name, HIDDEN_FILE) for name in (".c.csv", "_b.csv", "d.csv")
+    ]
+    assert rows_of(extracted.quality(), "file_id") == [(3,), (5,)]
+
+
+def test_no_flipped_byte_in_a_workbook_stops_a_job_or_changes_a_figure(spark, tmp_path):
+    rng, contents = random.Random(9), []
+    for method in (zipfile.ZIP_STORED, zipfile.ZIP_DEFLATED, zipfile.ZIP_BZIP2, zipfile.ZIP_LZMA):
+        sound = workbook([["Country", 2020], ["Kosovo", 7]], method=method)
+        for place in rng.sample(range(len(sound)), 100):
+            contents.append(sound[:place] + bytes([sound[place] ^ rng.randrange(1, 256)]) + sound[place + 1 :])
+    data_dir = write_folder(tmp_path, source_files=[(i, "xlsx", "gdp", data) for i, data in enumerate(contents)])
+
+    def run(name, *columns):
+        return rows_of(all_queries()[name](spark, data_dir), *columns)
+
+    readable = run("audit_source_files", "readable").count((True,))
+    assert 0 < readable < len(contents)
+    assert run("extract_gdp_workbooks", "country_name", "gdp_value") == [("Kosovo", 7)] * readable
+    assert run("stage_source_files", "row_count") == run("stream_source_files", "row_count") == [(readable,)]
+    assert run("etl_files_to_warehouse") == []

@@ -19,6 +19,8 @@ NUMBER_TEXTS = [
     *("999999999999999999", "1000000000000000000", "-999999999999999999.4", "1d", "0x10", "+-1", "1 2", "."),
     *("1e400", "0e999999999999", "1e-30", "-1e-30", "0" * 50 + "7", "1" + "0" * 40 + "e-38", "9999", "10000"),
     *("42.80499999999999999999999", "2020.00000000000000000000001", "2020." + "0" * 40, "0001", "2020\n"),
+    *("4.2804999999999999999999e1", "2.0200000000000000000000001e3", "42804999999999999999999e-21", "2.02e3"),
+    *("0.00000000000000000000042805e23", "-4.2805E+1", "5.e-3", ".5e-2", "e5", ".e5", "1e-999999999999", "1e18"),
 ]
 
 

@@ -13,8 +13,9 @@ from countrymart.plans.staging import StagedSources
 from countrymart.sources.folder import DataFolder
 from countrymart.sources.store import TableStore
 from countrymart.warehouse import Warehouse
+from tests.made_up_files import csv_file, workbook, xml_file
 from tests.messy import messy_tables
-from tests.support import assert_same_rows, contents_of, rows_of, run_sql, write_folder
+from tests.support import assert_same_rows, contents_of, counting_reads, rows_of, run_sql, write_folder
 
 NOW = datetime(2025, 3, 1)
 SHEET = [
@@ -37,8 +38,8 @@ POPULATION = [
 SURVEY = [(1, "Sound", "1"), (2, "sound", "1.00"), (3, "Revised", "1"), (4, "Revised", "2"), (5, "Two Codes")]
 
 
-def landed(path, sheet=SHEET):
-    records = [(record_id, *record, NOW) for record_id, record in enumerate(POPULATION)]
+def landed(path, sheet=SHEET, population=POPULATION):
+    records = [(record_id, *record, NOW) for record_id, record in enumerate(population)]
     return write_folder(path, gdp_wide=sheet, population_records=records, quality_survey=SURVEY)
 
 
@@ -58,6 +59,7 @@ def release(spark, tmp_path_factory):
 
 def test_every_row_is_loaded_or_set_aside_with_its_reason(release):
     assert rows_of(load.load_outcomes(release)) == [
+        ("conflicting_figures", "shared_key", 5),
         ("dim_country", "loaded", 4),
         ("dim_quality_of_life", "loaded", 1),
         ("dim_time", "loaded", 7),
@@ -67,7 +69,6 @@ def test_every_row_is_loaded_or_set_aside_with_its_reason(release):
         ("rejected_dim_quality_of_life", "shared_key", 2),
         ("rejected_fact_country_metrics", "misfit_gdp_usd", 1),
         ("rejected_fact_country_metrics", "not_in_dim_country", 6),
-        ("rejected_fact_country_metrics", "shared_key", 4),
         ("unmatched_gdp", "no_code", 1),
         ("unmatched_gdp", "no_name", 1),
     ]
@@ -95,7 +96,7 @@ def test_canonical_names_that_staging_already_has_are_kept(spark, tmp_path):
 
 
 def test_every_row_that_claims_a_shared_key_is_kept_among_the_rejects(release):
-    contested = release.read("rejected_fact_country_metrics").where("reason = 'shared_key'")
+    contested = load.rejected_facts(release).where("reason = 'shared_key'")
     assert rows_of(contested, "gdp_usd", "population") == [(10, 1000), (10, 2000), (10, 3000), (10, 4000)]
 
 
@@ -132,3 +133,51 @@ def test_files_load_the_same_warehouse_as_the_tables_they_were_written_from(spar
     _, expected = run_sql(data_dir, REFRESH_WAREHOUSE)
     assert expected
     assert_same_rows(queries.etl_files_to_warehouse(spark, data_dir).collect(), expected)
+
+
+def test_a_key_with_a_thousand_figures_on_each_side_is_set_aside_without_pairing_them(spark, tmp_path):
+    sheet = [(i, "Hot", str(i)) for i in range(1000)]
+    source = landed(tmp_path, sheet, [("Hot", "HOT", "2020", str(1000 + i)) for i in range(1000)])
+    release = load.refresh_warehouse(spark, source, None)
+    assert release.notes["row_counts"]["conflicting_figures"] == {"shared_key": 2000}
+    assert release.read("rejected_fact_country_metrics").count() <= 9
+
+
+def test_a_figure_that_fits_between_two_that_overflow_is_rejected_for_its_shared_key(spark, tmp_path):
+    source = landed(tmp_path, [(1, "Sound", "-1e14"), (2, "Sound", "5"), (3, "Sound", "1e14")])
+    rejected = load.rejected_facts(load.refresh_warehouse(spark, source, None))
+    assert rows_of(rejected, "gdp_usd", "reason") == [(None, "shared_key"), (5, "shared_key")]
+
+
+def test_a_load_reads_the_population_records_once(spark, tmp_path, as_if_large):
+    folder = DataFolder(spark, landed(tmp_path))
+    population, reads = counting_reads(folder.read("population_records"))
+    sources = StagedSources(folder.read("gdp_wide"), population, folder.read("quality_survey"), folder.aliases())
+    load.load_warehouse(sources, TableStore(spark, None))
+    assert reads.value == len(POPULATION)
+
+
+def test_columns_that_a_file_lacks_stay_null_and_facts_are_traced_to_their_files(spark, tmp_path):
+    short = ["country", "Quality of Life Value"]
+    sheet = workbook([["Country", 2020, "Notes"], ["Alba", 5, "x"], ["Bora", ".."], ["Cora", 1], ["cora", 2]])
+    people = [("Alba", "ALB", 2020, 100), ("ALBA", "ALB", "2020.0", 100), ("Bora", "BOR", 2020, None)]
+    files = [
+        (1, "xlsx", "gdp", sheet),
+        (2, "xml", "people", xml_file([*people, ("Cora", "COR", 2020, 100), ("Alba", "ALB", 2019, 1)])),
+        (3, "csv", "short", csv_file([short, ["Alba", "1"], ["Bora", "2"], ["Cora", "3"]])),
+        (4, "csv", "long", csv_file([[*short, "Safety Value"], ["Bora", "2", ""], ["Cora", "3", "5000"]])),
+        (5, "xlsx", "again", sheet),
+    ]
+    traced = queries.trace_fact_sources(spark, write_folder(tmp_path, source_files=files), str(tmp_path / "target"))
+    assert rows_of(traced) == [
+        (1, 2020, 1, "xlsx", "gdp", 1, 1),
+        (1, 2020, 2, "xml", "people", 2, 2),
+        (1, 2020, 5, "xlsx", "again", 1, 1),
+        (2, 2020, 1, "xlsx", "gdp", 1, 0),
+        (2, 2020, 2, "xml", "people", 1, 0),
+        (2, 2020, 5, "xlsx", "again", 1, 0),
+    ]
+    quality = TableStore(spark, tmp_path / "target").read("dim_quality_of_life")
+    assert rows_of(quality, "country_key", "quality_of_life_value", "safety_value", "safety_category") == [
+        (1, 1, None, None)
+    ]

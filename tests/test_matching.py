@@ -91,3 +91,29 @@ def test_renames_are_linked_when_name_and_series_agree_and_look_alikes_are_not(s
     )
     links = rows_of(queries.link_renamed_countries(spark, data_dir), "country_norm", "country_key")
     assert links == sorted((name.lower(), key) for name, _, key in planted)
+
+
+@pytest.mark.parametrize("crowd", [0, 3000])
+def test_links_survive_a_crowd_of_countries_that_share_their_words_and_figures(spark, tmp_path, crowd):
+    rng = random.Random(8)
+    words = ["".join(rng.choices("bdklmnrstvaeiou", k=9)).title() for _ in range(30)]
+    series = [[round(rng.uniform(0.9, 1.1) * 10 ** (2 + key % 4), 2) for _ in range(6)] for key in range(30)]
+    names = list(words)
+    for other in range(crowd):
+        names.append(f"{rng.choice(['North', 'Republic Of', 'Isle Of'])} {words[other % 30]} {other}")
+        series.append([round(rng.uniform(1e7, 1e9), 2) for _ in range(6)])
+        series[-1][other // 30 % 6] = series[other % 30][other // 30 % 6]
+    renamed = [(f"Republic Of {words[key]}", [figure * 1.01 for figure in series[key]]) for key in range(15)]
+    renamed += [(f"Wholly New {key}", series[key]) for key in range(15, 30)]
+    data_dir = write_folder(
+        tmp_path,
+        dim_country=list(enumerate(names)),
+        fact_country_metrics=[
+            (key, year, round(Decimal(figure), 2))
+            for key, figures in enumerate(series)
+            for year, figure in enumerate(figures, start=2020)
+        ],
+        gdp_wide=[(key, name, *(f"{figure:.2f}" for figure in figures)) for key, (name, figures) in enumerate(renamed)],
+    )
+    links = rows_of(queries.link_renamed_countries(spark, data_dir), "country_norm", "country_key")
+    assert links == sorted((name.lower(), key) for key, (name, _) in enumerate(renamed))

@@ -1,12 +1,14 @@
 """The models, against NumPy on the sample data and on small odd cases."""
 
 from decimal import Decimal
+from functools import partial
 
 import numpy as np
 import pytest
 
 from countrymart.models import commute, imputation, peer_groups, peers, queries
 from countrymart.schemas import DIM_QUALITY, VALUE_COLUMNS
+from countrymart.session import concurrently
 from countrymart.sources.scratch import materialize
 from countrymart.sources.store import TableStore
 from tests.support import read_rows, rows_of, settings, table
@@ -66,6 +68,15 @@ def test_neighbours_are_nearly_exact_across_many_blocks_with_a_crowd_of_twins(sp
     assert hits / found[:, :, 0].size >= 0.95
 
 
+def test_neighbours_are_nearly_exact_at_the_default_settings_among_many_countries(spark):
+    values = np.random.default_rng(2).uniform(20, 180, (30_000, 9)).round(2)
+    points = standardized(values)
+    similar = peers.similar_countries(countries(spark, values))
+    found = rows_of(similar.where("country_key < 300"), "distance", "country_key")
+    fifth = [np.partition(np.linalg.norm(points - point, axis=1), 5)[5] for point in points[:300]]
+    assert len(found) == 1500 and np.mean([gap <= fifth[key] + 1e-9 for gap, key in found]) >= 0.95
+
+
 def test_with_few_countries_all_others_are_neighbours_and_ties_go_to_the_lower_key(spark):
     quality = countries(spark, [[1] * 9, [1] * 9, [1] * 9, [0] * 9, [1] * 8])
     assert rows_of(peers.similar_countries(quality).where("country_key = 1")) == [(1, 1, 0, 0), (1, 2, 2, 0)]
@@ -118,6 +129,18 @@ def test_a_few_distant_countries_among_many_form_their_own_group(spark):
     assert sizes[-1] == (5, 5)
 
 
+def test_a_small_group_amid_four_large_ones_is_found_however_the_rows_are_split(spark):
+    def sizes(seed, partitions):
+        random = np.random.default_rng(seed)
+        centres = random.uniform(20, 180, (4, 8))
+        values = np.repeat([*centres, centres.mean(axis=0)], [5000] * 4 + [15], axis=0)
+        quality = countries(spark, random.normal(values, 0.3)).repartition(partitions)
+        return rows_of(peer_groups.find_peer_groups(quality).summary, "cluster_id", "country_count")
+
+    found = concurrently(spark, *(partial(sizes, seed, 1 + 2 * (seed % 2)) for seed in range(10)))
+    assert list(found) == [[(1, 5000), (2, 5000), (3, 5000), (4, 5000), (5, 15)]] * 10
+
+
 def test_imputation_equals_least_squares(spark, medium_data, sample, tmp_path):
     _, training = complete(sample, VALUE_COLUMNS)
     design = np.column_stack([np.ones(len(training)), training[:, :-1]])

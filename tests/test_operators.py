@@ -34,6 +34,16 @@ def test_salted_join_spreads_a_hot_key(spark, as_if_large):
     assert max(tasks.values()) <= tasks.total() / 2
 
 
+def test_only_hot_keys_are_salted_and_each_by_its_share(spark):
+    key = F.when(F.col("id") % 3 == 0, -1).when(F.col("id") % 100 == 1, -2).otherwise(F.col("id"))
+    rows = spark.range(300_000).withColumn("key", key)
+    with settings(spark, {"spark.sql.shuffle.partitions": "200"}):
+        assert joins.HotKeys(rows, ["id"]).by_salts == {}
+        salted = rows.select("key", joins.HotKeys(rows, ["key"]).salts().alias("salts")).where("salts > 1")
+    (_, warm), (_, hot) = rows_of(salted.distinct())
+    assert 2 <= warm <= 16 and hot == 200
+
+
 def test_lookup_broadcasts_only_within_the_threshold(spark):
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1000"}):
         small, large = (

@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from countrymart.analytics.statistics import gdp_population_correlation
 from countrymart.plans import load, serving
 from countrymart.registry import all_queries
 from countrymart.reports import publishing, standard
@@ -11,7 +12,7 @@ from countrymart.sources.files import decode_files
 from countrymart.sources.folder import DataFolder
 from countrymart.sources.store import TableStore
 from countrymart.warehouse import Warehouse
-from tests.support import plan_of
+from tests.support import counting_reads, plan_of
 
 QUERIES = all_queries()
 
@@ -46,6 +47,20 @@ def test_reports_read_only_the_columns_they_use(spark, small_data):
     assert "safety" not in scan_of(plan, "dim_quality_of_life")
 
 
+@pytest.mark.parametrize("name", ["climate_vs_development", "efficiency_matrix", "default_efficiency_matrix"])
+def test_the_report_years_reach_the_scan_of_the_fact(spark, small_data, name):
+    scan = scan_of(plan_of(QUERIES[name](spark, small_data)), "fact_country_metrics")
+    years = re.search(r"PushedFilters: .*In\(time_key, \[(.*?)\]", scan)[1]
+    assert sorted(map(int, years.split(","))) == list(range(2020, 2026))
+
+
+def test_the_correlation_reads_the_fact_twice(spark, small_data, as_if_large):
+    stored = DataFolder(spark, small_data).warehouse().fact
+    fact, reads = counting_reads(stored)
+    gdp_population_correlation(fact).collect()
+    assert reads.value == 2 * stored.count()
+
+
 def test_the_cut_off_reaches_the_scans_of_both_feeds(spark, small_data):
     plan = plan_of(QUERIES["build_fact_as_of"](spark, small_data))
     assert all("LessThan(published_at" in scan_of(plan, feed) for feed in ("gdp_long", "population_records"))
@@ -68,11 +83,12 @@ def test_reports_on_a_store_read_only_the_years_they_need(spark, small_data, tmp
     )
     for report in (standard.gdp_vs_population, standard.climate_vs_development):
         scan = scan_of(plan_of(report(Warehouse(release.read))), "fact_country_metrics")
-        assert re.search("PartitionFilters: .*(Subquery|dynamicpruning)", scan)
+        assert re.search("PartitionFilters: .*(Subquery|2020)", scan)
 
 
 def test_the_star_joins_without_a_shuffle_in_the_catalog(spark, small_data, as_if_large):
     serving.copy_to_catalog(DataFolder(spark, small_data).warehouse(), "bucketed")
+    assert {table.tableType for table in spark.catalog.listTables("bucketed")} == {"EXTERNAL"}
     stored = serving.read_from_catalog(spark, "bucketed")
     plan = plan_of(stored.fact.join(stored.countries, "country_key").join(stored.quality, "country_key"))
     assert "SortMergeJoin" in plan and "Exchange" not in plan

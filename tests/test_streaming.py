@@ -5,16 +5,18 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
+from countrymart.operators.countries import with_canonical_name
 from countrymart.plans.staging import summarize_staging
 from countrymart.sources.constants import constant_table
 from countrymart.sources.folder import DataFolder
 from countrymart.sources.store import Draft, TableStore
 from countrymart.streaming import feeds, jobs, plain_sql
-from countrymart.streaming.sinks import KeyedTable, quarantined_records
+from countrymart.streaming.sinks import QUARANTINED_RECORDS, KeyedTable
 from tests.made_up_files import workbook, xml_file
 from tests.messy import messy_tables
-from tests.support import assert_same_rows, land, rows_of, run_sql, settings, write_folder
+from tests.support import assert_same_rows, land, plan_of, rows_of, rows_scanned, run_sql, settings, write_folder
 
 FEEDS = ("population_records", "gdp_long")
 
@@ -30,24 +32,24 @@ def one_by_one(folder, table):
 
 
 def run_population(folder, store):
-    jobs.maintain_population(one_by_one(folder, "population_records"), folder.aliases(), store).wait()
+    jobs.maintain_population(one_by_one(folder, "population_records"), folder.aliases(), store).awaitTermination()
     return jobs.CURRENT_POPULATION.read(store.current()).drop("published_at")
 
 
 def run_fact(folder, store):
     gdp, population = one_by_one(folder, "gdp_long"), one_by_one(folder, "population_records")
-    jobs.maintain_fact(gdp, population, folder.keys(), store).wait()
+    jobs.maintain_fact(gdp, population, folder.keys(), store).awaitTermination()
     return jobs.CURRENT_FACT.read(store.current())
 
 
 def run_monitor(folder, store):
-    jobs.monitor_population_feed(one_by_one(folder, "population_records"), folder.keys(), store).wait()
+    jobs.monitor_population_feed(one_by_one(folder, "population_records"), folder.keys(), store).awaitTermination()
     return store.read(jobs.DAILY_COUNTS.name)
 
 
 def run_regional_gdp(folder, store):
     feed = one_by_one(folder, "gdp_long")
-    jobs.maintain_regional_gdp(feed, folder.aliases(), folder.regions(), store).wait()
+    jobs.maintain_regional_gdp(feed, folder.aliases(), folder.regions(), store).awaitTermination()
     return store.read(jobs.REGIONAL_GDP.name)
 
 
@@ -108,7 +110,7 @@ def test_a_late_older_release_changes_nothing_and_unusable_records_are_quarantin
         [(3, "Alba", "OLD", "2020", "5", early), (4, "Alba", None, "", "1", late)],
     )
     assert rows_of(run_population(folder, store)) == [("alba", 2020, 1, "ALB", 0)]
-    assert rows_of(quarantined_records(store), "record_id", "reason") == [(2, "no_name"), (4, "no_year")]
+    assert rows_of(store.read(QUARANTINED_RECORDS), "record_id", "reason") == [(2, "no_name"), (4, "no_year")]
 
 
 def test_each_distinct_file_is_staged_once_however_late_its_copy_comes(spark, tmp_path, monkeypatch):
@@ -119,26 +121,49 @@ def test_each_distinct_file_is_staged_once_however_late_its_copy_comes(spark, tm
         Path(folder.root).mkdir(exist_ok=True)
         for name, content in files.items():
             Path(folder.root, name).write_bytes(content)
-        jobs.stage_arriving_files(feeds.watch_delivery(folder), folder.aliases(), store).wait()
+        jobs.stage_arriving_delivery(folder, store).awaitTermination()
 
     stop_around_publishing(monkeypatch, ["after"])
     with pytest.raises(StreamingQueryException):
-        deliver({"a.xml": population, "b.xml": population, "cut.xml": population[:-5]})
+        deliver({"a.xml": population, "b.xml": population, "cut.xml": population[:-5], "_new.xml": b"<", "e.csv": b""})
     deliver({"c.xml": population, "d.xlsx": workbook([["Country", 2020], ["Laos", 1]])})
     assert rows_of(summarize_staging(store.current()).drop("spelling_count")) == [
         ("gdp", "lao pdr", 1, 1),
         ("population", "lao pdr", 2, 1),
     ]
     assert rows_of(store.read("unreadable_files"), "file_name") == [("cut.xml",)]
+    assert [Path(path).name for path, _ in rows_of(store.read(jobs.PASSED_OVER_FILES))] == ["_new.xml", "e.csv"]
 
 
-def test_compaction_keeps_the_current_rows_and_bounds_the_folders(spark, tmp_path):
-    keyed, store = KeyedTable("current", ("key",), compact_after=2), TableStore(spark, tmp_path)
-    for version in range(4):
+def test_compaction_keeps_the_current_rows_and_leaves_merged_folders_alone(spark, tmp_path):
+    keyed, store, folders = KeyedTable("current", ("key",)), TableStore(spark, tmp_path), []
+    for version in range(17):
         draft = store.draft()
-        keyed.upsert(draft, constant_table(spark, [(9, version), (version, version)], "key int, version int"))
-        assert len(draft.publish().tables["current"].folders) <= 2
-    assert rows_of(keyed.read(store.current())) == [(0, 0), (1, 1), (2, 2), (3, 3), (9, 3)]
+        keyed.upsert(draft, constant_table(spark, [(99, version), (version, version)], "key int, version int"))
+        folders.append(list(draft.publish().tables["current"].folders))
+    assert list(map(len, folders)) == [1, 2, 3, 4, 5, 6, 7, 1, 2, 3, 4, 5, 6, 7, 8, 2, 3]
+    assert folders[-1][0] == folders[7][0]
+    assert rows_of(keyed.read(store.current())) == [*((version, version) for version in range(17)), (99, 16)]
+
+
+def test_the_rows_that_a_small_batch_reads_do_not_grow_with_history(spark, tmp_path):
+    keyed, scanned = KeyedTable("current", ("id", "year"), "year"), []
+    for history in (20_000, 400_000):
+        draft = TableStore(spark, tmp_path / str(history)).draft()
+        keyed.upsert(draft, spark.range(history, numPartitions=1).withColumn("year", F.col("id") % 4))
+        found = keyed.read(draft, constant_table(spark, [(5, 1), (77, 1), (1001, 1)], "id bigint, year bigint"))
+        assert len(found.collect()) == 3
+        scanned.append(rows_scanned(found))
+    assert max(scanned) <= 3000
+
+
+def test_a_stream_salts_only_the_names_that_are_hot_among_landed_records(spark, small_data, as_if_large):
+    folder = DataFolder(spark, small_data)
+    feed = feeds.replay(folder, "population_records")
+    for name, is_salted in ((F.lit("Hotland"), True), (F.col("id").cast("string"), False)):
+        landed = spark.range(5000).select(name.alias("country_or_area"))
+        named = with_canonical_name(feed, "country_or_area", folder.aliases(), landed)
+        assert ("_salt" in plan_of(named)) == is_salted
 
 
 def test_a_running_job_picks_up_files_that_land_later(spark, tmp_path):
@@ -147,9 +172,9 @@ def test_a_running_job_picks_up_files_that_land_later(spark, tmp_path):
     feed = feeds.watch(folder, "gdp_long")
     job = jobs.maintain_regional_gdp(feed, folder.aliases(), folder.regions(), store, every="1 second")
     try:
-        job.queries[0].processAllAvailable()
+        job.processAllAvailable()
         land(tmp_path, "gdp_long", [(2, "Kenya", "2020", "7", datetime(2025, 2, 1))])
-        job.queries[0].processAllAvailable()
+        job.processAllAvailable()
     finally:
         job.stop()
     assert rows_of(store.read(jobs.REGIONAL_GDP.name)) == [("Africa", 2020, 1, 7)]

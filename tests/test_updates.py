@@ -6,10 +6,10 @@ from decimal import Decimal
 import pytest
 
 from countrymart.operators.countries import country_codes, spelling_keys, with_canonical_name
-from countrymart.plans import dimension_updates, fact_updates, load
+from countrymart.plans import dimension_updates, fact_updates, load, queries
 from countrymart.schemas import DIM_QUALITY, FACT
 from countrymart.sources.store import TableStore
-from tests.support import rows_of, table
+from tests.support import rows_of, table, write_folder
 
 EARLY, LATE = datetime(2025, 1, 1), datetime(2025, 2, 1)
 COUNTRIES = [(1, "Alba", "ALB"), (2, "Brevia", "BRV"), (7, "Alba", "AL2")]
@@ -108,6 +108,7 @@ def test_new_countries_get_the_next_keys_once(spark, store, aliases):
         ("bare", "no_code"),
         ("twins", "several_codes"),
         ("wordy", "misfit_country_code"),
+        ("ırk", "display_name_taken"),
     ]
 
 
@@ -150,3 +151,29 @@ def test_an_append_leaves_absent_columns_null_and_does_not_fall_back_on_older_ro
     assert rows_of(store.read("skipped_survey_rows"), "reason") == [("misfit_quality_of_life_value",)]
     for _ in range(2):
         assert append(("Brevia", EARLY, ": '7'"), ("Alba", LATE, "9")) == [stored, (2, None, 7, None)]
+
+
+def test_the_incremental_load_publishes_once_and_a_second_run_changes_nothing(spark, tmp_path):
+    source = write_folder(
+        tmp_path / "source",
+        dim_country=COUNTRIES,
+        dim_time=[(2020, 2020, True, "Annual")],
+        dim_quality_of_life=[],
+        fact_country_metrics=FACTS,
+        gdp_wide=[(1, "Zed")],
+        gdp_long=[(1, "Zed", "2030", "1.004", LATE), (2, "Nowhere", "2031", "1", LATE)],
+        population_records=[(1, "Zed", "ZED", "2030", "99.5", LATE), (2, "Brevia", "BRV", "2020", "62.5", LATE)],
+        quality_survey=[{"row_id": 1, "country": "zed", "quality_of_life_value": "7", "published_at": LATE}],
+    )
+    counts = {"dim_country": (1, 0), "dim_time": (1, 0), DIM_QUALITY.name: (1, 0), FACT.name: (1, 1)}
+    for release_no in (2, 3):
+        assert rows_of(queries.update_warehouse(spark, source, str(tmp_path / "target"))) == [
+            (1, "Alba", "ALB", 2010, None, 5, 1000, 5000, None),
+            (1, "Alba", "ALB", 2020, True, 10, 1000, 10000, None),
+            (2, "Brevia", "BRV", 2020, True, 8, 63, 128_000, None),
+            (8, "Zed", "ZED", 2030, False, 1, 100, 10_040, 7),
+        ]
+        release = TableStore(spark, tmp_path / "target").current()
+        assert release.number == release_no
+        assert {name: tuple(rows.values()) for name, rows in release.notes["row_counts"].items()} == counts
+        counts = dict.fromkeys(counts, (0, 0))

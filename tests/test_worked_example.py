@@ -4,13 +4,10 @@ from decimal import Decimal as D
 
 import pytest
 
-from countrymart.operators.reshape import conform
 from countrymart.plans import load, serving
 from countrymart.reports import adhoc, dashboard, publishing, standard
-from countrymart.schemas import DIM_QUALITY
 from countrymart.sources.constants import built_in_aliases, built_in_regions
 from countrymart.sources.database import Database
-from countrymart.sources.survey_csv import SURVEY_HEADERS
 from countrymart.warehouse import Warehouse
 from tests.made_up_files import workbook, xml_file
 from tests.support import contents_of, rows_of
@@ -198,13 +195,11 @@ def test_copies_bad_files_and_notes_change_nothing_but_the_rejects(spark, wareho
     ]
 
 
-def test_exports_load_the_same_warehouse_but_leave_absent_columns_null(spark, warehouse, tmp_path):
+def test_exports_load_the_same_warehouse(spark, warehouse, tmp_path):
     folder = write_files(tmp_path / "files", FILES)
     paths = [f"{folder}/{name}" for name in FILES]
     loaded = Warehouse(load.load_exports(spark, *paths, tmp_path / "target", built_in_aliases(spark)).read)
-    exported = [name for header, name in SURVEY_HEADERS.items() if header.encode() in SURVEY]
-    quality = conform(warehouse.quality.select("country_key", *exported[1:]), DIM_QUALITY.schema)
-    assert contents_of(loaded) == contents_of(warehouse) | {DIM_QUALITY.name: rows_of(quality)}
+    assert contents_of(loaded) == contents_of(warehouse)
 
 
 def test_the_catalog_holds_the_same_rows_after_a_second_copy(spark, warehouse):
