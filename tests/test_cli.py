@@ -28,6 +28,7 @@ def test_a_warehouse_is_loaded_updated_published_and_queried(spark, small_data,
     countries = json.loads(capsys.readouterr().out)["dim_country"]["loaded"]
     for name in UPDATES:
         main(["update", name, small_data, warehouse])
+    assert json.loads(capsys.readouterr().out)["dim_country"] == {"added": 0, "changed": 0}
     main(["publish", warehouse, reports])
     assert len(TableStore(spark, reports).current().tables) == 6
 

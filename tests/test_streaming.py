@@ -123,7 +123,8 @@ def test_each_distinct_file_is_staged_once_however_late_its_copy_comes(spark, tm
             Path(folder.root, name).write_bytes(content)
         jobs.stage_arriving_delivery(folder, store).awaitTermination()
 
-    stop_around_publishing(monkeypatch, ["after"])
+    # The list of passed-over files is published first, and the job stops after its first batch.
+    stop_around_publishing(monkeypatch, [None, "after"])
     with pytest.raises(StreamingQueryException):
         deliver({"a.xml": population, "b.xml": population, "cut.xml": population[:-5], "_new.xml": b"<", "e.csv": b""})
     deliver({"c.xml": population, "d.xlsx": workbook([["Country", 2020], ["Laos", 1]])})
