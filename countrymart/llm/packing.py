@@ -2,7 +2,8 @@
 
 A document first fills as many whole sequences as it can. The remainders of a group of documents are then
 split into windows of nearly equal load by multiway differencing (Karmarkar and Karp, "The Differencing
-Method of Set Partitioning", 1982), with more windows whenever one overflows.
+Method of Set Partitioning", 1982), with more windows whenever one overflows. Once more windows would mean
+too much padding, what still overflows is cut off, and differencing merges these ends into the lighter windows.
 
 Every task packs the documents that it reads, a bounded group at a time, so no token is ever shuffled.
 """
@@ -51,13 +52,13 @@ def pack_sequences(
     end_id: int,
     capacity: int = 2048,
     pad_id: int = 0,
-    most_padding: float = 0.015,
+    most_padding: float = 0.005,
 ) -> DataFrame:
     """One row per sequence: a unique ``sequence_id``, its ``token_ids`` and the ``pieces`` that they come from.
 
-    ``token_ids`` are ``capacity`` little-endian unsigned 32-bit ids, padded at the end. A document is its
-    text's ids and then ``end_id``, and each of these lies in exactly one piece. A remainder is cut further
-    only where that is needed to keep padding below about the share ``most_padding``.
+    ``token_ids`` are little-endian unsigned 32-bit ids, padded at the end to ``capacity`` unless their number
+    is a power of two. A document is its text's ids and then ``end_id``, and each of these lies in exactly one
+    piece. Remainders are cut further only if that is needed to keep padding below about the share ``most_padding``.
 
     A null text is empty and gives ``end_id`` alone. Every row is packed, also a repeated one or one with a
     null ``doc_id``. Which documents share a sequence depends on how the input is split, but not on the order
@@ -142,57 +143,54 @@ def differencing(sizes: Sequence[int], parts: int) -> list[list[int]]:
 def _fill_windows(pieces: list[Piece], capacity: int, most_padding: float) -> list[list[Piece]]:
     """Partition the pieces, raising the window count while a window overflows.
 
-    Some sizes, such as all just over half a window, admit no tight partition. So if the padding limit comes
-    first, the well-filled windows stand, and the pieces of the others are cut to fit.
+    Some sizes, such as all just over half a window, admit no tight partition. So at the padding limit each
+    overflowing window is trimmed and closed, and its cut end takes part in the differencing of the others.
     """
-    sizes = [piece.length for piece in pieces]
-    fewest = math.ceil(sum(sizes) / capacity)
+    bundles, closed = [[piece] for piece in pieces], []
+    fewest = math.ceil(_load(pieces) / capacity)
     spare, most_spare = 0, math.floor(fewest * most_padding)
     while True:
-        windows = [[pieces[index] for index in part] for part in differencing(sizes, fewest + spare)]
+        parts = differencing(list(map(_load, bundles)), fewest + spare - len(closed))
+        windows = [[piece for index in part for piece in bundles[index]] for part in parts]
         if max(map(_load, windows)) <= capacity:
-            return windows
-        if spare == most_spare:
-            break
-        spare = min(2 * spare + 1, most_spare)
-    filled, misfits = [], []
-    for window in windows:
-        if capacity * (1 - 2 * most_padding) <= _load(window) <= capacity:
-            filled.append(window)
+            return closed + windows
+        if spare < most_spare:
+            spare = min(2 * spare + 1, most_spare)
         else:
-            misfits += window
-    return filled + _cut_to_fit(misfits, capacity)
+            trimmed = [_trim(window, capacity) for window in windows]
+            closed += [window for window, end in trimmed if end]
+            bundles = [end or window for window, end in trimmed]
 
 
 def _load(window: list[Piece]) -> int:
     return sum(piece.length for piece in window)
 
 
-def _cut_to_fit(pieces: list[Piece], capacity: int) -> list[list[Piece]]:
-    windows, room = [], 0
-    for document, start, length in pieces:
-        while length:
-            if not room:
-                windows.append([])
-                room = capacity
-            taken = min(length, room)
-            windows[-1].append(Piece(document, start, taken))
-            start, length, room = start + taken, length - taken, room - taken
-    return windows
+def _trim(window: list[Piece], capacity: int) -> tuple[list[Piece], list[Piece]]:
+    """The pieces that fit and those beyond. The longest come last, so short documents stay whole."""
+    fitting, beyond, room = [], [], capacity
+    for document, start, length in sorted(window, key=lambda piece: piece.length):
+        taken = min(length, room)
+        room -= taken
+        if taken:
+            fitting.append(Piece(document, start, taken))
+        if taken < length:
+            beyond.append(Piece(document, start + taken, length - taken))
+    return fitting, beyond
 
 
 def _token_ids(
     windows: list[list[Piece]], ids: np.ndarray, lengths: np.ndarray, capacity: int, pad_id: int
 ) -> pa.Array:
     firsts = offsets_of(lengths).tolist()
-    padded = np.full((len(windows), capacity), pad_id, "<u4")
-    for row, window in zip(padded, windows):
-        offset = 0
+    bounds = offsets_of([load if load.bit_count() == 1 else capacity for load in map(_load, windows)])
+    padded = np.full(bounds[-1], pad_id, "<u4")
+    for offset, window in zip(bounds.tolist(), windows):
         for document, start, length in window:
-            row[offset : offset + length] = ids[firsts[document] + start :][:length]
+            padded[offset : offset + length] = ids[firsts[document] + start :][:length]
             offset += length
-    rows = pa.Array.from_buffers(pa.binary(capacity * ID_BYTES), len(windows), [None, pa.py_buffer(padded)])
-    return rows.cast(pa.binary())
+    buffers = [None, pa.py_buffer((bounds * ID_BYTES).astype(np.int32)), pa.py_buffer(padded)]
+    return pa.Array.from_buffers(pa.binary(), len(windows), buffers)
 
 
 def _describe(windows: list[list[Piece]], doc_ids: pa.Array, doc_tokens: np.ndarray) -> pa.Array:

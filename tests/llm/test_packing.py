@@ -53,6 +53,11 @@ def test_the_window_count_rises_before_anything_is_cut():
     assert [[piece.length for piece in window] for window in windows] == [[6]] * 5
 
 
+def test_cut_ends_go_to_the_lightest_windows():
+    windows = plan_windows([7, 7, 6, 5, 4], capacity=10, most_padding=0.0)
+    assert sorted(sorted(piece.length for piece in window) for window in windows) == [[1, 1, 7], [4, 6], [5, 5]]
+
+
 @hypothesis_settings(deadline=None, database=None)
 @given(st.lists(st.integers(1, 200), max_size=120), st.sampled_from([0.0, 0.015, 0.3]))
 def test_every_id_lies_in_one_piece_and_no_window_overflows(lengths, most_padding):
@@ -87,7 +92,8 @@ def test_odd_documents_come_back_from_their_sequences(spark):
     for sequence in sequences:
         ids = np.frombuffer(sequence.token_ids, "<u4").tolist()
         *offsets, used = accumulate((piece.length for piece in sequence.pieces), initial=0)
-        assert [piece.offset for piece in sequence.pieces] == offsets and ids[used:] == [7] * (128 - used)
+        assert [piece.offset for piece in sequence.pieces] == offsets
+        assert ids[used:] == ([] if used.bit_count() == 1 else [7] * (128 - used))
         for doc_id, start, length, doc_tokens, offset in sequence.pieces:
             found.update((doc_id, doc_tokens, start + i, ids[offset + i]) for i in range(length))
     doc_ids, texts = zip(*rows)
@@ -96,6 +102,13 @@ def test_odd_documents_come_back_from_their_sequences(spark):
     )
 
 
+@pytest.mark.parametrize(("count", "padded"), [(3, 16), (4, 4)])
+def test_only_a_power_of_two_goes_without_padding(spark, count, padded):
+    docs = documents(spark, [(i, "") for i in range(count)]).coalesce(1)
+    (sequence,) = pack_sequences(docs, tokenizer_file(), 1, capacity=16).collect()
+    assert np.frombuffer(sequence.token_ids, "<u4").tolist() == [1] * count + [0] * (padded - count)
+
+
 def test_no_documents_give_no_sequences(spark):
     assert pack_sequences(documents(spark, []), tokenizer_file(), 1).collect() == []
 
