@@ -11,12 +11,14 @@ for Fast Similarity Search" (2012):
 4. Only the texts of the remaining pairs are fetched, and their exact similarity decides.
 
 Pairs are never rows. A large bucket is split into tiles of bounded size, and a tile returns per member its
-number of links and one edge that keeps it connected. Counting every link of n different near copies still
-takes n * n / 2 comparisons, which the tiles spread over the cluster.
+number of links and one edge that keeps it connected. The close near copies in such a bucket need no tiles among
+themselves: :mod:`~countrymart.llm.crowds` proves their links with one comparison each. Only members that
+are further out are compared with all the others, which the tiles spread over the cluster.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Iterator
 from itertools import batched
 
@@ -28,7 +30,8 @@ from pyspark.sql import functions as F
 
 from countrymart.llm import minhash
 from countrymart.llm.batches import text_chunks, whole_groups
-from countrymart.llm.documents import attach, document_key, wrapped
+from countrymart.llm.crowds import find_cores, gather_crowds
+from countrymart.llm.documents import attach, document_key, positions, wrapped
 from countrymart.llm.minhash import JaccardSearch
 from countrymart.operators.graphs import connected_components
 from countrymart.operators.joins import salted_join
@@ -36,7 +39,6 @@ from countrymart.sources.scratch import materialize, materialize_and_measure
 
 _TILE = ["bucket", "low_block", "high_block"]
 _TILE_SCHEMA = "bucket bigint, low_block int, high_block int"
-_CHUNK_BYTES = 2 << 20
 _TILES_PER_BATCH = 500
 
 
@@ -48,7 +50,7 @@ def similarity_classes(docs: DataFrame, search: JaccardSearch = JaccardSearch())
     shingle is one shingle, a text without words is linked only to equal texts, and a null text to none. Null
     ids sort last. Long texts are compared whole.
     """
-    members, classes = _classify(docs, search)
+    members, classes = _classify(docs, search, count_links=True)
     return salted_join(members, classes, ["digest"], "left").select(
         "key.doc_id", F.coalesce("root", "key").doc_id.alias("class_id"), F.zeroifnull("n_links").alias("n_links")
     )
@@ -56,7 +58,7 @@ def similarity_classes(docs: DataFrame, search: JaccardSearch = JaccardSearch())
 
 def drop_near_duplicates(docs: DataFrame, search: JaccardSearch = JaccardSearch()) -> DataFrame:
     """One unchanged row of ``docs`` per class of :func:`similarity_classes`: that with the least ``doc_id``."""
-    members, classes = _classify(docs, search)
+    members, classes = _classify(docs, search, count_links=False)
     stays = (F.col("key") == F.col("root")).alias("stays")
     counted = salted_join(members, classes, ["digest"], "inner").groupBy("key", stays).count()
     surplus, (repeated_keepers,) = materialize_and_measure(
@@ -69,15 +71,14 @@ def drop_near_duplicates(docs: DataFrame, search: JaccardSearch = JaccardSearch(
     return kept.select("row.*")
 
 
-def _classify(docs: DataFrame, search: JaccardSearch) -> tuple[DataFrame, DataFrame]:
-    """The ``digest`` of every row's variant, and the ``root`` and ``n_links`` of the variants with links."""
+def _classify(docs: DataFrame, search: JaccardSearch, count_links: bool) -> tuple[DataFrame, DataFrame]:
+    """The ``digest`` of every row's variant; and of the variants with links, the ``root`` and maybe ``n_links``."""
     texts = docs.select(document_key(), "text")
     sketches = materialize(_sketch(texts, search), "sketches")
     grouped = sketches.where(F.isnotnull("digest")).groupBy("digest", "shingles", "signature")
     variants = grouped.agg(F.min("key").alias("key"), F.count("*").alias("copies"))
     variants = materialize(variants.withColumn("variant", F.monotonically_increasing_id()), "variants")
-    hopeful = materialize(_prune(_tiles(variants, search), search), "hopeful")
-    linked = materialize(_verify(_with_texts(hopeful, variants, texts), search), "linked")
+    linked = _links(variants, texts, search, count_links)
     roots = connected_components(linked.select("key", "root")).withColumnRenamed("node", "key")
     degrees = linked.groupBy("key").agg(F.sum("links").alias("links"))
     classes = variants.join(degrees, "key", "left").join(roots, "key", "left").select(
@@ -85,7 +86,21 @@ def _classify(docs: DataFrame, search: JaccardSearch) -> tuple[DataFrame, DataFr
         F.coalesce("root", "key").alias("root"),
         (F.zeroifnull("links") + F.col("copies") - 1).alias("n_links"),
     )
-    return sketches.select("key", "digest"), classes.where("n_links > 0")
+    classes = classes.where("n_links > 0")
+    return sketches.select("key", "digest"), classes if count_links else classes.drop("n_links")
+
+
+def _links(variants: DataFrame, texts: DataFrame, search: JaccardSearch, count_links: bool) -> DataFrame:
+    """Per core or tile and linked member: its ``key``, its ``links`` there, and a ``root`` that it is connected to."""
+    is_crowded = F.col("load") > search.block_shingles
+    members, (crowded,) = materialize_and_measure(_bucket_members(variants, search), "members", F.count_if(is_crowded))
+    cores = variants.selectExpr("variant", "key", "variant AS core", "key AS root", "copies AS links").limit(0)
+    if crowded:
+        crowds = _with_texts(materialize(gather_crowds(members.where(is_crowded)), "crowds"), variants, texts)
+        cores = find_cores(materialize(crowds, "crowd_texts"), search, all_linked=count_links)
+    hopeful = materialize(_prune(_tiles(members, variants, cores.select("variant", "core"), search), search), "hopeful")
+    verified = materialize(_verify(_with_texts(hopeful, variants, texts), search), "verified")
+    return verified.unionByName(cores.select(verified.columns))
 
 
 def _sketch(texts: DataFrame, search: JaccardSearch) -> DataFrame:
@@ -95,7 +110,7 @@ def _sketch(texts: DataFrame, search: JaccardSearch) -> DataFrame:
         return xxhash.xxh3_128_digest(text.as_py().encode()) if text.is_valid else None
 
     def sketch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in text_chunks(batches, _CHUNK_BYTES):
+        for chunk in text_chunks(batches, minhash.CHUNK_BYTES):
             sets = minhash.shingle_sets(chunk["text"], search.shingle_words)
             yield pa.record_batch(
                 {
@@ -113,39 +128,56 @@ def _key_type(rows: DataFrame) -> str:
     return rows.schema["key"].dataType.simpleString()
 
 
-def _tiles(variants: DataFrame, search: JaccardSearch) -> DataFrame:
-    """The members of every tile, with their ``block`` and ``signature``.
+def _bucket_members(variants: DataFrame, search: JaccardSearch) -> DataFrame:
+    """The members of every bucket with several, each with its ``weight`` in a block and the bucket's ``load``.
 
-    Similar texts meet in many bands. Of buckets with the same members only the first is worked, since the
-    others have no pair of their own. Signatures join only after that, and after lone members are gone.
+    Similar texts meet in many bands. Of buckets with the same members only the first is kept, since the
+    others have no pair of their own.
     """
     band_bytes = search.band_values * minhash.VALUE.itemsize
     band = F.substring("signature", F.col("band") * band_bytes + 1, F.lit(band_bytes))
+    least_weight = math.ceil(search.block_shingles / search.block_texts)
+    weight = F.least(F.greatest("shingles", F.lit(least_weight)), F.lit(search.block_shingles))
     entries = (
         variants.where("shingles > 0")
         .withColumn("band", F.explode(F.lit(list(range(search.bands)))))
-        .select("variant", "shingles", "band", F.xxhash64("band", band).alias("bucket"))
+        .select("variant", weight.alias("weight"), "band", F.xxhash64("band", band).alias("bucket"))
     )
-    blocks = F.greatest(F.count("*") / search.block_texts, F.sum("shingles") / search.block_shingles)
     buckets = (
         entries.groupBy("band", "bucket")
-        .agg(
-            F.count("*").alias("size"),
-            F.bit_xor(F.xxhash64("variant")).alias("members"),
-            F.least(F.ceil(blocks), F.count("*")).cast("int").alias("blocks"),
-        )
+        .agg(F.count("*"), F.bit_xor(F.xxhash64("variant")), F.sum("weight"))
+        .toDF("band", "bucket", "size", "members", "load")
         .where("size > 1")
-        .groupBy("members", "size", "blocks")
+        .groupBy("members", "size", "load")
         .agg(F.min("band").alias("band"), F.min_by("bucket", "band").alias("bucket"))
     )
-    buckets = materialize(buckets.select("bucket", "band", "blocks"), "buckets")
-    members = salted_join(entries.select("bucket", "variant"), buckets, ["bucket"], "inner")
+    buckets = materialize(buckets.select("bucket", "band", "load"), "buckets")
+    return attach(entries.drop("band"), buckets, ["bucket"], "inner")
+
+
+def _tiles(members: DataFrame, variants: DataFrame, cores: DataFrame, search: JaccardSearch) -> DataFrame:
+    """The members of every tile, with their ``block``, ``core`` and ``signature``.
+
+    A core that fills its bucket, or more than a block of it, is the bucket's *inner* part. Its blocks come last,
+    and meet only the outer ones.
+    """
+    shares = members.join(cores, "variant").groupBy("bucket", "load", "core").agg(F.sum("weight").alias("weight"))
+    large = shares.where((F.col("weight") == F.col("load")) | (F.col("weight") > search.block_shingles))
+    inner = materialize(large.groupBy("bucket").agg(F.max(F.struct("weight", "core")).alias("inner")), "inner_parts")
+    inner_load, is_inner, lot = F.zeroifnull("inner.weight"), F.col("core") == F.col("inner.core"), F.hash("variant")
+    inner_blocks, outer_blocks = (
+        F.ceil(load / search.block_shingles).cast("int") for load in (inner_load, F.col("load") - inner_load)
+    )
+    block = F.when(is_inner, outer_blocks + F.pmod(lot, inner_blocks)).otherwise(F.pmod(lot, outer_blocks))
+    met_blocks = F.when(is_inner, outer_blocks).otherwise(outer_blocks + inner_blocks)
     return (
-        members.join(variants.select("variant", "signature"), "variant")
-        .withColumn("block", F.pmod(F.hash("variant"), "blocks"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        attach(members, inner, ["bucket"], "left")
+        .where(outer_blocks > 0)
+        .join(variants.select("variant", "signature").join(cores, "variant", "left"), "variant")
+        .withColumn("block", block)
+        .withColumn("other", F.explode(positions(met_blocks)))
         .withColumns({"low_block": F.least("block", "other"), "high_block": F.greatest("block", "other")})
-        .select(*_TILE, "band", "block", "variant", "signature")
+        .select(*_TILE, "band", "block", "variant", F.coalesce("core", "variant").alias("core"), "signature")
     )
 
 
@@ -161,8 +193,9 @@ def _prune(members: DataFrame, search: JaccardSearch) -> DataFrame:
         values = np.frombuffer(b"".join(tile["signature"].to_pylist()), minhash.VALUE).reshape(len(tile), -1)
         within_block = tile["low_block"][0] == tile["high_block"][0]
         sides = np.arange(len(tile)) if within_block else tile["block"].to_numpy()
-        band = tile["band"][0].as_py()
-        pairs = minhash.surviving_pairs(values, sides[:, None] < sides, band, search.band_values, looks)
+        band, cores = tile["band"][0].as_py(), tile["core"].to_numpy()
+        undecided = (sides[:, None] < sides) & (cores[:, None] != cores)
+        pairs = minhash.surviving_pairs(values, undecided, band, search.band_values, looks)
         if not len(pairs[0]):
             return None
         partners = np.zeros((len(tile), len(tile)), bool)

@@ -13,6 +13,9 @@ from countrymart.llm.batches import Words, offsets_of, scramble, spans_within
 
 VALUE = np.dtype("<u2")
 
+# Texts are shingled in chunks of this size.
+CHUNK_BYTES = 2 << 20
+
 _SHINGLES_IN_CACHE = 1 << 15
 _MATRIX_CELLS = 1 << 22
 
@@ -121,6 +124,18 @@ def exact_similarities(sets: list[np.ndarray], left: np.ndarray, right: np.ndarr
     return shared / (sizes[left] + sizes[right] - shared)
 
 
+def majority(sets: list[np.ndarray]) -> np.ndarray:
+    """The elements that over half of the sets have."""
+    elements, holders = np.unique(np.concatenate(sets), return_counts=True)
+    return elements[2 * holders > len(sets)]
+
+
+def distance(own: np.ndarray, other: np.ndarray) -> float:
+    """One minus the Jaccard similarity of two sets, of which one at least is not empty."""
+    shared = len(np.intersect1d(own, other, assume_unique=True))
+    return 1 - shared / (len(own) + len(other) - shared)
+
+
 def least_connected(count: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """For each of ``count`` nodes, the least node that the given links lead to."""
     least = np.arange(count)

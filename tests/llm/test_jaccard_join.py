@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from countrymart.llm import minhash, queries
+from countrymart.llm import jaccard_join, minhash, queries
 from countrymart.llm.jaccard_join import drop_near_duplicates, similarity_classes
 from countrymart.llm.minhash import JaccardSearch
 from tests.llm.made_up import AS_IF_HUGE, ODD_DOCUMENTS, documents, edited, in_order, prose, words
@@ -27,6 +27,7 @@ TEXTS = [
     edited(prose("long", 60_000), 1, 500),
 ]
 ROWS = list(enumerate(TEXTS)) + ODD_DOCUMENTS
+SMALL_BLOCKS = JaccardSearch(block_texts=16, block_shingles=5000)
 
 
 def shingles(text):
@@ -52,22 +53,36 @@ def expected_classes(rows):
 
 
 @pytest.mark.parametrize(
-    ("search", "chosen"),
-    [(JaccardSearch(), {}), (JaccardSearch(block_texts=16, block_shingles=5000), AS_IF_HUGE)],
-    ids=["whole buckets", "tiles"],
+    ("search", "chosen"), [(JaccardSearch(), {}), (SMALL_BLOCKS, AS_IF_HUGE)], ids=["whole buckets", "tiles"]
 )
 def test_classes_and_links_equal_brute_force(spark, search, chosen):
     with settings(spark, chosen):
         assert rows_of(similarity_classes(documents(spark, ROWS), search)) == expected_classes(ROWS)
 
 
-def test_one_unchanged_row_of_each_class_stays(spark):
+@pytest.mark.parametrize("search", [JaccardSearch(), SMALL_BLOCKS], ids=["whole buckets", "tiles"])
+def test_one_unchanged_row_of_each_class_stays(spark, search):
     docs = documents(spark, ROWS)
-    kept = drop_near_duplicates(docs)
+    kept = drop_near_duplicates(docs, search)
     assert kept.columns == docs.columns
     assert rows_of(kept, "doc_id", "text") == in_order(ROWS[i] for i, root, _ in brute_force(ROWS) if i == root)
 
 
+def test_a_crowd_of_near_copies_meets_only_its_outsiders(spark, monkeypatch):
+    crowd = [edited(ORIGINAL, seed, 1) for seed in range(400)]
+    rows = list(enumerate([*crowd, *(edited(ORIGINAL, seed, 4) for seed in range(400, 405))]))
+    prune, tiled = jaccard_join._prune, []
+
+    def count_and_prune(members, search):
+        tiled.extend(members.groupBy("bucket", "variant").count().collect())
+        return prune(members, search)
+
+    monkeypatch.setattr(jaccard_join, "_prune", count_and_prune)
+    assert rows_of(similarity_classes(documents(spark, rows), SMALL_BLOCKS)) == expected_classes(rows)
+    # The largest buckets have some 20 blocks. One without an inner part has two at most.
+    assert 0 < len({variant for _, variant, tiles in tiled if tiles > 2}) <= len(rows) - len(crowd)
+
+
 def test_no_documents_give_no_classes(spark):
     assert similarity_classes(documents(spark, [])).collect() == []
 
