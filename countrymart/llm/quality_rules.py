@@ -10,6 +10,7 @@ Everything is Spark SQL. Counting shuffles one row per task and bucket, and judg
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 
@@ -46,14 +47,15 @@ class NgramRatios:
     weights: list[int]
 
     def mean_over(self, tokens: str) -> Column:
-        """The mean log ratio of the n-grams of a token array; 0 if it is empty."""
+        """The mean log ratio of the n-grams of an array of token hashes; 0 if it is empty."""
         weights, count = array_literal(self.weights, "array<int>"), F.size(tokens)
 
-        def add(total: Column, place: Column) -> Column:
-            unigram, bigram = _buckets(tokens, place, len(self.weights))
-            return total + F.get(weights, unigram) + F.get(weights, bigram)
+        def weigh(token: Column, following: Column) -> Column:
+            unigram, bigram = _buckets(token, following, len(self.weights))
+            return F.get(weights, unigram) + F.get(weights, bigram)
 
-        total = F.aggregate(positions(count), F.lit(0).cast("bigint"), add)
+        weighed = F.zip_with(tokens, F.slice(tokens, 2, count), weigh)
+        total = F.aggregate(weighed, F.lit(0).cast("bigint"), lambda so_far, weight: so_far + weight)
         return total / (2.0 * _UNIT * F.greatest(count, F.lit(1)))
 
 
@@ -65,9 +67,11 @@ def fit_ratios(docs: DataFrame, trusted: DataFrame, buckets: int = 1 << 15, prio
     """
     ids = materialize(trusted.select("doc_id", F.lit(True).alias("trusted")).distinct(), "trusted")
     marked = attach(docs.select("doc_id", "text"), ids, ["doc_id"], "left")
-    split = compute_once(marked, {"tokens": _matches(TOKEN)})
+    split = compute_once(marked, {"tokens": _tokens()})
     places = split.withColumn("place", F.explode(positions(F.size("tokens"))))
-    grams = places.select("trusted", F.stack(F.lit(2), *_buckets("tokens", F.col("place"), buckets)).alias("bucket"))
+    token, following = F.get("tokens", "place"), F.get("tokens", F.col("place") + 1)
+    own_buckets = _buckets(F.hash(token), F.when(F.isnotnull(following), F.hash(following)), buckets)
+    grams = places.select("trusted", F.stack(F.lit(2), *own_buckets).alias("bucket"))
     counts = grams.groupBy("bucket").agg(F.count("trusted"), F.count("*")).collect()
     trusted_share = sum(row[1] for row in counts) / max(sum(row[2] for row in counts), 1)
     weights = [0] * buckets
@@ -103,18 +107,20 @@ def judge_documents(docs: DataFrame, ratios: NgramRatios, threshold: float = DEF
 
 def keep_good_documents(docs: DataFrame, ratios: NgramRatios, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
     """The rows of ``docs``, unchanged, that :func:`judge_documents` keeps."""
-    return _with_verdict(wrapped(docs), ratios, threshold).where("kept").select("row.*")
+    judged = _with_verdict(wrapped(docs), ratios, threshold)
+    return compute_once(judged, {"stays": F.col("kept")}).where("stays").select("row.*")
 
 
 def _with_verdict(docs: DataFrame, ratios: NgramRatios, threshold: float) -> DataFrame:
-    split = compute_once(docs, {"words": _matches(WORD), "tokens": _matches(TOKEN)})
-    split = compute_once(split, {"windows": _window_hashes("words")})
+    hashed_tokens = F.transform(_tokens(), lambda token: F.hash(token))
+    split = compute_once(docs, {"words": _words()}).withColumn("tokens", hashed_tokens)
+    split = split.withColumn("windows", _window_hashes("words")).withColumn("rough", _rough_order("windows"))
     measures = {
         "n_words": F.size("words").cast("bigint"),
-        "n_repeat_words": _repeated_words("windows").cast("bigint"),
+        "n_repeat_words": _repeated_words("windows", "rough").cast("bigint"),
         "log_ratio": ratios.mean_over("tokens"),
     }
-    measured = compute_once(split, measures)
+    measured = split.withColumns(measures)
     words = F.col("n_words")
     failed = (words < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEAT_PERCENT * words)
     return measured.withColumns({"base_failed": failed, "kept": ~failed & (F.col("log_ratio") >= threshold)})
@@ -124,14 +130,19 @@ def _text() -> Column:
     return F.coalesce("text", F.lit(""))
 
 
-def _matches(pattern: str) -> Column:
-    return F.regexp_extract_all(_text(), F.lit(pattern), 0)
+def _words() -> Column:
+    """Splitting at one plain character is faster than matching each word."""
+    return F.array_remove(F.split(F.regexp_replace(_text(), r"[\t-\r]", " "), " "), "")
 
 
-def _buckets(tokens: str, place: Column, buckets: int) -> tuple[Column, Column]:
-    """The buckets of the token at ``place``, and of it together with the next token or the text's end."""
-    token, following = F.get(tokens, place), F.coalesce(F.get(tokens, place + 1), F.lit(" "))
-    return F.pmod(F.hash(token), F.lit(buckets)), F.pmod(F.hash(token, following), F.lit(buckets))
+def _tokens() -> Column:
+    return F.regexp_extract_all(_text(), F.lit(TOKEN), 0)
+
+
+def _buckets(token: Column, following: Column, buckets: int) -> tuple[Column, Column]:
+    """The buckets of a token's hash, and of it together with the next one, which is null at a text's end."""
+    bigram = F.shiftright(token, 16).bitwiseXOR(F.zeroifnull(following))
+    return F.pmod(token, F.lit(buckets)), F.pmod(bigram, F.lit(buckets))
 
 
 def _window_hashes(words: str) -> Column:
@@ -139,27 +150,41 @@ def _window_hashes(words: str) -> Column:
 
     def windows(hashes: Column) -> Column:
         def window(start: Column) -> Column:
-            following = (F.get(hashes, start + offset) for offset in range(1, REPEAT_WINDOW))
-            return reduce(lambda so_far, word: F.shiftleft(so_far, 1).bitwiseXOR(word), following, F.get(hashes, start))
+            own = (F.get(hashes, start + offset if offset else start) for offset in range(REPEAT_WINDOW))
+            return F.coalesce(reduce(lambda so_far, word: F.shiftleft(so_far, 1).bitwiseXOR(word), own), F.lit(0))
 
         return F.transform(positions(F.size(hashes) - (REPEAT_WINDOW - 1)), window)
 
     return let(F.transform(words, lambda word: F.xxhash64(word)), windows)
 
 
-def _repeated_words(hashes: str) -> Column:
-    """The number of words that lie in a repeated window. Only texts that have one pay for sorting."""
+def _rough_order(windows: str) -> Column:
+    """Half of each window's hash, followed by its start, sorted; or null if no window repeats.
+
+    Numbers sort many times faster than pairs, and equal windows end up side by side.
+    """
+    marks = F.transform(windows, lambda value, start: F.shiftleft(value, 32).bitwiseOR(start))
+    is_repetitive = F.size(F.array_distinct(windows)) < F.size(windows)
+    return F.when(is_repetitive, F.sort_array(marks))
+
+
+def _repeated_words(windows: str, rough: str) -> Column:
+    """The number of words that lie in a repeated window. Whole hashes confirm the twins of the ``rough`` order."""
+
+    def twins(ordered: Column, value: Callable[[Column], Column]) -> Column:
+        def has_twin(own: Column, i: Column) -> Column:
+            return (value(own) == value(F.get(ordered, i - 1))) | (value(own) == value(F.get(ordered, i + 1)))
 
-    def repeated_starts(ordered: Column) -> Column:
-        def has_twin(window: Column, i: Column) -> Column:
-            return (window.hash == F.get(ordered, i - 1).hash) | (window.hash == F.get(ordered, i + 1).hash)
+        return F.filter(ordered, has_twin)
 
-        return F.sort_array(F.filter(ordered, has_twin).start)
+    def whole(mark: Column) -> Column:
+        start = mark.bitwiseAND((1 << 32) - 1).cast("int")
+        return F.struct(F.get(windows, start).alias("hash"), start.alias("start"))
 
     def covered(starts: Column) -> Column:
         added = F.transform(starts, lambda start, i: F.least(F.get(starts, i + 1) - start, F.lit(REPEAT_WINDOW)))
         return F.aggregate(added, F.lit(0), lambda total, count: total + count)
 
-    windows = F.transform(hashes, lambda value, i: F.struct(value.alias("hash"), i.alias("start")))
-    repeats = let(let(F.sort_array(windows), repeated_starts), covered)
-    return F.when(F.size(F.array_distinct(hashes)) == F.size(hashes), 0).otherwise(repeats)
+    suspects = F.sort_array(F.transform(twins(F.col(rough), lambda mark: F.shiftright(mark, 32)), whole))
+    starts = let(suspects, lambda ordered: F.sort_array(twins(ordered, lambda window: window.hash).start))
+    return F.coalesce(let(starts, covered), F.lit(0))

@@ -53,10 +53,15 @@ def test_the_ratio_is_that_of_the_two_smoothed_multinomials(spark):
 
     def grams(text):
         tokens = re.findall(rf"[^\s{marks}]+|[{marks}]+", text or "")
-        return [(token, None) for token in tokens] + list(zip(tokens, [*tokens[1:], " "]))
-
-    listed = constant_table(spark, {gram for _, text in rows for gram in grams(text)}, "a string, b string")
-    bucket = {(a, b): value % buckets for a, b, value in listed.select("a", "b", F.hash("a", "b")).collect()}
+        return [(token,) for token in tokens] + list(zip(tokens, [*tokens[1:], None]))
+
+    listed = constant_table(spark, {gram[:1] for _, text in rows for gram in grams(text)}, "token string")
+    hashes = {None: 0, **dict(listed.select("token", F.hash("token")).collect())}
+    bucket = {
+        gram: (hashes[gram[-1]] ^ (hashes[gram[0]] >> 16 if gram[1:] else 0)) % buckets
+        for _, text in rows
+        for gram in grams(text)
+    }
     raw = Counter(bucket[gram] for _, text in rows for gram in grams(text))
     target = Counter(bucket[gram] for doc_id, text in rows if doc_id in chosen for gram in grams(text))
     uniform_share = 2 * buckets / (target.total() + 2 * buckets)
