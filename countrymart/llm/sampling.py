@@ -25,9 +25,11 @@ def draw(rows: DataFrame, count: int, stratum: Column | None = None) -> DataFram
     Rows are drawn by a hash of ``doc_id``, so the sample does not depend on how they are split. The added
     column ``draw`` gives an order in which any first rows are such a sample too.
     """
-    rows = rows.withColumn("stratum", F.lit(0) if stratum is None else stratum)
-    sizes, (strata,) = materialize_and_measure(rows.groupBy("stratum").count(), "strata", F.count("*"))
     uniform = F.shiftrightunsigned(F.xxhash64("doc_id"), 11) / float(1 << 53)
+    if stratum is None:
+        return rows.withColumn("draw", uniform * rows.count()).where(F.col("draw") < count)
+    rows = rows.withColumn("stratum", stratum)
+    sizes, (strata,) = materialize_and_measure(rows.groupBy("stratum").count(), "strata", F.count("*"))
     drawn = lookup(rows, sizes, ["stratum"], "inner").withColumn("draw", uniform * F.col("count"))
     return drawn.where(F.col("draw") < count / max(strata, 1)).drop("stratum", "count")
 
