@@ -82,9 +82,16 @@ class StagedSources:
     """The three sources of a load as raw text, each given ``country_norm`` when it is first used.
 
     ``gdp`` is wide or long. Its ``row_id`` orders the rows, and so the keys of their countries.
+    ``quality`` may be a function that reads it, since the fact and most dimensions can be built without one.
     """
 
-    def __init__(self, gdp: DataFrame, population: DataFrame, quality: DataFrame, aliases: DataFrame | None = None):
+    def __init__(
+        self,
+        gdp: DataFrame,
+        population: DataFrame,
+        quality: DataFrame | Callable[[], DataFrame],
+        aliases: DataFrame | None = None,
+    ):
         self._gdp, self._population, self._quality, self._aliases = gdp, population, quality, aliases
 
     @cached_property
@@ -97,7 +104,8 @@ class StagedSources:
 
     @cached_property
     def quality(self) -> DataFrame:
-        return with_canonical_name(self._quality, "country", self._aliases)
+        survey = self._quality if isinstance(self._quality, DataFrame) else self._quality()
+        return with_canonical_name(survey, "country", self._aliases)
 
     @cached_property
     def codes(self) -> DataFrame:
@@ -128,7 +136,7 @@ class StagedSources:
     @classmethod
     def from_landed(cls, read_table: Callable[[str], DataFrame], aliases: DataFrame) -> StagedSources:
         """The landed GDP sheet, population records and survey."""
-        return cls(*map(read_table, ("gdp_wide", "population_records", "quality_survey")), aliases)
+        return cls(*map(read_table, ("gdp_wide", "population_records")), lambda: read_table("quality_survey"), aliases)
 
     @classmethod
     def from_folder(cls, folder: DataFolder) -> StagedSources:
