@@ -107,7 +107,8 @@ def fit_languages(
     if len(languages) > landmarks:
         raise ValueError(f"{len(languages)} languages need more than {landmarks} landmarks.")
 
-    marks = spectrum.presence([row.text for row in sample.orderBy("draw").head(landmarks)]).astype(bool)
+    chosen = (row.text for row in sample.orderBy("draw").head(landmarks))
+    marks = np.vstack([spectrum.presence(texts).astype(bool) for texts in batched(chosen, _TEXTS_PER_PRODUCT)])
     gram, moments = _normal_equations(sample, spectrum, marks, languages)
     used, basis = _normalized(marks)
     eigenvalues, eigenvectors = np.linalg.eigh((basis @ basis.T).astype(np.float64))
@@ -184,7 +185,10 @@ def _with_excerpts(rows: Iterable[dict]) -> Iterator[tuple[str, str]]:
 def _normal_equations(
     sample: DataFrame, spectrum: Spectrum, marks: np.ndarray, languages: list[str]
 ) -> tuple[np.ndarray, np.ndarray]:
-    """``K'K`` and ``K'Y``, where K holds each example's kernel with each landmark, and Y marks its language."""
+    """``K'K`` and ``K'Y``, where K holds each example's kernel with each landmark, and Y marks its language.
+
+    Spark adds up the tasks' matrices row by row and in task order, so only their sum is collected.
+    """
     shared, count = sample.sparkSession.sparkContext.broadcast(np.packbits(marks, axis=1)), len(marks)
 
     def accumulate(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -197,8 +201,13 @@ def _normal_equations(
             kernel = (presence.take(used, axis=1) @ basis.T).astype(np.float64)
             kernel /= np.sqrt(presence.sum(axis=1, keepdims=True))
             sums += kernel.T @ np.hstack([kernel, np.equal.outer(labels, languages)])
-        yield pa.record_batch({"sums": [sums.tobytes()]})
+        yield pa.record_batch({"landmark": np.arange(count), "sums": pa.array(list(sums))})
+
+    def add(total: Column, part: Column) -> Column:
+        return F.zip_with(total, part.sums, lambda so_far, value: F.zeroifnull(so_far) + value)
 
-    parts = sample.select("text", "lang").mapInArrow(accumulate, "sums binary").collect()
-    total = sum(np.frombuffer(part.sums).reshape(count, -1) for part in parts)
+    parts = sample.select("text", "lang").mapInArrow(accumulate, "landmark bigint, sums array<double>")
+    numbered = parts.select("landmark", F.struct(F.spark_partition_id(), "sums").alias("part"))
+    row_sum = F.aggregate(F.sort_array(F.collect_list("part")), F.array().cast("array<double>"), add)
+    total = np.array([row for _, row in sorted(numbered.groupBy("landmark").agg(row_sum).collect())])
     return total[:, :count], total[:, count:]
