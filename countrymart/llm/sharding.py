@@ -63,7 +63,9 @@ def assign_shards(
     large, loads = _fill_evenly(free.where(is_large), loads)
     small, loads = _fill_evenly(free.where(~is_large), loads)
     placed = union_all([linked.join(labels.select("node", "shard"), "node"), large, small])
-    slotted, _ = _with_sum_before(placed, F.lit(1), F.col("shard"), shards)
+
+    # A shard was filled from one range of the order, so its rows get a new one that covers all stretches.
+    slotted, _ = _with_sum_before(placed.withColumn("order", F.xxhash64("order")), F.lit(1), F.col("shard"), shards)
     others = [F.col("row")[name].alias(name) for name in docs.columns if name.lower() not in ("shard", "slot")]
     return slotted.select(*others, "shard", F.col("before").alias("slot"))
 
