@@ -44,8 +44,8 @@ def stream_fact_updates(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_feed_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """The population feed by day of release: volume, unreadable figures and unknown countries."""
     folder, store = DataFolder(spark, data_dir), TableStore(spark, None)
-    feed = feeds.replay(folder, "population_records")
-    jobs.monitor_population_feed(feed, folder.keys(), store, landed=folder.read("population_records")).awaitTermination()
+    feed, landed = feeds.replay(folder, "population_records"), folder.read("population_records")
+    jobs.monitor_population_feed(feed, folder.keys(), store, landed=landed).awaitTermination()
     return store.read(jobs.DAILY_COUNTS.name)
 
 
