@@ -50,7 +50,7 @@ def assign_shards(
     both_ways = links.where(a != b).select(F.stack(F.lit(2), a, b, b, a).alias("node", "neighbour"))
     edges = materialize(both_ways.distinct(), "edges")
     degrees = edges.groupBy("node").agg(F.count("*").alias("degree"))
-    rows = rows.join(degrees, "node", "left")
+    rows = lookup(rows, degrees, ["node"])
     rows, (total, count) = materialize_and_measure(rows, "rows", F.sum("size"), F.count("*"))
     total, linked, free = total or 0, rows.where("degree IS NOT NULL"), rows.where("degree IS NULL")
 
@@ -62,7 +62,7 @@ def assign_shards(
     is_large = F.col("size") * count > total
     large, loads = _fill_evenly(free.where(is_large), loads)
     small, loads = _fill_evenly(free.where(~is_large), loads)
-    placed = union_all([linked.join(labels.select("node", "shard"), "node"), large, small])
+    placed = union_all([lookup(linked, labels.select("node", "shard"), ["node"], "inner"), large, small])
 
     # A shard was filled from one range of the order, so its rows get a new one that covers all stretches.
     slotted, _ = _with_sum_before(placed.withColumn("order", F.xxhash64("order")), F.lit(1), F.col("shard"), shards)
