@@ -98,6 +98,19 @@ def merge_index(captures: DataFrame, captures_per_task: int = 100_000) -> DataFr
     ).drop("range", "run_place")
 
 
+def write_index(index: DataFrame, folder: str, lines_per_file: int = 1_000_000) -> None:
+    """Write the result of :func:`merge_index` to a new ``folder`` as CDXJ, the text format of replay tools.
+
+    A line has a URL key, the 14 digits of a time, and JSON that says where the record lies. The files, taken in
+    the order of their names, hold the lines in index order, so a history is found by binary search.
+    """
+    names = {"payload_digest": "digest", "record_type": "type", "archive": "filename"}
+    place = F.struct("url", *(F.col(name).alias(key) for name, key in names.items()), "offset", "length")
+    digits = F.left(F.regexp_replace("timestamp", r"\D", ""), F.lit(14))
+    lines = index.orderBy("position").select(F.concat_ws(" ", "url_key", digits, F.to_json(place)))
+    lines.write.option("maxRecordsPerFile", lines_per_file).text(folder)
+
+
 def _merge_range(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     if not (batches := list(batches)):
         return

@@ -13,6 +13,7 @@ import re
 import uuid
 import zlib
 from collections.abc import Iterable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -38,10 +39,13 @@ CAPTURE_SCHEMA = (
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _NO_URL = "about:blank"
 
+_CAPTURE_TYPES = ("response", "revisit")
+
 _BLANK_LINE = b"\r\n\r\n"
 _GZIP = 31
 _CHUNK_BYTES = 4 << 20
 _READ_BYTES = 8 << 10
+_RENAMES_AT_ONCE = 32
 
 # A gzip member ends with its size, low byte first, so one below this size ends with a zero byte.
 _MEMBER_BYTES = (1 << 24) - 1
@@ -81,18 +85,19 @@ def write_archives(
     # The text writer ends each row with a separator, which here restores the archive's last, zero byte.
     archives = records.mapInArrow(build, "archive binary").select(F.col("archive").cast("string"))
     archives.write.option("maxRecordsPerFile", 1).text(folder, compression="none", lineSep="\0")
-    written = Location(pages.sparkSession, folder)
-    for name in written.names():
-        if name.endswith(".txt"):
-            (written / name).rename(written / f"{name.removesuffix('.txt')}{SUFFIX}")
+    _name_as_archives(Location(pages.sparkSession, folder))
 
 
 def read_captures(spark: SparkSession, folder: str, payloads: bool = False) -> DataFrame:
-    """One row per record that :func:`write_archives` left in ``folder``, with the ``payload`` if asked for.
+    """One row per response or revisit in the archives in ``folder``, with the ``payload`` if asked for.
 
     The captures of an ``archive`` form a run in index order, numbered by ``run_place``. ``offset`` and
     ``length`` locate the compressed record. A response's size and SHA-1 are taken from the bytes read, and
-    damage raises an error. A revisit has no payload, but the size and digest of the one that it refers to.
+    damage raises an error. A revisit has no payload, but the size and digest of the one that it refers to,
+    or null where it does not state them.
+
+    Archives of other crawlers serve too, if each record is compressed by itself. Their other kinds of records
+    are passed over, and their captures have no ``page_id``. A task holds one archive at a time.
     """
     schema = StructType.fromDDL(CAPTURE_SCHEMA + ", payload binary" * payloads)
     arrow_schema = to_arrow_schema(schema)
@@ -101,8 +106,9 @@ def read_captures(spark: SparkSession, folder: str, payloads: bool = False) -> D
         for batch in batches:
             for name, content in zip(batch["name"].to_pylist(), batch["content"]):
                 run = [
-                    _parse_record(*record, payloads) | {"archive": name, "offset": offset, "length": length}
-                    for offset, length, *record in _records(memoryview(content.as_buffer()))
+                    _parse_capture(fields, block, payloads) | {"archive": name, "offset": offset, "length": length}
+                    for offset, length, fields, block in _records(memoryview(content.as_buffer()))
+                    if fields["warc-type"] in _CAPTURE_TYPES
                 ]
                 run.sort(key=lambda capture: [capture[column] for column in CAPTURE_ORDER])
                 for place, capture in enumerate(run):
@@ -113,6 +119,16 @@ def read_captures(spark: SparkSession, folder: str, payloads: bool = False) -> D
     return files.select(F.substring_index("path", "/", -1).alias("name"), "content").mapInArrow(read, schema)
 
 
+def _name_as_archives(folder: Location) -> None:
+    """Spark names its files itself. On an object store each rename is a request, so many run side by side."""
+
+    def rename(name: str) -> None:
+        (folder / name).rename(folder / f"{name.removesuffix('.txt')}{SUFFIX}")
+
+    with ThreadPoolExecutor(_RENAMES_AT_ONCE) as pool:
+        list(pool.map(rename, (name for name in folder.names() if name.endswith(".txt"))))
+
+
 def _target(url: str | None) -> str:
     return re.sub(r"[\x00-\x20\x7f]", lambda found: quote(found[0]), url or _NO_URL)
 
@@ -176,8 +192,10 @@ def _inflate(content: memoryview, position: int) -> tuple[bytes, int]:
 
 
 def _split_header(message: bytes) -> tuple[dict[str, str], bytes]:
+    """The fields of a WARC or HTTP message by their lower-cased names, and its body."""
     header, _, body = message.partition(_BLANK_LINE)
-    return dict(line.split(": ", 1) for line in header.decode().split("\r\n")[1:]), body
+    lines = (line.partition(":") for line in header.decode(errors="replace").split("\r\n")[1:])
+    return {name.lower(): value.strip(" \t") for name, _, value in lines}, body
 
 
 def _records(content: memoryview) -> Iterator[tuple[int, int, dict[str, str], bytes]]:
@@ -186,30 +204,48 @@ def _records(content: memoryview) -> Iterator[tuple[int, int, dict[str, str], by
     while offset < len(content):
         member, end = _inflate(content, offset)
         fields, block = _split_header(member)
-        size = int(fields["Content-Length"])
+        size = int(fields["content-length"])
         while len(block) < size + len(_BLANK_LINE):
             member, end = _inflate(content, end)
             block += member
+        if block[size:].strip():
+            raise ValueError("The records of an archive must be compressed one by one.")
         yield offset, end - offset, fields, block[:size]
         offset = end
 
 
-def _parse_record(fields: Mapping[str, str], block: bytes, keep_payload: bool) -> dict:
-    http, payload = _split_header(block)
-    digest = base64.b32decode(fields["WARC-Payload-Digest"].removeprefix("sha1:"))
-    is_response = fields["WARC-Type"] == "response"
-    if is_response and hashlib.sha1(payload).digest() != digest:
-        raise ValueError(f"The payload of {fields['WARC-Record-ID']} does not match its digest.")
-    page_id, refers_to = (int(fields[name]) if name in fields else None for name in ("Page-ID", "Refers-To-Page-ID"))
+def _stated_digest(fields: Mapping[str, str]) -> str | None:
+    """The SHA-1 that a record gives for its payload, in base 32 or 16, as hexadecimal digits."""
+    algorithm, _, digits = fields.get("warc-payload-digest", "").lower().partition(":")
+    if algorithm != "sha1":
+        return None
+    return digits if len(digits) == 40 else base64.b32decode(digits, casefold=True).hex()
+
+
+def _parse_capture(fields: Mapping[str, str], block: bytes, keep_payload: bool) -> dict:
+    http, payload = _split_header(block) if block.startswith(b"HTTP/") else ({}, block)
+    stated = _stated_digest(fields)
+    if fields["warc-type"] == "response":
+        size, digest = len(payload), hashlib.sha1(payload).hexdigest()
+        if stated not in (None, digest):
+            raise ValueError(f"The payload of {fields['warc-record-id']} does not match its digest.")
+    else:
+        size, digest, payload = _whole_number(http.get("content-length")), stated, None
+    # WARC 1.0 may put the address in angle brackets.
+    url = re.sub(r"\A<(.+)>\Z", r"\1", fields["warc-target-uri"])
     return {
-        "page_id": page_id,
-        "payload_bytes": len(payload) if is_response else int(http["Content-Length"]),
-        "payload_digest": digest.hex(),
-        "payload": payload if is_response and keep_payload else None,
-        "record_type": fields["WARC-Type"],
-        "refers_to": refers_to,
-        "url": fields["WARC-Target-URI"],
-        "url_key": url_key(fields["WARC-Target-URI"]),
-        "timestamp": fields["WARC-Date"],
-        "record_id": fields["WARC-Record-ID"],
+        "page_id": _whole_number(fields.get("page-id")),
+        "payload_bytes": size,
+        "payload_digest": digest,
+        "payload": payload if keep_payload else None,
+        "record_type": fields["warc-type"],
+        "refers_to": _whole_number(fields.get("refers-to-page-id")),
+        "url": url,
+        "url_key": url_key(url),
+        "timestamp": fields["warc-date"],
+        "record_id": fields["warc-record-id"],
     }
+
+
+def _whole_number(text: str | None) -> int | None:
+    return int(text) if text and text.removeprefix("-").isdecimal() else None

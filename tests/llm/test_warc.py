@@ -2,6 +2,7 @@
 
 import gzip
 import hashlib
+import json
 import random
 import re
 from collections import Counter
@@ -11,7 +12,7 @@ from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from countrymart.llm import queries
-from countrymart.llm.capture_index import CAPTURE_ORDER, loser_tree_merge, merge_index, url_key
+from countrymart.llm.capture_index import CAPTURE_ORDER, loser_tree_merge, merge_index, url_key, write_index
 from countrymart.llm.warc import read_captures, write_archives
 from tests.llm.made_up import AS_IF_HUGE, documents, in_order
 from tests.support import read_rows, rows_of, settings
@@ -81,6 +82,48 @@ def test_the_index_is_in_global_order_with_histories_that_span_tasks(spark, fold
     assert seen["test,hot)/"] == 60
 
 
+def test_the_written_index_is_sorted_and_each_line_leads_to_its_record(spark, folder, tmp_path):
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        write_index(merge_index(read_captures(spark, str(folder))), str(tmp_path / "index"), lines_per_file=9)
+    files = sorted((tmp_path / "index").glob("part-*"))
+    lines = [line.split(" ", 2) for path in files for line in path.read_text().splitlines()]
+    assert len(files) > 8 and len(lines) == len(PAGES)
+    assert [line[:2] for line in lines] == sorted(line[:2] for line in lines)
+    for _, time, place in lines:
+        found = json.loads(place)
+        record = gzip.decompress((folder / found["filename"]).read_bytes()[found["offset"] :][: found["length"]])
+        assert len(time) == 14 and f"WARC-Target-URI: {found['url']}\r\n".encode() in record
+
+
+def foreign_record(kind, block, *fields):
+    """A made-up record in the manner of another crawler."""
+    lines = ["WARC/1.0", f"warc-type:{kind}", f"WARC-Record-ID: <urn:{len(block)}>", "WARC-Date: 2020-01-02T03:04:05Z"]
+    return "\r\n".join([*lines, *fields, f"content-length: {len(block)}", "", ""]).encode() + block + b"\r\n\r\n"
+
+
+def test_archives_of_other_crawlers_are_read(spark, tmp_path):
+    target, digest = "WARC-Target-URI: <http://other.test/>", hashlib.sha1(b"body").hexdigest()
+    records = [
+        foreign_record("warcinfo", b"software: other"),
+        foreign_record("request", b"GET / HTTP/1.1\r\n\r\n", target),
+        foreign_record("response", b"HTTP/1.0 200 OK\r\nServer: caf\xe9\r\nno colon\r\n\r\nbody", target),
+        foreign_record("revisit", b"", target, f"WARC-Payload-Digest: SHA1:{digest}"),
+        foreign_record("response", b"body", "WARC-Target-URI: dns:other.test", "WARC-Payload-Digest: md5:00"),
+    ]
+    (tmp_path / "other.warc.gz").write_bytes(b"".join(map(gzip.compress, records)))
+    assert rows_of(read_captures(spark, str(tmp_path)), *DIGEST_COLUMNS, "url") == [
+        (None, None, digest, "revisit", None, "http://other.test/"),
+        (None, 4, digest, "response", None, "dns:other.test"),
+        (None, 4, digest, "response", None, "http://other.test/"),
+    ]
+
+
+def test_an_archive_that_was_compressed_as_a_whole_is_an_error(spark, tmp_path):
+    (tmp_path / "whole.warc.gz").write_bytes(gzip.compress(foreign_record("warcinfo", b"") * 2))
+    with pytest.raises(PythonException, match="one by one"):
+        read_captures(spark, str(tmp_path)).collect()
+
+
 @pytest.mark.parametrize("count", [0, 1, 2, 3, 7, 16, 33])
 def test_the_loser_tree_merges_any_number_of_runs(count):
     draw = random.Random(count)
