@@ -11,7 +11,8 @@ runs of letters and digits in lower case. Shingles that many items share, such a
 3. The exact similarity decides on each of these candidates.
 
 Everything is Spark SQL. While the benchmark's shingles can be broadcast, texts are read once and only the
-places where those shingles occur are shuffled.
+places where those shingles occur are shuffled. Stretches of text with the same *pattern* of such places are
+searched once, so a passage costs little more in a third of all documents than in a few hundred.
 """
 
 from __future__ import annotations
@@ -24,17 +25,16 @@ from pyspark.sql import functions as F
 
 from countrymart.functions.arrays import array_literal
 from countrymart.llm.documents import attach, document_key, positions, shingle_hash, wrapped
-from countrymart.operators.joins import salted_join
+from countrymart.llm.simhash import BITS, Tally
+from countrymart.operators.joins import salted_join, use_all_cores
 from countrymart.operators.reshape import compute_once
 from countrymart.sources.scratch import materialize, materialize_and_measure
 
 WORD = r"[\p{L}\p{M}\p{N}]+"
-BITS = 64
 
 # The weight of a shingle that one item or none has. It falls by 1, down to 1, whenever that number doubles.
 FULL_WEIGHT = 8
 
-_TILE = ["key", "width", "tile"]
 _SIZE = ["width", "length"]
 
 
@@ -86,7 +86,7 @@ def flag_documents(docs: DataFrame, benchmark: DataFrame, search: LeakSearch = L
     """One row per row of ``docs``: whether it is ``contaminated``, and its ``leaks`` as in :func:`find_leaks`."""
     leak = F.struct("item_id", "similarity", "start_word", "n_words")
     found = _leaks(docs, benchmark, search).groupBy("key").agg(F.sort_array(F.collect_list(leak)).alias("leaks"))
-    flagged = docs.select(document_key()).join(found, "key", "left")
+    flagged = attach(docs.select(document_key()), materialize(found, "leaks"), ["key"], "left")
     return flagged.select("key.doc_id", F.isnotnull("leaks").alias("contaminated"), "leaks")
 
 
@@ -127,20 +127,33 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, search: LeakSearch) -> DataFra
     known = materialize(items.select("shingle", "weight").distinct(), "known_shingles")
     hits = attach(_shingles(docs, {width for width, _ in sizes}), known, ["shingle"], "inner")
     tiles = materialize(_tiles(hits, sizes, search), "tiles")
+    patterns = materialize(tiles.drop("key", "origin").distinct(), "patterns")
+    matches = materialize(_best_windows(patterns, items, sizes, search), "matches")
+    placed = attach(tiles.select("key", "origin", "pattern"), matches, ["pattern"], "inner")
+    windows = placed.withColumn("start_word", F.col("origin") + F.col("start_word"))
+    return _best(windows, "key")
+
+
+def _best_windows(patterns: DataFrame, items: DataFrame, sizes: list[tuple[int, int]], search: LeakSearch) -> DataFrame:
+    """The best window of each pattern for each item that leaks into it."""
+    tally = Tally.holding(2 * _stride(sizes) * FULL_WEIGHT)
+    weight = F.col("times") * F.col("weight")
     prints = items.groupBy("item", *_SIZE).agg(
-        _fingerprint(F.array(*(F.sum(F.col("times") * _vote(bit)) for bit in range(BITS)))).alias("fingerprint"),
-        F.sum(F.col("times") * F.col("weight")).alias("item_weight"),
-    )
-    candidates = hamming_join(_window_prints(tiles, sizes, search), prints, _SIZE, search)
-    similar = _with_similarity(candidates, tiles, items).where(F.col("similarity") >= search.threshold)
-    best = F.max(F.struct("similarity", (-F.col("start")).alias("earliness"), *_SIZE)).alias("best")
-    return similar.groupBy("key", F.col("item.item_id").alias("item_id")).agg(best).select(
-        "key",
-        "item_id",
-        "best.similarity",
-        (-F.col("best.earliness")).alias("start_word"),
-        (F.col("best.length") + F.col("best.width") - 1).alias("n_words"),
+        tally.fingerprint([F.sum(vote) for vote in tally.votes(F.col("shingle"), weight)]).alias("fingerprint"),
+        F.sum(weight).alias("item_weight"),
     )
+    summed = _with_running_votes(use_all_cores(patterns, "pattern"), tally)
+    candidates = hamming_join(_window_prints(summed, sizes, tally, search), prints, _SIZE, search)
+    similar = _with_similarity(candidates, patterns, items).where(F.col("similarity") >= search.threshold)
+    window = {"item_id": F.col("item.item_id"), "start_word": F.col("start"), "n_words": F.expr("length + width - 1")}
+    return _best(similar.withColumns(window), "pattern")
+
+
+def _best(windows: DataFrame, owner: str) -> DataFrame:
+    """Per ``owner`` and item, the earliest of the most similar windows."""
+    window = F.struct("similarity", (-F.col("start_word")).alias("earliness"), "start_word", "n_words")
+    best = windows.groupBy(owner, "item_id").agg(F.max(window).alias("best"))
+    return best.select(owner, "item_id", "best.*").drop("earliness")
 
 
 def _words() -> Column:
@@ -174,15 +187,9 @@ def _item_shingles(benchmark: DataFrame, search: LeakSearch) -> DataFrame:
     return salted_join(counted, counted.groupBy("shingle").agg(weight.alias("weight")), ["shingle"], "inner")
 
 
-def _vote(bit: int) -> Column:
-    return (F.shiftright("shingle", bit).bitwiseAND(1) * 2 - 1) * F.col("weight")
-
-
-def _fingerprint(votes: Column) -> Column:
-    def add_bit(bits: Column, vote: Column) -> Column:
-        return F.shiftleft(bits, 1).bitwiseOR((vote > 0).cast("bigint"))
-
-    return F.aggregate(votes, F.lit(0).cast("bigint"), add_bit)
+def _stride(sizes: list[tuple[int, int]]) -> int:
+    """The distance between tiles, which is the length of the longest item."""
+    return max(length for _, length in sizes)
 
 
 def _least_hits(length: Column, search: LeakSearch) -> Column:
@@ -193,65 +200,79 @@ def _least_hits(length: Column, search: LeakSearch) -> Column:
 def _tiles(hits: DataFrame, sizes: list[tuple[int, int]], search: LeakSearch) -> DataFrame:
     """Gather hits in overlapping tiles, so that no row holds more than twice the longest item.
 
-    A tile has the hits of all windows that start in its first half. ``votes[i]`` sums the votes of its
-    first i hits, so any window's votes are one subtraction.
+    A tile has the ``hits`` of all windows that start in its first half, placed from its ``origin``, and the
+    ``room`` that its text leaves these windows. Tiles that differ only in key and origin share a ``pattern``.
     """
-    lengths = [length for _, length in sizes]
-    own = F.floor(F.col("place") / max(lengths)).cast("int")
-    tiled = hits.withColumn("tile", F.explode(F.array(own - 1, own))).where("tile >= 0")
+    stride = _stride(sizes)
+    own = F.floor(F.col("place") / stride).cast("int") * stride
+    tiled = hits.withColumn("origin", F.explode(F.array(own - stride, own))).where("origin >= 0")
+    hit = F.struct((F.col("place") - F.col("origin")).alias("place"), "shingle", "weight")
+    gathered = tiled.groupBy("key", "width", "origin", "text_length").agg(F.collect_set(hit).alias("hits"))
     shortest = F.when(F.col("width") < search.shingle_words, 1).otherwise(
         min((length for width, length in sizes if width == search.shingle_words), default=1)
     )
-    tile = Window.partitionBy(*_TILE)
-    dense = tiled.withColumn("hits", F.count("*").over(tile)).where(F.col("hits") >= _least_hits(shortest, search))
-    so_far = tile.orderBy("place").rowsBetween(Window.unboundedPreceding, 0)
-    summed = dense.distinct().withColumn("votes", F.array(*(F.sum(_vote(bit)).over(so_far) for bit in range(BITS))))
-    hit = F.struct("place", "shingle", "weight", F.col("votes").cast("array<int>").alias("votes"))
-    gathered = summed.groupBy(*_TILE, "text_length").agg(F.sort_array(F.collect_list(hit)).alias("hits"))
+    dense = gathered.where(F.size("hits") >= _least_hits(shortest, search)).withColumn("hits", F.sort_array("hits"))
+    # No window with enough hits reaches further beyond them, so more text than this makes no other pattern.
+    overhang = stride - _least_hits(F.lit(stride), search)
+    room = F.least(F.col("text_length") - F.col("origin"), F.array_max("hits.place") + 1 + overhang)
+    described = dense.where(F.array_min("hits.place") < stride + overhang).withColumns(
+        {"room": room, "is_short": F.col("text_length") < stride}
+    )
+    pattern = ["width", "room", "is_short", "hits"]
+    digest = F.struct(F.xxhash64(*pattern).alias("high"), F.hash(*pattern).alias("low"))
+    return described.select("key", "origin", digest.alias("pattern"), *pattern)
+
+
+def _with_running_votes(patterns: DataFrame, tally: Tally) -> DataFrame:
+    """The ``places`` of each pattern's hits. ``votes[i]`` sums the first i, so a window's are one subtraction."""
+    so_far = Window.partitionBy("pattern").orderBy("place").rowsBetween(Window.unboundedPreceding, 0)
+    votes = F.array(*(F.sum(vote).over(so_far) for vote in tally.votes(F.col("shingle"), F.col("weight"))))
+    described = patterns.drop("hits").columns
+    summed = patterns.select(*described, F.inline("hits")).withColumn("votes", votes)
+    gathered = summed.groupBy(*described).agg(F.sort_array(F.collect_list(F.struct("place", "votes"))).alias("hits"))
+    no_votes = F.array_repeat(F.lit(0).cast("bigint"), tally.size)
     return gathered.select(
-        *_TILE,
-        "text_length",
-        F.col("hits.place").alias("places"),
-        F.col("hits.shingle").alias("shingles"),
-        F.col("hits.weight").alias("weights"),
-        F.array_prepend("hits.votes", F.array_repeat(F.lit(0), BITS)).alias("votes"),
+        *described, F.col("hits.place").alias("places"), F.array_prepend("hits.votes", no_votes).alias("votes")
     )
 
 
-def _window_prints(tiles: DataFrame, sizes: list[tuple[int, int]], search: LeakSearch) -> DataFrame:
+def _window_prints(patterns: DataFrame, sizes: list[tuple[int, int]], tally: Tally, search: LeakSearch) -> DataFrame:
     """The ``start``, ``length`` and ``fingerprint`` of each item-sized window that has enough hits."""
-    stride = max(length for _, length in sizes)
     by_width = [[length for width, length in sizes if width == n] for n in range(search.shingle_words + 1)]
-    origin, length, first, start = F.col("tile") * stride, F.col("length"), F.col("first"), F.col("start")
+    length, first, start = F.col("length"), F.col("first"), F.col("start")
 
     def place(hit: Column) -> Column:
         return F.get("places", hit)
 
     def places_up_to(at: Column, hit: Column) -> Column:
-        return F.array_repeat(hit, at - F.coalesce(place(hit - 1), origin - 1))
+        return F.array_repeat(hit, at - F.coalesce(place(hit - 1), F.lit(-1)))
 
-    indexed = compute_once(tiles, {"hits_before": F.flatten(F.transform("places", places_up_to))})
+    indexed = compute_once(patterns, {"hits_before": F.flatten(F.transform("places", places_up_to))})
     sized = indexed.withColumn("length", F.explode(F.get(array_literal(by_width, "array<array<int>>"), "width")))
     needed = _least_hits(length, search)
     anchored = sized.withColumn("first", F.explode(positions(F.size("places") - needed + 1)))
-    earliest = F.greatest(origin, place(first - 1) + 1, place(first + needed - 1) - length + 1)
-    latest = F.least(origin + stride - 1, place(first), F.greatest(F.col("text_length") - length, F.lit(0)))
+    # A text that is shorter than an item is one window.
+    last_in_text = F.greatest(F.col("room") - length, F.when(F.col("is_short"), 0))
+    earliest = F.greatest(F.lit(0), place(first - 1) + 1, place(first + needed - 1) - length + 1)
+    latest = F.least(F.lit(_stride(sizes) - 1), place(first), last_in_text)
     windows = anchored.withColumn("start", F.explode(F.when(earliest <= latest, F.sequence(earliest, latest))))
-    beyond = F.coalesce(F.get("hits_before", start + length - origin), F.size("places"))
+    beyond = F.coalesce(F.get("hits_before", start + length), F.size("places"))
     ends = compute_once(windows, {"before": F.get("votes", first), "after": F.get("votes", beyond)})
-    printed = compute_once(ends, {"fingerprint": _fingerprint(F.zip_with("after", "before", lambda a, b: a - b))})
-    return printed.select(*_TILE, "start", "length", "fingerprint")
+    votes = [F.get("after", i) - F.get("before", i) for i in range(tally.size)]
+    printed = compute_once(ends, {"fingerprint": tally.fingerprint(votes)})
+    return printed.select("pattern", "room", *_SIZE, "start", "fingerprint")
 
 
-def _with_similarity(candidates: DataFrame, tiles: DataFrame, items: DataFrame) -> DataFrame:
+def _with_similarity(candidates: DataFrame, patterns: DataFrame, items: DataFrame) -> DataFrame:
     """The weighted Jaccard ``similarity`` of each window and item. A window stops at the end of its text."""
-    pair = ["key", "item", "start", *_SIZE, "item_weight", "text_length"]
-    hits = candidates.join(tiles, _TILE).select(*pair, F.inline(F.arrays_zip("places", "shingles", "weights")))
-    inside = hits.where(F.col("places").between(F.col("start"), F.col("start") + F.col("length") - 1))
-    counted = inside.groupBy(*pair, F.col("shingles").alias("shingle"), F.col("weights").alias("weight")).count()
+    pair = ["pattern", "item", "start", *_SIZE, "item_weight", "room"]
+    # The join partitions by pattern, so the far more numerous hits are summed where they are unpacked.
+    hits = candidates.join(patterns.select("pattern", "hits").hint("merge"), "pattern").select(*pair, F.inline("hits"))
+    inside = hits.where(F.col("place").between(F.col("start"), F.col("start") + F.col("length") - 1))
+    counted = inside.groupBy(*pair, "shingle", "weight").count()
     compared = attach(counted, items.select("item", "shingle", "times"), ["item", "shingle"], "left")
     shared = F.sum(F.least("count", F.zeroifnull("times")) * F.col("weight"))
-    unknown = F.least("length", "text_length") - F.sum("count")
+    unknown = F.least("length", "room") - F.sum("count")
     window_weight = F.sum(F.col("count") * F.col("weight")) + unknown * FULL_WEIGHT
     similarity = shared / (window_weight + F.col("item_weight") - shared)
     return compared.groupBy(*pair).agg(similarity.alias("similarity"))

@@ -6,7 +6,7 @@ from collections import Counter
 import pytest
 import regex
 
-from countrymart.llm import queries
+from countrymart.llm import decontamination, queries
 from countrymart.llm.decontamination import (
     FULL_WEIGHT,
     LeakSearch,
@@ -92,6 +92,34 @@ def test_leaks_equal_brute_force(spark, chosen):
         assert_same_rows(find_leaks(documents(spark, rows), benchmark(spark)).collect(), expected)
 
 
+def test_trimmed_items_at_every_distance_from_both_ends_of_a_text(spark):
+    draw, rows = random.Random(5), []
+    for doc_id in range(300):
+        item = TEXTS[draw.randint(1, 6)].split()
+        passage = item[draw.randint(0, 3) : len(item) - draw.randint(0, 3)]
+        before, after = (prose(draw.random(), draw.choice((0, 1, 3, draw.randint(0, 130)))) for _ in range(2))
+        rows.append((doc_id, " ".join([before, *passage, after])))
+    expected = {leak[:2]: leak[2] for leak in brute_force(rows, ITEMS, 0.8)}
+    everything = LeakSearch(radius=31, blocks=16)
+    found = find_leaks(documents(spark, rows), benchmark(spark), everything).collect()
+    assert 100 < len(expected) < len(rows)
+    assert {leak[:2]: leak.similarity for leak in found} == pytest.approx(expected)
+
+
+def test_a_passage_in_very_many_documents_is_searched_once_per_alignment(spark, monkeypatch):
+    rows = [(i, f"{prose(i, i % 200)} {TEXTS[1]} {prose(-i, 30)}") for i in range(2000)]
+    search, searched = decontamination._best_windows, []
+
+    def count_and_search(patterns, *rest):
+        searched.append(patterns.count())
+        return search(patterns, *rest)
+
+    monkeypatch.setattr(decontamination, "_best_windows", count_and_search)
+    leaks = find_leaks(documents(spark, rows), benchmark(spark))
+    assert rows_of(leaks) == [(i, 1, 1.0, i % 200, 60) for i in range(2000)]
+    assert searched[0] <= 3 * 60
+
+
 @pytest.mark.parametrize("search", [LeakSearch(), LeakSearch(radius=3, blocks=4)])
 def test_the_multi_index_finds_every_fingerprint_within_the_radius_once(spark, search):
     draw = random.Random(3)
