@@ -26,6 +26,7 @@ from countrymart.sources.database import Database
 from countrymart.sources.folder import DataFolder
 from countrymart.sources.store import Release, TableStore
 from countrymart.streaming import feeds, jobs
+from countrymart.streaming.restarts import run_with_current_lookups
 
 CHARTS = {"cost": dashboard.cost_comparison, "heatmap": dashboard.efficiency_matrix}
 
@@ -139,7 +140,8 @@ def update(spark: SparkSession, args: Namespace) -> None:
 
 def stream(spark: SparkSession, args: Namespace) -> None:
     """Keep tables current from the files that land in a source."""
-    STREAMS[args.name](DataFolder(spark, args.source), TableStore(spark, args.target), args.every).awaitTermination()
+    store = TableStore(spark, args.target)
+    run_with_current_lookups(spark, args.source, lambda source: STREAMS[args.name](source, store, args.every))
 
 
 def publish(spark: SparkSession, args: Namespace) -> None:

@@ -13,6 +13,7 @@ from countrymart.sources.constants import constant_table
 from countrymart.sources.folder import DataFolder
 from countrymart.sources.store import Draft, TableStore
 from countrymart.streaming import feeds, jobs, plain_sql
+from countrymart.streaming.restarts import run_with_current_lookups
 from countrymart.streaming.sinks import QUARANTINED_RECORDS, KeyedTable
 from tests.made_up_files import workbook, xml_file
 from tests.messy import messy_tables
@@ -179,3 +180,30 @@ def test_a_running_job_picks_up_files_that_land_later(spark, tmp_path):
     finally:
         job.stop()
     assert rows_of(store.read(jobs.REGIONAL_GDP.name)) == [("Africa", 2020, 1, 7)]
+
+
+def test_a_running_stream_learns_of_a_country_that_is_added_later(spark, tmp_path):
+    def gdp(record_id, name):
+        return [(record_id, name, "2020", str(record_id), datetime(2025, 1, 1))]
+
+    data = str(tmp_path / "in")
+    land(data, "dim_country", [(1, "Alba", "ALB")])
+    land(data, "gdp_long", gdp(1, "Alba"))
+    land(data, "population_records", [])
+    store, starts = TableStore(spark, str(tmp_path / "out")), []
+
+    def start(folder):
+        if starts:
+            land(data, "gdp_long", gdp(2, "Brin"))
+        sides = feeds.watch(folder, "gdp_long"), feeds.watch(folder, "population_records")
+        running = jobs.maintain_fact(*sides, folder.keys(), store, every=None if starts else "1 second")
+        if not starts:
+            running.processAllAvailable()
+            land(data, "dim_country", [(2, "Brin", "BRI")])
+        starts.append(running)
+        return running
+
+    run_with_current_lookups(spark, data, start, poll_seconds=1)
+    assert [running.isActive for running in starts] == [False, False]
+    assert rows_of(jobs.CURRENT_FACT.read(store.current()), "country_key", "gdp_usd") == [(1, 1), (2, 2)]
+    assert store.read(QUARANTINED_RECORDS).isEmpty()
