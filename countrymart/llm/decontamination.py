@@ -230,7 +230,7 @@ def _with_running_votes(patterns: DataFrame, tally: Tally) -> DataFrame:
     described = patterns.drop("hits").columns
     summed = patterns.select(*described, F.inline("hits")).withColumn("votes", votes)
     gathered = summed.groupBy(*described).agg(F.sort_array(F.collect_list(F.struct("place", "votes"))).alias("hits"))
-    no_votes = F.array_repeat(F.lit(0).cast("bigint"), tally.size)
+    no_votes = F.array_repeat(F.lit(0).cast("bigint"), tally.lane_bits)
     return gathered.select(
         *described, F.col("hits.place").alias("places"), F.array_prepend("hits.votes", no_votes).alias("votes")
     )
@@ -258,7 +258,7 @@ def _window_prints(patterns: DataFrame, sizes: list[tuple[int, int]], tally: Tal
     windows = anchored.withColumn("start", F.explode(F.when(earliest <= latest, F.sequence(earliest, latest))))
     beyond = F.coalesce(F.get("hits_before", start + length), F.size("places"))
     ends = compute_once(windows, {"before": F.get("votes", first), "after": F.get("votes", beyond)})
-    votes = [F.get("after", i) - F.get("before", i) for i in range(tally.size)]
+    votes = [F.get("after", i) - F.get("before", i) for i in range(tally.lane_bits)]
     printed = compute_once(ends, {"fingerprint": tally.fingerprint(votes)})
     return printed.select("pattern", "room", *_SIZE, "start", "fingerprint")
 

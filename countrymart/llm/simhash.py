@@ -29,23 +29,16 @@ class Tally:
         """The narrowest lanes that features of this total weight cannot overflow. All give equal fingerprints."""
         return cls(next(bits for bits in (16, 32, BITS) if most_weight < 1 << (bits - _SPARE_BITS)))
 
-    @property
-    def size(self) -> int:
-        """The length of :meth:`votes`."""
-        return self.lane_bits + 1
-
     def votes(self, feature: Column, weight: Column) -> list[Column]:
-        """What a hashed feature adds to each sum: its weight, to the total and to the lanes of its set bits."""
-        lanes = (self._bit_of_each_lane(feature, bit) * weight for bit in range(self.lane_bits))
-        return [weight.cast("bigint"), *lanes]
+        """What a hashed feature adds to each number: its weight where it has a bit set, and minus that elsewhere."""
+        return [(2 * self._bit_of_each_lane(feature, bit) - self._ones()) * weight for bit in range(self.lane_bits)]
 
     def fingerprint(self, sums: Sequence[Column]) -> Column:
         """The bits that over half of the weight voted for, given the sums of some features' :meth:`votes`."""
-        total, *counts = sums
         flag = self.lane_bits - _SPARE_BITS
-        # Lifts every lane so that just a majority reaches the flag.
-        lift = ((1 << flag) - 1 - F.shiftright(total, 1)) * self._ones()
-        bits = (F.shiftleft(self._bit_of_each_lane(count + lift, flag), bit) for bit, count in enumerate(counts))
+        # Lifts every lane out of the negative, so far that just a majority reaches the flag.
+        lift = ((1 << flag) - 1) * self._ones()
+        bits = (F.shiftleft(self._bit_of_each_lane(count + lift, flag), bit) for bit, count in enumerate(sums))
         return reduce(lambda so_far, more: so_far.bitwiseOR(more), bits)
 
     def _ones(self) -> int:
