@@ -18,7 +18,7 @@ from countrymart.operators.reshape import for_every_label, labelled_rows, union_
 from countrymart.plans.staging import gdp_figures, population_figures
 from countrymart.schemas import METRICS
 from countrymart.sources.constants import constant_table
-from countrymart.sources.files import content_digest, parse_files
+from countrymart.sources.files import content_digest, few_files_at_a_time, parse_files
 from countrymart.sources.scratch import materialize
 
 _ROW_COUNT_COLUMNS = {
@@ -32,17 +32,18 @@ _ROW_COUNT_COLUMNS = {
 def audit_files(files: DataFrame) -> DataFrame:
     """Per delivered file: whether it is readable, how many rows it gives, and what it is a copy of."""
     content = ["file_kind", "digest"]
-    audited = materialize(
-        parse_files(files).select(
-            "file_id",
-            "file_kind",
-            F.isnull("problem").alias("readable"),
-            "row_count",
-            F.length("file_bytes").cast("bigint").alias("byte_count"),
-            content_digest().alias("digest"),
-        ),
-        "audited_files",
-    )
+    with few_files_at_a_time(files.sparkSession):
+        audited = materialize(
+            parse_files(files).select(
+                "file_id",
+                "file_kind",
+                F.isnull("problem").alias("readable"),
+                "row_count",
+                F.length("file_bytes").cast("bigint").alias("byte_count"),
+                content_digest().alias("digest"),
+            ),
+            "audited_files",
+        )
     originals = audited.groupBy(*content).agg(F.min("file_id").alias("original"))
     copy_of = F.nullif("original", "file_id").alias("copy_of")
     return lookup(audited, originals, content).select(*audited.columns, copy_of).drop("digest")

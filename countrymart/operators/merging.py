@@ -3,14 +3,25 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 
-def upsert(table: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
-    """``table`` with the rows of ``changes``, one per key, replacing or joining its own."""
-    untouched = table.join(changes, list(key), "left_anti")
-    return untouched.unionByName(changes.select(*table.columns))
+def upsert(table: DataFrame, changes: DataFrame, key: Sequence[str], ordered: bool = False) -> DataFrame:
+    """``table`` with the rows of ``changes``, one per key, replacing or joining its own.
+
+    If ``ordered``, the one shuffle that merges the rows also leaves them in sorted ranges of ``key``.
+    """
+    changes = changes.select(*table.columns)
+    if not ordered:
+        return table.join(changes, list(key), "left_anti").unionByName(changes)
+    both = table.withColumn("_new", F.lit(False)).unionByName(changes.withColumn("_new", F.lit(True)))
+    marked = both.repartitionByRange(*key).withColumn("_replaced", F.max("_new").over(Window.partitionBy(*key)))
+    stays = reduce(or_, map(F.isnull, key), F.col("_new") | ~F.col("_replaced"))
+    return marked.where(stays).select(*table.columns)
 
 
 def with_outcome(merged: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -13,10 +13,10 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from countrymart.functions.numbers import or_zero, per_capita, round_whole
+from countrymart.functions.numbers import or_zero, parse_year, per_capita, round_whole
 from countrymart.operators.constraints import accepted, first_reason, misfit_rules, set_aside
 from countrymart.operators.countries import with_stored_key
-from countrymart.operators.joins import lookup
+from countrymart.operators.joins import lookup, shuffled_if_large
 from countrymart.operators.merging import upsert, with_outcome
 from countrymart.operators.ordering import latest, members
 from countrymart.operators.reshape import year_columns
@@ -34,8 +34,9 @@ _KEY = list(FACT.primary_key)
 def upsert_gdp_revisions(store: TableStore, feed: DataFrame, keys: DataFrame, dim_time: DataFrame | None) -> DataFrame:
     """Merge the latest usable GDP record of each country-year into the fact.
 
-    Returns the whole fact with each row's ``outcome``: ``inserted``, ``updated`` or ``kept``. The changed rows
-    go to ``gdp_revisions`` too, with their unrounded ``gdp``, and other records to ``unusable_gdp_records``.
+    Returns the whole fact with each row's ``outcome``: ``inserted``, ``updated`` or ``kept``. The merged rows
+    go to ``gdp_revisions`` too, with their unrounded ``gdp`` and whether each ``differs`` from what was stored.
+    Other records go to ``unusable_gdp_records``.
     Only the years of ``dim_time`` are usable. Without it all are, and the store's time dimension gains the new ones.
     """
     draft = store.draft()
@@ -48,7 +49,8 @@ def upsert_gdp_revisions(store: TableStore, feed: DataFrame, keys: DataFrame, di
     screened = records.withColumn("reason", first_reason(rules))
     winners = latest(accepted(screened).select(*_KEY, *RELEASE_ORDER, "gdp"), _KEY, RELEASE_ORDER)
 
-    stored = draft.read(FACT.name).select(*_KEY, "population", F.lit(True).alias("_stored"))
+    figures = F.struct("gdp_usd", "gdp_per_capita")
+    stored = draft.read(FACT.name).withColumn("_stored", F.lit(True))
     revisions = winners.join(stored, _KEY, "left").select(
         *_KEY,
         F.col("gdp").cast(GDP_TYPE).alias("gdp_usd"),
@@ -56,7 +58,9 @@ def upsert_gdp_revisions(store: TableStore, feed: DataFrame, keys: DataFrame, di
         per_capita(F.col("gdp"), F.col("population")).alias("gdp_per_capita"),
         F.when(F.col("_stored"), "updated").otherwise("inserted").alias("outcome"),
         "gdp",
+        figures.alias("_before"),
     )
+    revisions = revisions.withColumn("differs", F.col("_before") != figures).drop("_before")
     unusable = set_aside(screened).select(*feed.columns, "reason")
     revisions, _ = concurrently(
         store.spark,
@@ -80,7 +84,7 @@ def backfill_population(
     """
     draft = store.draft()
     gaps = draft.read(FACT.name).where(or_zero("population") == 0).select(*_KEY, "gdp_usd")
-    records = population_figures(with_stored_key(feed, "country_or_area", keys))
+    records = _records_for_gaps(feed, keys, gaps)
     usable = records.where(F.col("population") >= 1).select(
         "country_key", time_key(), *RELEASE_ORDER, "population"
     )
@@ -165,6 +169,19 @@ def diff_gdp_with_warehouse(fact: DataFrame, sheet: DataFrame, keys: DataFrame)
     )
 
 
+def _records_for_gaps(feed: DataFrame, keys: DataFrame, gaps: DataFrame) -> DataFrame:
+    """The keyed and parsed population records of the country-years in ``gaps``.
+
+    The feed streams past a hash table of the countries with gaps, so no task sorts records that fill nothing.
+    The calendar bounds the years that are collected, and those listed for a country.
+    """
+    years = [row.time_key for row in members(gaps, "time_key").collect()]
+    wanted = keys.join(gaps.groupBy("country_key").agg(F.collect_set("time_key").alias("_gap_years")), "country_key")
+    dated = feed.where(parse_year("year_text").isin(years))
+    keyed = with_stored_key(dated, "country_or_area", shuffled_if_large(wanted, "shuffle_hash"))
+    return population_figures(keyed).where(F.array_contains("_gap_years", time_key())).drop("_gap_years")
+
+
 def _current_sheet_rows(keyed: DataFrame) -> DataFrame:
     """A country that a sheet lists twice counts with its last row."""
     return latest(keyed.where(F.col("country_key").isNotNull()), ["country_key"], ["row_id"])
@@ -175,4 +192,5 @@ def _upsert_fact(draft: Draft, changes: DataFrame) -> None:
     years = [row.time_key for row in members(changes, "time_key").collect()]
     if years:
         touched = draft.read(FACT.name).where(F.col("time_key").isin(years))
-        draft.replace_years(FACT.name, upsert(touched, changes, _KEY), years)
+        merged = upsert(touched, changes, ["time_key", "country_key"], ordered=True)
+        draft.replace_years(FACT.name, merged, years, ordered=True)

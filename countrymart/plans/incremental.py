@@ -7,10 +7,11 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from countrymart.functions.numbers import or_zero
 from countrymart.operators.countries import spelling_keys
 from countrymart.operators.reshape import union_all
 from countrymart.plans import dimension_updates, fact_updates
-from countrymart.schemas import DIM_COUNTRY, WAREHOUSE_TABLES, TableSpec
+from countrymart.schemas import DIM_COUNTRY, FACT, WAREHOUSE_TABLES, TableSpec
 from countrymart.sources.folder import DataFolder
 from countrymart.sources.scratch import materialize
 from countrymart.sources.store import Release, TableStore
@@ -32,7 +33,7 @@ def update_warehouse(spark: SparkSession, source: str, target: str) -> Release:
         keys = materialize(spelling_keys(folder.aliases(), pending.read(DIM_COUNTRY.name)), "keys")
         dimension_updates.merge_quality_survey(pending, folder.read("quality_survey"), keys)
         fact_updates.upsert_gdp_revisions(pending, folder.read("gdp_long"), keys, dim_time=None)
-        revisions = pending.read("gdp_revisions")
+        revisions = pending.read("gdp_revisions").where(or_zero("population") == 0)
         fact_updates.backfill_population(pending, folder.read("population_records"), keys, revisions)
 
         draft = pending.draft()
@@ -44,9 +45,23 @@ def update_warehouse(spark: SparkSession, source: str, target: str) -> Release:
 
 
 def _count_changes(spec: TableSpec, before: Release, after: Release) -> DataFrame:
+    if spec is FACT:
+        return _count_fact_changes(after)
     old = before.read(spec.name).select(*spec.primary_key, F.struct(*spec.columns).alias("old"))
     return after.read(spec.name).join(old, list(spec.primary_key), "left").select(
         F.lit(spec.name).alias("table_name"),
         F.count_if(F.isnull("old")).alias("added"),
         F.count_if(F.col("old") != F.struct(*spec.columns)).alias("changed"),
     )
+
+
+def _count_fact_changes(after: Release) -> DataFrame:
+    """Count from what the two merges recorded, which spares joining the whole fact with its former self."""
+    key = FACT.primary_key
+    revised = after.read("gdp_revisions").where("differs").select(*key, (F.col("outcome") == "inserted").alias("new"))
+    filled = after.read("population_backfill").select(*key, F.lit(False).alias("new"))
+    return revised.unionByName(filled).groupBy(*key).agg(F.max("new").alias("new")).select(
+        F.lit(FACT.name).alias("table_name"),
+        F.count_if("new").alias("added"),
+        F.count_if(~F.col("new")).alias("changed"),
+    )

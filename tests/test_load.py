@@ -15,7 +15,7 @@ from countrymart.sources.store import TableStore
 from countrymart.warehouse import Warehouse
 from tests.made_up_files import csv_file, workbook, xml_file
 from tests.messy import messy_tables
-from tests.support import assert_same_rows, contents_of, counting_reads, rows_of, run_sql, write_folder
+from tests.support import assert_same_rows, contents_of, counting_reads, rows_of, run_sql, table, write_folder
 
 NOW = datetime(2025, 3, 1)
 SHEET = [
@@ -157,6 +157,20 @@ def test_a_load_reads_the_population_records_once(spark, tmp_path, as_if_large):
     assert reads.value == len(POPULATION)
 
 
+def test_a_load_reads_the_aliases_once(spark, tmp_path):
+    published = datetime(2025, 1, 1)
+    aliases, reads = counting_reads(table(spark, "country_aliases", [("old alba", "alba")]))
+    sources = StagedSources(
+        table(spark, "gdp_wide", [(1, "Old Alba", "2")]),
+        table(spark, "population_records", [(1, " old alba", "ALB", "2020", "100", published)]),
+        table(spark, "quality_survey", [{"row_id": 1, "country": "OLD ALBA", "published_at": published}]),
+        aliases,
+    )
+    loaded = Warehouse(load.load_warehouse(sources, TableStore(spark, tmp_path), seeds={}).read)
+    assert reads.value == 1
+    assert rows_of(loaded.star().where("time_key = 2020"), "country_name", "gdp_per_capita") == [("Alba", 20000)]
+
+
 def test_columns_that_a_file_lacks_stay_null_and_facts_are_traced_to_their_files(spark, tmp_path):
     short = ["country", "Quality of Life Value"]
     sheet = workbook([["Country", 2020, "Notes"], ["Alba", 5, "x"], ["Bora", ".."], ["Cora", 1], ["cora", 2]])

@@ -1,15 +1,19 @@
 """What the incremental jobs write and leave alone, and that running one twice changes nothing."""
 
+import re
 from datetime import datetime
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from countrymart.operators.countries import country_codes, spelling_keys, with_canonical_name
+from countrymart.operators.merging import upsert
+from countrymart.operators.ordering import latest
 from countrymart.plans import dimension_updates, fact_updates, load, queries
 from countrymart.schemas import DIM_QUALITY, FACT
 from countrymart.sources.store import TableStore
-from tests.support import rows_of, table, write_folder
+from tests.support import plan_of, rows_of, table, write_folder
 
 EARLY, LATE = datetime(2025, 1, 1), datetime(2025, 2, 1)
 COUNTRIES = [(1, "Alba", "ALB"), (2, "Brevia", "BRV"), (7, "Alba", "AL2")]
@@ -73,6 +77,18 @@ def test_backfill_fills_only_missing_populations_and_only_once(spark, store, key
     assert rows_of(store.read(FACT.name)) == [*FACTS[:2], filled]
 
 
+def test_backfill_sorts_only_the_records_that_can_fill_a_gap(spark, store, keys, as_if_large, monkeypatch):
+    ranked = []
+    monkeypatch.setattr(fact_updates, "latest", lambda rows, *by: ranked.append(rows) or latest(rows, *by))
+    cells = [(name, str(year)) for name in ("Alba", "Brevia", "Nowhere", None) for year in range(2000, 2025)]
+    records = [(i, name, None, year, "4", EARLY) for i, (name, year) in enumerate(cells)]
+    feed = table(spark, "population_records", [*records, (-1, " BREVIA", None, "2020.0", "8", LATE)])
+    assert rows_of(fact_updates.backfill_population(store, feed, keys)) == [(2, 2020, 8, 8, 1_000_000)]
+    (candidates,) = ranked
+    assert "ShuffledHashJoin" in plan_of(candidates)
+    assert rows_of(candidates, "country_key", "time_key", "population") == [(2, 2020, 4), (2, 2020, 8)]
+
+
 def test_reloading_the_sheet_leaves_the_files_of_other_years_alone(spark, store, keys, tmp_path):
     sheet = table(spark, "gdp_wide", [(1, "Alba", "1"), (2, "Old Alba", "2", "1e13"), (3, "Nowhere")])
     feed = table(spark, "population_records", [(1, "Alba", None, "2020", "100", EARLY)])
@@ -177,3 +193,46 @@ def test_the_incremental_load_publishes_once_and_a_second_run_changes_nothing(sp
         assert release.number == release_no
         assert {name: tuple(rows.values()) for name, rows in release.notes["row_counts"].items()} == counts
         counts = dict.fromkeys(counts, (0, 0))
+
+
+def test_an_ordered_upsert_keeps_repeats_and_null_keys(spark):
+    stored = table(spark, "dim_country", [(3, "kept"), (3, "kept"), (2, "old"), (2, "old"), (None, "old")])
+    changes = table(spark, "dim_country", [(2, "new"), (1, "new"), (None, "new")])
+    merged = upsert(stored, changes, ["country_key"], ordered=True)
+    assert [row.country_key for row in merged.collect()] == [None, None, 1, 2, 3, 3]
+    assert rows_of(merged) == rows_of(upsert(stored, changes, ["country_key"]))
+
+
+def test_the_incremental_load_shuffles_the_fact_once_per_merge_and_counts_a_row_once(
+    spark, tmp_path, as_if_large, monkeypatch
+):
+    source = write_folder(
+        tmp_path / "source",
+        dim_country=COUNTRIES,
+        dim_time=[],
+        dim_quality_of_life=[],
+        fact_country_metrics=[*FACTS, (2, 2010, None, 1000, None), (2, 2011, 1000, 1, None), (2, 2012, 1, None, 0)],
+        gdp_wide=[],
+        gdp_long=[
+            (1, "Alba", "2010", "5", LATE),
+            (2, "Alba", "2020", "10.004", LATE),
+            (3, "Brevia", "2010", "1", LATE),
+            (4, "Brevia", "2011", "1000", LATE),
+            (5, "Brevia", "2020", "9", LATE),
+            (6, "Brevia", "2021", "9", LATE),
+        ],
+        population_records=[(year, "Brevia", "BRV", str(year), "90", LATE) for year in (2012, 2020, 2021)],
+        quality_survey=[],
+    )
+    shuffles, write = [], DataFrameWriter.parquet
+
+    def watched(writer, path, **options):
+        if f"/{FACT.name}/" in path:
+            shuffles.append(len(re.findall(r"\) Exchange", plan_of(writer._df))))
+        write(writer, path, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", watched)
+    queries.update_warehouse(spark, source, str(tmp_path / "target"))
+    assert shuffles == [1, 1, 1]
+    counts = TableStore(spark, tmp_path / "target").current().notes["row_counts"]
+    assert counts[FACT.name] == {"added": 1, "changed": 4}
