@@ -20,6 +20,9 @@ _SMALLEST_SPLIT_BYTES = 4 << 20
 
 _BYTE_UNITS = "kmgtp"
 
+# A Bloom filter has at most this many words of 64 bits, which tell about ten million keys apart well.
+_FILTER_WORDS = 1 << 20
+
 
 def input_bytes(rows: DataFrame) -> float:
     """The stored size of everything that ``rows`` reads. Inputs of unknown size count as huge.
@@ -51,6 +54,20 @@ def shuffled_if_large(table: DataFrame, method: str = "merge") -> DataFrame:
     return table if fits_broadcast(table) else table.hint(method)
 
 
+def possible_matches(rows: DataFrame, key: Sequence[Column], wanted: DataFrame) -> DataFrame:
+    """All ``rows`` whose ``key`` is a row of ``wanted``, and a few others, without shuffling them.
+
+    Call this before an exact join that drops most rows. ``wanted`` has the key's types, in the same order.
+    It is broadcast as a Bloom filter of bounded size, which lets more rows by as it fills and never loses one.
+    """
+    word = F.col("_hash").bitwiseAND(_FILTER_WORDS - 1)
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright(_hash, {shift}) & 63))" for shift in (40, 48, 56)))
+    hashes = wanted.select(F.xxhash64(*wanted.columns).alias("_hash"))
+    words = hashes.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    is_listed = (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits)
+    return rows.withColumn("_hash", F.xxhash64(*key)).join(F.broadcast(words), is_listed).select(*rows.columns)
+
+
 class HotKeys:
     """The keys of ``rows`` that would each fill more than half a shuffle partition.
 

@@ -14,9 +14,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from countrymart.functions.numbers import or_zero, parse_year, per_capita, round_whole
+from countrymart.functions.text import normalize_name
 from countrymart.operators.constraints import accepted, first_reason, misfit_rules, set_aside
 from countrymart.operators.countries import with_stored_key
-from countrymart.operators.joins import lookup, shuffled_if_large
+from countrymart.operators.joins import lookup, possible_matches, shuffled_if_large
 from countrymart.operators.merging import upsert, with_outcome
 from countrymart.operators.ordering import latest, members
 from countrymart.operators.reshape import year_columns
@@ -172,13 +173,16 @@ def diff_gdp_with_warehouse(fact: DataFrame, sheet: DataFrame, keys: DataFrame)
 def _records_for_gaps(feed: DataFrame, keys: DataFrame, gaps: DataFrame) -> DataFrame:
     """The keyed and parsed population records of the country-years in ``gaps``.
 
-    The feed streams past a hash table of the countries with gaps, so no task sorts records that fill nothing.
-    The calendar bounds the years that are collected, and those listed for a country.
+    The feed is read once and sifted where it lies, so few records that fill nothing are shuffled, and none is sorted.
+    The calendar bounds the years that are listed for a country.
     """
-    years = [row.time_key for row in members(gaps, "time_key").collect()]
-    wanted = keys.join(gaps.groupBy("country_key").agg(F.collect_set("time_key").alias("_gap_years")), "country_key")
-    dated = feed.where(parse_year("year_text").isin(years))
-    keyed = with_stored_key(dated, "country_or_area", shuffled_if_large(wanted, "shuffle_hash"))
+    gap_years = gaps.groupBy("country_key").agg(F.collect_set("time_key").alias("_gap_years"))
+    wanted = materialize(shuffled_if_large(keys).join(gap_years, "country_key"), "gap_years")
+    spelling_and_year = [normalize_name("country_or_area"), parse_year("year_text").cast("bigint")]
+    records = feed.select("country_or_area", "year_text", "population_text", *RELEASE_ORDER)
+    likely = possible_matches(records, spelling_and_year, wanted.select("spelling", F.explode("_gap_years")))
+    likely = materialize(likely, "likely_records")
+    keyed = with_stored_key(likely, "country_or_area", shuffled_if_large(wanted, "shuffle_hash"))
     return population_figures(keyed).where(F.array_contains("_gap_years", time_key())).drop("_gap_years")
 
 

@@ -7,13 +7,13 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from countrymart.operators.countries import country_codes, spelling_keys, with_canonical_name
+from countrymart.operators.countries import country_codes, spelling_keys, with_canonical_name, with_stored_key
 from countrymart.operators.merging import upsert
 from countrymart.operators.ordering import latest
 from countrymart.plans import dimension_updates, fact_updates, load, queries
 from countrymart.schemas import DIM_QUALITY, FACT
 from countrymart.sources.store import TableStore
-from tests.support import plan_of, rows_of, table, write_folder
+from tests.support import counting_reads, plan_of, rows_of, table, write_folder
 
 EARLY, LATE = datetime(2025, 1, 1), datetime(2025, 2, 1)
 COUNTRIES = [(1, "Alba", "ALB"), (2, "Brevia", "BRV"), (7, "Alba", "AL2")]
@@ -89,6 +89,19 @@ def test_backfill_sorts_only_the_records_that_can_fill_a_gap(spark, store, keys,
     assert rows_of(candidates, "country_key", "time_key", "population") == [(2, 2020, 4), (2, 2020, 8)]
 
 
+def test_backfill_reads_the_feed_once_and_joins_only_likely_records(spark, store, keys, as_if_large, monkeypatch):
+    joined = []
+    monkeypatch.setattr(
+        fact_updates, "with_stored_key", lambda rows, *by: joined.append(rows) or with_stored_key(rows, *by)
+    )
+    cells = [(name, str(year)) for name in ("Alba", " BREVIA", "Nowhere", None) for year in range(2000, 2025)]
+    records = [(i, name, None, year, "4", EARLY) for i, (name, year) in enumerate(cells)]
+    feed, reads = counting_reads(table(spark, "population_records", records))
+    assert rows_of(fact_updates.backfill_population(store, feed, keys)) == [(2, 2020, 8, 4, 2_000_000)]
+    assert reads.value == len(records)
+    assert [rows_of(rows, "country_or_area", "year_text") for rows in joined] == [[(" BREVIA", "2020")]]
+
+
 def test_reloading_the_sheet_leaves_the_files_of_other_years_alone(spark, store, keys, tmp_path):
     sheet = table(spark, "gdp_wide", [(1, "Alba", "1"), (2, "Old Alba", "2", "1e13"), (3, "Nowhere")])
     feed = table(spark, "population_records", [(1, "Alba", None, "2020", "100", EARLY)])
