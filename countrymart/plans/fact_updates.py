@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from countrymart.functions.numbers import or_zero, parse_year, per_capita, round_whole
@@ -41,13 +41,7 @@ def upsert_gdp_revisions(store: TableStore, feed: DataFrame, keys: DataFrame, di
     Only the years of ``dim_time`` are usable. Without it all are, and the store's time dimension gains the new ones.
     """
     draft = store.draft()
-    records = gdp_figures(with_stored_key(feed, "country_name", keys)).select("*", time_key())
-    rules = {"unknown_country": F.isnull("country_key"), "no_year": F.isnull("time_key")}
-    if dim_time is not None:
-        records = lookup(records, dim_time.select("time_key", F.lit(True).alias("_known_year")), ["time_key"])
-        rules["not_in_dim_time"] = F.isnull("_known_year")
-    rules |= {"no_number": F.isnull("gdp"), "misfit_gdp_usd": F.isnull(F.col("gdp").try_cast(GDP_TYPE))}
-    screened = records.withColumn("reason", first_reason(rules))
+    screened = _screen_gdp(with_stored_key(feed, "country_name", keys), F.isnull("country_key"), dim_time)
     winners = latest(accepted(screened).select(*_KEY, *RELEASE_ORDER, "gdp"), _KEY, RELEASE_ORDER)
 
     figures = F.struct("gdp_usd", "gdp_per_capita")
@@ -61,17 +55,18 @@ def upsert_gdp_revisions(store: TableStore, feed: DataFrame, keys: DataFrame, di
         "gdp",
         figures.alias("_before"),
     )
-    revisions = revisions.withColumn("differs", F.col("_before") != figures).drop("_before")
-    unusable = set_aside(screened).select(*feed.columns, "reason")
+    # Stored rows that share a key are replaced together or not at all.
+    differs = F.max(F.col("_before") != figures).over(Window.partitionBy(*_KEY))
+    revisions = revisions.withColumn("differs", differs).drop("_before")
     revisions, _ = concurrently(
         store.spark,
         partial(draft.replace, "gdp_revisions", revisions),
-        partial(draft.replace, "unusable_gdp_records", unusable),
+        lambda: draft.replace("unusable_gdp_records", _unusable_gdp_records(feed, keys, dim_time)),
     )
     if dim_time is None:
         years = describe_years(revisions.select(F.col("time_key").cast("int").alias("year_value")))
         draft.append(DIM_TIME.name, years.join(draft.read(DIM_TIME.name), "time_key", "left_anti"))
-    _upsert_fact(draft, revisions)
+    _upsert_fact(draft, revisions.where("differs"))
     return with_outcome(draft.publish().read(FACT.name), revisions, _KEY)
 
 
@@ -170,6 +165,27 @@ def diff_gdp_with_warehouse(fact: DataFrame, sheet: DataFrame, keys: DataFrame)
     )
 
 
+def _screen_gdp(records: DataFrame, is_unknown: Column, dim_time: DataFrame | None) -> DataFrame:
+    """Parsed GDP records, with the ``reason`` why the fact cannot take them."""
+    records = gdp_figures(records).select("*", time_key())
+    rules = {"unknown_country": is_unknown, "no_year": F.isnull("time_key")}
+    if dim_time is not None:
+        records = lookup(records, dim_time.select("time_key", F.lit(True).alias("_known_year")), ["time_key"])
+        rules["not_in_dim_time"] = F.isnull("_known_year")
+    rules |= {"no_number": F.isnull("gdp"), "misfit_gdp_usd": F.isnull(F.col("gdp").try_cast(GDP_TYPE))}
+    return records.withColumn("reason", first_reason(rules))
+
+
+def _unusable_gdp_records(feed: DataFrame, keys: DataFrame, dim_time: DataFrame | None) -> DataFrame:
+    """The records that are set aside. The feed meets only the names without a key, which seldom need a shuffle."""
+    names = members(feed, "country_name").withColumn("spelling", normalize_name("country_name"))
+    keyed = names.join(shuffled_if_large(keys), "spelling", "left")
+    unknown = keyed.where(F.isnull("country_key")).select("country_name", F.lit(True).alias("_unknown"))
+    records = lookup(feed, materialize(unknown, "unknown_names"), ["country_name"])
+    screened = _screen_gdp(records, F.isnull("country_name") | F.col("_unknown"), dim_time)
+    return set_aside(screened).select(*feed.columns, "reason")
+
+
 def _records_for_gaps(feed: DataFrame, keys: DataFrame, gaps: DataFrame) -> DataFrame:
     """The keyed and parsed population records of the country-years in ``gaps``.
 

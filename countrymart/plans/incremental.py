@@ -47,11 +47,14 @@ def update_warehouse(spark: SparkSession, source: str, target: str) -> Release:
 def _count_changes(spec: TableSpec, before: Release, after: Release) -> DataFrame:
     if spec is FACT:
         return _count_fact_changes(after)
-    old = before.read(spec.name).select(*spec.primary_key, F.struct(*spec.columns).alias("old"))
-    return after.read(spec.name).join(old, list(spec.primary_key), "left").select(
+    # Wide rows are compared by digest, so that only the digests are shuffled.
+    digest = F.unhex(F.md5(F.to_json(F.struct(*spec.columns))))
+    old = before.read(spec.name).select(*spec.primary_key, digest.alias("old"))
+    new = after.read(spec.name).select(*spec.primary_key, digest.alias("new"))
+    return new.join(old, list(spec.primary_key), "left").select(
         F.lit(spec.name).alias("table_name"),
         F.count_if(F.isnull("old")).alias("added"),
-        F.count_if(F.col("old") != F.struct(*spec.columns)).alias("changed"),
+        F.count_if(F.col("old") != F.col("new")).alias("changed"),
     )
 
 

@@ -13,7 +13,7 @@ from countrymart.operators.ordering import latest
 from countrymart.plans import dimension_updates, fact_updates, load, queries
 from countrymart.schemas import DIM_QUALITY, FACT
 from countrymart.sources.store import TableStore
-from tests.support import counting_reads, plan_of, rows_of, table, write_folder
+from tests.support import counting_reads, plan_of, rows_of, settings, table, write_folder
 
 EARLY, LATE = datetime(2025, 1, 1), datetime(2025, 2, 1)
 COUNTRIES = [(1, "Alba", "ALB"), (2, "Brevia", "BRV"), (7, "Alba", "AL2")]
@@ -249,3 +249,41 @@ def test_the_incremental_load_shuffles_the_fact_once_per_merge_and_counts_a_row_
     assert shuffles == [1, 1, 1]
     counts = TableStore(spark, tmp_path / "target").current().notes["row_counts"]
     assert counts[FACT.name] == {"added": 1, "changed": 4}
+
+
+def test_revisions_that_change_nothing_leave_the_files_of_their_year_alone(spark, store, keys):
+    feed = table(spark, "gdp_long", [(1, "Alba", "2020", "77", LATE)])
+    years = table(spark, "dim_time", [(2020, 2020)])
+    merged = rows_of(fact_updates.upsert_gdp_revisions(store, feed, keys, years))
+    files = sorted(store.read(FACT.name).inputFiles())
+    assert rows_of(fact_updates.upsert_gdp_revisions(store, feed, keys, years)) == merged
+    assert sorted(store.read(FACT.name).inputFiles()) == files
+
+
+def test_a_revision_keeps_all_stored_rows_of_its_key(spark, keys, tmp_path):
+    store = TableStore(spark, tmp_path / "repeats")
+    load.copy_tables({FACT.name: table(spark, FACT.name, [(1, 2020, 5, 0, 0), (1, 2020, 6, 0, 0)])}, store)
+    feed = table(spark, "gdp_long", [(1, "Alba", "2020", "5", LATE)])
+    merged = fact_updates.upsert_gdp_revisions(store, feed, keys, table(spark, "dim_time", [(2020, 2020)]))
+    assert rows_of(merged) == [(1, 2020, 5, 0, 0, "updated")] * 2
+
+
+def test_unusable_gdp_records_are_found_without_shuffling_the_feed(spark, store, monkeypatch):
+    many_keys = spark.range(100_000).selectExpr("concat('land ', id) AS spelling", "id AS country_key")
+    cells = [("Land 1", "2020"), ("Land 1", "soon"), ("Nowhere", "2020"), (" ", "2020"), (None, "2020")]
+    feed = table(spark, "gdp_long", [(i, name, year, "5", LATE) for i, (name, year) in enumerate(cells)])
+    plans, write = [], DataFrameWriter.parquet
+
+    def watched(writer, path, **options):
+        if "/unusable_gdp_records/" in path:
+            plans.append(plan_of(writer._df))
+        write(writer, path, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", watched)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "100k"}):
+        fact_updates.upsert_gdp_revisions(store, feed, many_keys, table(spark, "dim_time", [(2020, 2020)]))
+    assert [") Exchange" in plan for plan in plans] == [False]
+    assert rows_of(store.read("unusable_gdp_records"), "record_id", "reason") == [
+        (1, "no_year"),
+        *((record_id, "unknown_country") for record_id in (2, 3, 4)),
+    ]
