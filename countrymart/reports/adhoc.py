@@ -37,8 +37,13 @@ def query_warehouse(
 ) -> DataFrame:
     """Run Spark SQL that uses the four tables by name; ``arguments`` fill its ``:name`` markers.
 
-    The tables stay registered as temporary views of the session.
+    The tables are temporary views only while the statement is resolved, so they hide no catalog table afterwards.
     """
-    for name, rows in warehouse.tables().items():
+    spark, tables = warehouse.fact.sparkSession, warehouse.tables()
+    for name, rows in tables.items():
         rows.createOrReplaceTempView(name)
-    return warehouse.fact.sparkSession.sql(sql, args=dict(arguments or {}))
+    try:
+        return spark.sql(sql, args=dict(arguments or {}))
+    finally:
+        for name in tables:
+            spark.catalog.dropTempView(name)
