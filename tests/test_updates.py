@@ -265,7 +265,9 @@ def test_a_revision_keeps_all_stored_rows_of_its_key(spark, keys, tmp_path):
     load.copy_tables({FACT.name: table(spark, FACT.name, [(1, 2020, 5, 0, 0), (1, 2020, 6, 0, 0)])}, store)
     feed = table(spark, "gdp_long", [(1, "Alba", "2020", "5", LATE)])
     merged = fact_updates.upsert_gdp_revisions(store, feed, keys, table(spark, "dim_time", [(2020, 2020)]))
-    assert rows_of(merged) == [(1, 2020, 5, 0, 0, "updated")] * 2
+    assert rows_of(store.read(FACT.name)) == [(1, 2020, 5, 0, 0)] * 2
+    # Each of the two rows is reported with both revisions of its key.
+    assert rows_of(merged) == [(1, 2020, 5, 0, 0, "updated")] * 4
 
 
 def test_unusable_gdp_records_are_found_without_shuffling_the_feed(spark, store, monkeypatch):
