@@ -2,6 +2,9 @@
 
 A stage takes the documents that its predecessor kept. All but the last return rows of ``documents``
 unchanged, with any extra columns. A stage that is given no rows returns none.
+
+The stages that run Python switch the session to small Arrow batches. Their results are lazy, so the setting has
+to outlast the call; :func:`run` puts it back once all are stored.
 """
 
 from __future__ import annotations
@@ -11,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from countrymart.llm import decontamination, jaccard_join, language_id, quality_rules
 from countrymart.llm.queries import packed_pieces, read_table
 from countrymart.llm.sampling import held_out
+from countrymart.session import small_batches, use_small_batches
 from countrymart.sources.scratch import materialize
 
 
@@ -22,11 +26,13 @@ def keep_good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that are null, have no letter, or are in none of the languages that ``lang`` names."""
+    use_small_batches(spark)
     return language_id.keep_known_languages(docs, language_id.fit_languages(docs.where(~held_out())))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the least id of each group of repeated rows, copies and near copies."""
+    use_small_batches(spark)
     return jaccard_join.drop_near_duplicates(docs)
 
 
@@ -37,6 +43,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Pack every row, with a null text as empty, and return each piece with its place and its token ids."""
+    use_small_batches(spark)
     return packed_pieces(docs)
 
 
@@ -52,6 +59,7 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to a folder's ``documents``. Each result is written as Parquet and read again."""
     docs = read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+    with small_batches(spark):
+        for name, stage in STAGES:
+            docs = materialize(stage(spark, docs, sf_dir), name)
     return docs

@@ -17,8 +17,9 @@ from countrymart.operators.joins import lookup
 from countrymart.operators.reshape import for_every_label, labelled_rows, union_all
 from countrymart.plans.staging import gdp_figures, population_figures
 from countrymart.schemas import METRICS
+from countrymart.session import small_batches
 from countrymart.sources.constants import constant_table
-from countrymart.sources.files import content_digest, few_files_at_a_time, parse_files
+from countrymart.sources.files import content_digest, parse_files
 from countrymart.sources.scratch import materialize
 
 _ROW_COUNT_COLUMNS = {
@@ -32,7 +33,7 @@ _ROW_COUNT_COLUMNS = {
 def audit_files(files: DataFrame) -> DataFrame:
     """Per delivered file: whether it is readable, how many rows it gives, and what it is a copy of."""
     content = ["file_kind", "digest"]
-    with few_files_at_a_time(files.sparkSession):
+    with small_batches(files.sparkSession):
         audited = materialize(
             parse_files(files).select(
                 "file_id",

@@ -47,6 +47,25 @@ def text_chunks(batches: Iterable[pa.RecordBatch], budget: int) -> Iterator[pa.R
             yield batch[span]
 
 
+def text_groups(batches: Iterable[pa.RecordBatch], budget: int, most_rows: int) -> Iterator[pa.RecordBatch]:
+    """Like :func:`text_chunks`, but it makes no difference where the given batches end.
+
+    A group also ends after every ``most_rows`` rows of the input, which bounds those of short texts.
+    """
+    open_group, filled, seen = [], 0, 0
+    for batch in batches:
+        start = 0
+        for row, size in enumerate(pc.binary_length(batch["text"]).fill_null(0).to_numpy().tolist()):
+            if seen and (filled + size > budget or seen % most_rows == 0):
+                group = pa.concat_batches([*open_group, batch[start:row]])
+                open_group, filled, start = [], 0, row
+                yield group
+            filled, seen = filled + size, seen + 1
+        open_group.append(batch[start:])
+    if seen:
+        yield pa.concat_batches(open_group)
+
+
 def whole_groups(batches: Iterable[pa.RecordBatch], key: Sequence[str]) -> Iterator[pa.RecordBatch]:
     """One batch per group of consecutive rows that agree in the numeric, non-null ``key`` columns."""
     open_group = []

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from countrymart.llm.batches import offsets_of, text_chunks
+from countrymart.llm.batches import offsets_of, text_groups
 from countrymart.llm.tokenizing import Encoder
 from countrymart.operators.joins import input_bytes
 
@@ -32,6 +32,7 @@ SEQUENCE_SCHEMA = (
 )
 
 _CHUNK_BYTES = 8 << 20
+_CHUNK_ROWS = 10_000
 _GROUP_WINDOWS = 400
 
 # A task ends with a partly filled sequence, so tasks with less input than this are joined.
@@ -62,7 +63,7 @@ def pack_sequences(
 
     A null text is empty and gives ``end_id`` alone. Every row is packed, also a repeated one or one with a
     null ``doc_id``. Which documents share a sequence depends on how the input is split, but not on the order
-    within a split, so a task that runs again gives the same sequences.
+    within a split or on the size of Arrow's batches, so a task that runs again gives the same sequences.
     """
     shared = docs.sparkSession.sparkContext.broadcast({"definition": Path(tokenizer_file).read_text("utf-8")})
 
@@ -71,7 +72,7 @@ def pack_sequences(
         if "encoder" not in shared.value:
             shared.value["encoder"] = Encoder(shared.value["definition"])
         made = 0
-        for chunk in text_chunks(batches, _CHUNK_BYTES):
+        for chunk in text_groups(batches, _CHUNK_BYTES, _CHUNK_ROWS):
             ids, offsets = shared.value["encoder"].encode(chunk["text"])
             ids, lengths = np.insert(ids, offsets[1:], end_id), np.diff(offsets) + 1
             windows = plan_windows(lengths.tolist(), capacity, most_padding)

@@ -10,12 +10,16 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from countrymart.llm.batches import Words, offsets_of
+from countrymart.llm.batches import Words, offsets_of, text_spans
 
 # Texts made up to show whether a tokenizer looks beyond a word or keeps white space.
 _PROBES = (" it 's  A\tcat's 12 3, ! ?\n\nNew York\r\ne \u0301x\x0b\x0cthe end ", "of the")
 
-_STRINGS_PER_CALL = 20_000
+# Splitting and encoding take many times the memory of their input, so both go in small steps.
+_BYTES_PER_STEP = 2 << 20
+_STRINGS_PER_CALL = 2_000
+
+_MOST_PARTS = 256
 
 
 class Encoder:
@@ -31,14 +35,21 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._cached_words = cached_words
-        self._known_words = pa.array([], pa.large_string())
-        self._known_ids = self._encode_each(self._known_words)
+        self._known = pa.table(self._with_ids(pa.array([], pa.large_string())))
         probes = pa.array(_PROBES)
         self._by_word = all(map(np.array_equal, self._encode_whole(probes), self._encode_by_word(probes)))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all ``texts`` in one array, and the offsets between texts. A null text has none."""
-        return self._encode_by_word(texts) if self._by_word else self._encode_whole(texts)
+        encode_step = self._encode_by_word if self._by_word else self._encode_whole
+        sizes, ids = [np.empty(0, np.int64)], [np.empty(0, np.uint32)]
+        for span in text_spans(texts, _BYTES_PER_STEP):
+            found, offsets = encode_step(texts[span])
+            sizes.append(np.diff(offsets))
+            ids.append(found)
+            # Arrow's pool keeps freed pages, of which NumPy and the tokenizer can use none.
+            pa.default_memory_pool().release_unused()
+        return np.concatenate(ids), offsets_of(np.concatenate(sizes))
 
     def _encode_each(self, strings: pa.Array) -> pa.LargeListArray:
         sizes, ids = [np.empty(0, np.int64)], [np.empty(0, np.uint32)]
@@ -56,12 +67,22 @@ class Encoder:
     def _encode_by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         words = Words.split(texts)
         vocabulary = words.vocabulary.cast(pa.large_string())
-        entries = pc.index_in(vocabulary, self._known_words).fill_null(-1).to_numpy().copy()
-        is_new = entries < 0
-        new_words = vocabulary.filter(is_new)
-        entries[is_new] = len(self._known_words) + np.arange(len(new_words))
-        ids = pa.concat_arrays([self._known_ids, self._encode_each(new_words)])
-        self._known_words = pa.concat_arrays([self._known_words, new_words])[: self._cached_words]
-        self._known_ids = ids[: self._cached_words]
-        in_order = ids.take(entries).take(words.codes)
+        # Arrow builds a hash table of the second argument, which is by far the smaller this way round.
+        places = pc.index_in(self._known["word"], vocabulary)
+        found = places.drop_null().to_numpy()
+        missing = np.delete(np.arange(len(vocabulary)), found)
+        new = self._with_ids(vocabulary.take(missing))
+        ids = pa.concat_arrays([*self._known["ids"].filter(places.is_valid()).chunks, new["ids"]])
+        self._remember(new)
+        in_order = ids.take(np.concatenate((found, missing)).argsort()).take(words.codes)
         return in_order.values.to_numpy(), in_order.offsets.to_numpy()[words.offsets]
+
+    def _with_ids(self, words: pa.Array) -> pa.RecordBatch:
+        return pa.record_batch({"word": words, "ids": self._encode_each(words)})
+
+    def _remember(self, new: pa.RecordBatch) -> None:
+        """Add words while there is room. They become a part of their own, so the known ones are seldom copied."""
+        if len(fitting := new[: self._cached_words - len(self._known)]):
+            self._known = pa.Table.from_batches([*self._known.to_batches(), fitting])
+            if self._known["word"].num_chunks > _MOST_PARTS:
+                self._known = self._known.combine_chunks()

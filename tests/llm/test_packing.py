@@ -15,12 +15,16 @@ from hypothesis import settings as hypothesis_settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from countrymart.llm import queries
+from countrymart.llm import batches, queries
 from countrymart.llm.packing import differencing, pack_sequences, plan_windows
 from countrymart.llm.tokenizing import Encoder
 from tests.llm.made_up import AS_IF_HUGE, ODD_DOCUMENTS, documents, prose
 from tests.support import plan_of, read_rows, settings
 
+# A pool has to outlive all its buffers.
+USUAL_POOL = pa.default_memory_pool()
+COUNTING_POOL = pa.proxy_memory_pool(USUAL_POOL)
+
 
 def tokenizer_file(name=queries.TOKENIZER_FILE):
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
@@ -83,6 +87,40 @@ def test_remembered_words_give_the_ids_of_the_tokenizer(name):
         assert [ids[start:stop].tolist() for start, stop in pairwise(offsets)] == ids_of(texts, name)
 
 
+def test_encoding_takes_less_arrow_memory_than_twice_its_texts():
+    encoder = Encoder(Path(tokenizer_file()).read_text("utf-8"))
+    text = prose("repeated", 1000)
+    texts = pa.array([text] * 3000)
+    pa.set_memory_pool(COUNTING_POOL)
+    try:
+        ids, offsets = encoder.encode(texts)
+    finally:
+        pa.set_memory_pool(USUAL_POOL)
+    assert COUNTING_POOL.max_memory() < 2 * texts.nbytes
+    (own,) = ids_of([text])
+    assert np.array_equal(ids, np.tile(own, 3000)) and np.array_equal(offsets, np.arange(3001) * len(own))
+
+
+def test_words_that_arrive_one_by_one_keep_their_ids():
+    encoder = Encoder(Path(tokenizer_file()).read_text("utf-8"))
+    texts = [f"word{i} and word{i // 2}" for i in range(600)]
+    assert [encoder.encode(pa.array([text]))[0].tolist() for text in texts] == ids_of(texts)
+
+
+def test_the_size_of_batches_does_not_change_the_sequences(spark):
+    docs = documents(spark, ODD_DOCUMENTS + [(i, prose(i, 10 * i)) for i in range(20)]).coalesce(1)
+    in_one_batch = pack_sequences(docs, tokenizer_file(), 1).collect()
+    with settings(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": "1k"}):
+        assert pack_sequences(docs, tokenizer_file(), 1).collect() == in_one_batch
+
+
+@pytest.mark.parametrize("batch_rows", [1, 3, 10])
+def test_groups_are_bounded_in_bytes_and_rows(batch_rows):
+    groups = [["ab", None, "cd"], ["e"], ["too long"], ["", "", None], ["", ""]]
+    rows = pa.table({"text": [text for group in groups for text in group]})
+    assert [group["text"].to_pylist() for group in batches.text_groups(rows.to_batches(batch_rows), 4, 4)] == groups
+
+
 def test_odd_documents_come_back_from_their_sequences(spark):
     rows = ODD_DOCUMENTS + [(i, prose(i, 10 * i)) for i in range(20)]
     with settings(spark, AS_IF_HUGE):

@@ -7,9 +7,16 @@ import pytest
 import corpus_pipeline
 from countrymart.sources.scratch import materialize
 from tests.llm.made_up import documents, edited
-from tests.support import read_rows, rows_of
+from tests.support import read_rows, rows_of, settings
 
 SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint"
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+@pytest.fixture(autouse=True)
+def large_batches(spark):
+    with settings(spark, {BATCH_SETTING: "64m"}):
+        yield
 
 
 def folder_with(docs, sample_data, path):
@@ -59,6 +66,18 @@ def test_each_stage_drops_its_own_cases_and_clean_documents_are_packed(spark, sm
     assert {doc_id for (doc_id,) in rows_of(pack(spark, docs, small_data), "doc_id")} == after
 
 
+@pytest.mark.parametrize("name", ["language_id", "near_duplicates", "packing"])
+def test_stages_that_run_python_are_computed_in_small_batches(spark, small_data, name):
+    dict(corpus_pipeline.STAGES)[name](spark, documents(spark, [], SCHEMA), small_data)
+    assert spark.conf.get(BATCH_SETTING) == str(2 << 20)
+
+
+def test_a_run_leaves_the_batch_size_as_it_was(spark, small_data, monkeypatch):
+    monkeypatch.setattr(corpus_pipeline, "STAGES", corpus_pipeline.STAGES[-1:])
+    corpus_pipeline.run(spark, small_data)
+    assert spark.conf.get(BATCH_SETTING) == "64m"
+
+
 def test_an_empty_corpus_runs_through(spark, small_data, tmp_path):
     packed = corpus_pipeline.run(spark, folder_with(documents(spark, [], SCHEMA), small_data, tmp_path))
     assert packed.collect() == [] and "token_ids" in packed.columns
